@@ -1,0 +1,77 @@
+"""A shared folder in place of a hosted vector store, for rehearsing a delivery."""
+
+from __future__ import annotations
+
+import time
+import uuid
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from tablevec.functions.matrices import to_lists
+from tablevec.functions.vectors import DIMENSION
+from tablevec.operators.ranking import last_per_key
+from tablevec.operators.records import RECORD_KEY, check_records
+from tablevec.storage import make_folder
+
+_SCHEMA = (
+    "namespace_name string, record_id string, vector_values array<double>, metadata_json string, "
+    "batch_id string, batch_size int, received_ns bigint"
+)
+
+
+@dataclass(frozen=True)
+class FolderStore:
+    """Keeps each call as one Parquet file.
+
+    Like a hosted store, it refuses a whole call for one vector that does not have exactly
+    `dimension` finite values.
+    """
+
+    folder: str
+    dimension: int = DIMENSION
+
+    def connect(self) -> FolderStore:
+        """A client for one sender. The store has no state besides its files."""
+        return self
+
+    def upsert(self, vectors: list[dict], namespace: str) -> None:
+        """Accept or refuse one call. Repeating a call leaves the records as they were."""
+        rows = [np.array(record["values"] or [], np.float64) for record in vectors]
+        ids = [record["id"] for record in vectors]
+        for record_id, row in zip(ids, rows):
+            if len(row) != self.dimension or not np.isfinite(row).all():
+                raise ValueError(f"record {record_id!r} needs {self.dimension} finite values")
+        batch_id = uuid.uuid5(uuid.NAMESPACE_OID, repr([namespace, ids])).hex
+        call = {
+            "namespace_name": pa.repeat(namespace, len(ids)),
+            "record_id": ids,
+            "vector_values": to_lists(np.stack(rows)),
+            "metadata_json": pa.array([record["metadata"] for record in vectors], pa.string()),
+            "batch_id": pa.repeat(batch_id, len(ids)),
+            "batch_size": np.full(len(ids), len(ids), np.int32),
+            "received_ns": pa.repeat(time.time_ns(), len(ids)),
+        }
+        files, folder = self._open()
+        # Spark ignores names with a leading dot, so a call is never seen half written.
+        name = f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(pa.table(call), f"{folder}/.{name}", filesystem=files)
+        files.move(f"{folder}/.{name}", f"{folder}/{name}")
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """What the store holds, without zero padding, and the call that brought each record."""
+        make_folder(spark, self.folder)
+        received = check_records(spark.read.schema(_SCHEMA).parquet(self.folder), self.dimension)
+        held = last_per_key(received, RECORD_KEY, ["received_ns"])
+        return held.drop("received_ns", "stage", "reason")
+
+    def _open(self) -> tuple[FileSystem, str]:
+        """The folder as PyArrow names it, which differs from Hadoop for local disks and S3."""
+        location = self.folder.removeprefix("file:").replace("s3a://", "s3://", 1)
+        files, folder = FileSystem.from_uri(location)
+        files.create_dir(folder)
+        return files, folder
