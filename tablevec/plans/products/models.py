@@ -34,7 +34,7 @@ _TEMPERATURE = 0.03
 def nearest_categories(items: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     """Each item's `k` nearest category centres, as hits whose `item_id` is the category."""
     queries = items.withColumnRenamed("item_id", "query_id").withColumn("k", F.lit(k))
-    categories = centres.select(F.col(_CATEGORY).alias("item_id"), "vector")
+    categories = centres.select(F.col(_CATEGORY).alias("item_id"), "vector", "members")
     return exact_search(queries, categories, few_items=True)
 
 
@@ -65,12 +65,14 @@ def category_model(spark: SparkSession, folder: str) -> KeyedTable:
 def guess_categories(items: DataFrame, centres: DataFrame) -> DataFrame:
     """Each item's predicted category and the confidence in it; no rows if there is no centre."""
     odds = F.exp((F.col("score") - 1) / _TEMPERATURE)
+    # A centre of very few products may rest on a wrong label, however near it is.
+    evidence = F.min_by(F.col("members") / (F.col("members") + 1), "hit_rank")
     return (
         nearest_categories(items.select("item_id", "vector"), centres, _RIVALS)
         .groupBy(F.col("query_id").alias("product_id"))
         .agg(
             F.min_by("item_id", "hit_rank").alias("predicted_category_id"),
-            (F.max(odds) / F.sum(odds)).alias("confidence"),
+            (evidence * F.max(odds) / F.sum(odds)).alias("confidence"),
         )
     )
 

@@ -96,8 +96,8 @@ def strictly_embedded_descriptions(
 
 
 def product_metadata(spark: SparkSession, source: Source) -> DataFrame:
-    """Gather each product's metadata, as typed fields and as the JSON that is stored."""
-    return _checked(spark, source, PRODUCTS).select("record_id", "metadata.*", "metadata_json")
+    """Gather each product's metadata under the names and types that its record has."""
+    return _checked(spark, source, PRODUCTS).select("record_id", "metadata.*")
 
 
 def product_verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from operator import and_, ge, le, or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ def yearly_measures(transactions: DataFrame, years: Sequence[int]) -> DataFrame:
             F.datediff(year_end, "first_day").alias("ac"),
             features.mean_value().alias("vmc"),
             F.datediff(year_end, "last_day").alias("ruc"),
+            "valued_rows",
         )
     )
 
@@ -72,7 +73,11 @@ def assigned_stores(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
 
     def holds(bound: str) -> Column:
         measure, side = bound.split("_")
-        return F.isnull(bound) | {"min": ge, "max": le}[side](F.col(measure), F.col(bound))
+        value, limit = F.col(measure), F.col(bound)
+        if measure == "vmc":
+            # Compared in decimals, as a mean in floating point can miss a bound that it equals.
+            value, limit = F.col("vac"), limit * F.col("valued_rows")
+        return limit.isNull() | (value >= limit if side == "min" else value <= limit)
 
     is_met = reduce(and_, map(holds, THRESHOLDS), F.col("fc") == F.col("days"))
     return (

@@ -16,7 +16,7 @@ from tablevec.operators.search import nearest_neighbors
 from tablevec.plans import namespaces
 from tablevec.plans.features import SEGMENTATION_FEATURES, segmentation_rows
 from tablevec.plans.refresh.jobs import STORE_SEGMENTATION, VectorJob
-from tablevec.sources.warehouse import Source, open_warehouse
+from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 from tablevec.storage import Journal, materialize, output_folder
 
 _SCORES = ("z_sales", "z_transactions", "z_avg_value", "z_frequency", "z_density", "z_population")
@@ -26,15 +26,15 @@ _TRIALS_SCHEMA = (
 )
 
 
-def complete_stores(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+def complete_stores(warehouse: Warehouse, *columns: str) -> DataFrame:
     """The stores that have all six segmentation features, with any further columns."""
-    rows = segmentation_rows(open_warehouse(spark, source)).dropna(subset=SEGMENTATION_FEATURES)
+    rows = segmentation_rows(warehouse).dropna(subset=SEGMENTATION_FEATURES)
     return rows.select("store_id", *SEGMENTATION_FEATURES, *columns)
 
 
-def scaled_stores(spark: SparkSession, source: Source, *columns: str) -> tuple[DataFrame, Scaling]:
+def scaled_stores(warehouse: Warehouse, *columns: str) -> tuple[DataFrame, Scaling]:
     """The complete stores with their z-scores as `vector`, and the scaling that gave them."""
-    stores = materialize(complete_stores(spark, source, *columns))
+    stores = materialize(complete_stores(warehouse, *columns))
     scaling = Scaling.fit(stores, SEGMENTATION_FEATURES)
     return stores.withColumn("vector", scaling.vector()), scaling
 
@@ -47,7 +47,7 @@ def standardized_store_vectors(
     The means and deviations are kept beside the table, for scaling queries alike.
     """
     metadata = STORE_SEGMENTATION.layout.metadata
-    stores, scaling = scaled_stores(spark, source, *metadata)
+    stores, scaling = scaled_stores(open_warehouse(spark, source), *metadata)
     layout = Layout("store_id", numbers=_SCORES, metadata=metadata, unique_ids=True)
     scores = {name: F.col("vector")[at] for at, name in enumerate(_SCORES)}
     job = VectorJob(namespaces.SEGMENTATION_SCALED, lambda _: stores.withColumns(scores), layout)
@@ -58,7 +58,7 @@ def standardized_store_vectors(
 
 def similar_stores(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Find every store's `k` look-alikes, exactly, by the cosine of their scaled features."""
-    stores, _ = scaled_stores(spark, source)
+    stores, _ = scaled_stores(open_warehouse(spark, source))
     items = stores.select(F.col("store_id").alias("item_id"), "vector")
     hits = nearest_neighbors(items.where(~is_zero(F.col("vector"))), k)
     named = hits.withColumnsRenamed({"query_id": "store_id", "item_id": "neighbor_id"})
@@ -69,7 +69,7 @@ def cluster_stores(
     spark: SparkSession, source: Source, output: str | None = None, clusters: int = 8
 ) -> DataFrame:
     """Learn store segments without hand-set bounds, and keep the model for assigning new stores."""
-    stores, scaling = scaled_stores(spark, source)
+    stores, scaling = scaled_stores(open_warehouse(spark, source))
     clustering = fit_kmeans(stores, [clusters])[clusters]
     folder = output_folder(spark, output, "store-clusters")
     Journal(spark, folder).append({"scaling": asdict(scaling), "clustering": asdict(clustering)})
@@ -90,7 +90,7 @@ def choose_store_cluster_count(
 
     `separation` is the variance between clusters over that within them (Calinski and Harabasz).
     """
-    stores, _ = scaled_stores(spark, source)
+    stores, _ = scaled_stores(open_warehouse(spark, source))
     vector = F.col("vector")
     count, distinct, total = stores.agg(
         F.count("*"), F.count_distinct(vector), F.sum(squared_norm(vector))
