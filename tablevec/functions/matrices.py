@@ -40,9 +40,9 @@ def paired_scores(left: Column, right: Column) -> Column:
     return score(left, right)
 
 
-def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """One or more equally long vectors without nulls, as rows of doubles."""
-    return _values(vectors).astype(np.float64, copy=False)
+def to_matrix(vectors: ArrowColumn, kind: type = np.float64) -> np.ndarray:
+    """One or more equally long vectors without nulls, as rows of doubles or of another `kind`."""
+    return _values(vectors).astype(kind, copy=False)
 
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
@@ -64,6 +64,12 @@ def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distance of each left row, by row, to each right one."""
+    lengths = squared_lengths(left)[:, None] + squared_lengths(right)
+    return np.maximum(lengths - 2 * (left @ right.T), 0)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, however large or small they are. All-zero rows stay so."""
     squares = squared_lengths(matrix)
@@ -94,11 +100,9 @@ def rounded(scores: np.ndarray) -> np.ndarray:
 
 def sum_by_label(matrix: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
     """The sum of the rows under each label from 0 to `count` - 1."""
-    order = np.argsort(labels, kind="stable")
-    present, starts = np.unique(labels[order], return_index=True)
-    sums = np.zeros((count, matrix.shape[1]))
-    sums[present] = np.add.reduceat(matrix[order], starts)
-    return sums
+    width = matrix.shape[1]
+    entries = labels[:, None].astype(np.int64) * width + np.arange(width)
+    return np.bincount(entries.ravel(), matrix.ravel(), count * width).reshape(count, width)
 
 
 def _values(vectors: ArrowColumn) -> np.ndarray:

@@ -29,11 +29,13 @@ def strip_padding(vector: Column, dimension: int = DIMENSION) -> Column:
     if dimension <= _SHORT_VECTOR:
         return vector
     tail = F.slice(vector, _SHORT_VECTOR + 1, dimension)
-    # Compared as text because -0.0 equals 0.0 as a number, yet is a different double.
     is_padded = (
         (F.size(vector) == dimension)
+        # One slot rules out a dense vector, before its tail is copied.
         & (F.get(vector, _SHORT_VECTOR) == 0)
-        & (F.array_distinct(tail).cast("string") == "[0.0]")
+        & is_zero(tail)
+        # Unlike a comparison, this tells -0.0 from 0.0, and is null if the tail holds a null.
+        & ~F.arrays_overlap(tail, F.array(F.lit(-0.0)))
     )
     return F.when(is_padded, F.slice(vector, 1, _SHORT_VECTOR)).otherwise(vector)
 

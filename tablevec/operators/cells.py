@@ -2,7 +2,7 @@
 
 Rows start in one cell, or in one per group. Every cell with too many rows is split among up to 256
 centres, and so on until all are small; a cell's name is its path, such as `/17/3`. Dense regions
-get more cells, and four levels hold a trillion rows. The centres stay in DataFrames.
+get more cells, and four levels hold a trillion rows. The cell is then an ordinary shuffle key.
 
 The border between two sibling cells is a hyperplane. A unit vector's *margin* to a cell is the
 largest distance to such a border on the cell's path, and no member of the cell can be nearer than
@@ -11,24 +11,29 @@ that. So visiting all cells within a margin of r finds everything within distanc
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.functions import matrices
 from tablevec.functions.numbers import hash_fraction
 from tablevec.operators.joins import broadcast_if_small, collect_if_small
-from tablevec.operators.tiles import ddl, meet_by_broadcast, meet_by_shuffle
+from tablevec.operators.tiles import ddl, meet_by_shuffle, rows_by_cell
 from tablevec.storage import materialize
 
-# The size that splitting aims for. A cell is split when it has `_SLACK` times as many rows.
+# The cell sizes that splitting aims for. Sending an embedding to a cell costs about as much as
+# scoring it against a thousand members, so wide vectors are best kept in larger cells.
 CELL_ROWS = 256
+WIDE_CELL_ROWS = 1024
+
+# A cell is split when it has this many times the rows that are aimed for.
 _SLACK = 4
 _FAN_OUT = 256
 _MAX_DEPTH = 8
@@ -39,11 +44,15 @@ _ROWS_PER_CENTRE = 32
 _FEWEST_PER_CENTRE = 4
 _PLACEMENT_STEPS = 8
 
-# No two unit vectors are further apart than 2.
+# Reaches for the nearest cell alone, and for all cells: no unit vectors are further apart than 2.
+NEAREST_ONLY = -1.0
 EVERYWHERE = 4.0
 
 SPLIT_SCHEMA = "cell string, centres array<binary>"
 
+_ROUTE = "array<struct<cell: string, margin: double>>"
+_ROUTE_INPUTS = ("vector", "cell", "margin", "_reach", "_home")
+
 
 def root_cell(group: str | None = None) -> Column:
     """The cell that a row starts in. Rows of different groups never meet; null is a group."""
@@ -57,49 +66,15 @@ def chord(score: Column | float) -> Column:
     return F.sqrt(F.greatest(2 - 2 * (F.lit(score) - matrices.SCORE_STEP), F.lit(0.0)))
 
 
-@dataclass(frozen=True)
-class Level:
-    """One step down the tree: a row of centres for each cell that is split here."""
-
-    splits: DataFrame
-
-    @cached_property
-    def _local(self) -> pa.Table | None:
-        return collect_if_small(self.splits)
-
-    def descend(self, rows: DataFrame, reach: Column, anchor: Column | None = None) -> DataFrame:
-        """Replace each row of a split cell by one row per child that it visits.
-
-        A row visits its nearest child, or the child `anchor` where that is not null, and all others
-        within `reach`. Its `margin` grows to that of the child.
-        """
-        anchor = F.lit(None) if anchor is None else anchor
-        asking = rows.withColumns({"_reach": reach.cast("double"), "_anchor": anchor.cast("int")})
-        schema = f"{ddl(rows)}, _steps array<struct<child: int, margin: double>>"
-        if self._local is not None:
-            routed = meet_by_broadcast(asking, self._local, _choose, schema, keep_unmatched=True)
-        else:
-            asking = materialize(asking.withColumn("_row", F.xxhash64(*rows.drop("vector").columns)))
-            unsplit = asking.join(self.splits, "cell", "left_anti").select(*rows.columns)
-            routed = meet_by_shuffle(asking, "_row", self.splits, "cell", _choose, schema)
-            routed = routed.unionByName(unsplit, allowMissingColumns=True)
-        return (
-            routed.withColumn("_step", F.explode_outer("_steps"))
-            .withColumns(
-                {
-                    "cell": F.concat_ws("/", "cell", "_step.child"),
-                    "margin": F.greatest("margin", "_step.margin"),
-                }
-            )
-            .drop("_steps", "_step")
-        )
-
-
 @dataclass(frozen=True)
 class CellTree:
-    """Routes rows that have a `vector` and a root `cell` to the leaves."""
+    """Routes rows that have a `vector` and a root `cell` to the leaves.
 
-    levels: Sequence[Level]
+    Each of the `levels` has a row of centres for every cell that is split at that depth. Routed
+    rows are checkpointed before they are copied to their cells, so they are cheap to read again.
+    """
+
+    levels: Sequence[DataFrame]
 
     @classmethod
     def grow(cls, items: DataFrame, cell_rows: int = CELL_ROWS) -> tuple[CellTree, DataFrame]:
@@ -107,23 +82,22 @@ class CellTree:
 
         Equal vectors cannot be parted, so a leaf may stay large; tiles take care of that.
         """
-        levels: list[Level] = []
-        members = materialize(items)
-        while len(levels) < _MAX_DEPTH and (level := _split(members, cell_rows, len(levels))):
+        levels, members = [], materialize(items)
+        for depth in range(_MAX_DEPTH):
+            level = _split(members, cell_rows, depth)
+            if level is None:
+                break
             levels.append(level)
-            members = materialize(cls([level]).place(members))
+            members = cls([level]).place(members)
         return cls(levels), members
 
     def place(self, items: DataFrame) -> DataFrame:
         """Each row in the one leaf that it belongs to."""
-        return self.visit(items, F.lit(-1.0)).drop("margin")
+        return self.visit(items, F.lit(NEAREST_ONLY)).drop("margin")
 
     def visit(self, queries: DataFrame, reach: Column) -> DataFrame:
         """One row per query and leaf within `reach`, with the `margin` to that leaf."""
-        rows = queries.withColumn("margin", F.lit(0.0))
-        for level in self.levels:
-            rows = level.descend(rows, reach)
-        return rows
+        return self._send(queries, reach, F.lit(None))
 
     def visit_from_home(self, members: DataFrame, distance: Column) -> DataFrame:
         """Send members out so that, of two within `distance`, at least one visits the other's leaf.
@@ -131,18 +105,62 @@ class CellTree:
         Where their paths part, their margins to the border between them add up to at most
         `distance`. So leaving one's own path takes only half the reach, which saves most visits.
         """
-        rows = members.withColumns(
-            {"home": F.col("cell"), "cell": F.substring_index("cell", "/", 1), "margin": F.lit(0.0)}
-        )
-        is_on_path = F.col("home").startswith(F.concat("cell", F.lit("/")))
-        way_home = F.substring_index(F.substr("home", F.length("cell") + 2), "/", 1)
-        reach = F.when(is_on_path, distance / 2).otherwise(distance)
-        for level in self.levels:
-            rows = level.descend(rows, reach, F.when(is_on_path, way_home))
-        return rows.drop("margin")
-
-
-def _split(members: DataFrame, cell_rows: int, depth: int) -> Level | None:
+        root = F.substring_index("cell", "/", 1)
+        rows = members.withColumns({"home": F.col("cell"), "cell": root})
+        return self._send(rows, distance, F.col("home"))
+
+    def _send(self, rows: DataFrame, reach: Column, home: Column) -> DataFrame:
+        rows = rows.withColumn("margin", F.lit(0.0))
+        if not self.levels:
+            return materialize(rows)
+        rows = rows.withColumns({"_reach": reach.cast("double"), "_home": home.cast("string")})
+        depth, centres = self._top
+        if depth:
+            rows = _follow(_route_by_broadcast(rows, centres))
+        for level in self.levels[depth:]:
+            rows = _follow(_route_by_shuffle(rows, level))
+        return rows.drop("_reach", "_home")
+
+    @cached_property
+    def _top(self) -> tuple[int, Broadcast | None]:
+        """How many levels from the root measure small enough together, and their centres."""
+        for depth in range(len(self.levels), 0, -1):
+            splits = collect_if_small(reduce(DataFrame.union, self.levels[:depth]))
+            if splits is not None:
+                return depth, self.levels[0].sparkSession.sparkContext.broadcast(_centres(splits))
+        return 0, None
+
+
+def _route_by_broadcast(rows: DataFrame, centres: Broadcast) -> DataFrame:
+    """Add the `_route` through several levels at once. Only cell names come back from Python."""
+
+    @F.arrow_udf(_ROUTE)
+    def route(inputs: pa.Array) -> pa.Array:
+        return _routes(pa.Table.from_struct_array(inputs), centres.value)
+
+    return rows.withColumn("_route", route(F.struct(*_ROUTE_INPUTS)))
+
+
+def _route_by_shuffle(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """Add the `_route` through one level of any size; null for rows whose cell it leaves whole."""
+
+    def route(block: pa.Table, splits: pa.Table) -> pa.Table:
+        return block.append_column("_route", _routes(block, _centres(splits)))
+
+    numbered = rows.withColumn("_row", F.xxhash64(*rows.drop("vector").columns))
+    schema = f"{ddl(rows)}, _route {_ROUTE}"
+    routed = meet_by_shuffle(numbered, "_row", level, "cell", route, schema)
+    return routed.unionByName(rows.join(level, "cell", "left_anti"), allowMissingColumns=True)
+
+
+def _follow(routed: DataFrame) -> DataFrame:
+    """One row per stop on each row's route."""
+    stops = F.coalesce("_route", F.array(F.struct("cell", "margin")))
+    others = routed.drop("cell", "margin", "_route").columns
+    return materialize(routed).select(*others, F.inline(stops))
+
+
+def _split(members: DataFrame, cell_rows: int, depth: int) -> DataFrame | None:
     """Centres for all crowded cells, each placed in its own task; None if no cell can be split."""
     sizes = members.groupBy("cell").count().where(F.col("count") > _SLACK * cell_rows)
     children = F.least(F.ceil(F.col("count") / cell_rows), F.lit(_FAN_OUT))
@@ -156,40 +174,68 @@ def _split(members: DataFrame, cell_rows: int, depth: int) -> Level | None:
         .groupBy("cell")
         .applyInArrow(_place_centres, SPLIT_SCHEMA)
     )
-    return None if splits.isEmpty() else Level(splits)
+    return None if splits.isEmpty() else splits
 
 
 def _place_centres(rows: pa.Table) -> pa.Table:
     """A few k-means steps from random rows, which puts centres where rows are dense."""
-    points = matrices.directions(rows.sort_by("draw")["vector"])
+    points = matrices.directions(rows.sort_by("draw")["vector"]).astype(np.float32)
     first_of_each = {point.tobytes(): at for at, point in reversed(list(enumerate(points)))}
     centres = points[sorted(first_of_each.values())[: rows["children"][0].as_py()]]
     for _ in range(_PLACEMENT_STEPS):
         labels = (points @ centres.T).argmax(axis=1)
         sums = matrices.sum_by_label(points, labels, len(centres))
         counts = np.bincount(labels, minlength=len(centres))
-        centres = matrices.unit_rows(sums[counts >= min(_FEWEST_PER_CENTRE, counts.max())])
+        is_used = counts >= min(_FEWEST_PER_CENTRE, counts.max())
+        centres = matrices.unit_rows(sums[is_used]).astype(np.float32)
     listed = pa.ListArray.from_arrays([0, len(centres)], matrices.to_packed(centres))
     split = pa.table({"cell": rows["cell"].slice(0, 1), "centres": listed})
     return split if len(centres) > 1 else split.schema.empty_table()
 
 
-def _choose(rows: pa.Table, split: pa.Table) -> pa.Table:
-    """Add the children that each row visits, as a list that the JVM explodes."""
-    if not split.num_rows:
-        return rows.append_column("_steps", pa.nulls(rows.num_rows))
-    centres = matrices.to_matrix(split["centres"][0].values)
-    scores = matrices.directions(rows["vector"]) @ centres.T
-    anchors, everyone = rows["_anchor"].fill_null(-1).to_numpy(), np.arange(rows.num_rows)
-    own = np.where(anchors >= 0, anchors, scores.argmax(axis=1))
-    squares = matrices.squared_lengths(centres)
+def _centres(splits: pa.Table) -> dict[str, np.ndarray]:
+    lists = zip(splits["cell"].to_pylist(), splits["centres"])
+    return {cell: matrices.to_matrix(centres.values, np.float32) for cell, centres in lists}
+
+
+def _routes(rows: pa.Table, centres: Mapping[str, np.ndarray]) -> pa.Array:
+    """Per row, the cells in which its walk down through `centres` ends, with their margins."""
+    points, reaches = matrices.directions(rows["vector"]), rows["_reach"].to_numpy()
+
+    def walk(cell: str, at: np.ndarray, margin: np.ndarray) -> Iterator[pa.Table]:
+        if cell not in centres:
+            yield pa.table({"at": at, "cell": pa.repeat(cell, len(at)), "margin": margin})
+            return
+        way_home = _next_children(rows["_home"].take(at), cell)
+        own, margins = _margins(points[at], centres[cell].astype(np.float64), way_home)
+        visits = margins <= np.where(way_home >= 0, reaches[at] / 2, reaches[at])[:, None]
+        visits[np.arange(len(at)), own] = True
+        for child in np.flatnonzero(visits.any(axis=0)):
+            going, so_far = visits[:, child], np.maximum(margin, margins[:, child])
+            yield from walk(f"{cell}/{child}", at[going], so_far[going])
+
+    starts = rows["margin"].to_numpy()
+    stops = pa.concat_tables(
+        part for cell, at in rows_by_cell(rows) for part in walk(cell, at, starts[at])
+    ).sort_by("at")
+    offsets = np.searchsorted(stops["at"].to_numpy(), np.arange(rows.num_rows + 1))
+    entries = stops.drop_columns("at").to_struct_array().combine_chunks()
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
+
+def _next_children(homes: pa.ChunkedArray, cell: str) -> np.ndarray:
+    """The child of `cell` on the path to each home; -1 where there is none."""
+    below = pc.if_else(pc.starts_with(homes, f"{cell}/"), homes, None)
+    steps = pc.split_pattern(pc.utf8_slice_codeunits(below, len(cell) + 1), "/")
+    return pc.list_element(steps, 0).cast(pa.int32()).fill_null(-1).to_numpy()
+
+
+def _margins(
+    points: np.ndarray, centres: np.ndarray, way_home: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's own child, on its way home or else the nearest, and its margin to each child."""
+    scores = points @ centres.T
+    own = np.where(way_home >= 0, way_home, scores.argmax(axis=1))
     # The small excess outweighs rounding, so a margin is never overstated.
-    gaps = np.sqrt(np.maximum(squares[:, None] + squares - 2 * centres @ centres.T, 0)) + 1e-7
-    margins = (scores[everyone, own][:, None] - scores) / gaps[own]
-    visits = margins <= rows["_reach"].to_numpy()[:, None]
-    visits[everyone, own] = True
-    steps = pa.StructArray.from_arrays(
-        [np.nonzero(visits)[1].astype(np.int32), margins[visits]], ["child", "margin"]
-    )
-    offsets = np.concatenate([[0], visits.sum(axis=1).cumsum()]).astype(np.int32)
-    return rows.append_column("_steps", pa.ListArray.from_arrays(offsets, steps))
+    gaps = np.sqrt(matrices.squared_distances(centres, centres)) + 1e-7
+    return own, (scores[np.arange(len(points)), own][:, None] - scores) / gaps[own]

@@ -130,7 +130,7 @@ def _condense(rows: np.ndarray, weights: np.ndarray) -> Weighted:
 def _best_start(rows: np.ndarray, weights: np.ndarray, k: int, spherical: bool) -> np.ndarray:
     """The cheapest of several greedy k-means++ runs on the summary."""
     random = np.random.default_rng(k)
-    between = _squared_distances(rows, rows)
+    between = matrices.squared_distances(rows, rows)
     np.fill_diagonal(between, 0)
 
     def run() -> tuple[float, np.ndarray]:
@@ -162,13 +162,8 @@ def _draw(random: np.random.Generator, odds: np.ndarray, count: int) -> np.ndarr
     return random.choice(len(odds), count, p=odds / odds.sum())
 
 
-def _squared_distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = matrices.squared_lengths(rows)[:, None] + matrices.squared_lengths(centres)
-    return np.maximum(lengths - 2 * (rows @ centres.T), 0)
-
-
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    squares = _squared_distances(rows, centres)
+    squares = matrices.squared_distances(rows, centres)
     return squares.argmin(axis=1), squares.min(axis=1)
 
 

@@ -26,26 +26,19 @@ TILE_ROWS_SETTING = "spark.tablevec.tileRows"
 _TILE_ROWS = 2048
 
 
-def meet_by_broadcast(
-    rows: DataFrame, small: pa.Table, kernel: Kernel, schema: str, keep_unmatched: bool = False
-) -> DataFrame:
-    """Run `kernel(rows, small)` without a shuffle. `small` comes from `collect_if_small`.
-
-    With `keep_unmatched` the kernel also gets rows of other cells, beside an empty block.
-    """
+def meet_by_broadcast(rows: DataFrame, small: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
+    """Run `kernel(rows, small)` without a shuffle. `small` comes from `collect_if_small`."""
     result = StructType.fromDDL(schema)
     layout, tile_rows = to_arrow_schema(result), _tile_rows(rows)
     blocks: dict[str, list[pa.Table]] = {}
     for cell, block in _blocks(small, tile_rows):
-        # A slice would be pickled with all the memory behind it.
-        blocks.setdefault(cell, []).append(block.take(np.arange(block.num_rows)))
+        blocks.setdefault(cell, []).append(block.combine_chunks())
     shared = rows.sparkSession.sparkContext.broadcast(blocks)
-    unmatched = [small.schema.empty_table()] if keep_unmatched else []
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell, block in _blocks(pa.table(batch), tile_rows):
-                for other in shared.value.get(cell, unmatched):
+                for other in shared.value.get(cell, []):
                     yield from _conformed(kernel(block, other), layout).to_batches()
 
     return rows.mapInArrow(meet, result)
@@ -102,20 +95,23 @@ def ddl(frame: DataFrame, *names: str) -> str:
     return ", ".join(f"`{name}` {types[name]}" for name in names or frame.columns)
 
 
+def rows_by_cell(table: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
+    """Each cell of a block with the positions of its rows."""
+    cells = table["cell"].combine_chunks().dictionary_encode()
+    labels = cells.indices.to_numpy()
+    positions = np.split(np.argsort(labels, kind="stable"), np.bincount(labels).cumsum())
+    return zip(cells.dictionary.to_pylist(), positions)
+
+
 def _tile_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(TILE_ROWS_SETTING, str(_TILE_ROWS)))
 
 
 def _blocks(table: pa.Table, tile_rows: int) -> Iterator[tuple[str, pa.Table]]:
-    cells = table["cell"].combine_chunks().dictionary_encode()
-    labels = cells.indices.to_numpy()
-    if len(cells.dictionary) > 1:
-        table = table.take(np.argsort(labels, kind="stable"))
-    start = 0
-    for cell, end in zip(cells.dictionary.to_pylist(), np.bincount(labels).cumsum().tolist()):
-        for offset in range(start, end, tile_rows):
-            yield cell, table.slice(offset, min(tile_rows, end - offset))
-        start = end
+    for cell, at in rows_by_cell(table):
+        for start in range(0, len(at), tile_rows):
+            part = at[start : start + tile_rows]
+            yield cell, table if len(part) == table.num_rows else table.take(part)
 
 
 def _conformed(table: pa.Table, layout: pa.Schema) -> pa.Table:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablevec.functions.distinct import distinct_in_mask, mask_number
 from tablevec.operators.joins import flatten_hierarchy
 from tablevec.sources.schemas import THRESHOLDS
 from tablevec.sources.warehouse import Warehouse
@@ -32,6 +33,8 @@ SALESREP_FEATURES = ("total_sales", "total_transactions", "unique_stores", "avg_
 
 HIERARCHY_ORDER = ("segment_id", "subsegment_id", "criteria_id")
 
+MONEY_SUM = "decimal(28,2)"
+
 TOTALS = ("total_sales", "valued_rows", "total_transactions", "total_quantity")
 
 
@@ -57,8 +60,14 @@ def mean_value() -> Column:
 
 def store_totals(transactions: DataFrame) -> DataFrame:
     """`totals` and the number of purchase days per store id."""
-    days = F.count_distinct("purchase_date").alias("purchase_frequency")
-    return transactions.groupBy("store_id").agg(*totals(), days)
+    day = F.unix_date("purchase_date")
+    return (
+        transactions.groupBy("store_id", mask_number(day))
+        .agg(*totals(), distinct_in_mask(day).alias("days"))
+        .groupBy("store_id")
+        .agg(*summed_totals(), F.sum("days").alias("purchase_frequency"))
+        .withColumn("total_sales", F.col("total_sales").cast(MONEY_SUM))
+    )
 
 
 def salesrep_totals(transactions: DataFrame) -> DataFrame:

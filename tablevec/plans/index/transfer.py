@@ -7,10 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.functions.vectors import DIMENSION, nonzero_count, norm, zero_pad
+from tablevec.functions.vectors import (
+    DIMENSION,
+    is_storable,
+    nonzero_count,
+    norm,
+    strip_padding,
+    zero_pad,
+)
 from tablevec.operators.ranking import last_per_key
-from tablevec.operators.records import RECORD_KEY, check_records
-from tablevec.plans.index.uploads import live_records
+from tablevec.operators.records import RECORD_KEY
+from tablevec.plans.index.uploads import live_records, named_uploads
 from tablevec.sinks.backup import export_records, restore_records
 from tablevec.sinks.delivery import ERROR_POLICIES, Delivery, DeliveryError
 from tablevec.sinks.folder_store import FolderStore
@@ -27,9 +34,14 @@ def rehearsal(spark: SparkSession, folder: str, batch_size: int) -> tuple[Delive
 
 def unchecked_records(uploads: DataFrame) -> DataFrame:
     """Each named record's latest upload, whatever its vector; a store refuses one that `is_bad`."""
-    checked = check_records(uploads.withColumn("slot_count", F.array_size("vector_values")))
-    named = checked.where((F.col("namespace_name") != "") & (F.col("record_id") != ""))
-    flagged = named.withColumn("is_bad", F.isnotnull("reason")).drop("stage", "reason")
+    vector = F.col("vector_values")
+    flagged = named_uploads(uploads).withColumns(
+        {
+            "is_bad": ~is_storable(vector),
+            "slot_count": F.array_size(vector),
+            "vector_values": strip_padding(vector),
+        }
+    )
     return last_per_key(flagged, RECORD_KEY, UPLOAD_ORDER)
 
 

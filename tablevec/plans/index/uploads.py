@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablevec.functions.control import first_label
 from tablevec.functions.metadata import parse_object
-from tablevec.functions.vectors import is_zero, norm, zero_pad
+from tablevec.functions.vectors import is_storable, is_zero, norm, strip_padding, zero_pad
 from tablevec.operators.ranking import last_per_key
 from tablevec.operators.records import RECORD_KEY, check_records
 from tablevec.sinks.keyed_table import KeyedTable
@@ -26,9 +26,16 @@ def sent_before(moment: str) -> Column:
     return F.col("sent_at") < F.lit(moment).cast("timestamp_ntz")
 
 
+def named_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads whose namespace and id are neither null nor empty."""
+    return uploads.where((F.col("namespace_name") != "") & (F.col("record_id") != ""))
+
+
 def accepted_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that the index can hold, without the zero padding of their vectors."""
-    return check_records(uploads).where(F.col("reason").isNull()).drop("stage", "reason")
+    vector = F.col("vector_values")
+    accepted = named_uploads(uploads).where(is_storable(vector))
+    return accepted.withColumn("vector_values", strip_padding(vector))
 
 
 def live_records(uploads: DataFrame, namespaces: Collection[str] | None = None) -> DataFrame:

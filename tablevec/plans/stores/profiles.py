@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablevec.functions.distinct import distinct_in_mask
 from tablevec.operators.scaling import mahalanobis
 from tablevec.plans import features
 from tablevec.sinks.keyed_table import KeyedTable
@@ -52,7 +53,7 @@ def backfill_store_feature_history(
         warehouse.table("store_transactions")
         .where(day.between(first_day, month_ends[-1]))
         .groupBy("store_id", F.trunc(day, "month").alias("month"))
-        .agg(*features.totals(), F.count_distinct(day).alias("days"))
+        .agg(*features.totals(), distinct_in_mask(F.dayofmonth(day)).alias("days"))
         .join(warehouse.table("stores").select("store_id"), "store_id")
         .withColumn("month_end", F.explode(F.array(*windows)))
         .where(F.col("month_end").between(month_ends[0], month_ends[-1]))

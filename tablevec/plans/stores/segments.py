@@ -16,6 +16,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablevec.functions.distinct import distinct_up_to
 from tablevec.operators.joins import broadcast_if_small
 from tablevec.operators.ordered import OrderedGroups
 from tablevec.plans import features
@@ -39,7 +40,7 @@ def yearly_measures(transactions: DataFrame, years: Sequence[int]) -> DataFrame:
         .groupBy("store_id", F.year(day).alias("year"))
         .agg(
             *features.totals(),
-            F.count_distinct(day).alias("fc"),
+            distinct_up_to(F.dayofyear(day), _MOST_DAYS).alias("fc"),
             F.min(day).alias("first_day"),
             F.max(day).alias("last_day"),
         )

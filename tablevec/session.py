@@ -1,4 +1,8 @@
-"""A Spark session with settings that suit wide vector rows and skewed keys."""
+"""Session settings that suit wide vector rows and skewed keys.
+
+The jobs give the same results in any session. These settings only make them faster or leaner, and
+no SQL setting replaces a value that the cluster or the caller has chosen.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs are correct in any session; these settings only make them faster or leaner.
-SQL_DEFAULTS = {
+# A vector is 12 KiB, so Spark's usual batches would take 50 MB and more in every task.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+_SQL_DEFAULTS = {
+    **_SMALL_BATCHES,
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A vector is 12 KiB, so the usual 4096 rows would be 50 MB per column batch.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Write the few partitions of a table side by side instead of sorting wide rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Keep streaming state on disk, where it can outgrow the heap.
@@ -21,16 +29,30 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark reads these once, when the application starts.
+_START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tablevec", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The cluster's configuration and `settings` beat the defaults."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
-    )
+    """Start or join a session with all recommended settings, and the caller's own on top."""
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    _set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Keep batches of vectors small in a session that was started elsewhere."""
+    _set_defaults(spark, _SMALL_BATCHES)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.operators.cells import SPLIT_SCHEMA, CellTree, Level, root_cell
+from tablevec.operators.cells import SPLIT_SCHEMA, CellTree, root_cell
 from tablevec.operators.search import CellIndex
 from tablevec.operators.tiles import ddl
 from tablevec.sinks.keyed_table import KeyedTable
-from tablevec.storage import Journal, materialize
+from tablevec.storage import Journal
 
 # Searches are few compared with items, so small cells, of which they read little, serve them best.
 _CELL_ROWS = 64
@@ -24,7 +24,7 @@ class SearchIndex:
         build = Journal(spark, f"{path}/builds").read()
         folder = f"{path}/{build['folder']}"
         reader = spark.read.schema(SPLIT_SCHEMA)
-        levels = [Level(reader.parquet(f"{folder}/level-{n}")) for n in range(build["depth"])]
+        levels = [reader.parquet(f"{folder}/level-{n}") for n in range(build["depth"])]
         self.reach = build["reach"]
         self.tree = CellTree(levels)
         self.members = KeyedTable(spark, f"{folder}/members", build["schema"], ["item_id"])
@@ -37,7 +37,7 @@ class SearchIndex:
         spark, name = items.sparkSession, uuid.uuid4().hex
         index = CellIndex.build(items.withColumn("cell", root_cell()), cell_rows)
         for n, level in enumerate(index.tree.levels):
-            level.splits.write.parquet(f"{path}/{name}/level-{n}")
+            level.write.parquet(f"{path}/{name}/level-{n}")
         schema = ddl(index.members)
         members = KeyedTable(spark, f"{path}/{name}/members", schema, ["item_id"])
         members.apply(_by_cell(index.members))
@@ -56,7 +56,7 @@ class SearchIndex:
 
         The cells stay as they are and only the changed rows are written.
         """
-        changes = _by_cell(materialize(self.tree.place(items.withColumn("cell", root_cell()))))
+        changes = _by_cell(self.tree.place(items.withColumn("cell", root_cell())))
         if removed is not None:
             changes = changes.withColumn("is_deleted", F.lit(False)).unionByName(
                 removed.select("item_id", F.lit(True).alias("is_deleted")), allowMissingColumns=True

@@ -97,7 +97,7 @@ class VectorTable(KeyedTable):
         incoming = keep_last(check_records(uploads, self.dimension), RECORD_KEY, UPLOAD_ORDER)
         stored = (
             self.read()
-            .join(uploads.select(*RECORD_KEY), list(RECORD_KEY), "left_semi")
+            .join(uploads.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_semi")
             .select(*RECORD_KEY, F.lit("").alias("apart"), F.struct(*UPLOAD_ORDER).alias("stored"))
         )
         # Any number of rejects may share an id. Joining them under their own upload spreads them

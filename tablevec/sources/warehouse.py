@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablevec.session import use_small_batches
 from tablevec.sources.schemas import SCHEMAS
 
 # A damaged or vanished file fails the run, whatever the session says.
@@ -21,6 +22,7 @@ class Warehouse(ABC):
     """Source tables by name. A missing table or column raises; it never reads as empty."""
 
     def __init__(self, spark: SparkSession):
+        use_small_batches(spark)
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablevec.functions import hashing, matrices, metadata, vectors
+from tablevec.functions import distinct, hashing, matrices, metadata, vectors
 from tablevec.functions.numbers import safe_double
 from tablevec.functions.text import joined_text, tokens
 from tests.support import signed_counts, unit, vector
@@ -81,6 +81,19 @@ def test_stripping_padding_is_undone_bit_for_bit(spark):
     assert [struct.pack("1536d", *v) for v in restored] == [struct.pack("1536d", *v) for v in values]
 
 
+def test_a_damaged_tail_is_not_mistaken_for_padding(spark):
+    values = [vector(*[0] * 99, damage) for damage in (None, NAN, -INF)]
+    assert list(map(len, evaluate(spark, "array<double>", values, vectors.strip_padding))) == [1536] * 3
+
+
+def test_bit_masks_count_distinct_values_exactly(spark):
+    values = [-65, -64, -1, 0, 0, 31, 32, 63, 63, 64, 366, None]
+    rows, value = spark.createDataFrame(zip(values), "value int"), F.col("value")
+    per_mask = rows.groupBy(distinct.mask_number(value)).agg(distinct.distinct_in_mask(value))
+    assert dict(per_mask.collect()) == {-2: 1, -1: 2, 0: 4, 1: 1, 5: 1, None: 0}
+    assert rows.where(value >= 0).agg(distinct.distinct_up_to(value, 366)).first()[0] == 6
+
+
 def test_metadata_parses_exactly_when_a_strict_parser_finds_one_object(spark):
     # Made-up metadata, cut off and corrupted on purpose.
     whole = '{"a": [1, {"b": null}], "c.d": "\\u00e9]", "": -1.5e3, "e": true}'
