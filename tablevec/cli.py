@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevec.operators.embedding import Embedder, Model, ModelEmbedder
 from tablevec.plans.index import history, maintenance, reports, transfer, uploads
-from tablevec.plans.products import embeddings, models, recommendations, search
+from tablevec.plans.products import embeddings, hosted, models, recommendations, search, text_search
 from tablevec.plans.refresh import any_table, audits, incremental, ingest, jobs, runs
 from tablevec.plans.salesreps import performance, reach
 from tablevec.plans.stages import encoding, fetching, loading
@@ -31,7 +31,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(jobs, runs, incremental, any_table, audits, ingest),
     *(uploads, transfer, maintenance, reports, history),
-    *(embeddings, search, recommendations, models),
+    *(embeddings, hosted, search, text_search, recommendations, models),
     *(segments, similarity, profiles, forecast, performance, reach),
     *(transactions, vectors),
     *(fetching, encoding, loading),

@@ -19,7 +19,7 @@ def pack_features(*features: Column) -> Column:
     return F.array(*slots).cast("array<double>")
 
 
-def zero_pad(vector: Column, dimension: int = DIMENSION) -> Column:
+def zero_pad(vector: Column, dimension: int | Column = DIMENSION) -> Column:
     """The vector followed by as many zeros as it lacks slots."""
     return F.concat(vector, F.array_repeat(F.lit(0.0), dimension - F.size(vector)))
 

@@ -65,13 +65,20 @@ class ModelEmbedder:
     dimension: ClassVar[None] = None
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
-        texts = rows.select(F.col(text).alias("_text")).dropna().distinct()
-        answers = texts.repartition(self.tasks or task_count(rows.sparkSession)).mapInArrow(
-            self._answer, "_text string, embedding array<double>, embed_error string"
-        )
-        keyed = rows.withColumn("_text", F.col(text))
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        return lookup_join(keyed, materialize(answers), ["_text"], hashable, "left").drop("_text")
+        joined = lookup_join(rows, materialize(self.answers(rows, text)), [text], hashable, "left")
+        return joined.select(*rows.columns, "embedding", "embed_error")
+
+    def answers(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each distinct text with its `embedding` or `embed_error`. Every action calls the model."""
+        return (
+            rows.select(F.col(text).alias("_text"))
+            .dropna()
+            .distinct()
+            .repartition(self.tasks or task_count(rows.sparkSession))
+            .mapInArrow(self._answer, "_text string, embedding array<double>, embed_error string")
+            .withColumnRenamed("_text", text)
+        )
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

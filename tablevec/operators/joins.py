@@ -7,7 +7,15 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.tablevec.broadcastLimitBytes"
 _BROADCAST_LIMIT = 64 * 2**20
@@ -80,12 +88,17 @@ def flatten_hierarchy(top: DataFrame, *levels: tuple[DataFrame, str | list[str]]
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = F.array_size(value).cast("long") * 8
     elif isinstance(kind, ArrayType):
         zero = F.lit(0).cast("long")
         content = F.aggregate(value, zero, lambda total, x: total + _bytes_of(x, kind.elementType))
-    elif isinstance(kind, (StringType, BinaryType)):
+    elif isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)
     else:
         return F.lit(8)

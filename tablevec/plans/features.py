@@ -59,7 +59,12 @@ def mean_value() -> Column:
 
 
 def store_totals(transactions: DataFrame) -> DataFrame:
-    """`totals` and the number of purchase days per store id."""
+    """`totals` per store id."""
+    return transactions.groupBy("store_id").agg(*totals())
+
+
+def store_totals_with_days(transactions: DataFrame) -> DataFrame:
+    """`totals` and the number of purchase days, `purchase_frequency`, per store id."""
     day = F.unix_date("purchase_date")
     return (
         transactions.groupBy("store_id", mask_number(day))
@@ -96,7 +101,8 @@ def with_geography(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def segmentation_rows(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
-    """`store_rows` with their geography."""
+    """`store_rows` with their purchase days and their geography."""
+    sums = store_totals_with_days(warehouse.table("store_transactions")) if sums is None else sums
     return with_geography(warehouse, store_rows(warehouse, sums))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,19 @@ from tablevec.plans import namespaces
 from tablevec.plans.index.uploads import MIDYEAR, live_records, open_index, sent_before
 from tablevec.plans.namespaces import FALLBACKS
 from tablevec.sinks.vector_table import UPLOAD_ORDER
-from tablevec.sources.warehouse import Source, open_warehouse
+from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 
-# The table and key that each namespace's ids come from.
-_ID_SOURCES = {
-    namespaces.SEGMENTATION: ("stores", "store_id"),
-    namespaces.LOGISTICS: ("stores", "store_id"),
-    namespaces.SALESREPS: ("sales_personnel", "salesrep_id"),
-    namespaces.PRODUCTS: ("products", "product_id"),
-    namespaces.CRITERIA: ("segment_criteria", "criteria_id"),
-}
-_ID_SOURCES |= {fallback: _ID_SOURCES[proper] for fallback, proper in FALLBACKS.items()}
+_CHECKED = (*namespaces.ID_SOURCES, *FALLBACKS)
+
+
+def source_keys(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """The record key of every store, rep, product or rule that the named namespaces could hold."""
+
+    def keys(namespace: str) -> DataFrame:
+        table, column = namespaces.ID_SOURCES[FALLBACKS.get(namespace, namespace)]
+        return warehouse.table(table).select(F.lit(namespace), as_text(F.col(column)))
+
+    return reduce(DataFrame.union, map(keys, names)).toDF(*RECORD_KEY)
 
 
 def prune_stale_records(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
@@ -37,14 +40,10 @@ def prune_stale_records(spark: SparkSession, source: Source, index: str | None =
     """
     warehouse = open_warehouse(spark, source)
     table = open_index(warehouse, index)
-    current_ids = [
-        warehouse.table(name).select(F.lit(namespace), as_text(F.col(key)), F.lit(True))
-        for namespace, (name, key) in _ID_SOURCES.items()
-    ]
-    current = reduce(DataFrame.union, current_ids).toDF(*RECORD_KEY, "has_source")
+    current = source_keys(warehouse, _CHECKED).withColumn("has_source", F.lit(True))
     outcome = first_label(
         {
-            "unchecked": ~F.col("namespace_name").isin(*_ID_SOURCES),
+            "unchecked": ~F.col("namespace_name").isin(*_CHECKED),
             "kept": F.col("has_source"),
             "deleted": F.lit(True),
         }

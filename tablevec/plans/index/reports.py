@@ -1,4 +1,4 @@
-"""What the index holds, worked out from the upload log."""
+"""What the index holds, worked out from the upload log or from the vector table at `index`."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from tablevec.operators.ranking import last_per_key
 from tablevec.operators.records import RECORD_KEY
 from tablevec.plans import namespaces
 from tablevec.plans.features import SEGMENTATION_FEATURES
-from tablevec.plans.index.uploads import accepted_uploads, live_records
+from tablevec.plans.index.uploads import accepted_uploads, current_records
 from tablevec.sinks.vector_table import UPLOAD_ORDER
 from tablevec.sources.schemas import THRESHOLDS
-from tablevec.sources.warehouse import Source, read_table
+from tablevec.sources.warehouse import Source, open_warehouse, read_table
 from tablevec.storage import materialize
 
 _NUMERIC_KEYS = ("price", "area_sq_km", "region_id", *THRESHOLDS)
@@ -46,7 +46,7 @@ def index_namespace_stats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def slot_statistics(spark: SparkSession, source: Source) -> DataFrame:
+def slot_statistics(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
     """Profile every slot per namespace, to show which are unused and which rule the cosine.
 
     `energy_share` is the slot's mean share of a vector's squared length. Only non-zero values are
@@ -56,7 +56,7 @@ def slot_statistics(spark: SparkSession, source: Source) -> DataFrame:
     # Slot -1 is 1 in every record, so its figures count the namespace's records in the same pass.
     entries = F.posexplode(F.concat(F.array(F.lit(1.0)), vector)).alias("at", "value")
     used = materialize(
-        live_records(read_table(spark, source, "vector_uploads"))
+        current_records(open_warehouse(spark, source), index)
         .withColumn("energy", vectors.squared_norm(vector))
         .select("namespace_name", "energy", entries)
         .where(value != 0)
@@ -130,7 +130,9 @@ def join_store_namespaces(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def metadata_key_profile(spark: SparkSession, source: Source) -> DataFrame:
+def metadata_key_profile(
+    spark: SparkSession, source: Source, index: str | None = None
+) -> DataFrame:
     """List the metadata keys and value types in each namespace, since filters miss drifted records.
 
     `share` is out of the namespace's live records whose metadata is a JSON object.
@@ -139,7 +141,7 @@ def metadata_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     typed = F.transform(entries, lambda e: F.array(e["key"], metadata.value_type(e["value"])))
     # Every object also yields one null entry, which counts the objects in the same pass.
     counts = materialize(
-        live_records(read_table(spark, source, "vector_uploads"))
+        current_records(open_warehouse(spark, source), index)
         .select("namespace_name", F.explode(F.array_append(typed, None)).alias("entry"))
         .groupBy("namespace_name", "entry")
         .agg(F.count("*").alias("record_count"))

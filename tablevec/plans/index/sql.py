@@ -95,15 +95,24 @@ LEFT JOIN products ON record_id = product_id::TEXT AND price IS NOT NULL
 WHERE namespace_name = 'product_descriptions_2024'
 """
 
+_AT_MIDYEAR = sql.latest(f"{sql.ACCEPTED_UPLOADS} WHERE sent_at < '2024-07-01'")
+
+UPLOAD_CHANGED_RECORDS = f"""
+SELECT namespace_name, record_id,
+       CASE WHEN earlier.upload_id IS NULL THEN 'new'
+            WHEN earlier.vector_values = live.vector_values
+             AND earlier.metadata_json IS NOT DISTINCT FROM live.metadata_json THEN 'unchanged'
+            ELSE 'changed' END AS outcome
+FROM {sql.LIVE_RECORDS} live LEFT JOIN {_AT_MIDYEAR} earlier USING (namespace_name, record_id)
+"""
+
 ROLL_BACK_INDEX = f"""
 SELECT namespace_name, record_id, live.upload_id AS current_upload_id,
        earlier.upload_id AS restored_upload_id,
        {sql.norm("earlier.vector_values")} AS restored_norm,
        CASE WHEN earlier.upload_id IS NULL THEN 'removed'
             WHEN earlier.upload_id = live.upload_id THEN 'unchanged' ELSE 'restored' END AS outcome
-FROM {sql.LIVE_RECORDS} live
-LEFT JOIN {sql.latest(f"{sql.ACCEPTED_UPLOADS} WHERE sent_at < '2024-07-01'")} earlier
-USING (namespace_name, record_id)
+FROM {sql.LIVE_RECORDS} live LEFT JOIN {_AT_MIDYEAR} earlier USING (namespace_name, record_id)
 """
 
 INDEX_NAMESPACE_STATS = f"""

@@ -1,4 +1,8 @@
-"""Moving the index elsewhere: to an external vector store, or to a backup and back."""
+"""Moving the index elsewhere: to an external vector store, or to a backup and back.
+
+`connect` is a picklable function that opens a client of the external store. Without one, a job
+rehearses against a folder that accepts and refuses calls as a hosted store does.
+"""
 
 from __future__ import annotations
 
@@ -7,70 +11,80 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.functions.vectors import (
-    DIMENSION,
-    is_storable,
-    nonzero_count,
-    norm,
-    strip_padding,
-    zero_pad,
-)
+from tablevec.functions import vectors
+from tablevec.functions.control import first_label
 from tablevec.operators.ranking import last_per_key
 from tablevec.operators.records import RECORD_KEY
-from tablevec.plans.index.uploads import live_records, named_uploads
+from tablevec.plans.index import uploads
 from tablevec.sinks.backup import export_records, restore_records
-from tablevec.sinks.delivery import ERROR_POLICIES, Delivery, DeliveryError
+from tablevec.sinks.delivery import ERROR_POLICIES, Connect, Delivery, DeliveryError, calls
 from tablevec.sinks.folder_store import FolderStore
 from tablevec.sinks.vector_table import METRIC, UPLOAD_ORDER
-from tablevec.sources.warehouse import Source, read_table
+from tablevec.sources.warehouse import Source, open_warehouse, read_table
 from tablevec.storage import materialize, output_folder
 
 
-def rehearsal(spark: SparkSession, folder: str, batch_size: int) -> tuple[Delivery, FolderStore]:
-    """A delivery into a folder that accepts and refuses calls as a hosted store does."""
-    store = FolderStore(f"{folder}/store")
-    return Delivery(spark, folder, store.connect, batch_size), store
+def open_delivery(
+    spark: SparkSession, folder: str, connect: Connect | None, batch_size: int
+) -> Delivery:
+    """A delivery that keeps its report in `folder`, and without `connect` also its records."""
+    return Delivery(spark, folder, connect or _rehearsal_store(folder).connect, batch_size)
+
+
+def with_all_slots(records: DataFrame) -> DataFrame:
+    """Mark stored records to be sent with their trailing zeros, which only the senders add."""
+    return records.withColumn("slot_count", F.lit(vectors.DIMENSION))
 
 
-def unchecked_records(uploads: DataFrame) -> DataFrame:
+def unchecked_records(log: DataFrame) -> DataFrame:
     """Each named record's latest upload, whatever its vector; a store refuses one that `is_bad`."""
     vector = F.col("vector_values")
-    flagged = named_uploads(uploads).withColumns(
+    flagged = uploads.named_uploads(log).withColumns(
         {
-            "is_bad": ~is_storable(vector),
+            "is_bad": ~vectors.is_storable(vector),
             "slot_count": F.array_size(vector),
-            "vector_values": strip_padding(vector),
+            "vector_values": vectors.strip_padding(vector),
         }
     )
     return last_per_key(flagged, RECORD_KEY, UPLOAD_ORDER)
 
 
 def upload_in_batches(
-    spark: SparkSession, source: Source, output: str | None = None, batch_size: int = 100
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch_size: int = 100,
+    connect: Connect | None = None,
+    index: str | None = None,
 ) -> DataFrame:
-    """Rehearse sending the live records to an external store, and list them as it received them.
+    """Send every record of the index to an external store, in parallel and in bounded calls.
 
-    For a real store, give `Delivery` a function that connects to it.
+    Returns one row per record received, with its vector's `norm`, its sender and its call.
     """
-    delivery, store = rehearsal(spark, output_folder(spark, output, "delivery"), batch_size)
-    records = live_records(read_table(spark, source, "vector_uploads"))
-    report = delivery.send(records.withColumn("slot_count", F.lit(DIMENSION)))
-    sent = report.select(*RECORD_KEY, "upload_id", "sender_id")
-    received = _received(spark, store).join(sent, list(RECORD_KEY))
-    return received.select(
+    folder = output_folder(spark, output, "delivery")
+    records = uploads.current_records(open_warehouse(spark, source), index)
+    report = open_delivery(spark, folder, connect, batch_size).send(with_all_slots(records))
+    return report.join(_received(folder, connect, records), list(RECORD_KEY)).select(
         *RECORD_KEY, "upload_id", "norm", "metadata_json", "sender_id", "batch_id", "batch_size"
     )
 
 
 def upload_error_policies(
-    spark: SparkSession, source: Source, output: str | None = None, batch_size: int = 100
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch_size: int = 100,
+    connect: Connect | None = None,
 ) -> DataFrame:
-    """Rehearse sending unchecked records under each error policy, to show what each would lose."""
+    """Send unchecked records once under each error policy, to show what each policy would lose.
+
+    Returns one row per policy and record, which is 'delivered', 'failed' or 'unsent'.
+    """
     folder = output_folder(spark, output, "delivery")
     records = materialize(unchecked_records(read_table(spark, source, "vector_uploads")))
 
     def attempt(policy: str) -> DataFrame:
-        delivery, _ = rehearsal(spark, f"{folder}/{policy}", batch_size)
+        delivery = open_delivery(spark, f"{folder}/{policy}", connect, batch_size)
         run_failed = False
         try:
             delivery.send(records, on_error=policy)
@@ -88,45 +102,111 @@ def upload_error_policies(
 
 
 def resume_failed_upload(
-    spark: SparkSession, source: Source, output: str | None = None, batch_size: int = 100
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch_size: int = 100,
+    connect: Connect | None = None,
 ) -> DataFrame:
-    """Rehearse an upload that stops at refused calls and is then finished from its stored report.
+    """Send unchecked records until calls are refused, then finish from the stored report.
 
-    The second run sends only what is missing; the records at fault end up as dead letters.
+    The second run sends only what is missing. Returns one row per record, which is 'delivered' or,
+    if it caused a refusal, a 'dead_letter' that is kept in `output` with the store's error.
     """
     folder = output_folder(spark, output, "delivery")
     records = materialize(unchecked_records(read_table(spark, source, "vector_uploads")))
-    first_run, _ = rehearsal(spark, folder, batch_size)
-    first_run.send(records, on_error="stop")
-    restarted, store = rehearsal(spark, folder, batch_size)
+    open_delivery(spark, folder, connect, batch_size).send(records, on_error="stop")
+    restarted = open_delivery(spark, folder, connect, batch_size)
     restarted.resume(records)
-    run_no = F.when(F.col("delivery") == "delivered", F.col("run_no")).alias("delivered_in_run")
+    is_delivered = F.col("delivery") == "delivered"
     return (
         restarted.report.read()
         .join(records.select(*RECORD_KEY, "is_bad"), list(RECORD_KEY))
-        .join(_received(spark, store).select(*RECORD_KEY, "norm"), list(RECORD_KEY), "left")
-        .select(*RECORD_KEY, "upload_id", "is_bad", "delivery", "norm", run_no)
+        .join(_received(folder, connect, records), list(RECORD_KEY), "left")
+        .select(
+            *RECORD_KEY,
+            "upload_id",
+            "is_bad",
+            "delivery",
+            F.when(is_delivered, F.col("norm")).alias("norm"),
+            F.when(is_delivered, F.col("run_no")).alias("delivered_in_run"),
+        )
+    )
+
+
+def sync_external_store(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    batch_size: int = 100,
+    connect: Connect | None = None,
+    index: str | None = None,
+) -> DataFrame:
+    """Bring an external store up to date with the index, sending only new and changed records.
+
+    `output` remembers what the store has, so give the same one every time. Returns the calls made.
+    """
+    records = uploads.current_records(open_warehouse(spark, source), index)
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
+    return calls(delivery.resume(with_all_slots(records)))
+
+
+def upload_changed_records(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch_size: int = 100,
+    connect: Connect | None = None,
+    cutoff: str = uploads.MIDYEAR,
+) -> DataFrame:
+    """Send the index as it was at `cutoff`, then only what has really changed since.
+
+    A hosted store charges for every write, and many uploads repeat the one before. Returns one row
+    per live record, which the second step found 'new', 'changed' or 'unchanged' and so left out.
+    """
+    log = read_table(spark, source, "vector_uploads")
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
+    earlier = uploads.live_records(log.where(uploads.sent_before(cutoff)))
+    first = delivery.send(with_all_slots(earlier))
+    second = delivery.resume(with_all_slots(uploads.live_records(log)))
+    outcome = first_label(
+        {"unchanged": F.isnull("sent_again"), "changed": F.col("was_sent"), "new": F.lit(True)}
+    )
+    return (
+        first.select(*RECORD_KEY, F.lit(True).alias("was_sent"))
+        .join(second.select(*RECORD_KEY, F.lit(True).alias("sent_again")), list(RECORD_KEY), "full")
+        .select(*RECORD_KEY, outcome.alias("outcome"))
     )
 
 
 def export_restore_index(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, index: str | None = None
 ) -> DataFrame:
-    """Back the live records up as JSON lines, and prove the backup by restoring a table from it."""
+    """Back the index up as JSON lines, and prove the backup by restoring a table from it.
+
+    Returns one row per restored record, with figures by which to compare its vector.
+    """
     folder = output_folder(spark, output, "backup")
-    records = live_records(read_table(spark, source, "vector_uploads"))
-    export_records(records, f"{folder}/export", DIMENSION, METRIC)
+    records = uploads.current_records(open_warehouse(spark, source), index)
+    export_records(records, f"{folder}/export", vectors.DIMENSION, METRIC)
     table = restore_records(spark, f"{folder}/export", f"{folder}/restored")
     vector = F.col("vector_values")
     return table.read().select(
         *RECORD_KEY,
-        F.size(zero_pad(vector, table.dimension)).alias("dimension"),
-        nonzero_count(vector).alias("nonzero_slots"),
+        F.size(vectors.zero_pad(vector, table.dimension)).alias("dimension"),
+        vectors.nonzero_count(vector).alias("nonzero_slots"),
         vector[0].alias("slot_0"),
-        norm(vector).alias("norm"),
+        vectors.norm(vector).alias("norm"),
         "metadata_json",
     )
 
 
-def _received(spark: SparkSession, store: FolderStore) -> DataFrame:
-    return store.records(spark).withColumn("norm", norm(F.col("vector_values")))
+def _rehearsal_store(folder: str) -> FolderStore:
+    return FolderStore(f"{folder}/store")
+
+
+def _received(folder: str, connect: Connect | None, sent: DataFrame) -> DataFrame:
+    """Norms and metadata as the rehearsal's store holds them. A caller's store is not read back."""
+    held = sent if connect else _rehearsal_store(folder).records(sent.sparkSession)
+    norm = vectors.norm(F.col("vector_values")).alias("norm")
+    return held.select(*RECORD_KEY, norm, "metadata_json")

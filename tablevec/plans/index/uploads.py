@@ -45,6 +45,15 @@ def live_records(uploads: DataFrame, namespaces: Collection[str] | None = None)
     return last_per_key(accepted_uploads(uploads), RECORD_KEY, UPLOAD_ORDER)
 
 
+def current_records(
+    warehouse: Warehouse, index: str | None, namespaces: Collection[str] | None = None
+) -> DataFrame:
+    """The records of the vector table at `index`; without one, the live records of the log."""
+    if index is None:
+        return live_records(warehouse.table("vector_uploads"), namespaces)
+    return VectorTable.existing(warehouse.spark, index).read(namespaces)
+
+
 def open_index(warehouse: Warehouse, index: str | None) -> VectorTable:
     """The vector table at `index`. One that was never written is filled from the upload log."""
     table = VectorTable(warehouse.spark, index)

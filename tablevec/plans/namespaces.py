@@ -9,3 +9,12 @@ SALESREPS = "salespersonnel-data"
 
 # Where uploads that named no namespace have landed, and where they belong.
 FALLBACKS = {"default_namespace": PRODUCTS, "default": SALESREPS}
+
+# The table and key that each job's record ids come from.
+ID_SOURCES = {
+    SEGMENTATION: ("stores", "store_id"),
+    CRITERIA: ("segment_criteria", "criteria_id"),
+    LOGISTICS: ("stores", "store_id"),
+    PRODUCTS: ("products", "product_id"),
+    SALESREPS: ("sales_personnel", "salesrep_id"),
+}

@@ -106,6 +106,20 @@ def embedding_backlog(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stored_answers(warehouse: Warehouse) -> DataFrame:
+    """One usable `embedding` per `description`: the latest, then that of the lowest product id."""
+    responses = warehouse.table("embedding_responses")
+    answers = responses.where(vectors.is_searchable(F.col("embedding"))).select(
+        F.col("input_text").alias("description"),
+        F.col("product_id").alias("source_product_id"),
+        F.bitwise_not("product_id").alias("lowest_id_last"),
+        "received_at",
+        "embedding",
+    )
+    order = ["received_at", "lowest_id_last"]
+    return last_per_key(answers, ["description"], order).drop(*order)
+
+
 def answered_products(pairs: DataFrame, **failures: Column) -> DataFrame:
     """Products with a stored `embedding` as checked records. `failures` name further reasons."""
     missing = {"null_text": F.isnull("description"), "null_price": F.isnull("price")}
@@ -130,19 +144,11 @@ def product_vectors_from_responses(
 ) -> DataFrame:
     """Build the product records from stored answers, sharing one among products with the same text.
 
-    Of several usable answers the latest counts, then that of the lowest product id. No embedder is
-    called: a product without an answer is 'pending'.
+    No embedder is called. Returns one row per product, which is 'written', 'pending' for want of
+    an answer, or rejected as 'null_text' or 'null_price'.
     """
     warehouse = open_warehouse(spark, source)
-    usable = warehouse.table("embedding_responses").where(vectors.is_searchable(F.col("embedding")))
-    answers = usable.select(
-        F.col("input_text").alias("description"),
-        F.col("product_id").alias("source_product_id"),
-        F.bitwise_not("product_id").alias("lowest_id_last"),
-        "received_at",
-        "embedding",
-    )
-    chosen = materialize(last_per_key(answers, ["description"], ["received_at", "lowest_id_last"]))
+    chosen = materialize(stored_answers(warehouse))
     products = features.product_rows(warehouse)
     pairs = lookup_join(products, chosen, ["description"], ["product_id"], "left")
     change = VectorTable(spark, index).load(answered_products(pairs, pending=F.isnull("embedding")))

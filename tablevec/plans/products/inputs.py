@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.functions.matrices import packed
-from tablevec.functions.vectors import is_searchable
+from tablevec.functions.vectors import is_searchable, is_zero, zero_pad
 from tablevec.sources.warehouse import Warehouse
 
 DEFAULT_HITS = 10
@@ -34,6 +34,14 @@ def catalogue(warehouse: Warehouse, *columns: str | Column) -> DataFrame:
     return packed_embeddings(warehouse).join(products, "item_id")
 
 
+def record_items(records: DataFrame, *columns: str | Column) -> DataFrame:
+    """Stored records as items. An all-zero vector has no cosine and is left out."""
+    vector = F.col("vector_values")
+    return records.where(~is_zero(vector)).select(
+        F.col("record_id").alias("item_id"), zero_pad(vector).alias("vector"), *columns
+    )
+
+
 def hits_wanted() -> Column:
     """A request's `k`."""
     return F.coalesce("top_k", F.lit(DEFAULT_HITS)).alias("k")

@@ -8,14 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.functions.hashing import hashed_counts
-from tablevec.functions.matrices import SCORE_STEP, packed
-from tablevec.functions.vectors import DIMENSION, is_zero, zero_pad
+from tablevec.functions.matrices import packed
+from tablevec.functions.vectors import DIMENSION, is_zero
 from tablevec.operators.compression import quantized, rotated
-from tablevec.operators.joins import spread
 from tablevec.operators.search import Filter, Match, exact_search, search_leading_slots
 from tablevec.plans import namespaces
-from tablevec.plans.index.uploads import MIDYEAR, live_records, sent_before
+from tablevec.plans.index.uploads import MIDYEAR, current_records, live_records, sent_before
 from tablevec.plans.products import inputs
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.search_index import SearchIndex
@@ -29,11 +27,17 @@ _RANKED_PRODUCTS = ("request_id", "hit_rank", "product_id", "score")
 
 
 def cosine_top_k(
-    spark: SparkSession, source: Source, namespace: str = namespaces.PRODUCTS
+    spark: SparkSession,
+    source: Source,
+    namespace: str = namespaces.PRODUCTS,
+    index: str | None = None,
 ) -> DataFrame:
-    """Answer the saved searches exactly against the live records of one namespace."""
+    """Answer the saved searches exactly against one namespace of the index.
+
+    Returns each request's `top_k` best records, or 10 if it names no number, in `hit_rank` order.
+    """
     warehouse = open_warehouse(spark, source)
-    items = _record_items(live_records(warehouse.table("vector_uploads"), [namespace]))
+    items = inputs.record_items(current_records(warehouse, index, [namespace]))
     queries = inputs.saved_searches(warehouse.table("search_requests"), inputs.hits_wanted())
     hits = inputs.answers(exact_search(queries, items), "record_id")
     return hits.select("request_id", "hit_rank", "record_id", "score")
@@ -66,30 +70,6 @@ def cosine_range_search(spark: SparkSession, source: Source, min_score: float =
     return inputs.answers(exact_search(queries, items, Match(min_score)))
 
 
-def product_text_search(spark: SparkSession, source: Source) -> DataFrame:
-    """Search the catalogue from typed text, embedding both sides by word hashing.
-
-    Only positive scores count. Scoring blocks of counts keeps just each block's best hits, where a
-    join on words would shuffle nearly every request with every product for a word such as 'with'.
-    """
-    warehouse = open_warehouse(spark, source)
-
-    def embedded(rows: DataFrame, text: str, *columns: Column) -> DataFrame:
-        # As a list of none or one, the counts are computed once and not again for a filter.
-        counts = F.filter(F.array(hashed_counts(F.col(text))), lambda vector: ~is_zero(vector))
-        return rows.select(*columns, F.explode(counts).alias("vector"))
-
-    k = inputs.hits_wanted()
-    requests = warehouse.table("search_requests").where(k > 0)
-    products = spread(warehouse.table("products").select("product_id", "description"))
-    hits = exact_search(
-        embedded(requests, "query_text", F.col("request_id").alias("query_id"), k),
-        embedded(products, "description", F.col("product_id").alias("item_id")),
-        Match(min_score=SCORE_STEP / 2),
-    )
-    return inputs.answers(hits).select(*_RANKED_PRODUCTS)
-
-
 def approximate_top_k(
     spark: SparkSession,
     source: Source,
@@ -121,7 +101,8 @@ def update_approximate_index(
     uploads = warehouse.table("vector_uploads")
 
     def items(records: DataFrame) -> DataFrame:
-        return _record_items(records, "upload_id").withColumn("vector", packed(F.col("vector")))
+        unpacked = inputs.record_items(records, "upload_id")
+        return unpacked.withColumn("vector", packed(F.col("vector")))
 
     first = live_records(uploads.where(sent_before(cutoff)), [namespace])
     index = SearchIndex.build(items(first), output_folder(spark, output, "search-index"), k, recall)
@@ -183,10 +164,3 @@ def truncation_recall(
 
 def _searches_for(warehouse: Warehouse, k: int) -> DataFrame:
     return inputs.saved_searches(warehouse.table("search_requests"), F.lit(k).alias("k"))
-
-
-def _record_items(records: DataFrame, *columns: str) -> DataFrame:
-    vector = F.col("vector_values")
-    return records.where(~is_zero(vector)).select(
-        F.col("record_id").alias("item_id"), zero_pad(vector).alias("vector"), *columns
-    )

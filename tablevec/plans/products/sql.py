@@ -7,15 +7,15 @@ REQUESTS = f"(SELECT * FROM search_requests WHERE {sql.is_usable('query_vector')
 _CATALOGUE = f"(SELECT * FROM products JOIN {RESPONSES} USING (product_id))"
 
 
-def ranked(scores: str, item: str, *columns: str) -> str:
-    """Each request's best rows of a query over `requests` and `responses`."""
+def ranked(scores: str, item: str, *columns: str, k: str = "coalesce(top_k, 10)") -> str:
+    """Each request's `k` best rows of a query over `requests` and `responses`."""
     return f"""
     WITH requests AS MATERIALIZED {REQUESTS}, responses AS MATERIALIZED {RESPONSES}
     SELECT request_id,
            (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, {item}))::INT
                AS hit_rank,
            {", ".join([item, *columns])}
-    FROM ({scores}) QUALIFY hit_rank <= coalesce(top_k, 10)
+    FROM ({scores}) QUALIFY hit_rank <= {k}
     """
 
 
@@ -39,6 +39,17 @@ def _hashed_weights(table: str, key: str, text: str) -> str:
     """
 
 
+def embedding_weights(table: str, key: str, text: str) -> str:
+    """Per key and slot, the value in the offline embedder's vector."""
+    return f"""(
+        SELECT {key}, slot, n / sqrt(sum(n * n) OVER (PARTITION BY {key})) AS weight
+        FROM (
+            SELECT *, if(bool_or(signed <> 0) OVER (PARTITION BY {key}), signed, unsigned) AS n
+            FROM {hashed_slots(table, key, text)}
+        )
+    )"""
+
+
 EMBED_TEXT_HASHED = _hashed_weights("products", "product_id", "description")
 
 EMBED_WITH_CALLER_MODEL = """
@@ -66,6 +77,22 @@ WHERE price IS NOT NULL AND {sql.has_token("description")}
 GROUP BY description
 """
 
+_ANSWERS = f"""(
+    SELECT * FROM {RESPONSES}
+    QUALIFY row_number() OVER (PARTITION BY input_text ORDER BY received_at DESC, product_id) = 1
+)"""
+
+EMBED_WITH_HOSTED_MODEL = f"""
+WITH texts(embedded_text) AS (
+    SELECT description FROM products UNION ALL SELECT {sql.RULE_TEXT} FROM {sql.HIERARCHY_ROWS}
+)
+SELECT embedded_text, count(*) AS row_count, embedding, NULL::TEXT AS embed_error,
+       if(embedding IS NULL, 'pending', 'warehouse') AS origin
+FROM texts LEFT JOIN {_ANSWERS} ON input_text = embedded_text
+WHERE {sql.has_token("embedded_text")}
+GROUP BY embedded_text, embedding
+"""
+
 PRODUCT_VECTORS_FROM_RESPONSES = f"""
 SELECT p.product_id::TEXT AS record_id,
        CASE WHEN description IS NULL THEN 'null_text' WHEN price IS NULL THEN 'null_price'
@@ -73,10 +100,7 @@ SELECT p.product_id::TEXT AS record_id,
        answer.product_id AS source_product_id, embedding[1]::DOUBLE AS slot_0,
        {sql.norm("embedding")} AS norm, length(input_text)::INT AS description_length
 FROM products p
-LEFT JOIN (
-    SELECT * FROM {RESPONSES}
-    QUALIFY row_number() OVER (PARTITION BY input_text ORDER BY received_at DESC, product_id) = 1
-) answer ON input_text = description AND price IS NOT NULL
+LEFT JOIN {_ANSWERS} answer ON input_text = description AND price IS NOT NULL
 """
 
 _FIGURES = "[coalesce(price, 0)::DOUBLE, coalesce(length(description), 0)]"
@@ -125,15 +149,53 @@ SELECT request_id, product_id, {sql.score("query_vector", "embedding")} AS score
 FROM requests, responses WHERE score >= 0.8
 """
 
-PRODUCT_TEXT_SEARCH = ranked(
+_WORD_SCORES = f"""
+SELECT request_id, top_k, product_id, round(sum(asked.weight * found.weight), 6) AS score
+FROM ({_hashed_weights("search_requests", "request_id", "query_text")}) asked
+JOIN ({EMBED_TEXT_HASHED}) found USING (slot)
+JOIN search_requests USING (request_id)
+GROUP BY ALL HAVING score > 0
+"""
+
+PRODUCT_TEXT_SEARCH = ranked(_WORD_SCORES, "product_id", "score")
+
+_VECTOR_SCORES = f"""
+SELECT request_id, top_k, product_id, {sql.score("query_vector", "embedding")} AS score
+FROM requests, responses SEMI JOIN products USING (product_id)
+"""
+_DEPTH = "greatest(top_k, 100)"
+
+HYBRID_PRODUCT_SEARCH = ranked(
     f"""
-    SELECT request_id, top_k, product_id, round(sum(asked.weight * found.weight), 6) AS score
-    FROM ({_hashed_weights("search_requests", "request_id", "query_text")}) asked
-    JOIN ({EMBED_TEXT_HASHED}) found USING (slot)
+    WITH words AS ({ranked(_WORD_SCORES, "product_id", k=_DEPTH)}),
+    vectors AS ({ranked(_VECTOR_SCORES, "product_id", k=_DEPTH)})
+    SELECT request_id, top_k, product_id, words.hit_rank AS word_rank,
+           vectors.hit_rank AS vector_rank,
+           coalesce(1 / (60 + word_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+    FROM words FULL JOIN vectors USING (request_id, product_id)
     JOIN search_requests USING (request_id)
-    GROUP BY ALL HAVING score > 0
     """,
     "product_id",
+    "word_rank",
+    "vector_rank",
+    "score",
+)
+
+SEARCH_PRODUCT_INDEX = ranked(
+    f"""
+    SELECT request_id, top_k, product_id::TEXT AS record_id, product_name, price::DOUBLE AS price,
+           round(sum(asked.weight * found.weight), 6) AS score
+    FROM {embedding_weights("search_requests", "request_id", "query_text")} asked
+    JOIN {embedding_weights("products", "product_id", "description")} found USING (slot)
+    JOIN search_requests r USING (request_id)
+    JOIN products p USING (product_id)
+    WHERE p.price <= coalesce(max_price, p.price)
+      AND (r.product_category_id IS NULL OR r.product_category_id = p.product_category_id)
+    GROUP BY ALL HAVING score > 0
+    """,
+    "record_id",
+    "product_name",
+    "price",
     "score",
 )
 

@@ -1,4 +1,4 @@
-"""How far dirty transactions and the jobs' joins distort the figures in the vectors."""
+"""What the vector jobs leave out, and how far dirty transactions distort their figures."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.control import first_label
+from tablevec.operators.records import RECORD_KEY
 from tablevec.plans import features, namespaces
+from tablevec.plans.index.maintenance import source_keys
+from tablevec.plans.index.uploads import current_records
+from tablevec.plans.refresh.runs import check_together
 from tablevec.sources.warehouse import Source, open_warehouse, read_table
 
 # Rows with a transaction id that agree in these columns are one sale, loaded more than once.
@@ -20,6 +24,25 @@ SALE_COLUMNS = (
 )
 
 
+def index_coverage_audit(
+    spark: SparkSession, source: Source, index: str | None = None
+) -> DataFrame:
+    """List the stores, reps, products and rules that no search can find, and say why.
+
+    Returns one row per record that the index lacks. Its `cause` is 'awaiting_refresh' if the next
+    refresh will add it, 'not_fetched' if the job's joins drop it, and else the job's reason for
+    rejecting it. Nothing is embedded and the index is left as it is.
+    """
+    warehouse, names = open_warehouse(spark, source), list(namespaces.ID_SOURCES)
+    cause = F.coalesce("reason", F.lit("awaiting_refresh")).alias("cause")
+    return (
+        source_keys(warehouse, names)
+        .join(current_records(warehouse, index, names), list(RECORD_KEY), "left_anti")
+        .join(check_together(warehouse).select(*RECORD_KEY, cause), list(RECORD_KEY), "left")
+        .fillna({"cause": "not_fetched"})
+    )
+
+
 def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the transactions and the money that each numeric job's joins drop or multiply.
 
@@ -74,7 +97,7 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("namespace_name", "outcome")
         .agg(
             F.sum("row_count").alias("row_count"),
-            F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+            F.sum("total_sales").cast(features.MONEY_SUM).alias("total_sales"),
             F.sum("joined_rows").alias("joined_rows"),
         )
     )
@@ -86,32 +109,37 @@ def repeated_transactions_audit(spark: SparkSession, source: Source) -> DataFram
     Surplus rows are the copies beyond a sale's first; a row without an id is a sale of its own.
     `shared_id_sales` counts sales whose id also belongs to a different sale, at any store.
     """
-    rows = read_table(spark, source, "store_transactions")
-    sales = rows.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
-    has_id = F.col("transaction_id").isNotNull()
+    has_id, by_id = F.isnotnull("transaction_id"), F.col("by_id")
     surplus = F.when(has_id, F.col("copies") - 1).otherwise(0)
-    per_store = sales.groupBy("store_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(surplus).alias("surplus_rows"),
-        F.sum(F.when(surplus > 0, surplus * F.col("total_value"))).alias("surplus_value"),
-        F.count_if(has_id).alias("shared_id_sales"),
-    )
-    # Sales with an id of their own are counted and taken off. Joining the shared ids back to their
-    # sales instead would send a much-reused id to one task.
-    own_ids = (
-        sales.groupBy("transaction_id")
-        .agg(F.count("*").alias("sales"), F.max("store_id").alias("store_id"))
-        .where(has_id & (F.col("sales") == 1))
-        .select("store_id", F.lit(-1).alias("shared_id_sales"))
+    figures = {
+        "row_count": F.col("copies"),
+        "surplus_rows": surplus,
+        "surplus_value": F.when(surplus > 0, surplus * F.col("total_value")),
+    }
+    # Each sale is summed up under its store and under its id, in one pass. Joining the shared ids
+    # back to their sales instead would send a much-reused id to one task.
+    groups = (
+        read_table(spark, source, "store_transactions")
+        .groupBy(*SALE_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("by_id", F.explode(F.lit([False, True])))
+        .groupBy(by_id, F.when(by_id, F.col("transaction_id")).otherwise(F.col("store_id")))
+        .agg(
+            F.max("store_id").alias("store_id"),
+            F.count_if(has_id).alias("sales"),
+            *[F.sum(F.when(~by_id, value)).alias(name) for name, value in figures.items()],
+        )
     )
+    # A store's sales with an id, less those whose id has just that one sale.
+    shared = F.when(by_id, -1).otherwise(F.col("sales"))
     return (
-        per_store.unionByName(own_ids, allowMissingColumns=True)
+        groups.where(~by_id | (F.col("sales") == 1))
         .groupBy("store_id")
         .agg(
             F.sum("row_count").alias("row_count"),
             (F.sum("row_count") - F.sum("surplus_rows")).alias("sale_count"),
             F.sum("surplus_rows").alias("surplus_rows"),
-            F.zeroifnull(F.sum("surplus_value")).cast("decimal(28,2)").alias("surplus_value"),
-            F.sum("shared_id_sales").alias("shared_id_sales"),
+            F.zeroifnull(F.sum("surplus_value")).cast(features.MONEY_SUM).alias("surplus_value"),
+            F.sum(shared).alias("shared_id_sales"),
         )
     )

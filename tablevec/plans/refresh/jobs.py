@@ -30,10 +30,13 @@ _METADATA_TYPES = {
 
 @dataclass(frozen=True)
 class VectorJob:
-    """One namespace's recipe."""
+    """One namespace's recipe: which rows to fetch from a warehouse, and how to lay them out.
+
+    The jobs that sum up transactions also accept ready totals as a second argument to `fetch`.
+    """
 
     namespace: str
-    fetch: Callable[[Warehouse], DataFrame]
+    fetch: Callable[..., DataFrame]
     layout: Layout
 
     def check(self, rows: DataFrame, embedder: Embedder | None = None) -> DataFrame:

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tablevec.operators.embedding import Embedder
 from tablevec.operators.records import RECORD_KEY
 from tablevec.plans import namespaces
+from tablevec.plans.features import store_totals_with_days
+from tablevec.plans.index.transfer import open_delivery, with_all_slots
 from tablevec.plans.index.uploads import open_index
 from tablevec.plans.refresh.jobs import JOBS, VectorJob
+from tablevec.sinks.delivery import Connect
 from tablevec.sinks.keyed_table import Change
 from tablevec.sinks.vector_table import Audit, RunCounts, VectorTable, run_counts
 from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
-from tablevec.storage import Journal
+from tablevec.storage import Journal, materialize, output_folder
 
 
 def choose_jobs(only: Sequence[str] = ()) -> list[VectorJob]:
@@ -31,6 +34,22 @@ def choose_jobs(only: Sequence[str] = ()) -> list[VectorJob]:
     return [job for job in JOBS if not only or job.namespace in only]
 
 
+def check_together(
+    warehouse: Warehouse, jobs: Sequence[VectorJob] = JOBS, embedder: Embedder | None = None
+) -> DataFrame:
+    """The checked records of several jobs. Those about stores share a pass over the sales."""
+    store_jobs = [job for job in jobs if job.layout.id_column == "store_id"]
+    totals = None
+    if len(store_jobs) > 1:
+        totals = materialize(store_totals_with_days(warehouse.table("store_transactions")))
+
+    def check(job: VectorJob) -> DataFrame:
+        rows = job.fetch(warehouse, totals) if job in store_jobs else job.fetch(warehouse)
+        return job.check(rows, embedder)
+
+    return reduce(DataFrame.unionByName, map(check, jobs))
+
+
 def refresh_together(
     warehouse: Warehouse,
     table: VectorTable,
@@ -38,8 +57,7 @@ def refresh_together(
     embedder: Embedder | None = None,
 ) -> Change:
     """Run jobs side by side as one write, so that readers see all their records or none."""
-    checked = [job.check(job.fetch(warehouse), embedder) for job in jobs]
-    return table.load(reduce(DataFrame.unionByName, checked))
+    return table.load(check_together(warehouse, jobs, embedder))
 
 
 def refresh_in_turn(
@@ -73,11 +91,43 @@ def refresh_all_namespaces(
     only: Sequence[str] = (),
     embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Run all five vector jobs, or `only` some, and account for every fetched row per namespace."""
+    """Run all five vector jobs, or `only` some, into one vector table.
+
+    Returns one row per namespace that accounts for every fetched row: it was rejected, superseded
+    by another row with the same id, or written.
+    """
     jobs, warehouse = choose_jobs(only), open_warehouse(spark, source)
     change = refresh_together(warehouse, VectorTable(spark, index), jobs, embedder)
-    listed = _per_namespace(spark, {job.namespace: 0 for job in jobs}).select("namespace_name")
-    return listed.join(run_counts(change, "namespace_name"), "namespace_name", "left").fillna(0)
+    return _counts_per_job(change, jobs)
+
+
+def refresh_external_store(
+    spark: SparkSession,
+    source: Source,
+    index: str | None = None,
+    only: Sequence[str] = (),
+    embedder: Embedder | None = None,
+    connect: Connect | None = None,
+    output: str | None = None,
+    batch_size: int = 100,
+    on_error: str = "raise",
+) -> DataFrame:
+    """Run the vector jobs and send their records on to the external store that `connect` opens.
+
+    The vector table keeps a copy, from which `sync_external_store` can finish a broken delivery
+    without embedding anything again. Returns each namespace's counts, with the written records
+    split into `delivered` and `undelivered`.
+    """
+    jobs, warehouse = choose_jobs(only), open_warehouse(spark, source)
+    change = refresh_together(warehouse, VectorTable(spark, index), jobs, embedder)
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
+    arrived = F.col("delivery") == "delivered"
+    sent = (
+        delivery.send(with_all_slots(change.rows()), on_error)
+        .groupBy("namespace_name")
+        .agg(F.count_if(arrived).alias("delivered"), F.count_if(~arrived).alias("undelivered"))
+    )
+    return _counts_per_job(change, jobs).join(sent, "namespace_name", "left").fillna(0)
 
 
 def refresh_existing_index(
@@ -167,6 +217,13 @@ def quarantine_rejected_rows(
     return change.set_aside().select(*RECORD_KEY, "reason")
 
 
+def _counts_per_job(change: Change, jobs: Sequence[VectorJob]) -> DataFrame:
+    """The counts of a load, with zeros for a job that fetched nothing."""
+    names = F.lit([job.namespace for job in jobs])
+    listed = change.table.spark.tvf.explode(names).toDF("namespace_name")
+    return listed.join(run_counts(change, "namespace_name"), "namespace_name", "left").fillna(0)
+
+
 def _per_namespace(spark: SparkSession, values: dict[str, int]) -> DataFrame:
     entries = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
     return spark.tvf.explode(entries).toDF("namespace_name", "value")

@@ -28,8 +28,6 @@ SELECT 'salespersonnel-data' AS namespace_name, salesrep_id::TEXT AS record_id,
 FROM {sql.SALESREP_ROWS} WHERE total_sales IS NOT NULL
 """
 
-_RULE_TEXT = "coalesce(segment_name, 'None') || ' ' || coalesce(subsegment_name, 'None')"
-
 _FETCHED_ROWS = f"""(
     SELECT 'store-segmentation' AS namespace_name, store_id::TEXT AS record_id,
            total_sales::DOUBLE AS slot_0,
@@ -37,7 +35,7 @@ _FETCHED_ROWS = f"""(
     FROM {sql.SEGMENTATION_ROWS}
     UNION ALL
     SELECT 'segmentcriteria', coalesce(criteria_id::TEXT, 'None'), coalesce(vac_min, 0),
-           CASE WHEN NOT {sql.has_token(_RULE_TEXT)} THEN 'embed_failed' END
+           CASE WHEN NOT {sql.has_token(sql.RULE_TEXT)} THEN 'embed_failed' END
     FROM {sql.HIERARCHY_ROWS}
     UNION ALL
     SELECT 'logistics', store_id::TEXT, total_transactions,
@@ -151,3 +149,21 @@ SELECT store_id, count(*) AS row_count, count(*) FILTER (NOT is_surplus) AS sale
        count(*) FILTER (NOT is_surplus AND sales_with_id > 1) AS shared_id_sales
 FROM counted GROUP BY store_id
 """
+
+REFRESH_EXTERNAL_STORE = f"""
+SELECT *, written AS delivered, 0::BIGINT AS undelivered FROM ({REFRESH_ALL_NAMESPACES})
+"""
+
+INDEX_COVERAGE_AUDIT = f"""
+WITH expected(namespace_name, record_id) AS (
+    SELECT unnest(['store-segmentation', 'logistics']), store_id::TEXT FROM stores
+    UNION ALL SELECT 'segmentcriteria', criteria_id::TEXT FROM segment_criteria
+    UNION ALL SELECT 'product_descriptions_2024', product_id::TEXT FROM products
+    UNION ALL SELECT 'salespersonnel-data', salesrep_id::TEXT FROM sales_personnel
+)
+SELECT namespace_name, record_id,
+       CASE WHEN fetched.record_id IS NULL THEN 'not_fetched'
+            ELSE coalesce(reason, 'awaiting_refresh') END AS cause
+FROM (FROM expected EXCEPT SELECT namespace_name, record_id FROM {sql.LIVE_RECORDS})
+LEFT JOIN {_FETCHED_ROWS} fetched USING (namespace_name, record_id)
+"""

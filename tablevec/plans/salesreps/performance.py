@@ -46,7 +46,7 @@ def salesrep_region_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .join(served, "salesrep_id", "left")
         .groupBy("salesrep_id", "region_id")
         .agg(
-            F.zeroifnull(F.sum(sales)).cast("decimal(28,2)").alias("total_sales"),
+            F.zeroifnull(F.sum(sales)).cast(features.MONEY_SUM).alias("total_sales"),
             F.zeroifnull(F.sum(F.when(is_home, F.col("stores")))).alias("home_stores"),
             F.zeroifnull(F.sum(F.when(~is_home, F.col("stores")))).alias("other_stores"),
         )

@@ -103,6 +103,7 @@ HIERARCHY_ROWS = """(
     LEFT JOIN subsegments USING (segment_id)
     LEFT JOIN segment_criteria USING (subsegment_id)
 )"""
+RULE_TEXT = "coalesce(segment_name, 'None') || ' ' || coalesce(subsegment_name, 'None')"
 
 PRODUCT_REASON = f"""CASE
     WHEN description IS NULL THEN 'null_text'

@@ -103,7 +103,8 @@ def store_means(spark: SparkSession, source: Source) -> DataFrame:
 
 def store_purchase_days(spark: SparkSession, source: Source) -> DataFrame:
     """Count the distinct purchase dates per store id, exactly."""
-    return _store_totals(spark, source).select("store_id", "purchase_frequency")
+    totals = features.store_totals_with_days(read_table(spark, source, "store_transactions"))
+    return totals.select("store_id", "purchase_frequency")
 
 
 def store_segmentation_features(spark: SparkSession, source: Source) -> DataFrame:

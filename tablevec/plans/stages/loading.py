@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.functions.vectors import DIMENSION
 from tablevec.operators.records import RECORD_KEY
-from tablevec.plans.index.transfer import rehearsal, unchecked_records
+from tablevec.plans.index.transfer import open_delivery, unchecked_records, with_all_slots
 from tablevec.plans.index.uploads import open_index
 from tablevec.plans.refresh.jobs import SALESREPS, STORE_LOGISTICS, STORE_SEGMENTATION
-from tablevec.sinks.delivery import calls
+from tablevec.sinks.delivery import Connect, calls
 from tablevec.sinks.vector_table import VectorTable, run_counts
 from tablevec.sources.warehouse import Source, open_warehouse, read_table
 from tablevec.storage import output_folder
@@ -54,15 +53,17 @@ def replay_upload_log(spark: SparkSession, source: Source, index: str | None = N
 
 
 def send_salesrep_records(
-    spark: SparkSession, source: Source, output: str | None = None, batch_size: int = 100
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    batch_size: int = 100,
+    connect: Connect | None = None,
 ) -> DataFrame:
-    """Rehearse sending fresh rep records straight to an external store, with no table between."""
+    """Send fresh rep records straight to an external store, with no vector table between."""
     checked = SALESREPS.check(SALESREPS.fetch(open_warehouse(spark, source)))
-    records = checked.where(F.isnull("reason")).withColumns(
-        {"upload_id": F.lit(None).cast("long"), "slot_count": F.lit(DIMENSION)}
-    )
-    delivery, _ = rehearsal(spark, output_folder(spark, output, "delivery"), batch_size)
-    return delivery.send(records).select(*RECORD_KEY, "delivery")
+    records = checked.where(F.isnull("reason")).withColumn("upload_id", F.lit(None).cast("long"))
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
+    return delivery.send(with_all_slots(records)).select(*RECORD_KEY, "delivery")
 
 
 def list_upload_calls(
@@ -70,9 +71,10 @@ def list_upload_calls(
     source: Source,
     output: str | None = None,
     batch_size: int = 100,
+    connect: Connect | None = None,
     on_error: str = "continue",
 ) -> DataFrame:
-    """Rehearse sending unchecked uploads under one error policy, and list each call's outcome."""
-    delivery, _ = rehearsal(spark, output_folder(spark, output, "delivery"), batch_size)
+    """Send unchecked uploads under one error policy, and list each call's outcome."""
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
     records = unchecked_records(read_table(spark, source, "vector_uploads"))
     return calls(delivery.send(records, on_error))

@@ -97,14 +97,10 @@ FROM embedding_responses WHERE len(embedding) > 0
 WHOLE_HYBRID_VECTORS = f"SELECT record_id, vector_values FROM {products_sql.HYBRID_ROWS}"
 
 STRICTLY_EMBEDDED_DESCRIPTIONS = f"""
-WITH counts AS (
-    SELECT product_id, slot,
-           if(bool_or(signed <> 0) OVER (PARTITION BY product_id), signed, unsigned) AS n
-    FROM {products_sql.hashed_slots("products", "product_id", "description")}
-), lengths AS (SELECT product_id, sqrt(sum(n * n)) AS length FROM counts GROUP BY ALL)
-SELECT product_id, list(coalesce(n, 0) / length ORDER BY slot) AS embedding
-FROM (SELECT *, unnest(range(1536)) AS slot FROM lengths)
-LEFT JOIN counts USING (product_id, slot) GROUP BY product_id
+WITH weights AS {products_sql.embedding_weights("products", "product_id", "description")}
+SELECT product_id, list(coalesce(weight, 0) ORDER BY slot) AS embedding
+FROM (SELECT product_id, unnest(range(1536)) AS slot FROM weights GROUP BY product_id)
+LEFT JOIN weights USING (product_id, slot) GROUP BY product_id
 """
 
 EMBEDDED_DESCRIPTIONS = f"""

@@ -70,7 +70,9 @@ def approx_store_feature_quantiles(
     spark: SparkSession, source: Source, percent_levels: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Estimate the distribution of each store sales feature, as a basis for bounds and scaling."""
-    stores = features.store_rows(open_warehouse(spark, source))
+    warehouse = open_warehouse(spark, source)
+    totals = features.store_totals_with_days(warehouse.table("store_transactions"))
+    stores = features.store_rows(warehouse, totals)
     shares = [level / 100 for level in percent_levels]
     return (
         stores.select(*[F.col(name).cast("double") for name in _FIGURES])

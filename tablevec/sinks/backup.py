@@ -16,7 +16,7 @@ from tablevec.operators.records import check_records
 from tablevec.sinks.keyed_table import folder_name
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.warehouse import STRICT_FILES
-from tablevec.storage import create_document, materialize, read_document
+from tablevec.storage import create_document, read_document
 
 _LINE_SCHEMA = "id string, values array<double>, metadata string, folder string"
 _NAMESPACE_SCHEMA = "namespace_name string, folder string, record_count bigint"
@@ -27,7 +27,7 @@ _RECORDS_PER_FILE = 10_000
 
 def export_records(records: DataFrame, path: str, dimension: int, metric: str) -> None:
     """Write records, whose vectors may lack their trailing zeros, to a new folder."""
-    placed = materialize(records.withColumn("folder", folder_name(F.col("namespace_name"))))
+    placed = records.withColumn("folder", folder_name(F.col("namespace_name")))
     lines = placed.select(
         F.col("record_id").alias("id"),
         zero_pad(F.col("vector_values"), dimension).alias("values"),

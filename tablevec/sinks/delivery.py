@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablevec.functions.vectors import zero_pad
 from tablevec.operators.joins import task_count
 from tablevec.operators.records import RECORD_KEY
 from tablevec.sinks.keyed_table import KeyedTable
@@ -24,10 +25,13 @@ log = logging.getLogger(__name__)
 ERROR_POLICIES = ("continue", "stop", "raise")
 _ISOLATE = "isolate"
 
+# Errors that no record is to blame for, so that narrowing the call down would not help.
+_OUTAGES = (ConnectionError, TimeoutError)
+
 _RECORD = "namespace_name string, record_id string, upload_id bigint"
 _REPORT = (
-    f"{_RECORD}, delivery string, run_no int, sender_id string, batch_id string, batch_size int, "
-    "error string"
+    f"{_RECORD}, fingerprint bigint, delivery string, run_no int, sender_id string, "
+    "batch_id string, batch_size int, error string"
 )
 _DEAD_LETTER = (
     f"{_RECORD}, vector_values array<double>, slot_count int, metadata_json string, error string"
@@ -38,11 +42,17 @@ class StoreClient(Protocol):
     """A connection to a vector store. If it has a `close` method, that is called at the end."""
 
     def upsert(self, vectors: list[dict], namespace: str) -> object:
-        """Store records with the keys `id`, `values` and `metadata` (JSON text), or raise."""
+        """Store records with the keys `id`, `values` and `metadata` (JSON text), or raise.
+
+        A store that cannot be reached should raise `ConnectionError` or `TimeoutError`.
+        """
+
+
+Connect = Callable[[], StoreClient]
 
 
 class DeliveryError(RuntimeError):
-    """The store refused a call under the policy 'raise'."""
+    """A call failed and the run could not go past it. The run's report is stored all the same."""
 
 
 class Delivery:
@@ -57,7 +67,7 @@ class Delivery:
         self,
         spark: SparkSession,
         path: str,
-        connect: Callable[[], StoreClient],
+        connect: Connect,
         batch_size: int = 100,
         senders: int | None = None,
     ):
@@ -78,21 +88,22 @@ class Delivery:
         """
         if on_error not in ERROR_POLICIES:
             raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}")
-        report = self._run(records, on_error)
-        if on_error == "raise" and (failure := report.where("delivery = 'failed'").first()):
-            raise DeliveryError(f"call {failure.batch_id} was refused: {failure.error}")
+        report = self._run(_prepared(records), on_error)
+        if on_error == "raise":
+            _raise_failure(report)
         return report
 
     def resume(self, records: DataFrame) -> DataFrame:
-        """Send what the stored report lacks, halving refused calls down to the records at fault.
+        """Send only the records that the stored report lacks or that have changed since.
 
-        Those become the dead letters, with the store's error. Returns this run's report.
+        A refused call is halved down to the records at fault, which become the dead letters, with
+        the store's error. An outage fails the run instead. Returns this run's report.
         """
-        same_upload = F.struct(*RECORD_KEY, "upload_id").alias("_upload")
-        delivered = self.report.read().where("delivery = 'delivered'").select(same_upload)
-        missing = records.select("*", same_upload).join(delivered, "_upload", "left_anti")
-        report = self._run(missing, _ISOLATE)
-        errors = report.where("delivery = 'dead_letter'").select(*RECORD_KEY, "error")
+        records, version = _prepared(records), [*RECORD_KEY, "fingerprint"]
+        delivered = self.report.read().where(F.col("delivery") == "delivered")
+        report = self._run(records.join(delivered.select(*version), version, "left_anti"), _ISOLATE)
+        _raise_failure(report)
+        errors = report.where(F.col("delivery") == "dead_letter").select(*RECORD_KEY, "error")
         self.dead_letters.replace(records.join(errors, list(RECORD_KEY)))
         return report
 
@@ -100,10 +111,8 @@ class Delivery:
         run_no = self.report.marks().get("run_no", 0) + 1
         schema = StructType.fromDDL(_REPORT)
         sender = _Sender(self.connect, self.batch_size, on_error, run_no, to_arrow_schema(schema))
-        slots = "slot_count" if "slot_count" in records.columns else F.lit(0).alias("slot_count")
         outcomes = (
-            records.select(*RECORD_KEY, "upload_id", "vector_values", "metadata_json", slots)
-            .repartition(self.senders, *RECORD_KEY)
+            records.repartition(self.senders, *RECORD_KEY)
             .sortWithinPartitions(*RECORD_KEY)
             .mapInArrow(sender.send, schema)
         )
@@ -123,9 +132,26 @@ def calls(report: DataFrame) -> DataFrame:
     )
 
 
+def _prepared(records: DataFrame) -> DataFrame:
+    """The columns that a sender needs, and a `fingerprint` of what the store will get."""
+    slots = F.col("slot_count") if "slot_count" in records.columns else F.lit(0)
+    fingerprint = F.xxhash64(zero_pad(F.col("vector_values"), slots), "metadata_json")
+    content = records.withColumns({"slot_count": slots, "fingerprint": fingerprint})
+    return content.select(
+        *RECORD_KEY, "upload_id", "vector_values", "metadata_json", "slot_count", "fingerprint"
+    )
+
+
+def _raise_failure(report: DataFrame) -> None:
+    if failure := report.where(F.col("delivery") == "failed").first():
+        raise DeliveryError(f"call {failure.batch_id} failed: {failure.error}")
+
+
 @dataclass(frozen=True)
 class _Sender:
-    connect: Callable[[], StoreClient]
+    """What one task does with its share of the records, which are sorted by namespace."""
+
+    connect: Connect
     batch_size: int
     on_error: str
     run_no: int
@@ -156,10 +182,11 @@ class _Sender:
         try:
             client.upsert(vectors=vectors, namespace=chunk[0]["namespace_name"])
         except Exception as error:
-            if self.on_error == _ISOLATE and len(chunk) > 1:
+            narrows = self.on_error == _ISOLATE and not isinstance(error, _OUTAGES)
+            if narrows and len(chunk) > 1:
                 half = len(chunk) // 2
                 return self._call(client, chunk[:half]) + self._call(client, chunk[half:])
-            outcome["delivery"] = "dead_letter" if self.on_error == _ISOLATE else "failed"
+            outcome["delivery"] = "dead_letter" if narrows else "failed"
             outcome["error"] = f"{type(error).__name__}: {error}"
         return [record | outcome for record in chunk]
 

@@ -11,16 +11,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablevec.functions.matrices import to_lists
-from tablevec.functions.vectors import DIMENSION
+from tablevec.functions.vectors import DIMENSION, strip_padding
 from tablevec.operators.ranking import last_per_key
-from tablevec.operators.records import RECORD_KEY, check_records
+from tablevec.operators.records import RECORD_KEY
 from tablevec.storage import make_folder
 
 _SCHEMA = (
     "namespace_name string, record_id string, vector_values array<double>, metadata_json string, "
-    "batch_id string, batch_size int, received_ns bigint"
+    "received_ns bigint"
 )
 
 
@@ -46,14 +47,11 @@ class FolderStore:
         for record_id, row in zip(ids, rows):
             if len(row) != self.dimension or not np.isfinite(row).all():
                 raise ValueError(f"record {record_id!r} needs {self.dimension} finite values")
-        batch_id = uuid.uuid5(uuid.NAMESPACE_OID, repr([namespace, ids])).hex
         call = {
             "namespace_name": pa.repeat(namespace, len(ids)),
             "record_id": ids,
             "vector_values": to_lists(np.stack(rows)),
             "metadata_json": pa.array([record["metadata"] for record in vectors], pa.string()),
-            "batch_id": pa.repeat(batch_id, len(ids)),
-            "batch_size": np.full(len(ids), len(ids), np.int32),
             "received_ns": pa.repeat(time.time_ns(), len(ids)),
         }
         files, folder = self._open()
@@ -63,11 +61,11 @@ class FolderStore:
         files.move(f"{folder}/.{name}", f"{folder}/{name}")
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """What the store holds, without zero padding, and the call that brought each record."""
+        """What the store holds, without zero padding."""
         make_folder(spark, self.folder)
-        received = check_records(spark.read.schema(_SCHEMA).parquet(self.folder), self.dimension)
-        held = last_per_key(received, RECORD_KEY, ["received_ns"])
-        return held.drop("received_ns", "stage", "reason")
+        vector = strip_padding(F.col("vector_values"), self.dimension)
+        calls = spark.read.schema(_SCHEMA).parquet(self.folder).withColumn("vector_values", vector)
+        return last_per_key(calls, RECORD_KEY, ["received_ns"]).drop("received_ns")
 
     def _open(self) -> tuple[FileSystem, str]:
         """The folder as PyArrow names it, which differs from Hadoop for local disks and S3."""

@@ -65,6 +65,13 @@ class VectorTable(KeyedTable):
         if (found := read_document(spark, spec)) != wanted:
             raise ValueError(f"the vector table at {path} has {found}, not {wanted}")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> VectorTable:
+        """The table at `path`, for reading: a mistyped path fails instead of reading as empty."""
+        if read_document(spark, f"{path}/spec.json") is None:
+            raise FileNotFoundError(f"there is no vector table at {path}")
+        return cls(spark, path)
+
     def records(self, namespaces: Collection[str] | None = None) -> DataFrame:
         """The current records with all their slots."""
         vector = zero_pad(F.col("vector_values"), self.dimension)

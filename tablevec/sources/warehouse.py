@@ -27,7 +27,7 @@ class Warehouse(ABC):
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """The table's declared columns with their declared types."""
+        """A source table's declared columns with their declared types; any other table as it is."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -57,10 +57,12 @@ class ParquetWarehouse(Warehouse):
 
     def _open(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
-        schema = declared_schema(name)
-        # Under a declared schema alone, a column that the files lack would read as all null.
-        _require_columns(name, schema, self.spark.read.parquet(path).columns)
-        return self.spark.read.schema(schema).options(**STRICT_FILES).parquet(path)
+        reader = self.spark.read.options(**STRICT_FILES)
+        if name in SCHEMAS:
+            # Under a declared schema alone, a column that the files lack would read as all null.
+            _require_columns(name, declared_schema(name), reader.parquet(path).columns)
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(path)
 
 
 class CatalogWarehouse(Warehouse):
@@ -72,10 +74,10 @@ class CatalogWarehouse(Warehouse):
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return conform(name, reader.table(self.names.get(name, name)), declared_schema(name))
+        return as_declared(name, reader.table(self.names.get(name, name)))
 
     def _open(self, name: str) -> DataFrame:
-        return conform(name, self.spark.table(self.names.get(name, name)), declared_schema(name))
+        return as_declared(name, self.spark.table(self.names.get(name, name)))
 
 
 Source = str | os.PathLike | Warehouse
@@ -98,6 +100,11 @@ def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def as_declared(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a table under its declared schema, or unchanged if it has none."""
+    return conform(name, rows, declared_schema(name)) if name in SCHEMAS else rows
+
+
 def conform(name: str, rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, spelled and typed as it declares them."""
     _require_columns(name, schema, rows.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +49,7 @@ def stream_store_logistics_vectors(
     spark: SparkSession, source: Source, index: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the logistics namespace current as transactions arrive; return it once drained."""
-    warehouse = open_warehouse(spark, source)
-    records = _keep_current(warehouse, index, pace, jobs.STORE_LOGISTICS, features.store_rows)
+    records = _keep_current(open_warehouse(spark, source), index, pace, jobs.STORE_LOGISTICS)
     return records.select("record_id", "slots.*", "dimension", "metadata.*")
 
 
@@ -59,8 +58,7 @@ def stream_store_segmentation_vectors(
 ) -> DataFrame:
     """Keep the store segmentation namespace current, with exact purchase days across batches."""
     warehouse, days = open_warehouse(spark, source), ("purchase_date", "purchase_frequency")
-    job = jobs.STORE_SEGMENTATION
-    records = _keep_current(warehouse, index, pace, job, features.segmentation_rows, days)
+    records = _keep_current(warehouse, index, pace, jobs.STORE_SEGMENTATION, days)
     return records.select("record_id", "slots.*", "dimension")
 
 
@@ -69,7 +67,7 @@ def stream_salesrep_vectors(
 ) -> DataFrame:
     """Keep the sales rep namespace current, with exact distinct stores across batches."""
     warehouse, stores = open_warehouse(spark, source), ("store_id", "unique_stores")
-    records = _keep_current(warehouse, index, pace, jobs.SALESREPS, features.salesrep_rows, stores)
+    records = _keep_current(warehouse, index, pace, jobs.SALESREPS, stores)
     return records.select("record_id", "slots.*", "dimension", "metadata.*")
 
 
@@ -157,7 +155,6 @@ def _keep_current(
     index: str | None,
     pace: Pace,
     job: jobs.VectorJob,
-    complete: Callable[[Warehouse, DataFrame], DataFrame],
     distinct: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Hold a job's totals as streaming state, and upsert the entities that each batch changes."""
@@ -165,7 +162,7 @@ def _keep_current(
 
     def apply_batch(changed: DataFrame, marks: Marks) -> None:
         # Computed whole first: a join with an empty table could skip the state's update.
-        table.load(job.check(complete(warehouse, materialize(changed))), marks)
+        table.load(job.check(job.fetch(warehouse, materialize(changed))), marks)
 
     rows = warehouse.stream("store_transactions", pace.files_per_batch)
     totals = running_totals(rows, job.layout.id_column, distinct)

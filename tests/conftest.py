@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tablevec-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("tablevec-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

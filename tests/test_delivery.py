@@ -1,15 +1,21 @@
 """Sending records to an external store."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from tablevec.functions.vectors import zero_pad
 from tablevec.plans import sql
 from tablevec.plans.index import transfer
 from tablevec.plans.index.sql import UPSERT_VECTOR_UPLOADS
+from tablevec.plans.refresh import jobs, runs
 from tablevec.plans.stages.loading import list_upload_calls
 from tablevec.sinks.delivery import Delivery, DeliveryError, calls
 from tablevec.sinks.folder_store import FolderStore
+from tablevec.sinks.vector_table import VectorTable
 from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 UNCHECKED = f"""
@@ -74,6 +80,60 @@ def test_resuming_sends_only_what_is_missing(spark, tmp_path, delivery, store, r
     ]
 
 
+def test_a_repaired_or_changed_record_is_sent_again(delivery, records):
+    delivery.resume(records)
+    changed = records.withColumns(
+        {
+            "vector_values": F.slice("vector_values", 1, 2),
+            "metadata_json": F.when(F.col("upload_id") == 7, ""),
+        }
+    )
+    assert tuples_of(delivery.resume(changed), "record_id") == [("007",), ("120",)]
+    assert outcomes(delivery) == {"delivered": 250}
+    assert delivery.dead_letters.read().isEmpty()
+
+
+def test_an_outage_makes_no_dead_letters(spark, tmp_path, records):
+    class Unreachable:
+        def upsert(self, vectors, namespace):
+            raise ConnectionRefusedError("no route")
+
+    delivery = Delivery(spark, str(tmp_path), Unreachable, senders=1)
+    with pytest.raises(DeliveryError, match="no route"):
+        delivery.resume(records)
+    assert outcomes(delivery) == {"failed": 100, "unsent": 150}
+
+
+def test_a_lost_sender_is_run_again_without_losing_or_doubling(spark, tmp_path, store, records):
+    class Doomed:
+        def upsert(self, vectors, namespace):
+            store.upsert(vectors, namespace)
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    delivery = Delivery(spark, str(tmp_path), Doomed, senders=1)
+    delivery.send(records.where("upload_id != 120"))
+    assert outcomes(delivery) == {"delivered": 249}
+    assert spark.read.parquet(store.folder).count() == 100 + 249
+    assert store.records(spark).count() == 249
+
+
+def test_a_refresh_reaches_the_callers_store_and_a_sync_sends_only_changes(
+    spark, hand_worked, tmp_path
+):
+    store = FolderStore(f"{tmp_path}/elsewhere")
+    places = {"index": f"{tmp_path}/index", "output": f"{tmp_path}/sent", "connect": store.connect}
+    runs.refresh_external_store(spark, hand_worked, **places)
+    assert transfer.sync_external_store(spark, hand_worked, **places).isEmpty()
+
+    jobs.salesrep_vectors(spark, hand_worked, places["index"], fanout=False)
+    made = transfer.sync_external_store(spark, hand_worked, **places)
+    assert tuples_of(made, "namespace_name", "batch_size") == [("salespersonnel-data", 1)]
+    held = store.records(spark).withColumn("vector_values", zero_pad(F.col("vector_values")))
+    assert tuples_of(held) == tuples_of(VectorTable(spark, places["index"]).records(), *held.columns)
+    assert transfer.upload_in_batches(spark, hand_worked, **places).count() == 9
+
+
 def test_clients_get_whole_vectors_and_are_closed(spark, tmp_path, records):
     class Client:
         def upsert(self, vectors, namespace):

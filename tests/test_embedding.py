@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tablevec.operators.embedding import ModelEmbedder, ModelUnavailable
 from tablevec.plans.products.embeddings import embed_with_caller_model, embedding_errors
+from tablevec.plans.products.hosted import embed_with_hosted_model
 from tablevec.sources.models import HostedModel
-from tests.support import tuples_of
+from tests.support import tuples_of, vector, write_warehouse
 
 
 def test_each_distinct_text_is_sent_once_in_bounded_batches(spark, tmp_path):
@@ -46,6 +47,26 @@ def test_an_outage_fails_the_run_instead_of_rejecting_every_row(spark, hand_work
         embed_with_caller_model(spark, hand_worked, model=model)
 
 
+def test_a_text_is_bought_once_and_asked_for_again_only_if_that_failed(spark, tmp_path):
+    tables = write_warehouse(
+        tmp_path / "tables",
+        products=[(1, "a", "known", 1, 1), (2, "b", "fresh", 1, 1), (3, "c", "fresh", 1, 1)],
+        embedding_responses=[(9, "known", vector(1), "2024-01-01")],
+    )
+    # A file with a made-up answer stands in for the service.
+    reply = tmp_path / "reply.json"
+
+    def run(answer):
+        reply.write_text(json.dumps({"data": [{"index": 0, "embedding": answer}]}))
+        texts = embed_with_hosted_model(spark, tables, f"{tmp_path}/kept", reply.as_uri(), "small")
+        return tuples_of(texts.withColumn("embedding", F.col("embedding")[0]))
+
+    known, error = ("known", 1, "warehouse", 1, None), "the answer is no usable vector"
+    assert run([2.0]) == [("fresh", 2, "pending", None, error), known]
+    assert run(vector(2)) == [("fresh", 2, "service", 2, None), known]
+    assert run(vector(3)) == [("fresh", 2, "service", 2, None), known]
+
+
 @pytest.fixture
 def service(monkeypatch):
     """A hosted model whose requests get the given statuses in turn, and those requests."""

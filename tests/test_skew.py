@@ -63,6 +63,13 @@ def test_a_dimension_is_broadcast_only_while_it_measures_small(spark, configured
         assert joined.count() == skewed.where("key < 30").count()
 
 
+@pytest.mark.parametrize("value", ["struct(text)", "map(1, text)", "array(struct(1, text))"])
+def test_nested_values_count_towards_the_broadcast_limit(spark, configured, value):
+    rows = spark.range(30).selectExpr("repeat('x', 1000) AS text").selectExpr(f"{value} AS nested")
+    with configured({BROADCAST_LIMIT_SETTING: "20000"}):
+        assert fits_broadcast(rows.limit(10)) and not fits_broadcast(rows)
+
+
 def test_ordered_groups_equal_windows_without_gathering_a_group(configured, skewed):
     order, value = [F.col("value"), F.desc("id")], F.col("value")
     window = Window.partitionBy("key").orderBy(*order)

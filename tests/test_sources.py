@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tablevec import cli
+from tablevec.plans.refresh.any_table import vectorize_any_table
 from tablevec.plans.refresh.ingest import LoadedExtracts, fetch_store_logistics, load_extracts
 from tablevec.plans.refresh.jobs import store_logistics_vectors
 from tablevec.plans.stages.sql import STORE_LOGISTICS_FEATURES
@@ -29,6 +30,14 @@ def test_a_missing_table_or_column_fails_the_run(spark, tmp_path):
         read_table(spark, tmp_path, "stores")
 
 
+def test_a_table_without_a_declared_schema_can_be_vectorized(spark, tmp_path):
+    spark.range(1, 3).selectExpr("id AS van", "id * 10 AS load").write.parquet(
+        f"{tmp_path}/vans.parquet"
+    )
+    records = vectorize_any_table(spark, tmp_path, "vans", "van", ["load"], [], ["van"], [], 2)
+    assert tuples_of(records, "record_id", "vector_values") == [("1", [10, 0]), ("2", [20, 0])]
+
+
 def test_catalog_tables_are_found_by_qualified_name_and_conformed(spark):
     view = "SELECT 'x' AS MUNICIPALITY, 7 AS REGION_ID, NULL AS DEPARTMENT, 1 AS EXTRA"
     spark.sql(view).createOrReplaceGlobalTempView("towns")
@@ -57,6 +66,12 @@ def test_slices_and_remote_queries_give_the_same_rows_as_files(spark, awkward, d
     assert_same_rows(rows_of(fetch_store_logistics(database)), run_sql(awkward, modes))
 
 
+def test_a_table_can_be_sliced_by_another_column(spark, awkward, database_url):
+    database = JdbcWarehouse(spark, {"url": database_url}, slice_by={"sales": "salesrep_id"})
+    assert database.table("sales").rdd.getNumPartitions() == 8
+    assert database.table("sales").count() == read_table(spark, awkward, "store_transactions").count()
+
+
 def test_a_failed_connection_or_statement_is_never_an_empty_result(spark, database_url):
     with pytest.raises(Exception, match="not found|FAILED_JDBC"):
         JdbcWarehouse(spark, {"url": f"{database_url}x"}).table("stores")

@@ -7,7 +7,10 @@ import pytest
 
 from tablevec.operators.embedding import HashingEmbedder, ModelEmbedder
 from tablevec.operators.records import RECORD_KEY, Layout, vectorize
-from tablevec.plans.index import maintenance
+from tablevec.plans.index import maintenance, reports
+from tablevec.plans.index.transfer import export_restore_index
+from tablevec.plans.index.uploads import upsert_vector_uploads
+from tablevec.plans.products.search import cosine_top_k
 from tablevec.plans.refresh import jobs, runs
 from tablevec.plans.refresh.any_table import vectorize_any_table
 from tablevec.plans.refresh.incremental import advance_logistics
@@ -67,6 +70,14 @@ def test_rep_vectors_can_hold_true_totals_in_another_namespace(spark, hand_worke
     assert tuples_of(reps) == [("true", "7", 160, 4, 3, 40, 1536, 0, "Rep7", 10)]
 
 
+@pytest.mark.parametrize("job", [cosine_top_k, reports.metadata_key_profile, export_restore_index])
+def test_a_stored_index_is_read_like_the_log_that_filled_it(spark, awkward, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no vector table"):
+        job(spark, awkward, index=str(tmp_path))
+    upsert_vector_uploads(spark, awkward, str(tmp_path))
+    assert tuples_of(job(spark, awkward, index=str(tmp_path))) == tuples_of(job(spark, awkward))
+
+
 def test_products_are_embedded_whole_and_keep_their_metadata(spark, awkward):
     kept = sorted((str(p[0]), *p[1:]) for p in AWKWARD["products"] if p[0] not in (2, 3, 6, 7, -11))
     assert tuples_of(jobs.product_vectors(spark, awkward, namespace="2024")) == [
