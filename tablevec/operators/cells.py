@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablevec.functions import matrices
 from tablevec.functions.numbers import hash_fraction
-from tablevec.operators.joins import broadcast_if_small, collect_if_small
+from tablevec.operators.joins import collect_if_small, join_dimension
 from tablevec.operators.tiles import ddl, meet_by_shuffle, rows_by_cell
 from tablevec.storage import materialize
 
@@ -150,7 +150,10 @@ def _route_by_shuffle(rows: DataFrame, level: DataFrame) -> DataFrame:
     numbered = rows.withColumn("_row", F.xxhash64(*rows.drop("vector").columns))
     schema = f"{ddl(rows)}, _route {_ROUTE}"
     routed = meet_by_shuffle(numbered, "_row", level, "cell", route, schema)
-    return routed.unionByName(rows.join(level, "cell", "left_anti"), allowMissingColumns=True)
+    split_cells = level.select("cell", F.lit(True).alias("_is_split"))
+    flagged = join_dimension(numbered, split_cells, "cell", "left", spread_by="_row")
+    staying = flagged.where(F.isnull("_is_split")).select(*rows.columns)
+    return routed.unionByName(staying, allowMissingColumns=True)
 
 
 def _follow(routed: DataFrame) -> DataFrame:
@@ -167,9 +170,9 @@ def _split(members: DataFrame, cell_rows: int, depth: int) -> DataFrame | None:
     crowded = materialize(sizes.withColumn("children", children))
     if crowded.isEmpty():
         return None
+    drawn = members.select("cell", "vector", hash_fraction("item_id", F.lit(depth)).alias("draw"))
     splits = materialize(
-        members.select("cell", "vector", hash_fraction("item_id", F.lit(depth)).alias("draw"))
-        .join(broadcast_if_small(crowded), "cell")
+        join_dimension(drawn, crowded, "cell", spread_by="draw")
         .where(F.col("draw") * F.col("count") <= F.col("children") * _ROWS_PER_CENTRE)
         .groupBy("cell")
         .applyInArrow(_place_centres, SPLIT_SCHEMA)

@@ -29,7 +29,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Hint a broadcast if the frame measures small enough; else leave the join to a shuffle."""
+    """Hint a broadcast if the frame measures small. For hot keys, use `join_dimension`."""
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
@@ -70,11 +70,22 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """An inner join that broadcasts the dimension if it measures small, and else salts the facts."""
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key)
-    return lookup_join(facts, dimension, [key], facts.columns, "inner")
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: str | None = None,
+    is_small: bool | None = None,
+) -> DataFrame:
+    """An inner or left join on a `key` that may be hot, which no task ever gets whole.
+
+    The dimension is broadcast if it measures small. Otherwise the facts are salted by their id
+    `spread_by`, or by all their columns. `is_small` passes on an earlier `fits_broadcast`.
+    """
+    if fits_broadcast(dimension) if is_small is None else is_small:
+        return facts.join(F.broadcast(dimension), key, how)
+    return lookup_join(facts, dimension, [key], [spread_by] if spread_by else facts.columns, how)
 
 
 def flatten_hierarchy(top: DataFrame, *levels: tuple[DataFrame, str | list[str]]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablevec.operators.joins import broadcast_if_small
+from tablevec.operators.joins import fits_broadcast, join_dimension
 from tablevec.storage import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -58,18 +58,18 @@ def meet_by_shuffle(
     def parts(is_side: Column) -> Column:
         return F.ceil(F.count_if(is_side) / tile_rows)
 
-    grid = (
+    grid = materialize(
         left.select("cell", F.lit(True).alias("is_left"))
         .union(right.select("cell", F.lit(False)))
         .groupBy("cell")
         .agg(parts(F.col("is_left")).alias("_rows"), parts(~F.col("is_left")).alias("_columns"))
         .where((F.col("_rows") > 0) & (F.col("_columns") > 0))
     )
-    grid = broadcast_if_small(materialize(grid))
+    is_small = fits_broadcast(grid)
 
     def tiled(side: DataFrame, side_id: str, own: str, other: str):
         placed = (
-            side.join(grid, "cell")
+            join_dimension(side, grid, "cell", spread_by=side_id, is_small=is_small)
             .withColumn(own, F.pmod(F.xxhash64(side_id, F.lit(own)), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )

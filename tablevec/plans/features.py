@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.functions.distinct import distinct_in_mask, mask_number
-from tablevec.operators.joins import flatten_hierarchy
+from tablevec.operators.joins import flatten_hierarchy, join_dimension
 from tablevec.sources.schemas import THRESHOLDS
 from tablevec.sources.warehouse import Warehouse
 
@@ -81,29 +81,15 @@ def salesrep_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("salesrep_id").agg(*totals(), stores)
 
 
-def store_rows(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
-    """Known stores with transactions. `sums` replaces the `store_totals` of all transactions."""
-    sums = store_totals(warehouse.table("store_transactions")) if sums is None else sums
-    return sums.join(warehouse.table("stores"), "store_id").withColumns(
-        {"avg_transaction_value": mean_value(), "region_slot": F.col("region_id")}
-    )
-
-
 def demographics(warehouse: Warehouse) -> DataFrame:
     """Population figures by `region_id`, which is what their own id stands for."""
     return warehouse.table("population_density").withColumnRenamed("density_id", "region_id")
 
 
-def with_geography(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The rows whose region has both population figures and a name, with these added."""
-    populated = rows.join(demographics(warehouse), "region_id")
-    return populated.join(warehouse.table("regions"), "region_id")
-
-
-def segmentation_rows(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
-    """`store_rows` with their purchase days and their geography."""
-    sums = store_totals_with_days(warehouse.table("store_transactions")) if sums is None else sums
-    return with_geography(warehouse, store_rows(warehouse, sums))
+def located_stores(warehouse: Warehouse) -> DataFrame:
+    """The stores whose region has both population figures and a name, with these added."""
+    geography = demographics(warehouse).join(warehouse.table("regions"), "region_id")
+    return join_dimension(warehouse.table("stores"), geography, "region_id", spread_by="store_id")
 
 
 def region_sizes(warehouse: Warehouse) -> DataFrame:
@@ -111,25 +97,43 @@ def region_sizes(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("stores").groupBy("region_id").agg(F.count("*").alias("region_stores"))
 
 
-def known_salesreps(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
-    """Known reps with transactions. `sums` replaces the `salesrep_totals` of all transactions."""
-    sums = salesrep_totals(warehouse.table("store_transactions")) if sums is None else sums
-    reps = sums.join(warehouse.table("sales_personnel"), "salesrep_id")
-    return reps.withColumn("avg_sale_value", mean_value())
+def located_salesreps(warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """The reps whose region has stores, or with 'left' all reps, with their `region_stores`."""
+    reps = warehouse.table("sales_personnel")
+    return join_dimension(reps, region_sizes(warehouse), "region_id", how, spread_by="salesrep_id")
+
+
+def store_rows(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
+    """Known stores with transactions. `sums` replaces the `store_totals` of all transactions."""
+    sums = store_totals(warehouse.table("store_transactions")) if sums is None else sums
+    return sums.join(warehouse.table("stores"), "store_id").withColumns(
+        {"avg_transaction_value": mean_value(), "region_slot": F.col("region_id")}
+    )
+
+
+def segmentation_rows(warehouse: Warehouse, sums: DataFrame | None = None) -> DataFrame:
+    """`located_stores` with transactions. `sums` replaces the `store_totals_with_days`."""
+    sums = store_totals_with_days(warehouse.table("store_transactions")) if sums is None else sums
+    stores = sums.join(located_stores(warehouse), "store_id")
+    return stores.withColumn("avg_transaction_value", mean_value())
 
 
 def salesrep_rows(
     warehouse: Warehouse, sums: DataFrame | None = None, fanout: bool = True
 ) -> DataFrame:
-    """Known reps with transactions and with a store in their region.
+    """`located_salesreps` with transactions. `sums` replaces the `salesrep_totals`.
 
     The established rep vectors count each transaction once per store of the rep's region, so with
     `fanout` the sum and the count are inflated by that factor; multiplying gives the figures of
     that many-to-many join without making its rows. Without `fanout` they are the true totals.
     """
-    reps = known_salesreps(warehouse, sums).join(region_sizes(warehouse), "region_id")
+    sums = salesrep_totals(warehouse.table("store_transactions")) if sums is None else sums
     inflated = ("total_sales", "total_transactions") if fanout else ()
-    return reps.withColumns({name: F.col(name) * F.col("region_stores") for name in inflated})
+    return (
+        sums.join(located_salesreps(warehouse), "salesrep_id")
+        .withColumn("avg_sale_value", mean_value())
+        .withColumns({name: F.col(name) * F.col("region_stores") for name in inflated})
+    )
 
 
 def hierarchy_rows(warehouse: Warehouse) -> DataFrame:

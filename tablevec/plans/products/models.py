@@ -12,7 +12,7 @@ from tablevec.functions.matrices import packed, paired_scores
 from tablevec.functions.text import has_token, tokens
 from tablevec.operators.centroids import group_centres
 from tablevec.operators.compression import Projection
-from tablevec.operators.joins import broadcast_if_small, spread
+from tablevec.operators.joins import join_dimension, spread
 from tablevec.operators.kmeans import fit_kmeans
 from tablevec.operators.search import exact_search
 from tablevec.operators.semantic import MODEL_SCHEMA, LearnedEmbedder
@@ -43,10 +43,10 @@ def misfiled_products(spark: SparkSession, source: Source) -> DataFrame:
     items = materialize(catalogue(open_warehouse(spark, source), _CATEGORY).dropna())
     vector = F.col("vector")
     centres = materialize(group_centres(items, _CATEGORY).withColumn("vector", packed(vector)))
-    own = broadcast_if_small(centres.select(_CATEGORY, vector.alias("centre")))
+    own = centres.select(_CATEGORY, vector.alias("centre"))
     own_score = paired_scores(vector, F.col("centre")).alias("own_score")
-    scored = items.join(own, _CATEGORY).select(*items.columns, own_score)
-    return nearest_categories(scored, centres, 1).select(
+    paired = join_dimension(items, own, _CATEGORY, spread_by="item_id")
+    return nearest_categories(paired.select(*items.columns, own_score), centres, 1).select(
         F.col("query_id").alias("product_id"),
         _CATEGORY,
         "own_score",

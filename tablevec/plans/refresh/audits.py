@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.control import first_label
+from tablevec.operators.joins import join_dimension
 from tablevec.operators.records import RECORD_KEY
 from tablevec.plans import features, namespaces
 from tablevec.plans.index.maintenance import source_keys
@@ -50,50 +51,9 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     their region. Within a namespace `row_count` sums to the size of the table.
     """
     warehouse = open_warehouse(spark, source)
-
-    def sums_by(key: str) -> DataFrame:
-        sums = [F.count("*").alias("row_count"), F.sum("total_value").alias("total_sales")]
-        return warehouse.table("store_transactions").groupBy(key).agg(*sums)
-
-    def flagged(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.withColumn(flag, F.lit(True))
-
-    def fate(namespace: str, losses: dict[str, Column], copies: Column) -> Column:
-        loss = first_label(losses)
-        return F.struct(
-            F.lit(namespace).alias("namespace_name"),
-            F.coalesce(loss, F.lit("kept")).alias("outcome"),
-            F.col("row_count"),
-            F.col("total_sales"),
-            F.when(loss.isNull(), F.col("row_count") * copies).otherwise(0).alias("joined_rows"),
-        )
-
-    store_losses = {"null_store": F.isnull("store_id"), "unknown_store": F.isnull("is_known")}
-    place_losses = {"no_region": F.isnull("has_region"), "no_density": F.isnull("has_density")}
-    rep_losses = {
-        "null_rep": F.isnull("salesrep_id"),
-        "unknown_rep": F.isnull("is_known"),
-        "no_store_in_region": F.isnull("region_stores"),
-    }
-    store_fates = F.array(
-        fate(namespaces.LOGISTICS, store_losses, F.lit(1)),
-        fate(namespaces.SEGMENTATION, store_losses | place_losses, F.lit(1)),
-    )
-    by_store = (
-        sums_by("store_id")
-        .join(flagged(warehouse.table("stores"), "is_known"), "store_id", "left")
-        .join(flagged(warehouse.table("regions"), "has_region"), "region_id", "left")
-        .join(flagged(features.demographics(warehouse), "has_density"), "region_id", "left")
-        .select(F.inline(store_fates))
-    )
-    by_rep = (
-        sums_by("salesrep_id")
-        .join(flagged(warehouse.table("sales_personnel"), "is_known"), "salesrep_id", "left")
-        .join(features.region_sizes(warehouse), "region_id", "left")
-        .select(F.inline(F.array(fate(namespaces.SALESREPS, rep_losses, F.col("region_stores")))))
-    )
     return (
-        by_store.union(by_rep)
+        _store_fates(warehouse)
+        .union(_salesrep_fates(warehouse))
         .groupBy("namespace_name", "outcome")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -143,3 +103,53 @@ def repeated_transactions_audit(spark: SparkSession, source: Source) -> DataFram
             F.sum(shared).alias("shared_id_sales"),
         )
     )
+
+
+def _store_fates(warehouse: Warehouse) -> DataFrame:
+    """What the two store jobs do with the transactions of each store id."""
+    regions = _flagged(warehouse.table("regions"), "has_region")
+    densities = _flagged(features.demographics(warehouse), "has_density")
+    places = regions.join(densities, "region_id", "left")
+    known = _flagged(warehouse.table("stores"), "is_known")
+    stores = join_dimension(known, places, "region_id", "left", spread_by="store_id")
+    losses = {"null_store": F.isnull("store_id"), "unknown_store": F.isnull("is_known")}
+    place_losses = {"no_region": F.isnull("has_region"), "no_density": F.isnull("has_density")}
+    fates = F.array(
+        _fate(namespaces.LOGISTICS, losses, copies=F.lit(1)),
+        _fate(namespaces.SEGMENTATION, losses | place_losses, copies=F.lit(1)),
+    )
+    return _sums_by(warehouse, "store_id").join(stores, "store_id", "left").select(F.inline(fates))
+
+
+def _salesrep_fates(warehouse: Warehouse) -> DataFrame:
+    """What the rep job does with the transactions of each rep id."""
+    reps = _flagged(features.located_salesreps(warehouse, "left"), "is_known")
+    losses = {
+        "null_rep": F.isnull("salesrep_id"),
+        "unknown_rep": F.isnull("is_known"),
+        "no_store_in_region": F.isnull("region_stores"),
+    }
+    fate = _fate(namespaces.SALESREPS, losses, copies=F.col("region_stores"))
+    sums = _sums_by(warehouse, "salesrep_id")
+    return sums.join(reps, "salesrep_id", "left").select(F.inline(F.array(fate)))
+
+
+def _sums_by(warehouse: Warehouse, key: str) -> DataFrame:
+    sums = [F.count("*").alias("row_count"), F.sum("total_value").alias("total_sales")]
+    return warehouse.table("store_transactions").groupBy(key).agg(*sums)
+
+
+def _flagged(rows: DataFrame, flag: str) -> DataFrame:
+    return rows.withColumn(flag, F.lit(True))
+
+
+def _fate(namespace: str, losses: dict[str, Column], copies: Column) -> Column:
+    """The first of the `losses` that applies to an id's rows, or that they are kept."""
+    loss = first_label(losses)
+    return F.struct(
+        F.lit(namespace).alias("namespace_name"),
+        F.coalesce(loss, F.lit("kept")).alias("outcome"),
+        F.col("row_count"),
+        F.col("total_sales"),
+        F.when(loss.isNull(), F.col("row_count") * copies).otherwise(0).alias("joined_rows"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.vectors import is_zero
-from tablevec.operators.joins import broadcast_if_small
+from tablevec.operators.joins import join_dimension
 from tablevec.operators.ordered import OrderedGroups
 from tablevec.operators.scaling import Scaling
 from tablevec.operators.search import nearest_neighbors
@@ -57,26 +57,29 @@ def salesrep_region_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .join(features.region_sizes(warehouse), "region_id", "left")
     )
     ordered = OrderedGroups.of(reps, ["region_id"], [sales.desc(), F.col("salesrep_id")])
-    return (
-        ordered.with_rank("sales_rank", -sales)
-        .rows.join(broadcast_if_small(regions), "region_id")
-        .select(
-            "salesrep_id",
-            "region_id",
-            sales,
-            F.col("sales_rank").cast("int"),
-            F.try_divide(sales.cast("double"), "region_sales").alias("sales_share"),
-            "home_stores",
-            "other_stores",
-            (F.col("home_stores") / F.col("region_stores")).alias("coverage"),
-        )
+    ranked = ordered.with_rank("sales_rank", -sales).rows
+    return join_dimension(ranked, regions, "region_id", spread_by="salesrep_id").select(
+        "salesrep_id",
+        "region_id",
+        sales,
+        F.col("sales_rank").cast("int"),
+        F.try_divide(sales.cast("double"), "region_sales").alias("sales_share"),
+        "home_stores",
+        "other_stores",
+        (F.col("home_stores") / F.col("region_stores")).alias("coverage"),
     )
 
 
 def salesrep_peers(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Find each rep's `k` most similar colleagues in the same region, for a fair comparison."""
-    known = features.known_salesreps(open_warehouse(spark, source))
-    reps = materialize(known.select("salesrep_id", "region_id", *SALESREP_FEATURES).dropna())
+    warehouse = open_warehouse(spark, source)
+    reps = materialize(
+        features.salesrep_totals(warehouse.table("store_transactions"))
+        .join(warehouse.table("sales_personnel"), "salesrep_id")
+        .withColumn("avg_sale_value", features.mean_value())
+        .select("salesrep_id", "region_id", *SALESREP_FEATURES)
+        .dropna()
+    )
     vector = Scaling.fit(reps, SALESREP_FEATURES).vector()
     items = reps.where(~is_zero(vector)).select(
         F.col("salesrep_id").alias("item_id"), vector.alias("vector"), "region_id", "total_sales"

@@ -39,7 +39,7 @@ def transactions_with_stores(spark: SparkSession, source: Source) -> DataFrame:
 def transactions_with_geography(spark: SparkSession, source: Source) -> DataFrame:
     """List the transactions behind the segmentation vectors, each with its store and region."""
     warehouse = open_warehouse(spark, source)
-    stores = features.with_geography(warehouse, warehouse.table("stores"))
+    stores = features.located_stores(warehouse)
     return join_dimension(warehouse.table("store_transactions"), stores, "store_id")
 
 
@@ -53,7 +53,7 @@ def transactions_with_reps(spark: SparkSession, source: Source) -> DataFrame:
 def transactions_with_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """List the transactions behind the rep vectors, each of which counts `region_stores` times."""
     warehouse = open_warehouse(spark, source)
-    reps = warehouse.table("sales_personnel").join(features.region_sizes(warehouse), "region_id")
+    reps = features.located_salesreps(warehouse)
     return join_dimension(warehouse.table("store_transactions"), reps, "salesrep_id")
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablevec.operators.joins import join_dimension
 from tablevec.plans.features import demographics
 from tablevec.plans.holdout import split_name
 from tablevec.plans.stores.segments import yearly_measures
@@ -67,11 +68,12 @@ def predict_store_sales(
     warehouse = open_warehouse(spark, source)
     transactions = warehouse.table("store_transactions")
     following = yearly_measures(transactions, [year + 1])
+    known = warehouse.table("stores").select("store_id", "region_id")
+    places = join_dimension(known, demographics(warehouse), "region_id", "left")
     stores = materialize(
         yearly_measures(transactions, [year])
         .join(following.select("store_id", F.col("vac").alias("next_sales")), "store_id", "left")
-        .join(warehouse.table("stores").select("store_id", "region_id"), "store_id")
-        .join(demographics(warehouse), "region_id", "left")
+        .join(places, "store_id")
         .withColumn("split_name", split_name("store_id"))
     )
     model = SalesModel.fit(stores.where(F.col("split_name") == "train"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.vectors import zero_pad
-from tablevec.operators.joins import broadcast_if_small
+from tablevec.operators.joins import join_dimension
 from tablevec.operators.records import check_records
 from tablevec.sinks.keyed_table import folder_name
 from tablevec.sinks.vector_table import VectorTable
@@ -19,6 +19,7 @@ from tablevec.sources.warehouse import STRICT_FILES
 from tablevec.storage import create_document, read_document
 
 _LINE_SCHEMA = "id string, values array<double>, metadata string, folder string"
+_COLUMNS_OF_FIELDS = {"id": "record_id", "values": "vector_values", "metadata": "metadata_json"}
 _NAMESPACE_SCHEMA = "namespace_name string, folder string, record_count bigint"
 
 # About 300 MB of dense vectors as text, a size that bulk importers take.
@@ -53,11 +54,8 @@ def restore_records(spark: SparkSession, path: str, index: str | None = None) ->
         return spark.read.options(**STRICT_FILES).json(f"{path}/{folder}", schema, mode="FAILFAST")
 
     expected = read(manifest["record_counts"], _NAMESPACE_SCHEMA)
-    records = (
-        read("records", _LINE_SCHEMA)
-        .toDF("record_id", "vector_values", "metadata_json", "folder")
-        .join(broadcast_if_small(expected), "folder", "left")
-    )
+    lines = read("records", _LINE_SCHEMA).withColumnsRenamed(_COLUMNS_OF_FIELDS)
+    records = join_dimension(lines, expected, "folder", "left", spread_by="record_id")
     table = VectorTable(spark, index, manifest["dimension"], manifest["metric"])
     change = table.stage(check_records(records, table.dimension))
     if change.has_aside:
