@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tablevec
 from tablevec.operators.embedding import Embedder, Model, ModelEmbedder
 from tablevec.plans.index import history, maintenance, reports, transfer, uploads
 from tablevec.plans.products import embeddings, hosted, models, recommendations, search, text_search
@@ -28,6 +29,8 @@ from tablevec.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
+_SOURCE_HELP = "a folder of Parquet tables, a jdbc: URL, extracts:<folder> or 'catalog'"
+
 _MODULES = (
     *(jobs, runs, incremental, any_table, audits, ingest),
     *(uploads, transfer, maintenance, reports, history),
@@ -53,12 +56,17 @@ def all_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="tablevec")
+    parser = argparse.ArgumentParser(prog="tablevec", description=tablevec.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("--source", required=True, help="a folder, a jdbc: URL or 'catalog'")
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.add_argument("--source", required=True, help=_SOURCE_HELP)
         command.add_argument("--source-settings", help="JSON file: names, connection, slices")
         command.add_argument("--result", help="a new folder for the result; else it is shown")
         kinds = typing.get_type_hints(job)
@@ -114,4 +122,6 @@ def _open_source(spark: SparkSession, source: str, settings_file: str | None) ->
     settings = json.loads(Path(settings_file).read_text()) if settings_file else {}
     if source.startswith("jdbc:"):
         return JdbcWarehouse(spark, {"url": source, **settings.pop("connection", {})}, **settings)
+    if source.startswith("extracts:"):
+        return ingest.LoadedExtracts(spark, source.removeprefix("extracts:"))
     return CatalogWarehouse(spark, **settings) if source == "catalog" else source

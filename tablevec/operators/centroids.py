@@ -25,9 +25,8 @@ def group_centres(points: DataFrame, group: str) -> DataFrame:
             groups = batch[group].dictionary_encode()
             labels, count = groups.indices.to_numpy(), len(groups.dictionary)
             sums = matrices.sum_by_label(matrices.directions(batch["vector"]), labels, count)
-            yield pa.record_batch(
-                {group: groups.dictionary, "sums": matrices.to_lists(sums), "members": np.bincount(labels)}
-            )
+            columns = [groups.dictionary, matrices.to_lists(sums), np.bincount(labels)]
+            yield pa.record_batch(columns, names=[group, "sums", "members"])
 
     mean = F.sum("total") / F.sum("members")
     return (

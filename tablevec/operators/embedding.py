@@ -70,7 +70,7 @@ class ModelEmbedder:
         return joined.select(*rows.columns, "embedding", "embed_error")
 
     def answers(self, rows: DataFrame, text: str) -> DataFrame:
-        """Each distinct text with its `embedding` or `embed_error`. Every action calls the model."""
+        """Each distinct text with its `embedding` or `embed_error`. Each action calls anew."""
         return (
             rows.select(F.col(text).alias("_text"))
             .dropna()

@@ -62,7 +62,8 @@ class Clustering:
                     }
                 )
 
-        return points.mapInArrow(label, f"{ddl(kept)}, cluster_id int, distance double, score double")
+        added = "cluster_id int, distance double, score double"
+        return points.mapInArrow(label, f"{ddl(kept)}, {added}")
 
 
 def fit_kmeans(
@@ -80,6 +81,7 @@ def fit_kmeans(
     )
     if summary is None:
         return {k: Clustering([], [], 0.0, spherical) for k in counts}
+    # Per count that has not settled yet: the centres of the pass before, and the current ones.
     moving = {k: (None, _best_start(*summary, k, spherical)) for k in counts}
     settled: dict[int, Clustering] = {}
     for passes in range(1, _MAX_PASSES + 1):
@@ -95,7 +97,7 @@ def fit_kmeans(
 
 
 def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple], spherical: bool) -> dict[int, tuple]:
-    """Per model: the sums and sizes of its clusters, its cost, and the rows that changed cluster."""
+    """Per model: its clusters' sums and sizes, its cost, and the rows that changed cluster."""
 
     def measure(rows: np.ndarray, earlier: np.ndarray | None, centres: np.ndarray) -> tuple:
         labels, squares = _nearest(rows, centres)
@@ -107,7 +109,10 @@ def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple], spherical: bool) -
         rows = _rows_of(batch, spherical)
         return {k: measure(rows, *model) for k, model in models.items()}
 
-    return fold(vectors, summarise, lambda left, right: {k: add_up(left[k], right[k]) for k in left})
+    def merge(left: dict[int, tuple], right: dict[int, tuple]) -> dict[int, tuple]:
+        return {k: add_up(left[k], right[k]) for k in left}
+
+    return fold(vectors, summarise, merge)
 
 
 def _condense(rows: np.ndarray, weights: np.ndarray) -> Weighted:

@@ -121,16 +121,14 @@ def check_records(records: DataFrame, dimension: int = vectors.DIMENSION) -> Dat
         }
     )
     is_good = F.col("reason").isNull()
+    stored = F.when(is_good, vectors.strip_padding(vector, dimension)).otherwise(vector)
     return records.withColumn("reason", reason).withColumns(
-        {
-            "stage": F.when(~is_good, "validate"),
-            "vector_values": F.when(is_good, vectors.strip_padding(vector, dimension)).otherwise(vector),
-        }
+        {"stage": F.when(~is_good, "validate"), "vector_values": stored}
     )
 
 
 def keep_last(checked: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last good row by `order`, and every reject; `source_rows` accounts for the rest."""
+    """Each key's last good row by `order`, and every reject; `source_rows` counts the rest."""
     # Grouping rejects by their own position keeps them from competing, in the same single pass.
     apart = F.when(F.col("reason").isNotNull(), F.struct("reason", *order))
     rows = checked.withColumn("_apart", apart)
@@ -197,9 +195,9 @@ def _add_vectors(drafts: DataFrame, layout: Layout, embedder: Embedder) -> DataF
         }
     elif not layout.numbers and embedder.dimension != layout.dimension:
         raise ValueError(f"the embedder gives {embedder.dimension} values, not {layout.dimension}")
-    vector = (
-        vectors.hybrid(F.col("features"), embedding, layout.dimension) if layout.numbers else embedding
-    )
+    vector = embedding
+    if layout.numbers:
+        vector = vectors.hybrid(F.col("features"), embedding, layout.dimension)
     return (
         embedded.withColumns({"vector_values": vector, "detail": F.col("embed_error")})
         .withColumn("reason", F.coalesce("reason", first_label(checks)))

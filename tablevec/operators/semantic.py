@@ -51,7 +51,8 @@ class LearnedEmbedder:
         """Learn from every word of every text in the column."""
         if not 0 < dimension <= MAX_DIMENSION:
             raise ValueError(f"the dimension must be between 1 and {MAX_DIMENSION}")
-        texts = materialize(rows.where(has_token(F.col(text))).select(_words(F.col(text)).alias("words")))
+        value = F.col(text)
+        texts = materialize(rows.where(has_token(value)).select(_words(value).alias("words")))
         # One row per bucket, and one more, -1, that every text has and that so counts them all.
         counted = (
             texts.select(F.explode(F.array_prepend(F.array_distinct("words"), -1)).alias("bucket"))
@@ -77,7 +78,7 @@ class LearnedEmbedder:
         table = model.toArrow()
         if not table.num_rows:
             raise ValueError("the stored embedder has no words")
-        return cls(table["bucket"].to_numpy(), matrices.to_matrix(table["vector"]).astype(np.float32))
+        return cls(table["bucket"].to_numpy(), matrices.to_matrix(table["vector"], np.float32))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The learned vector of each word bucket, for storing."""
@@ -114,7 +115,7 @@ class LearnedEmbedder:
 
 
 def _words(text: Column) -> Column:
-    return F.transform(tokens(text), lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int"))
+    return F.transform(tokens(text), lambda word: F.pmod(F.xxhash64(word), BUCKETS).cast("int"))
 
 
 def _word_weights(texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -124,11 +125,14 @@ def _word_weights(texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.nda
     for start, count in zip(starts.tolist(), counts.tolist()):
         slab = texts.slice(start, count)
         text_at = np.repeat(np.arange(count), slab.value_lengths().to_numpy())
-        entries, repeats = np.unique(text_at * BUCKETS + slab.flatten().to_numpy(), return_counts=True)
+        occurrences = text_at * BUCKETS + slab.flatten().to_numpy()
+        entries, repeats = np.unique(occurrences, return_counts=True)
         yield count, entries // BUCKETS, entries % BUCKETS, np.log1p(repeats)
 
 
-def _multiply(texts: DataFrame, buckets: np.ndarray, rarity: np.ndarray, axes: np.ndarray) -> np.ndarray:
+def _multiply(
+    texts: DataFrame, buckets: np.ndarray, rarity: np.ndarray, axes: np.ndarray
+) -> np.ndarray:
     """AᵀA · axes, where A holds the unit-length TF-IDF rows of all texts."""
 
     def product(batch: pa.RecordBatch) -> np.ndarray:

@@ -22,7 +22,11 @@ _NUMERIC_KEYS = ("price", "area_sq_km", "region_id", *THRESHOLDS)
 
 
 def index_namespace_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe each namespace: records, overwrites, vector lengths, used slots, metadata size."""
+    """Describe each namespace of the upload log, to size the index and spot odd loads.
+
+    Returns one row per namespace: live records, overwritten uploads, vector lengths, used slots,
+    the largest metadata and the latest upload.
+    """
     vector = F.col("vector_values")
     # Vectors are measured where they are read, so that only a few numbers per upload are shuffled.
     measured = accepted_uploads(read_table(spark, source, "vector_uploads")).select(
@@ -96,7 +100,11 @@ def slot_statistics(spark: SparkSession, source: Source, index: str | None = Non
 
 
 def join_store_namespaces(spark: SparkSession, source: Source) -> DataFrame:
-    """Combine each store's segmentation and logistics records, and expose where they disagree."""
+    """Combine each store's segmentation and logistics records, and expose where they disagree.
+
+    Returns one row per id that is live in either namespace. `presence` tells in which, and
+    `transaction_gap` and `same_name` compare the two records.
+    """
     namespace = F.col("namespace_name")
     slots = vectors.truncate(F.col("vector_values"), len(SEGMENTATION_FEATURES)).alias("slots")
 
@@ -158,7 +166,11 @@ def metadata_key_profile(
 
 
 def coerce_metadata_numbers(spark: SparkSession, source: Source) -> DataFrame:
-    """Read each upload's loosely typed numeric metadata as doubles, and show where 0 had to do."""
+    """Read each upload's loosely typed numeric metadata as doubles, so that filters can use it.
+
+    Returns one row per upload and numeric key. A value that is no number, boolean or number in
+    quotes becomes 0 and is marked as `defaulted`.
+    """
     entries = F.explode(metadata.parse_object(F.col("metadata_json"))).alias("field_name", "value")
     return (
         read_table(spark, source, "vector_uploads")

@@ -24,7 +24,10 @@ from tablevec.storage import materialize, output_folder
 
 
 def embed_text_hashed(spark: SparkSession, source: Source) -> DataFrame:
-    """Embed every description offline by signed word hashing; one row per non-zero slot."""
+    """Embed every description offline by signed word hashing, which costs and calls nothing.
+
+    Returns one row per product and non-zero slot. A product's weights have unit length.
+    """
     products = spread(read_table(spark, source, "products").select("product_id", "description"))
     return products.select("product_id", F.inline(hashed_weights(F.col("description"))))
 
@@ -183,7 +186,11 @@ def hybrid_products(warehouse: Warehouse) -> DataFrame:
 
 
 def product_hybrid_vectors(spark: SparkSession, source: Source) -> DataFrame:
-    """Put numeric features in front of each stored embedding, and show how it was cut or padded."""
+    """Put price and description length in front of each stored embedding, so both count in search.
+
+    Returns one row per product whose kept values are finite: its first and last slots, and how many
+    values were cut off or added to reach the index's dimension.
+    """
     vector = F.col("vector_values")
     return hybrid_products(open_warehouse(spark, source)).select(
         "record_id",

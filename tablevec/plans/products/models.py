@@ -39,7 +39,11 @@ def nearest_categories(items: DataFrame, centres: DataFrame, k: int) -> DataFram
 
 
 def misfiled_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag products whose embedding is nearer to another category's centre than to their own."""
+    """Flag products whose embedding is nearer to another category's centre than to their own.
+
+    Returns one row per product with a category and a usable embedding: its score for that category,
+    and the category that it scores best for.
+    """
     items = materialize(catalogue(open_warehouse(spark, source), _CATEGORY).dropna())
     vector = F.col("vector")
     centres = materialize(group_centres(items, _CATEGORY).withColumn("vector", packed(vector)))
@@ -82,7 +86,8 @@ def predict_product_category(
 ) -> DataFrame:
     """Learn categories from embeddings, check them on held-out products and fill in missing ones.
 
-    The model is each category's mean direction, which a few wrong labels hardly move.
+    The model is each category's mean direction, which a few wrong labels hardly move. It is stored
+    with its test accuracy. Returns a prediction and a confidence per embedded product.
     """
     folder = output_folder(spark, output, "category-model")
     split = F.when(F.isnull(_CATEGORY), "unlabelled").otherwise(split_name("product_id"))
@@ -104,7 +109,10 @@ def predict_product_category(
 def cluster_products(
     spark: SparkSession, source: Source, output: str | None = None, clusters: int = 20
 ) -> DataFrame:
-    """Group the catalogue into themes by the direction of its embeddings, ignoring categories."""
+    """Group the catalogue into themes by the direction of its embeddings, ignoring categories.
+
+    Returns each embedded product's `cluster_id` and its cosine `score` to that cluster's centre.
+    """
     items = materialize(catalogue(open_warehouse(spark, source)))
     clustering = fit_kmeans(items, [clusters], spherical=True)[clusters]
     Journal(spark, output_folder(spark, output, "product-themes")).append(asdict(clustering))
@@ -114,7 +122,10 @@ def cluster_products(
 def reduce_embeddings(
     spark: SparkSession, source: Source, output: str | None = None, size: int = 32
 ) -> DataFrame:
-    """Shrink the embeddings to their `size` principal components, and show what each one loses."""
+    """Shrink the embeddings to their `size` principal components, which are cheap to compare.
+
+    Returns each usable embedding's `coordinates`, and as `residual` the length of what they lose.
+    """
     items = materialize(packed_embeddings(open_warehouse(spark, source)))
     projection = Projection.fit(items, size)
     Journal(spark, output_folder(spark, output, "projection")).append(asdict(projection))
@@ -124,7 +135,11 @@ def reduce_embeddings(
 def learn_description_embedder(
     spark: SparkSession, source: Source, output: str | None = None, dimension: int = 64
 ) -> DataFrame:
-    """Learn an offline embedder that knows related words from the descriptions, and embed them."""
+    """Learn an offline embedder from the descriptions, which unlike hashing knows related words.
+
+    Returns a unit vector for each description that has a word. `load_description_embedder` gives
+    the stored embedder back, for new descriptions and for queries.
+    """
     text = F.col("description")
     products = read_table(spark, source, "products").select("product_id", text)
     described = spread(products.where(has_token(text)))

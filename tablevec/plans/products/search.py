@@ -44,7 +44,11 @@ def cosine_top_k(
 
 
 def filtered_product_search(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each search's most similar products among those within its category and price."""
+    """Find each saved search's most similar products within its category and price limit.
+
+    Filters apply before ranking, so lists are as long as the catalogue allows. Returns each
+    request's best products with their name and price, in `hit_rank` order.
+    """
     warehouse = open_warehouse(spark, source)
 
     def cents(name: str) -> Column:
@@ -63,7 +67,10 @@ def filtered_product_search(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cosine_range_search(spark: SparkSession, source: Source, min_score: float = 0.8) -> DataFrame:
-    """Return every product that is similar enough to a saved search, however many there are."""
+    """Find every product that is similar enough to a saved search, to build whole assortments.
+
+    Returns one row per request and product with at least `min_score`, however many there are.
+    """
     warehouse = open_warehouse(spark, source)
     queries = inputs.saved_searches(warehouse.table("search_requests"))
     items = inputs.usable_embeddings(warehouse.table("embedding_responses"))
@@ -77,7 +84,11 @@ def approximate_top_k(
     k: int = inputs.DEFAULT_HITS,
     recall: float = INDEX_RECALL,
 ) -> DataFrame:
-    """Build and store an approximate index of the embeddings, and answer the searches from it."""
+    """Build and store an index of the embeddings, and answer searches without scoring them all.
+
+    The index never sees the searches: it is tuned on the embeddings to find the share `recall` of
+    their own best hits. Returns `k` products per request, with true scores.
+    """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, output, "search-index")
     index = SearchIndex.build(inputs.packed_embeddings(warehouse), folder, k, recall)
@@ -116,7 +127,10 @@ def update_approximate_index(
 def quantized_top_k(
     spark: SparkSession, source: Source, output: str | None = None, k: int = inputs.DEFAULT_HITS
 ) -> DataFrame:
-    """Store the embeddings at one byte per slot, and answer the searches from that copy alone."""
+    """Store the embeddings at one byte per slot, and answer the searches from that copy alone.
+
+    The copy is a quarter of the size. Returns `k` products per request, with estimated scores.
+    """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, output, "quantized-embeddings")
     codes = KeyedTable(spark, folder, "item_id bigint, vector binary", ["item_id"])
@@ -133,7 +147,11 @@ def truncation_recall(
     kept_slots: Sequence[int] = (64, 256, 768, 1527),
     k: int = inputs.DEFAULT_HITS,
 ) -> DataFrame:
-    """Measure per search how many of its best hits survive cutting vectors to their first slots."""
+    """Measure what search loses when vectors are cut to their first slots, as hybrid vectors are.
+
+    Returns one row per request and number of kept slots: how many of its `k` best hits survive, and
+    whether the very best does.
+    """
     warehouse = open_warehouse(spark, source)
     queries = _searches_for(warehouse, k)
     items = inputs.usable_embeddings(warehouse.table("embedding_responses"))

@@ -146,7 +146,12 @@ _NUMERIC_RESULT = (*RECORD_KEY, "slots.*", "dimension", "nonzero_tail", "metadat
 def store_segmentation_vectors(
     spark: SparkSession, source: Source, index: str | None = None
 ) -> DataFrame:
-    """Upsert each store's sales and local demographics as a vector, and return the namespace."""
+    """Upsert each store's sales and local demographics as a vector, for finding stores alike.
+
+    The slots are sales, transactions, mean sale, purchase days, population density and population,
+    unscaled, then zeros. Stores without sales, a region name or population figures are not fetched,
+    and one with a null figure is rejected. Returns the namespace as read back, one row per record.
+    """
     table = STORE_SEGMENTATION.run(spark, source, index)
     return STORE_SEGMENTATION.read_back(table).select(*_NUMERIC_RESULT)
 
@@ -154,9 +159,11 @@ def store_segmentation_vectors(
 def segment_criteria_vectors(
     spark: SparkSession, source: Source, index: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Upsert each segment rule as nine bounds and an embedding of its names; return the namespace.
+    """Upsert each segment rule as its nine bounds followed by an embedding of its names.
 
+    An open bound counts as 0, and the embedding is cut to the remaining slots without rescaling.
     Segments and subsegments without a rule all get the id 'None', and the last of them wins.
+    Returns the namespace as read back, one row per record with its whole vector.
     """
     table = SEGMENT_CRITERIA.run(spark, source, index, embedder)
     text = joined_text(*[F.col("metadata")[name] for name in SEGMENT_CRITERIA.layout.texts])
@@ -168,7 +175,11 @@ def segment_criteria_vectors(
 def store_logistics_vectors(
     spark: SparkSession, source: Source, index: str | None = None
 ) -> DataFrame:
-    """Upsert each store's deliveries, mean value, units and region; return the namespace."""
+    """Upsert each store's delivery volume as a vector, for comparing what stores take to serve.
+
+    The slots are transactions, mean sale, units and the region id, unscaled, then zeros. A store
+    with a null among these is rejected. Returns the namespace as read back, one row per record.
+    """
     table = STORE_LOGISTICS.run(spark, source, index)
     return STORE_LOGISTICS.read_back(table).select(*_NUMERIC_RESULT)
 
@@ -180,7 +191,12 @@ def product_vectors(
     namespace: str = namespaces.PRODUCTS,
     embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Upsert an embedding of each priced product's description, and return the namespace."""
+    """Upsert an embedding of each product's description, for search and recommendations.
+
+    Name, price, category and description length are the metadata. A product without a price, or
+    without a word in its description, is rejected. Returns the namespace as read back, one row per
+    record with its whole vector.
+    """
     job = replace(PRODUCTS, namespace=namespace)
     table = job.run(spark, source, index, embedder)
     return job.read_back(table).select(*RECORD_KEY, "metadata.*", "dimension", "vector_values")
@@ -193,10 +209,12 @@ def salesrep_vectors(
     namespace: str = namespaces.SALESREPS,
     fanout: bool = True,
 ) -> DataFrame:
-    """Upsert each rep's totals, store reach and mean sale as a vector, and return the namespace.
+    """Upsert each rep's performance as a vector, for comparing reps.
 
-    With `fanout`, sales and transactions count once per store in the rep's region, as the records
-    already in this namespace do. Switch it off for true totals.
+    The slots are sales, transactions, stores served and mean sale, unscaled, then zeros. With
+    `fanout`, sales and transactions count once per store in the rep's region, as in the records
+    that this namespace already holds; switch it off for true totals. Returns the namespace as read
+    back, one row per record.
     """
     job = VectorJob(namespace, partial(features.salesrep_rows, fanout=fanout), SALESREPS.layout)
     return job.read_back(job.run(spark, source, index)).select(*_NUMERIC_RESULT)

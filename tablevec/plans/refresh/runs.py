@@ -164,7 +164,10 @@ def resumable_refresh(
     only: Sequence[str] = (),
     embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Start or carry on the refresh called `run_name`, job by job, and describe each namespace."""
+    """Start or carry on the refresh called `run_name`, without redoing its finished jobs.
+
+    Returns one row per namespace: the attempt that finished it, and its number and range of ids.
+    """
     table = VectorTable(spark, index)
     warehouse = open_warehouse(spark, source)
     finished = refresh_in_turn(warehouse, table, run_name, choose_jobs(only), embedder)
@@ -210,7 +213,11 @@ def resume_stopped_refresh(
 def quarantine_rejected_rows(
     spark: SparkSession, source: Source, index: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Run the five jobs, also rejecting null ids, and list every rejected row with its reason."""
+    """Run the five jobs and list every row that could not become a record, so none goes unseen.
+
+    Null ids are rejected here too. Returns one row per rejected row with the first `reason` that
+    applies; the vector table keeps them, with their stage, as its `rejects`.
+    """
     jobs = [replace(job, layout=replace(job.layout, reject_null_ids=True)) for job in JOBS]
     warehouse = open_warehouse(spark, source)
     change = refresh_together(warehouse, VectorTable(spark, index), jobs, embedder)

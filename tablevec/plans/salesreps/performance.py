@@ -17,7 +17,11 @@ from tablevec.storage import materialize
 
 
 def salesrep_true_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute each rep's true features, and the factor `region_stores` that inflates the vector."""
+    """Compute each rep's figures with every transaction counted once.
+
+    Returns one row per rep that the vector job fetches. The sales and transactions in the rep's
+    vector are these figures times `region_stores`.
+    """
     return features.salesrep_rows(open_warehouse(spark, source), fanout=False).select(
         "salesrep_id", "salesrep_name", "region_id", *SALESREP_FEATURES, "region_stores"
     )

@@ -36,7 +36,11 @@ def estimate_reach(summaries: DataFrame) -> DataFrame:
 def approx_salesrep_reach(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store monthly summaries of the stores each rep served, and estimate their reach from them."""
+    """Store small monthly summaries of the stores each rep served, and estimate reach from them.
+
+    Any period can then be answered without reading transactions again. Returns one row per rep and
+    year, and one for 'all', with the exact number of rows and the estimated number of stores.
+    """
     warehouse = open_warehouse(spark, source)
     summaries = monthly_summaries(spark, output_folder(spark, output, "salesrep-reach"))
     sketch = F.hll_sketch_agg("store_id", _PRECISION)

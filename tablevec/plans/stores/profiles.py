@@ -69,7 +69,10 @@ def backfill_store_feature_history(
 def approx_store_feature_quantiles(
     spark: SparkSession, source: Source, percent_levels: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate the distribution of each store sales feature, as a basis for bounds and scaling."""
+    """Estimate the distribution of each store sales feature, as a basis for bounds and scaling.
+
+    Returns one row per feature and percent level. An estimate is a value that some store has.
+    """
     warehouse = open_warehouse(spark, source)
     totals = features.store_totals_with_days(warehouse.table("store_transactions"))
     stores = features.store_rows(warehouse, totals)

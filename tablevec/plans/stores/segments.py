@@ -96,7 +96,11 @@ def assigned_stores(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
 
 
 def segment_criteria_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """List the segment hierarchy with its raw bounds, numbered in order, childless parents too."""
+    """List the whole segment hierarchy with its raw bounds, for reviewing the rules.
+
+    Returns one row per rule, and one for each parent that has none yet, numbered in hierarchy
+    order.
+    """
     rows = features.hierarchy_rows(open_warehouse(spark, source))
     order = [F.asc_nulls_last(name) for name in features.HIERARCHY_ORDER]
     numbered = OrderedGroups.of(rows, [], order).with_position("row_no").rows
@@ -104,12 +108,19 @@ def segment_criteria_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def assign_stores_to_segments(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
-    """Give every store that bought in `year` its segment, or nulls if it meets no rule."""
+    """Give every store that bought in `year` its segment.
+
+    Returns one row per store: its five measures, the number of rules that it meets, and the
+    deciding rule with its subsegment and segment, which are null if it meets none.
+    """
     return assigned_stores(open_warehouse(spark, source), [year]).drop("year")
 
 
 def segment_sales_rollup(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
-    """Report stores and sales by subsegment, by segment and overall; null means unassigned."""
+    """Report stores, sales and mean purchase days by subsegment, by segment and overall.
+
+    `level_name` tells the three apart. Stores that no rule covers form the groups with null ids.
+    """
     leaves = materialize(
         assigned_stores(open_warehouse(spark, source), [year])
         .groupBy("segment_id", "subsegment_id")

@@ -57,7 +57,10 @@ def standardized_store_vectors(
 
 
 def similar_stores(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
-    """Find every store's `k` look-alikes, exactly, by the cosine of their scaled features."""
+    """Find every store's `k` look-alikes, exactly, by the cosine of their scaled features.
+
+    Returns one row per store and neighbour, in `hit_rank` order; ties go to the lowest id.
+    """
     stores, _ = scaled_stores(open_warehouse(spark, source))
     items = stores.select(F.col("store_id").alias("item_id"), "vector")
     hits = nearest_neighbors(items.where(~is_zero(F.col("vector"))), k)
@@ -68,7 +71,11 @@ def similar_stores(spark: SparkSession, source: Source, k: int = 5) -> DataFrame
 def cluster_stores(
     spark: SparkSession, source: Source, output: str | None = None, clusters: int = 8
 ) -> DataFrame:
-    """Learn store segments without hand-set bounds, and keep the model for assigning new stores."""
+    """Learn store segments from scaled features, without hand-set bounds.
+
+    The scaling and the centres are stored for `assign_store_clusters`. Returns each store's
+    `cluster_id` and its `distance` to that cluster's mean.
+    """
     stores, scaling = scaled_stores(open_warehouse(spark, source))
     clustering = fit_kmeans(stores, [clusters])[clusters]
     folder = output_folder(spark, output, "store-clusters")

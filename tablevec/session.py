@@ -22,6 +22,9 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write the few partitions of a table side by side instead of sorting wide rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Retry a task whose Python worker has been silent for half an hour, instead of waiting on it.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "1800",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
     # Keep streaming state on disk, where it can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

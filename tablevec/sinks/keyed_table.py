@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,11 +92,7 @@ class KeyedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Naming partitions keeps the others from being listed or scanned."""
-        stacks = [
-            [self._rows_path(folder, partition) for folder in folders]
-            for partition, folders in self._folders(partitions).items()
-        ]
-        return self._current(stacks).select(*self.columns)
+        return self._current(self._folders(partitions)).select(*self.columns)
 
     def apply(self, changes: DataFrame, marks: Marks | None = None) -> Change:
         """Upsert, delete and set aside rows in one step. A key may be changed once per call."""
@@ -161,8 +158,7 @@ class KeyedTable:
 
     def folders_in_use(self) -> list[str]:
         """The data folders that the table still needs. A retention policy may expire the others."""
-        rows = [self._rows_path(f, p) for p, folders in self._folders(None).items() for f in folders]
-        return rows + self._aside_paths(0)
+        return [*chain.from_iterable(self._paths(self._folders(None))), *self._aside_paths(0)]
 
     def _commit(self, change: Change, marks: Marks | None, replaced: Mapping[str, list]) -> Change:
         def advance(state: dict | None) -> dict:
@@ -187,27 +183,35 @@ class KeyedTable:
 
     def _rewrite(self, folders: Mapping[str, list]) -> None:
         if folders:
-            stacks = [[self._rows_path(f, p) for f in stack] for p, stack in folders.items()]
-            self._commit(self.stage(self._current(stacks)), None, folders)
+            self._commit(self.stage(self._current(folders)), None, folders)
 
-    def _current(self, stacks: Sequence[Sequence[str]]) -> DataFrame:
-        """Live rows of partitions, each given as its paths from oldest to newest."""
+    def _current(self, folders: Mapping[str, list]) -> DataFrame:
+        """The live rows of partitions. Only those that span several folders need a join."""
+        stacks = self._paths(folders)
         rows = self._scan([stack[0] for stack in stacks if len(stack) == 1])
-        changed = [stack for stack in stacks if len(stack) > 1]
-        if changed:
-            layers = [
-                self._scan([s[age] for s in changed if age < len(s)]).withColumn("layer", F.lit(age))
-                for age in range(max(map(len, changed)))
-            ]
-            later = reduce(DataFrame.union, layers[1:]).select(
-                *[F.col(name).alias(f"later_{name}") for name in [*self.key, "layer"]]
-            )
-            is_replaced = [F.col(name).eqNullSafe(F.col(f"later_{name}")) for name in self.key]
-            is_replaced.append(F.col("layer") < F.col("later_layer"))
-            newest = reduce(DataFrame.union, layers).join(later, is_replaced, "left_anti")
-            rows = rows.union(newest.drop("layer"))
+        if changed := [stack for stack in stacks if len(stack) > 1]:
+            rows = rows.union(self._newest(changed))
         return rows.where(~F.col("is_deleted"))
 
+    def _newest(self, stacks: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows whose key is in no later folder of their partition."""
+
+        def layer(number: int) -> DataFrame:
+            paths = [stack[number] for stack in stacks if number < len(stack)]
+            return self._scan(paths).withColumn("layer", F.lit(number))
+
+        layers = [layer(number) for number in range(max(map(len, stacks)))]
+        later = reduce(DataFrame.union, layers[1:]).select(
+            *[F.col(name).alias(f"later_{name}") for name in [*self.key, "layer"]]
+        )
+        is_replaced = [F.col(name).eqNullSafe(F.col(f"later_{name}")) for name in self.key]
+        is_replaced.append(F.col("layer") < F.col("later_layer"))
+        return reduce(DataFrame.union, layers).join(later, is_replaced, "left_anti").drop("layer")
+
+    def _paths(self, folders: Mapping[str, list]) -> list[list[str]]:
+        """Per partition, its paths from oldest to newest."""
+        return [[self._rows_path(name, part) for name in names] for part, names in folders.items()]
+
     def _folders(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
         folders = self._journal.read()["folders"] if self.version() else {}
         if partitions is None:

@@ -21,10 +21,11 @@ _PASSING = (408, 429, 500, 502, 503, 504)
 
 @dataclass(frozen=True)
 class HostedModel:
-    """A service that answers a `model` and `input` texts with `data`: an `index` and `embedding` each.
+    """An embedding service over HTTP, retried with growing waits when it is busy or down.
 
-    The bearer token is read on each executor from the environment variable `key_variable`, so it
-    never travels with a job.
+    It is sent a `model` and `input` texts, and answers with `data`: an `index` and an `embedding`
+    per text. The bearer token is read on each executor from the environment variable
+    `key_variable`, so it never travels with a job.
     """
 
     url: str

@@ -48,7 +48,11 @@ def running_totals(rows: DataFrame, key: str, distinct: tuple[str, str] | None =
 def stream_store_logistics_vectors(
     spark: SparkSession, source: Source, index: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the logistics namespace current as transactions arrive; return it once drained."""
+    """Keep the logistics namespace current as transactions arrive.
+
+    Each batch upserts only the stores that it touches. Once the stream is drained, returns the
+    records, which equal those of `store_logistics_vectors`.
+    """
     records = _keep_current(open_warehouse(spark, source), index, pace, jobs.STORE_LOGISTICS)
     return records.select("record_id", "slots.*", "dimension", "metadata.*")
 
@@ -56,7 +60,11 @@ def stream_store_logistics_vectors(
 def stream_store_segmentation_vectors(
     spark: SparkSession, source: Source, index: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the store segmentation namespace current, with exact purchase days across batches."""
+    """Keep the store segmentation namespace current as transactions arrive.
+
+    Purchase days stay exact across batches. Once the stream is drained, returns the records, which
+    equal those of `store_segmentation_vectors`.
+    """
     warehouse, days = open_warehouse(spark, source), ("purchase_date", "purchase_frequency")
     records = _keep_current(warehouse, index, pace, jobs.STORE_SEGMENTATION, days)
     return records.select("record_id", "slots.*", "dimension")
@@ -65,7 +73,11 @@ def stream_store_segmentation_vectors(
 def stream_salesrep_vectors(
     spark: SparkSession, source: Source, index: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the sales rep namespace current, with exact distinct stores across batches."""
+    """Keep the sales rep namespace current as transactions arrive.
+
+    The count of stores served stays exact across batches. Once the stream is drained, returns the
+    records, which equal those of `salesrep_vectors`.
+    """
     warehouse, stores = open_warehouse(spark, source), ("store_id", "unique_stores")
     records = _keep_current(warehouse, index, pace, jobs.SALESREPS, stores)
     return records.select("record_id", "slots.*", "dimension", "metadata.*")

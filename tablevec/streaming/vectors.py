@@ -34,7 +34,11 @@ _LISTS_SCHEMA = (
 def stream_upsert_uploads(
     spark: SparkSession, source: Source, index: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Apply arriving uploads to the index; late, repeated or damaged ones displace no newer one."""
+    """Apply arriving uploads to the vector table.
+
+    A late or repeated upload never displaces a newer one, and a damaged one is kept as a reject.
+    Once the stream is drained, returns the stored records.
+    """
     table = VectorTable(spark, index)
     uploads = open_warehouse(spark, source).stream("vector_uploads", pace.files_per_batch)
     run_stream(uploads, "uploads", table, table.merge, pace)

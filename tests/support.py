@@ -117,7 +117,7 @@ def _sortable(values):
     for value in values:
         if isinstance(value, float):
             inexact.append((math.isnan(value), 0 if math.isnan(value) else value))
-        exact.append((value is None, 0 if value is None or isinstance(value, float | list) else value))
+        exact.append((value is None, 0 if isinstance(value, float | list | None) else value))
     return exact, inexact
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 from pyspark import TaskContext
@@ -130,7 +131,8 @@ def test_a_refresh_reaches_the_callers_store_and_a_sync_sends_only_changes(
     made = transfer.sync_external_store(spark, hand_worked, **places)
     assert tuples_of(made, "namespace_name", "batch_size") == [("salespersonnel-data", 1)]
     held = store.records(spark).withColumn("vector_values", zero_pad(F.col("vector_values")))
-    assert tuples_of(held) == tuples_of(VectorTable(spark, places["index"]).records(), *held.columns)
+    table = VectorTable(spark, places["index"])
+    assert tuples_of(held) == tuples_of(table.records(), *held.columns)
     assert transfer.upload_in_batches(spark, hand_worked, **places).count() == 9
 
 
@@ -161,9 +163,9 @@ def test_all_live_records_arrive_once_in_full_calls(spark, sample):
 
 def test_a_call_fails_exactly_when_it_holds_a_bad_record(spark, awkward):
     rows = rows_of(transfer.upload_error_policies(spark, awkward, batch_size=2))
-    truth = {(r["namespace_name"], r["record_id"], r["is_bad"]) for r in run_sql(awkward, UNCHECKED)}
-    found = Counter((r["namespace_name"], r["record_id"], r["is_bad"]) for r in rows)
-    assert found == dict.fromkeys(truth, 3)
+    record = itemgetter("namespace_name", "record_id", "is_bad")
+    truth = set(map(record, run_sql(awkward, UNCHECKED)))
+    assert Counter(map(record, rows)) == dict.fromkeys(truth, 3)
     holds_bad = defaultdict(bool, {row["batch_id"]: True for row in rows if row["is_bad"]})
     for row in rows:
         assert row["run_failed"] == (row["error_policy"] == "raise")

@@ -97,7 +97,8 @@ def test_a_hosted_model_retries_and_keeps_the_order_of_texts(service):
 
 
 @pytest.mark.parametrize(
-    "statuses, error", [([400], ValueError), ([401], ModelUnavailable), ([500] * 3, ModelUnavailable)]
+    "statuses, error",
+    [([400], ValueError), ([401], ModelUnavailable), ([500] * 3, ModelUnavailable)],
 )
 def test_a_hosted_model_tells_refused_texts_from_outages(service, statuses, error):
     model, requests = service(*statuses)

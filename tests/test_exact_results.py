@@ -19,7 +19,7 @@ JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The results of the selected cases. On small tables jobs mostly wait, so several run at once."""
+    """The selected cases' results. On small tables jobs mostly wait, so several run at once."""
 
     def run(name, folder):
         return rows_of(JOBS[name](spark, folder))

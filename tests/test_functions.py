@@ -1,5 +1,4 @@
 import json
-import struct
 
 import numpy as np
 import pyarrow as pa
@@ -78,12 +77,13 @@ def test_stripping_padding_is_undone_bit_for_bit(spark):
     stripped = evaluate(spark, "array<double>", values, vectors.strip_padding)
     assert list(map(len, stripped)) == [16, 1536, 1536, 16]
     restored = evaluate(spark, "array<double>", stripped, vectors.zero_pad)
-    assert [struct.pack("1536d", *v) for v in restored] == [struct.pack("1536d", *v) for v in values]
+    assert np.array(restored).tobytes() == np.array(values).tobytes()
 
 
 def test_a_damaged_tail_is_not_mistaken_for_padding(spark):
     values = [vector(*[0] * 99, damage) for damage in (None, NAN, -INF)]
-    assert list(map(len, evaluate(spark, "array<double>", values, vectors.strip_padding))) == [1536] * 3
+    stripped = evaluate(spark, "array<double>", values, vectors.strip_padding)
+    assert list(map(len, stripped)) == [1536] * 3
 
 
 def test_bit_masks_count_distinct_values_exactly(spark):
@@ -130,7 +130,8 @@ def test_packing_is_lossless_for_slices_and_chunks(kind):
     matrix = np.random.default_rng(0).uniform(-100, 100, (9, 5)).astype(kind)
     for column in (matrices.to_packed(matrix), matrices.to_lists(matrix)):
         assert np.array_equal(matrices.to_matrix(column.slice(2, 4)), matrix[2:6])
-        assert np.array_equal(matrices.to_matrix(pa.chunked_array([column[:3], column[3:]])), matrix)
+        chunked = pa.chunked_array([column[:3], column[3:]])
+        assert np.array_equal(matrices.to_matrix(chunked), matrix)
 
 
 def test_unit_rows_survive_extreme_scales():

@@ -18,7 +18,7 @@ from tablevec.plans.stores import forecast, profiles, similarity
 from tablevec.plans.stores.sql import SCALED_STORES
 from tablevec.sources.warehouse import open_warehouse
 from tablevec.storage import Journal
-from tests.support import rows_of, run_sql, tuples_of, unit, words, write_warehouse
+from tests.support import run_sql, tuples_of, unit, words, write_warehouse
 from tests.warehouses import sale
 
 QUERIES = f"SELECT request_id, query_vector FROM {REQUESTS}"
@@ -161,7 +161,8 @@ def test_product_themes_are_tight_and_reusable(spark, tables, tmp_path):
 
 
 def test_rare_vectors_get_their_own_clusters_among_many_copies(spark):
-    points = spark.range(20_000, numPartitions=5).selectExpr("array(double(least(id, 3))) AS vector")
+    rows = spark.range(20_000, numPartitions=5)
+    points = rows.selectExpr("array(double(least(id, 3))) AS vector")
     assert sorted(fit_kmeans(points, [8])[8].means) == [[0], [1], [2], [3]]
 
 
@@ -197,14 +198,17 @@ def test_categories_are_predicted_for_held_out_products(spark, sample, tmp_path)
 
 
 def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
-    response = (5, "a", [1.0] * 1536, "2024-01-01")
-    folder = write_warehouse(tmp_path, products=[(5, "a", "a", 1, 3)], embedding_responses=[response])
+    product, response = (5, "a", "a", 1, 3), (5, "a", [1.0] * 1536, "2024-01-01")
+    folder = write_warehouse(tmp_path, products=[product], embedding_responses=[response])
     assert tuples_of(models.predict_product_category(spark, folder)) == [(5, 3, "test", None, None)]
 
 
 def test_the_sales_forecast_beats_both_baselines_on_held_out_stores(spark, sample, tmp_path):
     rows = tuples_of(forecast.predict_store_sales(spark, sample, str(tmp_path)))
-    sums = [f"coalesce(sum(total_value) FILTER (year(purchase_date) = {y}), 0)" for y in (2023, 2024)]
+    sums = [
+        f"coalesce(sum(total_value) FILTER (year(purchase_date) = {year}), 0)"
+        for year in (2023, 2024)
+    ]
     expected = f"""
     SELECT store_id, [{", ".join(sums)}] FROM store_transactions JOIN stores USING (store_id)
     GROUP BY store_id HAVING bool_or(year(purchase_date) = 2023)
@@ -247,7 +251,8 @@ def test_the_learned_embedder_finds_categories_as_well_as_word_counts(spark, tab
 def test_outlier_scores_are_mahalanobis_distances(spark, tables):
     figures = "[total_transactions, avg_transaction_value, total_quantity]"
     complete = "avg_transaction_value + total_quantity IS NOT NULL"
-    stores = by_key(tables, f"SELECT store_id, {figures} FROM {sql.LOGISTICS_ROWS} WHERE {complete}")
+    statement = f"SELECT store_id, {figures} FROM {sql.LOGISTICS_ROWS} WHERE {complete}"
+    stores = by_key(tables, statement)
     raw = np.array(list(stores.values()))
     logs = np.sign(raw) * np.log1p(np.abs(raw))
     centred = logs - logs.mean(axis=0)

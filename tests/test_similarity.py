@@ -139,7 +139,8 @@ def test_deep_trees_have_small_leaves_and_still_find_every_pair(spark):
     tree, members = CellTree.grow(items.withColumn("cell", root_cell()), cell_rows=3)
     assert len(tree.levels) >= 2
     assert members.groupBy("cell").count().agg(F.max("count")).first()[0] <= 20
-    found = tuples_of(similar_pairs(items, 0.998, cell_rows=3).selectExpr("low.item_id l", "high.*"))
+    pairs = similar_pairs(items, 0.998, cell_rows=3)
+    found = tuples_of(pairs.selectExpr("low.item_id AS low_id", "high.item_id"))
     scores = rounded(unit(points) @ unit(points).T)
     assert found == list(zip(*np.nonzero(np.triu(scores >= 0.998, 1))))
 

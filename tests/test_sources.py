@@ -1,4 +1,4 @@
-"""Parquet folders, catalog tables, SQL databases and CSV unloads, and the command line over them."""
+"""Parquet folders, catalog tables, SQL databases and CSV unloads, and the command line."""
 
 import json
 import uuid
@@ -68,8 +68,9 @@ def test_slices_and_remote_queries_give_the_same_rows_as_files(spark, awkward, d
 
 def test_a_table_can_be_sliced_by_another_column(spark, awkward, database_url):
     database = JdbcWarehouse(spark, {"url": database_url}, slice_by={"sales": "salesrep_id"})
-    assert database.table("sales").rdd.getNumPartitions() == 8
-    assert database.table("sales").count() == read_table(spark, awkward, "store_transactions").count()
+    sliced = database.table("sales")
+    assert sliced.rdd.getNumPartitions() == 8
+    assert sliced.count() == read_table(spark, awkward, "store_transactions").count()
 
 
 def test_a_failed_connection_or_statement_is_never_an_empty_result(spark, database_url):

@@ -65,8 +65,9 @@ def test_any_partition_name_can_be_read_alone(table, rows):
 def test_failed_and_uncommitted_writes_never_show(table, rows):
     table.apply(rows(("a", 1, "old")), {"run": 1})
     table.stage(rows(("a", 1, "staged")))
+    failing = rows(("a", 1, "")).withColumn("value", F.raise_error("disk on fire"))
     with pytest.raises(Exception, match="disk on fire"):
-        table.apply(rows(("a", 1, "")).withColumn("value", F.raise_error("disk on fire")), {"run": 2})
+        table.apply(failing, {"run": 2})
     assert tuples_of(table.read()) == [("a", 1, "old")]
     assert table.has_reached({"run": 1}) and not table.has_reached({"run": 2})
     assert len(table.folders_in_use()) == 1

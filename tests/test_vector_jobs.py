@@ -2,7 +2,6 @@
 
 import json
 
-import numpy as np
 import pytest
 
 from tablevec.operators.embedding import HashingEmbedder, ModelEmbedder
@@ -87,7 +86,8 @@ def test_products_are_embedded_whole_and_keep_their_metadata(spark, awkward):
 
 
 def test_a_rejected_rule_does_not_win_the_shared_id(spark, awkward):
-    rules = {row["record_id"]: row for row in rows_of(jobs.segment_criteria_vectors(spark, awkward))}
+    records = rows_of(jobs.segment_criteria_vectors(spark, awkward))
+    rules = {row["record_id"]: row for row in records}
     assert sorted(rules) == ["111", "3", "4", "6", "None"]
     assert rules["None"]["embedded_text"] == "Wholesale None"
     assert rules["4"]["embedded_text"] == "None None"

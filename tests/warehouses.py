@@ -59,6 +59,8 @@ LONG_TEXT = " ".join(f"word{n % 3000}" for n in range(9000)) + " finale"
 
 _PRODUCTS = "product_descriptions_2024"
 _CHIPS = '{"product_name": "Chips", "price": 1.5e0, "product_category_id": 5.0}'
+_ESCAPED_NAME = '{"store_name": "\\u0041"}'
+_NESTED_PRICE = '{"region_id": " 2.5 ", "a.b": {"price": 1}}'
 
 # Nulls, copies, ties, dangling keys and damaged values in every table.
 AWKWARD = {
@@ -153,15 +155,15 @@ AWKWARD = {
         (97, "x", vector(1, -INF), "2024-01-01"),
     ],
     "vector_uploads": [
-        *[(1, "logistics", "1", vector(3, 20, 6, 10), '{"store_name": "\\u0041"}', "2024-01-01")] * 3,
-        (2, "logistics", "1", vector(3, 20, 6, 10), '{"store_name": "\\u0041"}', "2024-01-01"),
+        *[(1, "logistics", "1", vector(3, 20, 6, 10), _ESCAPED_NAME, "2024-01-01")] * 3,
+        (2, "logistics", "1", vector(3, 20, 6, 10), _ESCAPED_NAME, "2024-01-01"),
         (3, "logistics", "1", vector(NAN), "{}", "2024-09-01"),
         (4, "store-segmentation", "1", vector(40, 4), '{"store_name": "A"}', "2024-07-01"),
         (5, "store-segmentation", "1", vector(), None, "2024-06-30 23:59:59"),
         (6, "store-segmentation", "1", vector(), "", "2024-06-30 23:59:59"),
         (7, "store-segmentation", "01", [-0.0] * 1536, '{"store_name": 1} x', "2024-01-01"),
         (8, "store-segmentation", "01", vector(), '{"store_name": 1} x', "2024-01-02"),
-        (9, "logistics", "1 ", vector(1), '{"region_id": " 2.5 ", "a.b": {"price": 1}}', "2024-08-01"),
+        (9, "logistics", "1 ", vector(1), _NESTED_PRICE, "2024-08-01"),
         (10, None, "1", vector(1), "{}", "2024-01-01"),
         (11, "", None, None, "{}", "2024-01-01"),
         (12, "logistics", "", vector(1), "{}", "2024-01-01"),
