@@ -31,10 +31,7 @@ def hashed_weights(text: Column, dimension: int = DIMENSION) -> Column:
 
 def hashed_counts(text: Column, dimension: int = DIMENSION) -> Column:
     """The dense vector of signed token counts, not scaled. Null for a text without tokens."""
-    return let(
-        _slot_sums(text, dimension),
-        lambda sums: _dense(sums, sums["signed"].cast("array<double>"), dimension),
-    )
+    return let(_slot_sums(text, dimension), lambda sums: _dense(sums, sums["signed"], dimension))
 
 
 def hashed_embedding(text: Column, dimension: int = DIMENSION) -> Column:
@@ -54,35 +51,33 @@ def hashed_embedding(text: Column, dimension: int = DIMENSION) -> Column:
 
 
 def _slot_sums(text: Column, dimension: int) -> Column:
-    """(slot, signed, unsigned) token counts in slot order, found as runs of the sorted tokens."""
+    """(slot, signed, unsigned) token counts in slot order; null for a text without tokens.
 
-    def place(head: Column) -> Column:
-        slot = (F.shiftright(head, 4) % dimension).cast("int")
-        return F.struct(slot.alias("slot"), (1 - 2 * (head % 2)).cast("int").alias("sign"))
+    Each token becomes one code, 16 * slot + ninth digit. Sorted, a slot's codes form one run.
+    """
+
+    def code(token: Column) -> Column:
+        return F.conv(F.substring(F.md5(token), 1, 9), 16, 10).cast("long") % (16 * dimension)
 
-    def hashed(token: Column) -> Column:
-        return let(F.conv(F.substring(F.md5(token), 1, 9), 16, 10).cast("long"), place)
+    def slot_at(codes: Column, position: Column | int) -> Column:
+        return F.shiftright(F.get(codes, position), 4)
 
     def total(run: Column) -> Column:
-        signed = F.aggregate(run, F.lit(0), lambda so_far, token: so_far + token["sign"])
-        return F.struct(
-            run[0]["slot"].alias("slot"), signed.alias("signed"), F.size(run).alias("unsigned")
-        )
+        signed = F.aggregate(run, F.lit(0.0), lambda so_far, code: so_far + 1 - 2 * (code % 2))
+        slot = slot_at(run, 0).cast("int")
+        return F.struct(slot.alias("slot"), signed.alias("signed"), F.size(run).alias("unsigned"))
 
-    def runs(placed: Column) -> Column:
-        def run_totals(ends: Column) -> Column:
+    def totals(codes: Column) -> Column:
+        def per_run(ends: Column) -> Column:
             starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-            return F.zip_with(
-                starts, ends, lambda start, end: let(F.slice(placed, start + 1, end - start), total)
-            )
+            runs = F.zip_with(starts, ends, lambda at, end: F.slice(codes, at + 1, end - at))
+            return F.transform(runs, total)
 
-        ends = F.filter(
-            F.sequence(F.lit(1), F.size(placed)),
-            lambda end: ~placed[end - 1]["slot"].eqNullSafe(F.get(placed, end)["slot"]),
-        )
-        return F.when(F.size(placed) > 0, let(ends, run_totals))
+        positions = F.sequence(F.lit(1), F.size(codes))
+        ends = F.filter(positions, lambda n: ~slot_at(codes, n - 1).eqNullSafe(slot_at(codes, n)))
+        return F.when(F.size(codes) > 0, let(ends, per_run))
 
-    return let(F.sort_array(F.transform(tokens(text), hashed)), runs)
+    return let(F.sort_array(F.transform(tokens(text), code)), totals)
 
 
 def _dense(sums: Column, values: Column, dimension: int) -> Column:

@@ -21,7 +21,8 @@ def to_metadata(fields: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """The top-level entries as map<string, variant>; null unless `text` is one whole JSON object.
 
-    Of a repeated top-level key the last value counts.
+    Of a repeated top-level key the last value counts. A key that is repeated in a nested object
+    makes the text unreadable, unless `spark.sql.variant.allowDuplicateKeys` is on.
     """
     # Spark's parser stops after the first value and ignores the rest. So the text is parsed in a
     # list, before a marker that only comes second if the text held exactly one value.

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.operators.joins import flatten_hierarchy, join_dimension
+from tablevec.operators.joins import join_dimension
 from tablevec.plans import features
+from tablevec.plans.stores.segments import assigned_stores
+from tablevec.sources.schemas import THRESHOLDS
 from tablevec.sources.warehouse import Source, open_warehouse, read_table
+from tablevec.storage import materialize
 
 _PRODUCT_COLUMNS = ("product_id", "product_name", "description", "price", "product_category_id")
 
@@ -57,26 +60,26 @@ def transactions_with_fanout(spark: SparkSession, source: Source) -> DataFrame:
     return join_dimension(warehouse.table("store_transactions"), reps, "salesrep_id")
 
 
-def store_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """Flatten stores, their years and their months of sales; a store without any appears once."""
-    warehouse = open_warehouse(spark, source)
-    day = F.col("purchase_date")
-    months = (
-        warehouse.table("store_transactions")
-        .where(day.isNotNull())
-        .groupBy("store_id", F.year(day).alias("sales_year"), F.month(day).alias("sales_month"))
-        .agg(F.sum("total_value").alias("month_sales"))
-    )
-    year_key = ["store_id", "sales_year"]
-    years = months.groupBy(*year_key).agg(F.sum("month_sales").alias("year_sales"))
-    stores = warehouse.table("stores").select("store_id", "store_name")
-    return flatten_hierarchy(stores, (years, "store_id"), (months, year_key))
+def segment_members(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
+    """Flatten segments, subsegments and rules down to the stores that each rule takes in `year`.
 
-
-def sorted_store_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """List the store calendar by store, year and month, with nulls last."""
-    order = map(F.asc_nulls_last, ["store_id", "sales_year", "sales_month"])
-    return store_calendar(spark, source).orderBy(*order)
+    A parent without children appears once, with nulls below it, which shows the unused rules.
+    """
+    warehouse = open_warehouse(spark, source)
+    rules = features.hierarchy_rows(warehouse).drop(*THRESHOLDS)
+    stores = assigned_stores(warehouse, [year]).select("criteria_id", "store_id", "vac")
+    stores = materialize(stores.where(F.isnotnull("criteria_id")))
+    # As one left join, a rule that takes most stores would bring them all to one task.
+    unused = rules.join(stores.select("criteria_id").distinct(), "criteria_id", "left_anti")
+    members = join_dimension(stores, rules, "criteria_id", spread_by="store_id")
+    flattened = members.unionByName(unused, allowMissingColumns=True)
+    return flattened.select(*rules.columns, "store_id", "vac")
+
+
+def sorted_segment_members(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
+    """List the `segment_members` by segment, subsegment, rule and store, with nulls last."""
+    order = map(F.asc_nulls_last, [*features.HIERARCHY_ORDER, "store_id"])
+    return segment_members(spark, source, year).orderBy(*order)
 
 
 def rows_per_store_and_rep(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,6 +4,7 @@ from tablevec.plans import sql
 from tablevec.plans.products import sql as products_sql
 from tablevec.plans.refresh import sql as refresh_sql
 from tablevec.plans.salesreps import sql as salesreps_sql
+from tablevec.plans.stores import sql as stores_sql
 
 SCAN_TABLE = "SELECT * FROM store_transactions"
 
@@ -22,16 +23,17 @@ TRANSACTIONS_WITH_FANOUT = f"""
 SELECT * FROM ({TRANSACTIONS_WITH_REPS}) JOIN {salesreps_sql.REGION_SIZES} USING (region_id)
 """
 
-STORE_CALENDAR = """
-SELECT s.store_id, store_name, year(purchase_date)::INT AS sales_year,
-       month(purchase_date)::INT AS sales_month, sum(total_value) AS month_sales,
-       sum(sum(total_value)) OVER (PARTITION BY s.store_id, sales_year) AS year_sales
-FROM stores s
-LEFT JOIN store_transactions t ON t.store_id = s.store_id AND purchase_date IS NOT NULL
-GROUP BY 1, 2, 3, 4
+SEGMENT_MEMBERS = f"""
+SELECT segment_id, segment_name, subsegment_id, subsegment_name, criteria_id, il_description,
+       store_id, vac
+FROM {sql.HIERARCHY_ROWS}
+LEFT JOIN (SELECT criteria_id, store_id, vac FROM ({stores_sql.ASSIGN_STORES_TO_SEGMENTS}))
+USING (criteria_id)
 """
 
-SORTED_STORE_CALENDAR = f"{STORE_CALENDAR} ORDER BY s.store_id, sales_year, sales_month"
+SORTED_SEGMENT_MEMBERS = f"""
+{SEGMENT_MEMBERS} ORDER BY segment_id, subsegment_id, criteria_id, store_id
+"""
 
 ROWS_PER_STORE_AND_REP = """
 SELECT store_id, salesrep_id, count(*) AS row_count FROM store_transactions GROUP BY ALL

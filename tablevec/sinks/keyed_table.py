@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablevec.sources.warehouse import STRICT_FILES
-from tablevec.storage import Journal, partition_values
+from tablevec.storage import Journal, folder_bytes, partition_values
 
 # Optional columns of a change. A row with a `reason` is set aside and changes nothing.
 # `source_rows` is the number of input rows that the row stands for.
@@ -34,7 +34,7 @@ _PLAIN_NAME = "[a-z0-9][a-z0-9_-]{0,63}"
 _WHOLE_TABLE = "all"
 _ASIDE = "_aside"
 
-# A partition spread over more folders than this is rewritten into one.
+# Once a partition spans more folders than this, its recent ones are merged.
 MAX_FOLDERS = 16
 
 Marks = Mapping[str, int | str]
@@ -134,9 +134,8 @@ class KeyedTable:
         """Show a staged change to readers. `marks` record progress in the same atomic step."""
         self._commit(change, marks, {})
         folders = self._folders(None)
-        self._rewrite(
-            {p: folders[p] for p in change.partitions if len(folders.get(p, ())) > MAX_FOLDERS}
-        )
+        crowded = [p for p in change.partitions if len(folders.get(p, ())) > MAX_FOLDERS]
+        self._rewrite({p: self._recent(p, folders[p]) for p in crowded})
         return change
 
     def version(self) -> int:
@@ -166,11 +165,12 @@ class KeyedTable:
             folders = dict(state["folders"])
             for partition in {*replaced, *change.partitions}:
                 current, old = folders.get(partition, []), replaced.get(partition, [])
-                if current[: len(old)] != old:
+                start = current.index(old[0]) if old and old[0] in current else len(current)
+                if current[start : start + len(old)] != old:
                     raise RuntimeError(f"another writer has rewritten {partition} of {self.path}")
                 new = [change.folder] if partition in change.partitions else []
                 # Changes that were committed during a rewrite stay on top of it.
-                folders[partition] = new + current[len(old) :] if old else current + new
+                folders[partition] = current[:start] + new + current[start + len(old) :]
             return {
                 "folders": {partition: stack for partition, stack in folders.items() if stack},
                 "marks": {**state["marks"], **(marks or {})},
@@ -181,9 +181,20 @@ class KeyedTable:
             self._journal.revise(advance)
         return change
 
+    def _recent(self, partition: str, folders: list[str]) -> list[str]:
+        """The folders worth merging. Small changes never cause a large load to be rewritten."""
+        sizes = [folder_bytes(self.spark, self._rows_path(name, partition)) for name in folders]
+        start = 0
+        while start < len(folders) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        return folders[start:]
+
     def _rewrite(self, folders: Mapping[str, list]) -> None:
+        """Merge the given folders per partition. Deletes are kept while older folders remain."""
         if folders:
-            self._commit(self.stage(self._current(folders)), None, folders)
+            is_whole = folders.items() <= self._folders(None).items()
+            rows = self._current(folders) if is_whole else self._newest(self._paths(folders))
+            self._commit(self.stage(rows), None, folders)
 
     def _current(self, folders: Mapping[str, list]) -> DataFrame:
         """The live rows of partitions. Only those that span several folders need a join."""

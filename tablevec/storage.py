@@ -49,6 +49,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which a write partitioned by `column` has made folders under `path`."""
     files, location = _locate(spark, path)

@@ -85,6 +85,19 @@ def test_a_busy_partition_is_compacted_and_others_are_left_alone(table, rows, mo
     assert table.read(["b"]).inputFiles() == quiet_files
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_load(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+    table.apply(spark.range(1000).selectExpr("'a' AS area", "id", "md5(string(id)) AS value"))
+    (large,) = table.folders_in_use()
+    table.delete(rows(("a", 0, None), ("a", 1, None)))
+    for value in ("first", "second"):
+        table.apply(rows(("a", 1, value)))
+    assert len(table.folders_in_use()) == 2 and table.folders_in_use()[0] == large
+    assert tuples_of(table.read().where("id < 2")) == [("a", 1, "second")]
+    table.compact()
+    assert len(table.folders_in_use()) == 1 and table.read().count() == 999
+
+
 def test_a_change_during_a_compaction_is_not_lost(spark, table, rows, monkeypatch):
     table.apply(rows(("a", 1, "first")))
     table.apply(rows(("a", 2, "first")))

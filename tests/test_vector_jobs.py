@@ -13,11 +13,22 @@ from tablevec.plans.products.search import cosine_top_k
 from tablevec.plans.refresh import jobs, runs
 from tablevec.plans.refresh.any_table import vectorize_any_table
 from tablevec.plans.refresh.incremental import advance_logistics
+from tablevec.plans.stages.fetching import sorted_segment_members
+from tablevec.plans.stages.sql import SORTED_SEGMENT_MEMBERS
 from tablevec.plans.stores.profiles import backfill_store_feature_history, feature_history
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.warehouse import open_warehouse
-from tests.support import add_file, rows_of, signed_counts, tuples_of, unit, vector, write_warehouse
+from tests.support import (
+    add_file,
+    rows_of,
+    run_sql,
+    signed_counts,
+    tuples_of,
+    unit,
+    vector,
+    write_warehouse,
+)
 from tests.warehouses import AWKWARD, HAND_WORKED, NAN, sale
 
 
@@ -203,3 +214,8 @@ def test_pruning_leaves_exactly_the_records_that_it_reports_as_staying(spark, aw
     outcomes = maintenance.prune_stale_records(spark, awkward, str(tmp_path))
     staying = tuples_of(outcomes.where("outcome != 'deleted'"), *RECORD_KEY)
     assert tuples_of(VectorTable(spark, str(tmp_path)).read(), *RECORD_KEY) == staying
+
+
+def test_the_hierarchy_is_listed_in_order_with_childless_parents(spark, awkward):
+    listed = rows_of(sorted_segment_members(spark, awkward))
+    assert listed == run_sql(awkward, SORTED_SEGMENT_MEMBERS)
