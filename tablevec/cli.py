@@ -29,7 +29,15 @@ from tablevec.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
-_SOURCE_HELP = "a folder of Parquet tables, a jdbc: URL, extracts:<folder> or 'catalog'"
+_OPTION_HELP = {
+    "source": "a folder of Parquet tables, a jdbc: URL, extracts:<folder> or 'catalog'",
+    "index": "the folder of the vector table",
+    "output": "the folder for the models, reports or tables that the job stores",
+    "only": "the namespaces to refresh; default: all five",
+    "embedder": "an embedder, or a function from texts to vectors; default: word hashing",
+    "connect": "what opens a client of the external store; default: rehearse against a folder",
+    "on_error": "continue, stop or raise: what to do when the store refuses a call",
+}
 
 _MODULES = (
     *(jobs, runs, incremental, any_table, audits, ingest),
@@ -66,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("--source", required=True, help=_SOURCE_HELP)
+        command.add_argument("--source", required=True, help=_OPTION_HELP["source"])
         command.add_argument("--source-settings", help="JSON file: names, connection, slices")
         command.add_argument("--result", help="a new folder for the result; else it is shown")
         kinds = typing.get_type_hints(job)
@@ -93,23 +101,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=32)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
+    """Offer a job's parameter as an option whose form follows from the parameter's type."""
     flag = "--" + parameter.name.replace("_", "-")
     is_required = parameter.default is parameter.empty
-    shared = {"required": True} if is_required else {"help": f"default: {parameter.default}"}
+    fallback = None if is_required or parameter.default is None else f"default: {parameter.default}"
+    shared = {"required": is_required, "help": _OPTION_HELP.get(parameter.name, fallback)}
+    if parameter.default is None:
+        kind = typing.get_args(kind)[0]
     if kind is Pace:
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="the most new files in one batch")
         command.add_argument("--interval", help="keep running, with a batch every so often")
-    elif kind == Embedder | None:
-        command.add_argument(flag, type=_embedder, help="module:name of an embedder or a model")
-    elif kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
-    elif typing.get_origin(kind) is Sequence:
-        command.add_argument(flag, nargs="*", type=typing.get_args(kind)[0], **shared)
+    elif kind is Embedder:
+        command.add_argument(flag, type=_embedder, metavar="MODULE:NAME", **shared)
     elif typing.get_origin(kind) is Callable:
         command.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:NAME", **shared)
+    elif typing.get_origin(kind) is Sequence:
+        command.add_argument(flag, nargs="*", type=typing.get_args(kind)[0], **shared)
+    elif kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     else:
-        command.add_argument(flag, type=kind if kind in (int, float) else str, **shared)
+        command.add_argument(flag, type=kind, **shared)
 
 
 def _embedder(name: str) -> Embedder:

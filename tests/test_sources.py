@@ -11,6 +11,7 @@ from tablevec.plans.refresh.any_table import vectorize_any_table
 from tablevec.plans.refresh.ingest import LoadedExtracts, fetch_store_logistics, load_extracts
 from tablevec.plans.refresh.jobs import store_logistics_vectors
 from tablevec.plans.stages.sql import STORE_LOGISTICS_FEATURES
+from tablevec.sinks.folder_store import FolderStore
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.extracts import read_extract, write_extract
 from tablevec.sources.jdbc import JdbcWarehouse
@@ -21,6 +22,9 @@ from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 DRY_RUN_MODEL = CodePointModel()
 
+# Set by the test that needs it, as the command line finds a store by its module and name.
+STORE = None
+
 
 def test_a_missing_table_or_column_fails_the_run(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
@@ -140,3 +144,13 @@ def test_the_command_line_passes_on_a_jobs_own_options(spark, hand_worked, tmp_p
         ("true", 207),
     ]
     assert "fetched 4, rejected 2, superseded 0, written 2" in caplog.text
+
+
+def test_the_command_line_goes_from_csv_to_a_store(spark, hand_worked, tmp_path, monkeypatch):
+    monkeypatch.setattr(f"{__name__}.STORE", FolderStore(f"{tmp_path}/store"))
+    write_extract(read_table(spark, hand_worked, "products"), f"{tmp_path}/csv/products")
+    folders = ["--source", f"{tmp_path}/csv", "--output", f"{tmp_path}/typed"]
+    cli.main(["load_extracts", *folders, "--tables", "products"])
+    ends = ["--source", f"extracts:{tmp_path}/typed", "--connect", f"{__name__}:STORE.connect"]
+    cli.main(["refresh_external_store", *ends, "--only", "product_descriptions_2024"])
+    assert tuples_of(STORE.records(spark), "record_id") == [("1",), ("4",)]
