@@ -86,8 +86,8 @@ def approximate_top_k(
 ) -> DataFrame:
     """Build and store an index of the embeddings, and answer searches without scoring them all.
 
-    The index never sees the searches: it is tuned on the embeddings to find the share `recall` of
-    their own best hits. Returns `k` products per request, with true scores.
+    The index never sees the searches: it is tuned on trials made from the embeddings to find the
+    share `recall` of the best hits. Returns `k` products per request, with true scores.
     """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, output, "search-index")

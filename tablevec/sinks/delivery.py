@@ -117,8 +117,9 @@ class Delivery:
             .mapInArrow(sender.send, schema)
         )
         report = self.report.apply(outcomes, {"run_no": run_no}).rows()
-        for status, count in calls(report).groupBy("status").count().collect():
-            log.info("%s, run %d: %d calls %s", self.report.path, run_no, count, status)
+        if log.isEnabledFor(logging.INFO):
+            per_status = dict(calls(report).groupBy("status").count().collect())
+            log.info("%s, run %d: calls %s", self.report.path, run_no, per_status)
         return report.select(*self.report.columns)
 
 

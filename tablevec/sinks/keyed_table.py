@@ -61,6 +61,8 @@ class Change:
     folder: str
     partitions: Sequence[str]
     has_aside: bool
+    # Figures about the change that the table's `history` keeps.
+    summary: Mapping[str, int] | None = None
 
     def rows(self) -> DataFrame:
         """The upserts and deletes, as read back."""
@@ -142,6 +144,11 @@ class KeyedTable:
         """The number of commits so far."""
         return self._journal.version()
 
+    def history(self) -> dict[int, dict[str, int]]:
+        """The summaries that commits have brought, by version."""
+        entries = {n: self._journal.read(n) for n in range(1, self.version() + 1)}
+        return {n: entry["summary"] for n, entry in entries.items() if entry["summary"]}
+
     def marks(self) -> dict[str, int | str]:
         """The latest value of every progress mark."""
         return self._journal.read()["marks"] if self.version() else {}
@@ -175,6 +182,7 @@ class KeyedTable:
                 "folders": {partition: stack for partition, stack in folders.items() if stack},
                 "marks": {**state["marks"], **(marks or {})},
                 "aside": change.folder if change.has_aside else None,
+                "summary": change.summary,
             }
 
         if change.partitions or change.has_aside or marks or replaced:

@@ -16,24 +16,28 @@ from tablevec.storage import Journal
 # Searches are few compared with items, so small cells, of which they read little, serve them best.
 _CELL_ROWS = 64
 
+# Later items fit the cells less well than those that shaped them, so searches have to look further.
+# How far is measured again whenever this share of the items has changed.
+_RETUNE_SHARE = 0.1
+
 
 class SearchIndex:
     """Opens the index last built at `path`. Items and queries are as in `operators.search`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        build = Journal(spark, f"{path}/builds").read()
-        folder = f"{path}/{build['folder']}"
+        self._journal = Journal(spark, f"{path}/settings")
+        settings = self._journal.read()
+        folder = f"{path}/{settings['folder']}"
         reader = spark.read.schema(SPLIT_SCHEMA)
-        levels = [reader.parquet(f"{folder}/level-{n}") for n in range(build["depth"])]
-        self.reach = build["reach"]
+        levels = [reader.parquet(f"{folder}/level-{n}") for n in range(settings["depth"])]
         self.tree = CellTree(levels)
-        self.members = KeyedTable(spark, f"{folder}/members", build["schema"], ["item_id"])
+        self.members = KeyedTable(spark, f"{folder}/members", settings["schema"], ["item_id"])
 
     @classmethod
     def build(
         cls, items: DataFrame, path: str, k: int, recall: float, cell_rows: int = _CELL_ROWS
     ) -> SearchIndex:
-        """Index packed items, tuned on the items themselves to find `recall` of the best `k`."""
+        """Index packed items, tuned without any real query to find `recall` of the best `k`."""
         spark, name = items.sparkSession, uuid.uuid4().hex
         index = CellIndex.build(items.withColumn("cell", root_cell()), cell_rows)
         for n, level in enumerate(index.tree.levels):
@@ -41,16 +45,15 @@ class SearchIndex:
         schema = ddl(index.members)
         members = KeyedTable(spark, f"{path}/{name}/members", schema, ["item_id"])
         members.apply(_by_cell(index.members))
-        Journal(spark, f"{path}/builds").append(
-            {
-                "folder": name,
-                "schema": schema,
-                "depth": len(index.tree.levels),
-                "reach": index.reach_for(recall, k),
-            }
-        )
+        layout = {"folder": name, "schema": schema, "depth": len(index.tree.levels)}
+        Journal(spark, f"{path}/settings").append(layout | _tuning(index, k, recall))
         return cls(spark, path)
 
+    @property
+    def reach(self) -> float:
+        """The margin within which a search visits cells."""
+        return self._journal.read()["reach"]
+
     def update(self, items: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace packed `items` and drop the ids in `removed`, in one step.
 
@@ -61,12 +64,29 @@ class SearchIndex:
             changes = changes.withColumn("is_deleted", F.lit(False)).unionByName(
                 removed.select("item_id", F.lit(True).alias("is_deleted")), allowMissingColumns=True
             )
-        self.members.apply(changes)
+        settings = self._journal.read()
+        settings["changed_rows"] += self.members.apply(changes).rows().count()
+        if settings["changed_rows"] > _RETUNE_SHARE * settings["tuned_rows"]:
+            settings |= _tuning(self._current(), settings["k"], settings["recall"])
+        self._journal.append(settings)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's best `k` items among the nearby cells, with their true scores."""
-        index = CellIndex(self.tree, self.members.read())
-        return index.search(queries.withColumn("cell", root_cell()), self.reach, few_queries=True)
+        asking = queries.withColumn("cell", root_cell())
+        return self._current().search(asking, self.reach, few_queries=True)
+
+    def _current(self) -> CellIndex:
+        return CellIndex(self.tree, self.members.read())
+
+
+def _tuning(index: CellIndex, k: int, recall: float) -> dict:
+    return {
+        "k": k,
+        "recall": recall,
+        "reach": index.reach_for(recall, k, for_any_query=True),
+        "tuned_rows": index.members.count(),
+        "changed_rows": 0,
+    }
 
 
 def _by_cell(members: DataFrame) -> DataFrame:

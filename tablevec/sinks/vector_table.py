@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,15 +85,16 @@ class VectorTable(KeyedTable):
     def load(
         self, checked: DataFrame, marks: Marks | None = None, audit: Audit | None = None
     ) -> Change:
-        """Upsert checked records, keep their rejects and log the counts, computing them once.
+        """Upsert checked records and keep their rejects, in one pass and one commit.
 
-        `audit` sees the counts before any reader sees the records, and stops the load by raising.
+        The `RunCounts` are logged and kept in the table's `history`. `audit` sees them before any
+        reader sees the records, and stops the load by raising.
         """
         change = self.stage(checked)
         counts = RunCounts(*run_counts(change).first())
         if audit:
             audit(counts)
-        self.commit(change, marks)
+        self.commit(replace(change, summary=counts._asdict()), marks)
         log.info("%s: fetched %d, rejected %d, superseded %d, written %d", self.path, *counts)
         return change
 

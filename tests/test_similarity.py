@@ -194,3 +194,25 @@ def test_a_stored_index_takes_updates_without_moving_its_cells(spark, tmp_path):
     hits = listed(index.search(frame(spark, points, "query_id", k=[1] * 400)))
     assert [query for query, _, item, _ in hits if item != query] == list(range(10, 20))
     assert index.members.read().count() == 390
+
+
+def test_a_stored_index_serves_queries_that_fall_between_clumps_of_items(spark, tmp_path):
+    random = np.random.default_rng(0)
+    items = random.normal(random.standard_normal((100, 16)).repeat(20, axis=0), 0.01)
+    queries = random.standard_normal((200, 16))
+    index = SearchIndex.build(frame(spark, items), str(tmp_path), k=10, recall=0.98)
+    found = listed(index.search(frame(spark, queries, "query_id", k=[10] * 200)))
+    assert len(set(found) & set(true_hits(queries, items, 10))) >= 0.9 * 2000
+
+
+def test_a_stored_index_keeps_its_recall_when_unlike_items_are_added(spark, tmp_path):
+    random = np.random.default_rng(0)
+    clumps = random.normal(random.standard_normal((12, 16)).repeat(64, axis=0), 0.01)
+    points = np.vstack([clumps, random.standard_normal((2000, 16))])
+    items, queries = frame(spark, points), random.standard_normal((200, 16))
+    is_early = F.col("item_id") < len(clumps)
+    index = SearchIndex.build(items.where(is_early), str(tmp_path), k=10, recall=0.98)
+    index.update(items.where(~is_early))
+    found = listed(index.search(frame(spark, queries, "query_id", k=[10] * 200)))
+    shared = {hit[::2] for hit in found} & {hit[::2] for hit in true_hits(queries, points, 10)}
+    assert len(shared) >= 0.95 * 2000

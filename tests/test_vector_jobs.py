@@ -160,6 +160,7 @@ def test_jobs_without_records_or_vetoed_leave_the_table_untouched(spark, hand_wo
     with pytest.raises(ValueError, match="no job writes typo"):
         runs.refresh_all_namespaces(spark, warehouse, table.path, only=["typo"])
     assert (table.version(), table.read().count()) == (1, 2)
+    assert table.history() == {1: {"fetched": 3, "rejected": 1, "superseded": 0, "written": 2}}
 
 
 def test_incremental_refresh_counts_each_row_once_through_a_crash(spark, tmp_path, monkeypatch):
