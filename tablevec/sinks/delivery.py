@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablevec.functions.vectors import zero_pad
-from tablevec.operators.joins import task_count
 from tablevec.operators.records import RECORD_KEY
 from tablevec.sinks.keyed_table import KeyedTable
 
@@ -60,7 +59,8 @@ class Delivery:
 
     Records are unique by namespace and id and have `upload_id`, `vector_values` and
     `metadata_json`. With a `slot_count` column, vectors may leave out their trailing zeros.
-    A task that is lost is run again, so the store must upsert by id.
+    Spark picks the number of senders from the amount of data, unless `senders` fixes it. A task
+    that is lost is run again, so the store must upsert by id.
     """
 
     def __init__(
@@ -75,7 +75,7 @@ class Delivery:
             raise ValueError("the batch size must be at least 1")
         self.connect = connect
         self.batch_size = batch_size
-        self.senders = senders or task_count(spark)
+        self.senders = senders
         self.report = KeyedTable(spark, f"{path}/report", _REPORT, RECORD_KEY)
         self.dead_letters = KeyedTable(spark, f"{path}/dead_letters", _DEAD_LETTER, RECORD_KEY)
 
@@ -111,11 +111,11 @@ class Delivery:
         run_no = self.report.marks().get("run_no", 0) + 1
         schema = StructType.fromDDL(_REPORT)
         sender = _Sender(self.connect, self.batch_size, on_error, run_no, to_arrow_schema(schema))
-        outcomes = (
-            records.repartition(self.senders, *RECORD_KEY)
-            .sortWithinPartitions(*RECORD_KEY)
-            .mapInArrow(sender.send, schema)
-        )
+        if self.senders:
+            shares = records.repartition(self.senders, *RECORD_KEY)
+        else:
+            shares = records.repartition(*RECORD_KEY)
+        outcomes = shares.sortWithinPartitions(*RECORD_KEY).mapInArrow(sender.send, schema)
         report = self.report.apply(outcomes, {"run_no": run_no}).rows()
         if log.isEnabledFor(logging.INFO):
             per_status = dict(calls(report).groupBy("status").count().collect())

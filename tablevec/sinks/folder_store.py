@@ -30,7 +30,7 @@ class FolderStore:
     """Keeps each call as one Parquet file.
 
     Like a hosted store, it refuses a whole call for one vector that does not have exactly
-    `dimension` finite values.
+    `dimension` finite values. Tasks write with PyArrow, which must be able to reach the folder.
     """
 
     folder: str

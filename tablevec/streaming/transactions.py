@@ -1,4 +1,8 @@
-"""Streams over the transactions. No row is ever too late, so none of them uses a watermark."""
+"""Streams over the transactions.
+
+No row is ever too late, so none of them uses a watermark. Stores, reps and regions are read as they
+were when the stream started; restart it to pick up changes to them.
+"""
 
 from __future__ import annotations
 

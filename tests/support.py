@@ -71,7 +71,9 @@ def add_file(folder, name, rows):
     typed = [{f.name: _typed(value, f.type) for f, value in zip(schema, row)} for row in rows]
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(typed, schema), target / f"{uuid.uuid4().hex}.parquet")
+    # Hidden until it is whole, as a stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(typed, schema), target / ".arriving")
+    Path(target, ".arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def vector(*leading, dimension=1536):

@@ -34,6 +34,13 @@ def test_a_missing_table_or_column_fails_the_run(spark, tmp_path):
         read_table(spark, tmp_path, "stores")
 
 
+def test_opening_a_warehouse_keeps_the_callers_batch_size(spark, configured, hand_worked):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    with configured({setting: "4096"}):
+        read_table(spark, hand_worked, "stores")
+        assert spark.conf.get(setting) == "4096"
+
+
 def test_a_table_without_a_declared_schema_can_be_vectorized(spark, tmp_path):
     spark.range(1, 3).selectExpr("id AS van", "id * 10 AS load").write.parquet(
         f"{tmp_path}/vans.parquet"

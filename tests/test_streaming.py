@@ -1,15 +1,18 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable
+from tablevec.sources.warehouse import CatalogWarehouse, read_table
 from tablevec.streaming import sql, transactions, vectors
 from tablevec.streaming.runner import Pace
 from tests.support import add_file, assert_same_rows, rows_of, run_sql, tuples_of, write_warehouse
-from tests.warehouses import AWKWARD
+from tests.warehouses import AWKWARD, HAND_WORKED, sale
 
 STREAMED_TABLES = {
     transactions.stream_store_logistics_vectors: ["store_transactions"],
@@ -89,3 +92,34 @@ def test_only_unpaired_rows_wait_and_failed_pairs_keep_their_reason(spark, run_r
         "embed_failed": 5,
         "outdated_text": 2,
     }
+
+
+def test_a_running_stream_upserts_only_the_stores_of_a_new_file(spark, tmp_path):
+    folder, table = write_warehouse(tmp_path, **HAND_WORKED), VectorTable(spark)
+    job, pace = transactions.stream_store_logistics_vectors, Pace(interval="1 second")
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while table.version() < version and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, folder, table.path, pace)
+        try:
+            wait_for(1)
+            add_file(folder, "store_transactions", [sale(1, 2, 7, 10, 1, "2023-01-01")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    records = tuples_of(running.result(), "record_id", "total_transactions")
+    assert records == [("1", 3), ("2", 2)]
+    assert [counts["written"] for counts in table.history().values()] == [2, 1]
+
+
+def test_a_catalog_table_can_be_streamed(spark, awkward):
+    read_table(spark, awkward, "vector_uploads").write.saveAsTable("upload_log")
+    catalog = CatalogWarehouse(spark, {"vector_uploads": "default.upload_log"})
+    records = rows_of(vectors.stream_upsert_uploads(spark, catalog))
+    assert_same_rows(records, run_sql(awkward, sql.STREAM_UPSERT_UPLOADS))

@@ -18,7 +18,7 @@ from tablevec.plans.stages.sql import SORTED_SEGMENT_MEMBERS
 from tablevec.plans.stores.profiles import backfill_store_feature_history, feature_history
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable
-from tablevec.sources.warehouse import open_warehouse
+from tablevec.sources.warehouse import open_warehouse, read_table
 from tests.support import (
     add_file,
     rows_of,
@@ -126,6 +126,14 @@ def test_impossible_layouts_are_refused(spark, layout, complaint):
         vectorize(spark.range(1), layout, HashingEmbedder(8))
 
 
+def test_partitioning_changes_no_record_and_every_row_is_accounted_for(spark, awkward):
+    rows = read_table(spark, awkward, "store_transactions")
+    layout = Layout("salesrep_id", numbers=["total_value"], metadata=["store_id"], dimension=2)
+    whole, scattered = (vectorize(rows.repartition(parts), layout) for parts in (1, 7))
+    assert tuples_of(whole.drop("metadata")) == tuples_of(scattered.drop("metadata"))
+    assert scattered.groupBy().sum("source_rows").first()[0] == rows.count()
+
+
 def test_a_failing_model_loses_only_the_rows_at_fault(spark):
     def model(texts):
         return [{"good": [1, 2], "short": [1], "broken": [1, NAN]}[text] for text in texts]
