@@ -24,6 +24,11 @@ def zero_pad(vector: Column, dimension: int | Column = DIMENSION) -> Column:
     return F.concat(vector, F.array_repeat(F.lit(0.0), dimension - F.size(vector)))
 
 
+def padded_size(vector: Column, dimension: int = DIMENSION) -> Column:
+    """The number of slots that `zero_pad` gives the vector, without building it."""
+    return F.greatest(F.size(vector), F.lit(dimension))
+
+
 def strip_padding(vector: Column, dimension: int = DIMENSION) -> Column:
     """Drop the zeros behind a few leading values; `zero_pad` restores the vector bit for bit."""
     if dimension <= _SHORT_VECTOR:
@@ -57,13 +62,12 @@ def is_filled(vector: Column) -> Column:
 
 def is_finite(vector: Column) -> Column:
     """Whether the vector exists and has no null, NaN or infinite value."""
-    # array_contains is null, not false, when it finds nothing in an array that holds a null.
-    damaged = (
-        F.array_contains(vector, NAN)
-        | F.array_contains(vector, INFINITY)
-        | F.array_contains(vector, -INFINITY)
+    # A double to look for would make Spark convert a whole float vector for each test.
+    nan, high, low = (
+        F.array_contains(vector, F.lit(value).cast("float")) for value in (NAN, INFINITY, -INFINITY)
     )
-    return damaged.eqNullSafe(False)
+    # array_contains is null, not false, when it finds nothing in an array that holds a null.
+    return (nan | high | low).eqNullSafe(False)
 
 
 def is_zero(vector: Column) -> Column:

@@ -83,7 +83,9 @@ def join_dimension(
     The dimension is broadcast if it measures small. Otherwise the facts are salted by their id
     `spread_by`, or by all their columns. `is_small` passes on an earlier `fits_broadcast`.
     """
-    if fits_broadcast(dimension) if is_small is None else is_small:
+    if is_small is None:
+        is_small = fits_broadcast(dimension)
+    if is_small:
         return facts.join(F.broadcast(dimension), key, how)
     return lookup_join(facts, dimension, [key], [spread_by] if spread_by else facts.columns, how)
 

@@ -193,7 +193,7 @@ def export_restore_index(
     vector = F.col("vector_values")
     return table.read().select(
         *RECORD_KEY,
-        F.size(vectors.zero_pad(vector, table.dimension)).alias("dimension"),
+        vectors.padded_size(vector, table.dimension).alias("dimension"),
         vectors.nonzero_count(vector).alias("nonzero_slots"),
         vector[0].alias("slot_0"),
         vectors.norm(vector).alias("norm"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablevec.functions.numbers import safe_double
 from tablevec.functions.text import joined_text
-from tablevec.functions.vectors import nonzero_count, zero_pad
+from tablevec.functions.vectors import nonzero_count, padded_size, zero_pad
 from tablevec.operators.embedding import Embedder
 from tablevec.operators.joins import spread
 from tablevec.operators.records import RECORD_KEY, Layout, vectorize
@@ -63,15 +63,14 @@ class VectorJob:
         `dimension` is the number of slots and `nonzero_tail` the number in use after the numbers.
         """
         numbers, stored = self.layout.numbers, F.col("vector_values")
-        whole = zero_pad(stored, table.dimension)
         fields = [f"{name}: {_METADATA_TYPES.get(name, 'string')}" for name in self.layout.metadata]
         return table.read([self.namespace]).select(
             *RECORD_KEY,
             F.struct(*[stored[at].alias(name) for at, name in enumerate(numbers)]).alias("slots"),
             F.from_json("metadata_json", f"struct<{', '.join(fields)}>").alias("metadata"),
-            F.size(whole).alias("dimension"),
+            padded_size(stored, table.dimension).alias("dimension"),
             nonzero_count(F.slice(stored, len(numbers) + 1, table.dimension)).alias("nonzero_tail"),
-            whole.alias("vector_values"),
+            zero_pad(stored, table.dimension).alias("vector_values"),
         )
 
 

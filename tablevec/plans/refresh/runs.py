@@ -181,7 +181,8 @@ def resumable_refresh(
             F.max("record_id").alias("last_id"),
         )
     )
-    attempts = _per_namespace(spark, finished).toDF("namespace_name", "finished_in_attempt")
+    entries = F.map_from_arrays(F.lit(list(finished)), F.lit(list(finished.values())))
+    attempts = spark.tvf.explode(entries).toDF("namespace_name", "finished_in_attempt")
     return attempts.join(stored, "namespace_name", "left").fillna(0)
 
 
@@ -229,8 +230,3 @@ def _counts_per_job(change: Change, jobs: Sequence[VectorJob]) -> DataFrame:
     names = F.lit([job.namespace for job in jobs])
     listed = change.table.spark.tvf.explode(names).toDF("namespace_name")
     return listed.join(run_counts(change, "namespace_name"), "namespace_name", "left").fillna(0)
-
-
-def _per_namespace(spark: SparkSession, values: dict[str, int]) -> DataFrame:
-    entries = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
-    return spark.tvf.explode(entries).toDF("namespace_name", "value")

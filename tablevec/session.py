@@ -1,7 +1,7 @@
 """Session settings that suit wide vector rows and skewed keys.
 
-The jobs give the same results in any session. These settings only make them faster or leaner, and
-no SQL setting replaces a value that the cluster or the caller has chosen.
+The jobs are correct in any session; these settings only make them faster or leaner. No SQL setting
+replaces a value that the cluster or the caller has chosen.
 """
 
 from __future__ import annotations

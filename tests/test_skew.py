@@ -16,11 +16,13 @@ from tablevec.operators.joins import (
 )
 from tablevec.operators.ordered import OrderedGroups
 from tablevec.operators.ranking import last_per_key, top_k
+from tablevec.plans.features import located_salesreps, located_stores
 from tablevec.plans.products.search import cosine_range_search, cosine_top_k
 from tablevec.plans.refresh.jobs import JOBS, STORE_LOGISTICS
 from tablevec.plans.stores.segments import assign_stores_to_segments
 from tablevec.sources.warehouse import open_warehouse
-from tests.support import plan_of, tuples_of
+from tests.support import plan_of, tuples_of, write_warehouse
+from tests.warehouses import HAND_WORKED
 
 # Makes small inputs shuffle and spread the way large ones do.
 AS_IF_LARGE = {
@@ -70,6 +72,18 @@ def test_nested_values_count_towards_the_broadcast_limit(spark, configured, valu
         assert fits_broadcast(rows.limit(10)) and not fits_broadcast(rows)
 
 
+@pytest.mark.parametrize("locate", [located_stores, located_salesreps])
+def test_a_region_with_everyone_in_it_is_spread_over_tasks(spark, configured, tmp_path, locate):
+    crowd = {
+        "stores": [(n, "Store", "Main", 10) for n in range(500)],
+        "sales_personnel": [(n, "Rep", 10) for n in range(500)],
+    }
+    warehouse = open_warehouse(spark, write_warehouse(tmp_path, **HAND_WORKED | crowd))
+    with configured({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"}):
+        located = locate(warehouse)
+        assert located.count() == 500 and largest_share(located) < 0.25
+
+
 def test_ordered_groups_equal_windows_without_gathering_a_group(configured, skewed):
     order, value = [F.col("value"), F.desc("id")], F.col("value")
     window = Window.partitionBy("key").orderBy(*order)
@@ -140,3 +154,7 @@ def test_filters_reach_the_scans_and_rules_join_by_equality(spark, configured, s
 
 def test_a_few_searches_scan_the_embeddings_without_a_shuffle(spark, sample):
     assert "Exchange" not in plan_of(cosine_range_search(spark, sample))
+
+
+def test_embeddings_are_checked_without_converting_them(spark, sample):
+    assert "cast(embedding" not in plan_of(cosine_range_search(spark, sample))
