@@ -9,7 +9,8 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,18 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return files.makeQualified(location).toString()
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared root, which is removed again when the block ends."""
+    folder = output_folder(spark, None, purpose)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, in a way that survives the loss of executors."""
     shared_root(frame.sparkSession)
