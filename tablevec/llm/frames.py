@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tablevec.llm.texts import portions
 from tablevec.operators.joins import broadcast_if_small
@@ -30,6 +30,29 @@ def text_or_empty() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just `doc_id` as a long and `text`, never null."""
+    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
+def replace_spans(spans: Column, replacement: str) -> Column:
+    """The text with `replacement` for each of `spans`, which ascend; overlapping ones share it."""
+    text = text_or_empty()
+
+    def cover(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
+        longer = F.concat(done["text"], gap, F.lit(replacement))
+        so_far = F.when(span["start"] >= done["end"], longer).otherwise(done["text"])
+        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    replaced = F.aggregate(spans, nothing, cover, finish)
+    return F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -97,6 +120,27 @@ def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> Da
     return documents.join(listed, F.col("doc_id") == F.col(name), how)
 
 
+def with_findings(documents: DataFrame, found: DataFrame, key: Column | None = None) -> DataFrame:
+    """Add the lists and counts of a stored frame, empty or zero for the documents that it lacks.
+
+    Its first column is matched with `key`, by default the id. Texts are shuffled only if it
+    measures too large to broadcast.
+    """
+    match, finding = spare_name(), spare_name()
+    fields = found.schema[1:]
+    packed = found.select(F.col(found.columns[0]).alias(match), F.struct(*fields.names).alias(finding))
+    on = (F.col("doc_id") if key is None else key) == F.col(match)
+    columns = {
+        field.name: F.coalesce(
+            F.col(finding)[field.name],
+            F.lit([] if isinstance(field.dataType, ArrayType) else 0).cast(field.dataType),
+        )
+        for field in fields
+    }
+    joined = documents.join(broadcast_if_small(packed), on, "left")
+    return joined.withColumns(columns).drop(match, finding)
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep that with the greatest text."""
     named = documents.where(F.col("doc_id").isNotNull())

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablevec.llm.frames import annotate, draw, flat_map, text_or_empty
+from tablevec.llm.frames import annotate, draw, flat_map, spare_name, text_or_empty
 from tablevec.llm.learning import minimize, sigmoid
 from tablevec.llm.texts import (
     WHITESPACE_AND_PUNCTUATION,
@@ -115,6 +115,15 @@ def grade_documents(
     return graded.withColumn("kept", F.coalesce(is_likely, F.lit(True)))
 
 
+def drop_low_grades(
+    documents: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows that `grade_documents` keeps, unchanged."""
+    hidden = [name if name == "text" else spare_name() for name in documents.columns]
+    graded = grade_documents(documents.toDF(*hidden), model, min_grade, min_probability)
+    return graded.where("kept").select(*hidden).toDF(*documents.columns)
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, number and value of every non-zero feature. A wordless text has none.
 

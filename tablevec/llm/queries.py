@@ -12,11 +12,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablevec.llm.decontamination import find_leaks
 from tablevec.llm.exact_dedup import find_copies
 from tablevec.llm.frames import text_or_empty
+from tablevec.llm.jaccard import near_duplicate_groups
 from tablevec.llm.language import fit_language_model, identify_languages
+from tablevec.llm.licenses import find_licenses
 from tablevec.llm.pieces import encode_texts
 from tablevec.llm.quality import fit_quality_model, grade_documents
+from tablevec.llm.repeats import remove_repeats
 from tablevec.llm.secret_scan import BASE_RULES, find_secrets
 from tablevec.llm.sharding import record_size, write_shards
 from tablevec.operators.ordered import OrderedGroups
@@ -50,11 +54,29 @@ def read_piece_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).read_bytes()
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that chains of 80% shared five-word shingles connect."""
+    return near_duplicate_groups(read_table(spark, folder))
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every passage of 50 words or more that repeats, and cut all but its first occurrence."""
+    return remove_repeats(read_table(spark, folder)).select(
+        "doc_id", "has_repeat", "repeated_words", "removed_words", "repeats", "removed", "text"
+    )
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document how many copies its text has, and which of them stays."""
     return find_copies(read_table(spark, folder))
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, and where."""
+    found = find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "leaks")
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict them for all."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -63,6 +85,11 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document which licence notices it carries, and where."""
+    return find_licenses(read_table(spark, folder))
+
+
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document after the labelled ones, and keep those that are likely clean."""
     documents = read_table(spark, folder)

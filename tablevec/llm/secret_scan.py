@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.llm.automaton import RESET, Automaton, lead_width
-from tablevec.llm.frames import annotate, text_or_empty
+from tablevec.llm.frames import annotate, replace_spans
 from tablevec.llm.texts import code_points, lists_by_row, records, utf8
 
 
@@ -94,17 +94,4 @@ def mask_secrets(
 
     Overlapping secrets share one mask. The offsets in `secrets` refer to the original text.
     """
-    text, secrets = text_or_empty(), F.col("secrets")
-
-    def cover(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, secret["start"] - done["end"])
-        longer = F.when(secret["start"] >= done["end"], F.concat(done["text"], gap, F.lit(mask)))
-        end = F.greatest(done["end"], secret["end"])
-        return F.struct(longer.otherwise(done["text"]).alias("text"), end.alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    masked = F.when(F.size(secrets) > 0, F.aggregate(secrets, nothing, cover, finish))
-    return find_secrets(documents, rules).withColumn("text", masked.otherwise(F.col("text")))
+    return find_secrets(documents, rules).withColumn("text", replace_spans(F.col("secrets"), mask))
