@@ -71,7 +71,9 @@ def with_computed(
     arrow_type = pa.struct(to_arrow_schema(fields))
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (result.cast(arrow_type) for result in compute(batches))
+        for result in compute(batches):
+            yield result.cast(arrow_type)
+            pa.default_memory_pool().release_unused()
 
     name = spare_name()
     added = rows.withColumn(name, F.arrow_udf(computed, fields).asNondeterministic()(value))

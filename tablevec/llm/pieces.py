@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from tablevec.llm.frames import annotate, with_computed
 from tablevec.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel, with_spaces_kept
 from tablevec.llm.texts import bounds_of, byte_strings, records, utf8
 
-_REMEMBERED_BYTES = 12 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 _ENTRY_BYTES = 24
+_WORDS_PER_CALL = 4096
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -106,8 +108,7 @@ class Encoder:
             self._forget()
         words, known = distinct.to_numpy(zero_copy_only=False), self._entry_of
         entries = np.fromiter((known.setdefault(word, len(known)) for word in words), np.int64)
-        new = words[entries >= len(self._ids)].tolist()
-        if new:
+        for new in map(list, batched(words[entries >= len(self._ids)], _WORDS_PER_CALL)):
             encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             expected = self._checker.encode(new, num_threads=1)

@@ -22,7 +22,7 @@ _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
 
-def portions(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
+def portions(texts: pa.Array, size: int = 2**19) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes, which bound a task's working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
