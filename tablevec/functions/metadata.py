@@ -12,6 +12,9 @@ from tablevec.functions.numbers import parse_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A string, one structural character, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}:,]|[^"\[\]{}:,]++'
+
 
 def to_metadata(fields: Column) -> Column:
     """A struct as JSON text that keeps its null fields."""
@@ -19,35 +22,46 @@ def to_metadata(fields: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """The top-level entries as map<string, variant>; null unless `text` is one whole JSON object.
+    """The top-level keys with their values as raw JSON text; null unless `text` is one JSON object.
 
-    Of a repeated top-level key the last value counts. A key that is repeated in a nested object
-    makes the text unreadable, unless `spark.sql.variant.allowDuplicateKeys` is on.
+    Of a repeated top-level key the last value counts. Values are not interpreted, so nested keys
+    may repeat and numbers may have any size.
     """
     # Spark's parser stops after the first value and ignores the rest. So the text is parsed in a
     # list, before a marker that only comes second if the text held exactly one value.
     marker = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
 
-    def unwrap(parsed: Column) -> Column:
-        is_whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), marker)
-        return F.when(is_whole, let(F.get(parsed, 0), _without_repeats))
+    def is_whole(parsed: Column) -> Column:
+        has_marker = F.map_contains_key(F.get(parsed, 1), marker)
+        return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & has_marker
+
+    def entries(cuts: Column) -> Column:
+        def after(cut: Column) -> Column:
+            between = F.substring(text, cuts[cut] + 1, cuts[cut + 1] - cuts[cut] - 1)
+            return F.btrim(between, F.lit(" \t\r\n"))
+
+        def entry(_: Column, at: Column) -> Column:
+            return F.struct(_unquoted(after(2 * at)).alias("key"), after(2 * at + 1).alias("value"))
 
-    return let(F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON), unwrap)
+        return F.transform(F.slice(cuts, 1, F.shiftright(F.size(cuts) - 1, 1)), entry)
+
+    is_object = let(F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON), is_whole)
+    return F.when(is_object, let(let(_top_level_marks(text), entries), _last_per_key))
 
 
 def value_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
     return let(
-        F.schema_of_variant(value),
-        lambda name: first_label(
+        value,
+        lambda raw: first_label(
             {
-                "string": name == "STRING",
-                "boolean": name == "BOOLEAN",
-                "null": name == "VOID",
-                "array": name.startswith("ARRAY"),
-                "object": name.startswith("OBJECT"),
-                "number": name.isNotNull(),
+                "string": raw.startswith('"'),
+                "boolean": raw.isin("true", "false"),
+                "null": raw == "null",
+                "array": raw.startswith("["),
+                "object": raw.startswith("{"),
+                "number": raw.isNotNull(),
             }
         ),
     )
@@ -55,38 +69,65 @@ def value_type(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(value_type(value) == "string", value.try_cast("string"))
+    return let(value, lambda raw: F.when(raw.startswith('"'), _unquoted(raw)))
 
 
 def number_value(value: Column) -> Column:
     """The value as a double if it is a JSON number, else null."""
-    return F.when(value_type(value) == "number", value.try_cast("double"))
+    return value.try_cast("double")
+
+
+def whole_value(value: Column) -> Column:
+    """The value as a long if it is a JSON number that fits one, else null."""
+    return F.coalesce(value.try_cast("long"), number_value(value).try_cast("long"))
 
 
 def loose_number(value: Column) -> Column:
     """A JSON number, a boolean as 1 or 0, or a number written as a string; else null."""
-    return let(
-        value_type(value),
-        lambda kind: F.when(kind.isin("number", "boolean"), value.try_cast("double")).when(
-            kind == "string", parse_number(value.try_cast("string"))
-        ),
-    )
+    truth = F.when(value == "true", 1.0).when(value == "false", 0.0)
+    return F.coalesce(number_value(value), truth, let(string_value(value), parse_number))
 
 
 def with_entries(entries: Column, values: Mapping[str, Column]) -> Column:
-    """JSON text of the parsed `entries` with the given keys set. Null entries count as none."""
-    fresh = F.map_from_arrays(
-        F.array(*map(F.lit, values)), F.array(*[v.cast("variant") for v in values.values()])
-    )
-    others = F.map_filter(entries, lambda key, _: ~key.isin(*values))
-    return F.to_json(F.coalesce(F.map_concat(fresh, others), fresh))
+    """JSON text of the parsed `entries` with the given keys set. Null entries count as none.
+
+    The other values keep their very text.
+    """
+
+    def spelled(entry: Column) -> Column:
+        key = F.to_json(entry["key"].cast("variant"))
+        return F.concat(F.lit(","), key, F.lit(":"), entry["value"])
+
+    fresh = to_metadata(F.struct(*[value.alias(key) for key, value in values.items()]))
+    others = F.map_entries(F.map_filter(entries, lambda key, _: ~key.isin(*values)))
+    unclosed = F.regexp_replace(fresh, r"\}\z", "")
+    return F.concat_ws("", unclosed, F.transform(others, spelled), F.lit("}"))
+
+
+def _unquoted(raw: Column) -> Column:
+    return F.try_parse_json(raw).try_cast("string")
+
+
+def _top_level_marks(text: Column) -> Column:
+    """Where a valid object has its braces and its own colons and commas, counting from 1."""
+
+    def advance(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, place = state["depth"] + step, state["place"] + F.length(token)
+        is_mark = (F.greatest(state["depth"], depth) == 1) & token.isin("{", ":", ",", "}")
+        marks = F.when(is_mark, F.array_append(state["marks"], place)).otherwise(state["marks"])
+        return F.struct(depth.alias("depth"), place.alias("place"), marks.alias("marks"))
+
+    none = F.array().cast("array<int>")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("place"), none.alias("marks"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, advance)["marks"]
 
 
-def _without_repeats(entries: Column) -> Column:
-    keys = F.map_keys(entries)
+def _last_per_key(entries: Column) -> Column:
+    keys = entries["key"]
     last_of_each = F.filter(
-        F.map_entries(entries),
+        entries,
         lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(last_of_each)).otherwise(entries)
+    return F.map_from_entries(F.when(has_repeats, last_of_each).otherwise(entries))

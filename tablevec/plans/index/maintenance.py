@@ -16,7 +16,7 @@ from tablevec.operators.records import RECORD_KEY
 from tablevec.plans import namespaces
 from tablevec.plans.index.uploads import MIDYEAR, live_records, open_index, sent_before
 from tablevec.plans.namespaces import FALLBACKS
-from tablevec.sinks.vector_table import UPLOAD_ORDER
+from tablevec.sinks.vector_table import VectorTable, write_order
 from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 
 _CHECKED = (*namespaces.ID_SOURCES, *FALLBACKS)
@@ -32,28 +32,49 @@ def source_keys(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.union, map(keys, names)).toDF(*RECORD_KEY)
 
 
-def prune_stale_records(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
-    """Delete records whose store, rep, product or rule is gone, which the upserting jobs never do.
-
-    Each record is 'kept', 'deleted' or, in a namespace of unknown origin, 'unchecked'. An id must
-    be a key's plain decimal text, so '012', '12.0' and 'None' go too.
-    """
-    warehouse = open_warehouse(spark, source)
-    table = open_index(warehouse, index)
+def prune(warehouse: Warehouse, table: VectorTable) -> DataFrame:
+    """Delete the records whose source row is gone, and give each record's `outcome`."""
     current = source_keys(warehouse, _CHECKED).withColumn("has_source", F.lit(True))
     outcome = first_label(
         {
             "unchecked": ~F.col("namespace_name").isin(*_CHECKED),
-            "kept": F.col("has_source"),
+            "kept": F.col("has_source") | table.is_after_run(),
             "deleted": F.lit(True),
         }
     )
-    compared = table.read().join(current, list(RECORD_KEY), "left")
+    compared = table.entries().where(F.isnull("is_removed")).join(current, list(RECORD_KEY), "left")
     outcomes = compared.select(*RECORD_KEY, outcome.alias("outcome"))
     table.delete(outcomes.where(F.col("outcome") == "deleted"))
     return outcomes
 
 
+def move_strays(table: VectorTable) -> DataFrame:
+    """Empty the fallback namespaces. Tells each stray's new key, and if it `clashed` and `wins`."""
+    name, rival = F.col("namespace_name"), F.col("rival")
+    proper = first_label({target: name == fallback for fallback, target in FALLBACKS.items()})
+    strays = table.entries(FALLBACKS).where(F.isnull("is_removed") & ~table.is_after_run())
+    rivals = table.entries(FALLBACKS.values()).select(
+        *RECORD_KEY, write_order().alias("rival"), F.isnull("is_removed").alias("clashed")
+    )
+    moves = (
+        strays.withColumns({"origin": name, "namespace_name": proper})
+        .join(rivals, list(RECORD_KEY), "left")
+        .withColumn("wins", rival.isNull() | (write_order() > rival))
+    )
+    table.apply(moves.where("wins").unionByName(table.removals(strays), allowMissingColumns=True))
+    return moves.select(*RECORD_KEY, "upload_id", "origin", "clashed", "wins")
+
+
+def prune_stale_records(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
+    """Delete records whose store, rep, product or rule is gone, which the upserting jobs never do.
+
+    Each record is 'kept', 'deleted' or, in a namespace of unknown origin, 'unchecked'. An id must
+    be a key's plain decimal text, so '012', '12.0' and 'None' go too.
+    """
+    warehouse = open_warehouse(spark, source)
+    return prune(warehouse, open_index(warehouse, index))
+
+
 def merge_default_namespaces(
     spark: SparkSession, source: Source, index: str | None = None
 ) -> DataFrame:
@@ -62,29 +83,21 @@ def merge_default_namespaces(
     Returns every record afterwards, with the namespace that it came from.
     """
     table = open_index(open_warehouse(spark, source), index)
-    name, sent = F.col("namespace_name"), F.struct(*UPLOAD_ORDER)
-    proper = first_label({target: name == fallback for fallback, target in FALLBACKS.items()})
-    strays = table.read(FALLBACKS)
-    rivals = table.read(FALLBACKS.values()).select(*RECORD_KEY, sent.alias("rival"))
-    rival = F.col("rival")
-    moves = (
-        strays.withColumns({"origin": name, "namespace_name": proper})
-        .join(rivals, list(RECORD_KEY), "left")
-        .withColumns({"clashed": rival.isNotNull(), "wins": rival.isNull() | (sent > rival)})
-    )
-    arrivals = moves.where("wins").withColumn("is_deleted", F.lit(False))
-    departures = strays.select(*RECORD_KEY, F.lit(True).alias("is_deleted"))
-    table.apply(arrivals.unionByName(departures, allowMissingColumns=True))
-    return (
-        table.read()
-        .join(moves.select(*RECORD_KEY, "origin", "clashed", "wins"), list(RECORD_KEY), "left")
-        .select(
-            *RECORD_KEY,
-            "upload_id",
-            F.when(F.col("wins"), F.col("origin")).otherwise(name).alias("origin"),
-            F.coalesce("clashed", F.lit(False)).alias("clashed"),
-        )
-    )
+    moves = move_strays(table).drop("upload_id")
+    origin = F.when(F.col("wins"), F.col("origin")).otherwise(F.col("namespace_name"))
+    clashed = F.coalesce("clashed", F.lit(False))
+    after = table.read().join(moves, list(RECORD_KEY), "left")
+    return after.select(*RECORD_KEY, "upload_id", origin.alias("origin"), clashed.alias("clashed"))
+
+
+def compact_index(spark: SparkSession, source: Source, index: str) -> DataFrame:
+    """Merge what streams and upload merges have appended, so that reads are plain scans again.
+
+    Returns the number of records per namespace.
+    """
+    table = VectorTable.existing(spark, index)
+    table.compact()
+    return table.read().groupBy("namespace_name").agg(F.count("*").alias("record_count"))
 
 
 def refresh_product_metadata(
@@ -114,12 +127,14 @@ def refresh_product_metadata(
         is_null = metadata.value_type(entries[key]) == "null"
         is_current &= F.when(F.isnull(key), is_null).otherwise(read(entries[key]) == F.col(key))
     fresh = metadata.with_entries(entries, {key: F.col(key) for key in readers})
-    change = table.load(
-        table.read([namespaces.PRODUCTS])
+    change = table.apply(
+        table.entries([namespaces.PRODUCTS])
+        .where(F.isnull("is_removed"))
         .withColumn("entries", parsed)
         .join(products, "record_id")
         .where(~is_current.eqNullSafe(True))
-        .withColumn("metadata_json", fresh)
+        .withColumn("metadata_json", fresh),
+        mode="append",
     )
     updated = change.rows().select("record_id", F.lit("updated").alias("outcome"))
     outcomes = products.select("record_id").join(updated, "record_id", "left").fillna("unchanged")
@@ -133,7 +148,7 @@ def refresh_product_metadata(
             F.coalesce("outcome", F.lit("skipped")).alias("outcome"),
             metadata.string_value(entries["product_name"]).alias("product_name"),
             metadata.number_value(entries["price"]).alias("price"),
-            entries["product_category_id"].try_cast("bigint").alias("product_category_id"),
+            metadata.whole_value(entries["product_category_id"]).alias("product_category_id"),
             F.array_size(F.map_keys(entries)).alias("key_count"),
             "norm",
         )
@@ -145,7 +160,8 @@ def roll_back_index(
 ) -> DataFrame:
     """Restore the index to what the uploads sent before `moment` made it.
 
-    Each record that was stored is 'unchanged', 'restored' or 'removed'.
+    Each record that was stored is 'unchanged', 'restored' or 'removed'. Replaying the uploads that
+    were undone does not bring them back.
     """
     warehouse = open_warehouse(spark, source)
     table = open_index(warehouse, index)
@@ -153,7 +169,7 @@ def roll_back_index(
     earlier = live_records(warehouse.table("vector_uploads").where(sent_before(moment)))
     is_gone, is_same = F.isnull("upload_id"), F.col("upload_id") == F.col("current_upload_id")
     differences = earlier.join(before, list(RECORD_KEY), "full").where(~is_same.eqNullSafe(True))
-    table.apply(differences.withColumn("is_deleted", is_gone))
+    table.apply(table.stamped(differences.withColumn("is_removed", F.when(is_gone, True))))
     after = table.read().withColumn("restored_norm", norm(F.col("vector_values")))
     outcome = first_label({"removed": is_gone, "unchanged": is_same, "restored": F.lit(True)})
     return before.join(after, list(RECORD_KEY), "left").select(

@@ -43,19 +43,7 @@ PRUNE_STALE_RECORDS = f"""
 SELECT namespace_name, record_id,
        CASE has_source WHEN true THEN 'kept' WHEN false THEN 'deleted' ELSE 'unchecked' END
            AS outcome
-FROM (
-    SELECT *, CASE
-        WHEN namespace_name IN ('store-segmentation', 'logistics')
-            THEN record_id IN (SELECT store_id::TEXT FROM stores)
-        WHEN namespace_name IN ('salespersonnel-data', 'default')
-            THEN record_id IN (SELECT salesrep_id::TEXT FROM sales_personnel)
-        WHEN namespace_name IN ('product_descriptions_2024', 'default_namespace')
-            THEN record_id IN (SELECT product_id::TEXT FROM products)
-        WHEN namespace_name = 'segmentcriteria'
-            THEN record_id IN (SELECT criteria_id::TEXT FROM segment_criteria)
-    END AS has_source
-    FROM {sql.LIVE_RECORDS}
-)
+FROM (SELECT *, {sql.HAS_SOURCE} AS has_source FROM {sql.LIVE_RECORDS})
 """
 
 MERGE_DEFAULT_NAMESPACES = f"""

@@ -48,13 +48,13 @@ def embed_with_hosted_model(
     bought = bought_answers(spark, output_folder(spark, output, "hosted-embeddings"))
     texts = _distinct_texts(warehouse)
     stored = stored_answers(warehouse).select("description", "embedding").toDF(_TEXT, "stored")
-    version = bought.version()
+    refused = bought.set_aside().limit(0)
     if url:
         missing = texts.join(stored, _TEXT, "left_anti").join(bought.read(), _TEXT, "left_anti")
         model = HostedModel(url, model_name, key_variable)
         answers = ModelEmbedder(model, batch_size, connections).answers(missing, _TEXT)
-        bought.apply(_checked(answers))
-    errors = bought.set_aside(version).select(_TEXT, F.col("detail").alias("embed_error"))
+        refused = bought.apply(_checked(answers), mode="append").set_aside()
+    errors = refused.select(_TEXT, F.col("detail").alias("embed_error"))
     origin = F.when(F.isnotnull("stored"), "warehouse").when(F.isnotnull("embedding"), "service")
     return (
         texts.join(stored, _TEXT, "left")

@@ -13,11 +13,12 @@ from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 from tablevec.storage import materialize
 
+# A store's totals over the rows loaded before the progress mark, and its row count at the mark.
 _TOTALS = (
     "store_id bigint, total_sales decimal(38,2), valued_rows bigint, total_transactions bigint, "
-    "total_quantity bigint"
+    "total_quantity bigint, open_rows bigint"
 )
-_PROGRESS = "loaded_through"
+_PROGRESS = "closed_before"
 
 
 def advance_logistics(
@@ -26,29 +27,34 @@ def advance_logistics(
     """Add the rows loaded since the last call to the running totals and upsert their stores.
 
     Progress follows `loaded_at`, so late sales are picked up whatever their purchase date, and the
-    bound is pushed into the scan. The totals and the progress are committed together and last: a
-    run that stops earlier is simply repeated and writes the same vectors again.
+    bound is pushed into the scan. More rows may yet arrive with the latest load time, so its rows
+    count towards the vectors but are read again next time. The totals and the progress are
+    committed together and last: a run that stops earlier is simply repeated.
     """
     running = KeyedTable(table.spark, f"{table.path}/logistics_totals", _TOTALS, ["store_id"])
     rows = warehouse.table("store_transactions").where(F.isnotnull("store_id"))
     loaded_at = F.col("loaded_at")
     if progress := running.marks().get(_PROGRESS):
-        rows = rows.where(loaded_at > F.lit(progress).cast("timestamp_ntz"))
+        rows = rows.where(loaded_at >= F.lit(progress).cast("timestamp_ntz"))
     if loaded_before:
         rows = rows.where(loaded_at < F.lit(loaded_before).cast("timestamp_ntz"))
+    latest = rows.agg(F.max(loaded_at).cast("string")).first()[0]
+    reached = loaded_before or latest
+    is_open = (loaded_at >= F.lit(reached).cast("timestamp_ntz")).alias("is_open")
     added = materialize(
-        rows.groupBy("store_id").agg(*features.totals(), F.max(loaded_at).alias("loaded_at"))
+        rows.groupBy("store_id", is_open).agg(*features.totals(), F.count("*").alias("rows"))
     )
-    totals = running.stage(
-        running.read()
-        .join(added, "store_id", "left_semi")
-        .unionByName(added.drop("loaded_at"))
-        .groupBy("store_id")
-        .agg(*features.summed_totals())
-    )
-    change = table.load(STORE_LOGISTICS.check(features.store_rows(warehouse, totals.rows())))
-    if reached := added.agg(F.max(loaded_at).cast("string")).first()[0]:
-        running.commit(totals, {_PROGRESS: reached})
+    earlier = running.read().join(added, "store_id", "left_semi")
+    earlier = earlier.withColumns({"is_open": F.lit(False), "rows": -F.col("open_rows")})
+    parts = added.unionByName(earlier.drop("open_rows"))
+    summed = parts.groupBy("store_id").agg(*features.summed_totals(), F.sum("rows").alias("new"))
+    touched = summed.where(F.col("new") > 0).drop("new")
+    checked = STORE_LOGISTICS.check(features.store_rows(warehouse, touched))
+    change = table.load(checked, mode="append")
+    if latest:
+        closed = parts.where(~F.col("is_open")).groupBy("store_id").agg(*features.summed_totals())
+        still_open = added.where("is_open").select("store_id", F.col("rows").alias("open_rows"))
+        running.apply(closed.join(still_open, "store_id", "full"), {_PROGRESS: reached}, "append")
     return change
 
 

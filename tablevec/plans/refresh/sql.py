@@ -167,3 +167,25 @@ SELECT namespace_name, record_id,
 FROM (FROM expected EXCEPT SELECT namespace_name, record_id FROM {sql.LIVE_RECORDS})
 LEFT JOIN {_FETCHED_ROWS} fetched USING (namespace_name, record_id)
 """
+
+MAINTAIN_SHARED_INDEX = f"""
+WITH uploaded AS (
+    SELECT namespace_name AS sent_to, record_id, upload_id, metadata_json AS upload_metadata,
+           vector_values[1] AS slot_0, sent_at, sent_at >= '2024-11-01' AS is_late
+    FROM {sql.ACCEPTED_UPLOADS}
+), writes AS (
+    SELECT *, CASE WHEN is_late THEN sent_to
+                   WHEN sent_to = 'default_namespace' THEN 'product_descriptions_2024'
+                   WHEN sent_to = 'default' THEN 'salespersonnel-data'
+                   ELSE sent_to END AS namespace_name,
+           if(namespace_name = sent_to, 'uploaded', 'moved') AS origin, 2 * is_late::INT AS era
+    FROM uploaded
+    UNION ALL BY NAME
+    SELECT namespace_name, record_id, slot_0, 'built' AS origin, 1 AS era
+    FROM {_FETCHED_ROWS} WHERE reason IS NULL
+)
+SELECT namespace_name, record_id, origin, upload_id, upload_metadata, slot_0
+FROM writes WHERE era = 2 OR coalesce({sql.HAS_SOURCE}, true)
+QUALIFY row_number() OVER (
+    PARTITION BY namespace_name, record_id ORDER BY era DESC, sent_at DESC, upload_id DESC) = 1
+"""

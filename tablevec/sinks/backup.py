@@ -57,7 +57,7 @@ def restore_records(spark: SparkSession, path: str, index: str | None = None) ->
     lines = read("records", _LINE_SCHEMA).withColumnsRenamed(_COLUMNS_OF_FIELDS)
     records = join_dimension(lines, expected, "folder", "left", spread_by="record_id")
     table = VectorTable(spark, index, manifest["dimension"], manifest["metric"])
-    change = table.stage(check_records(records, table.dimension))
+    change = table.stage(table.stamped(check_records(records, table.dimension)))
     if change.has_aside:
         bad = change.set_aside().first()
         raise ValueError(f"record {bad.record_id!r} in {path} is damaged: {bad.reason}")

@@ -1,9 +1,8 @@
-"""Upserts and deletes by key on plain Parquet, which has no MERGE.
+"""Upserts and deletes by key on plain Parquet, as a staged write and one marker.
 
-A change is one ordinary partitioned write into a new folder, followed by a journal entry that
-lists the folder. So a change costs only its own rows, a stopped write is never seen, and a frame
-that was read before a change stays valid. Reading drops the rows that later folders replace, with
-an anti join on their keys. Nothing is ever removed from disk; see `KeyedTable.folders_in_use`.
+Rows are written to a new folder, and a marker file then names the folders that make up the table.
+So a stopped write is never seen, and a frame that was read before a change stays valid. A table has
+one writer at a time. Nothing is ever removed from disk; see `KeyedTable.folders_in_use`.
 """
 
 from __future__ import annotations
@@ -14,14 +13,15 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablevec.operators.joins import broadcast_if_small
 from tablevec.sources.warehouse import STRICT_FILES
-from tablevec.storage import Journal, folder_bytes, partition_values
+from tablevec.storage import Journal, partition_values
 
 # Optional columns of a change. A row with a `reason` is set aside and changes nothing.
 # `source_rows` is the number of input rows that the row stands for.
@@ -30,14 +30,22 @@ _CHANGE_COLUMNS = (
 )
 _DEFAULTS = {"is_deleted": "false", "source_rows": "1"}
 
+# The reason of a row that is in order but lost to a newer one. The table does not keep it.
+SUPERSEDED = "superseded"
+
 _PLAIN_NAME = "[a-z0-9][a-z0-9_-]{0,63}"
 _WHOLE_TABLE = "all"
-_ASIDE = "_aside"
+_ASIDE, _LOST, _DELETED = "_aside", "_superseded", "_deleted_"
+
+# A partition is compacted once it has had more appends than this.
+MAX_APPENDS = 16
 
-# Once a partition spans more folders than this, its recent ones are merged.
-MAX_FOLDERS = 16
+Marks = Mapping[str, int | float | str]
 
-Marks = Mapping[str, int | str]
+# How a change joins the stored rows. 'rewrite' copies the rows that it leaves alone, so that reads
+# stay plain scans. 'append' is for small, frequent upserts: it copies nothing, and reads drop the
+# replaced rows until the next rewrite or compaction. 'insert' is for rows known to be new.
+Mode = Literal["rewrite", "append", "insert"]
 
 
 def folder_name(value: Column) -> Column:
@@ -59,18 +67,30 @@ class Change:
 
     table: KeyedTable
     folder: str
-    partitions: Sequence[str]
-    has_aside: bool
+    parts: Sequence[str]
     # Figures about the change that the table's `history` keeps.
     summary: Mapping[str, int] | None = None
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that get rows."""
+        return [p for p in self.parts if not p.startswith((_ASIDE, _LOST, _DELETED))]
+
+    @property
+    def has_aside(self) -> bool:
+        """Whether any row was rejected."""
+        return _ASIDE in self.parts
+
     def rows(self) -> DataFrame:
-        """The upserts and deletes, as read back."""
-        return self.table._scan([self.table._rows_path(self.folder, p) for p in self.partitions])
+        """The upserts, as read back."""
+        return self.table._scan(self._paths(self.partitions))
 
     def set_aside(self) -> DataFrame:
-        """The rows that were set aside, as read back."""
-        return self.table._scan([self.table._aside_path(self.folder)] if self.has_aside else [])
+        """The rejected and superseded rows, as read back."""
+        return self.table._scan(self._paths([_ASIDE, _LOST]))
+
+    def _paths(self, parts: Collection[str]) -> list[str]:
+        return [f"{self.folder}/part={part}" for part in parts if part in self.parts]
 
 
 class KeyedTable:
@@ -94,11 +114,14 @@ class KeyedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Naming partitions keeps the others from being listed or scanned."""
-        return self._current(self._folders(partitions)).select(*self.columns)
+        marker = self._marker()
+        return self._rows(marker, _named(marker, partitions)).select(*self.columns)
 
-    def apply(self, changes: DataFrame, marks: Marks | None = None) -> Change:
+    def apply(
+        self, changes: DataFrame, marks: Marks | None = None, mode: Mode = "rewrite"
+    ) -> Change:
         """Upsert, delete and set aside rows in one step. A key may be changed once per call."""
-        return self.commit(self.stage(changes), marks)
+        return self.commit(self.stage(changes), marks, mode)
 
     def delete(self, keys: DataFrame) -> Change:
         """Take the rows with these keys out of the table."""
@@ -108,146 +131,163 @@ class KeyedTable:
         self, rows: DataFrame, partitions: Collection[str] | None = None, marks: Marks | None = None
     ) -> Change:
         """Make `rows` the content of the named partitions, or of the whole table."""
-        replaced = self._folders(partitions)
-        return self._commit(self.stage(rows), marks, replaced)
+        marker, change = self._marker(), self.stage(rows)
+        _rebase(marker, {*_named(marker, partitions), *change.partitions}, [change])
+        marker["aside"] += self._new_rejects(marker, change)
+        self._publish(marker, marks, None)
+        return change
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite partitions into one folder each, so that reading them needs no join."""
-        self._rewrite({p: f for p, f in self._folders(partitions).items() if len(f) > 1})
+        marker = self._marker()
+        scattered = [p for p in _named(marker, partitions) if len(_folders(marker, p)) > 1]
+        self._compact(marker, scattered)
+        self._publish(marker, None, None)
 
     def stage(self, changes: DataFrame) -> Change:
         """Write a change without showing it to readers. Columns that it lacks are null."""
-        values = {**_DEFAULTS, **{name: f"`{name}`" for name in changes.columns}}
-        rows = changes.selectExpr(
-            *[
-                f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
-                for f in self._schema
-            ]
-        )
         part = folder_name(F.col(self.partition_by)) if self.partition_by else F.lit(_WHOLE_TABLE)
         folder = uuid.uuid4().hex
         root = f"{self.path}/data/{folder}"
-        routed = rows.withColumn("part", F.when(F.col("reason").isNull(), part).otherwise(_ASIDE))
-        routed.write.partitionBy("part").parquet(root)
-        written = partition_values(self.spark, root, "part")
-        return Change(self, folder, [p for p in written if p != _ASIDE], _ASIDE in written)
-
-    def commit(self, change: Change, marks: Marks | None = None) -> Change:
-        """Show a staged change to readers. `marks` record progress in the same atomic step."""
-        self._commit(change, marks, {})
-        folders = self._folders(None)
-        crowded = [p for p in change.partitions if len(folders.get(p, ())) > MAX_FOLDERS]
-        self._rewrite({p: self._recent(p, folders[p]) for p in crowded})
+        part = (
+            F.when(F.col("reason") == SUPERSEDED, _LOST)
+            .when(F.isnotnull("reason"), _ASIDE)
+            .when(F.col("is_deleted"), F.concat(F.lit(_DELETED), part))
+            .otherwise(part)
+        )
+        self._conformed(changes).withColumn("part", part).write.partitionBy("part").parquet(root)
+        return Change(self, folder, partition_values(self.spark, root, "part"))
+
+    def commit(self, change: Change, marks: Marks | None = None, mode: Mode = "rewrite") -> Change:
+        """Show a staged change to readers. `marks` record progress in the same atomic step.
+
+        Partitions with deletes are always rewritten. A change that brings nothing new, such as
+        rejects that the table has already, makes no new version.
+        """
+        marker = self._marker()
+        deletes = [part for part in change.parts if part.startswith(_DELETED)]
+        rewritten = {part.removeprefix(_DELETED) for part in deletes}
+        rewritten.update(change.partitions if mode == "rewrite" else [])
+        if rewritten := rewritten & marker["base"].keys():
+            keys = self._scan(change._paths([*rewritten, *deletes])).select(self._key("changed"))
+            is_changed = F.struct(*self.key) == F.col("changed")
+            old = self._rows(marker, rewritten)
+            staying = old.join(broadcast_if_small(keys), is_changed, "left_anti")
+            _rebase(marker, rewritten, [self.stage(staying), change])
+        for partition in set(change.partitions) - rewritten:
+            place = "appended" if mode == "append" and partition in marker["base"] else "base"
+            marker[place].setdefault(partition, []).extend(change._paths([partition]))
+        self._compact(marker, [p for p, f in marker["appended"].items() if len(f) > MAX_APPENDS])
+        are_new = mode == "insert"
+        marker["aside"] += change._paths([_ASIDE]) if are_new else self._new_rejects(marker, change)
+        self._publish(marker, marks, change.summary)
         return change
 
     def version(self) -> int:
         """The number of commits so far."""
         return self._journal.version()
 
-    def history(self) -> dict[int, dict[str, int]]:
-        """The summaries that commits have brought, by version."""
-        entries = {n: self._journal.read(n) for n in range(1, self.version() + 1)}
+    def history(self, last: int = 100) -> dict[int, dict[str, int]]:
+        """The summaries that the `last` commits have brought, by version."""
+        entries = {n: self._journal.read(n) for n in range(1, self.version() + 1)[-last:]}
         return {n: entry["summary"] for n, entry in entries.items() if entry["summary"]}
 
-    def marks(self) -> dict[str, int | str]:
+    def marks(self) -> dict[str, int | float | str]:
         """The latest value of every progress mark."""
-        return self._journal.read()["marks"] if self.version() else {}
+        return self._marker()["marks"]
 
     def has_reached(self, marks: Marks) -> bool:
         """Whether each of these marks, or a later one, has been committed."""
         stored = self.marks()
         return all(name in stored and stored[name] >= value for name, value in marks.items())
 
-    def set_aside(self, after_version: int = 0) -> DataFrame:
-        """The rows that commits have set aside, with their stage and reason."""
-        return self._scan(self._aside_paths(after_version)).drop("is_deleted")
+    def set_aside(self) -> DataFrame:
+        """The rows that commits have rejected, with their stage and reason."""
+        return self._scan(self._marker()["aside"]).drop("is_deleted")
 
     def folders_in_use(self) -> list[str]:
         """The data folders that the table still needs. A retention policy may expire the others."""
-        return [*chain.from_iterable(self._paths(self._folders(None))), *self._aside_paths(0)]
-
-    def _commit(self, change: Change, marks: Marks | None, replaced: Mapping[str, list]) -> Change:
-        def advance(state: dict | None) -> dict:
-            state = state or {"folders": {}, "marks": {}}
-            folders = dict(state["folders"])
-            for partition in {*replaced, *change.partitions}:
-                current, old = folders.get(partition, []), replaced.get(partition, [])
-                start = current.index(old[0]) if old and old[0] in current else len(current)
-                if current[start : start + len(old)] != old:
-                    raise RuntimeError(f"another writer has rewritten {partition} of {self.path}")
-                new = [change.folder] if partition in change.partitions else []
-                # Changes that were committed during a rewrite stay on top of it.
-                folders[partition] = current[:start] + new + current[start + len(old) :]
-            return {
-                "folders": {partition: stack for partition, stack in folders.items() if stack},
-                "marks": {**state["marks"], **(marks or {})},
-                "aside": change.folder if change.has_aside else None,
-                "summary": change.summary,
-            }
-
-        if change.partitions or change.has_aside or marks or replaced:
-            self._journal.revise(advance)
-        return change
+        marker = self._marker()
+        used = [folder for partition in marker["base"] for folder in _folders(marker, partition)]
+        return [f"{self.path}/data/{folder}" for folder in [*used, *marker["aside"]]]
 
-    def _recent(self, partition: str, folders: list[str]) -> list[str]:
-        """The folders worth merging. Small changes never cause a large load to be rewritten."""
-        sizes = [folder_bytes(self.spark, self._rows_path(name, partition)) for name in folders]
-        start = 0
-        while start < len(folders) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        return folders[start:]
-
-    def _rewrite(self, folders: Mapping[str, list]) -> None:
-        """Merge the given folders per partition. Deletes are kept while older folders remain."""
-        if folders:
-            is_whole = folders.items() <= self._folders(None).items()
-            rows = self._current(folders) if is_whole else self._newest(self._paths(folders))
-            self._commit(self.stage(rows), None, folders)
-
-    def _current(self, folders: Mapping[str, list]) -> DataFrame:
-        """The live rows of partitions. Only those that span several folders need a join."""
-        stacks = self._paths(folders)
-        rows = self._scan([stack[0] for stack in stacks if len(stack) == 1])
-        if changed := [stack for stack in stacks if len(stack) > 1]:
-            rows = rows.union(self._newest(changed))
-        return rows.where(~F.col("is_deleted"))
-
-    def _newest(self, stacks: Sequence[Sequence[str]]) -> DataFrame:
-        """The rows whose key is in no later folder of their partition."""
-
-        def layer(number: int) -> DataFrame:
-            paths = [stack[number] for stack in stacks if number < len(stack)]
-            return self._scan(paths).withColumn("layer", F.lit(number))
-
-        layers = [layer(number) for number in range(max(map(len, stacks)))]
-        later = reduce(DataFrame.union, layers[1:]).select(
-            *[F.col(name).alias(f"later_{name}") for name in [*self.key, "layer"]]
+    def _conformed(self, changes: DataFrame) -> DataFrame:
+        values = {**_DEFAULTS, **{name: f"`{name}`" for name in changes.columns}}
+        return changes.selectExpr(
+            *[
+                f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                for f in self._schema
+            ]
         )
-        is_replaced = [F.col(name).eqNullSafe(F.col(f"later_{name}")) for name in self.key]
-        is_replaced.append(F.col("layer") < F.col("later_layer"))
-        return reduce(DataFrame.union, layers).join(later, is_replaced, "left_anti").drop("layer")
 
-    def _paths(self, folders: Mapping[str, list]) -> list[list[str]]:
-        """Per partition, its paths from oldest to newest."""
-        return [[self._rows_path(name, part) for name in names] for part, names in folders.items()]
+    def _marker(self) -> dict:
+        if version := self.version():
+            return self._journal.read(version)
+        return {"version": 0, "base": {}, "appended": {}, "aside": [], "marks": {}}
+
+    def _publish(self, marker: dict, marks: Marks | None, summary: Mapping | None) -> None:
+        marker["marks"].update(marks or {})
+        if marker != self._marker():
+            version = marker["version"] + 1
+            self._journal.append(marker | {"version": version, "summary": summary}, version)
+
+    def _compact(self, marker: dict, partitions: Sequence[str]) -> None:
+        if partitions:
+            _rebase(marker, partitions, [self.stage(self._rows(marker, partitions))])
+
+    def _new_rejects(self, marker: dict, change: Change) -> list[str]:
+        """The folders of those rejects of a change that the table does not have yet."""
+        if marker["aside"] and change.has_aside:
+            identity = F.md5(F.to_json(F.struct(*self.columns, "stage", "reason", "detail")))
+            known = self._scan(marker["aside"]).select(identity.alias("known")).distinct()
+            rejects = self._scan(change._paths([_ASIDE]))
+            change = self.stage(rejects.join(known, identity == F.col("known"), "left_anti"))
+        return change._paths([_ASIDE])
+
+    def _rows(self, marker: dict, partitions: Collection[str]) -> DataFrame:
+        """The live rows of partitions. Only those with appends need a join."""
+        base, appended = marker["base"], marker["appended"]
+        rows = self._scan([f for p in partitions if p not in appended for f in base[p]])
+        stacks = [[base[p], *([f] for f in appended[p])] for p in partitions if p in appended]
+        if not stacks:
+            return rows
+
+        def load(age: int) -> DataFrame:
+            folders = [folder for stack in stacks if age < len(stack) for folder in stack[age]]
+            return self._scan(folders).withColumn("load", F.lit(age))
+
+        loads = [load(age) for age in range(max(map(len, stacks)))]
+        later = reduce(DataFrame.union, loads[1:]).select(self._key("key"), "load")
+        later = later.toDF("later_key", "later_load")
+        is_replaced = (F.struct(*self.key) == F.col("later_key")) & F.expr("load < later_load")
+        live = reduce(DataFrame.union, loads).join(later, is_replaced, "left_anti")
+        return rows.union(live.drop("load"))
+
+    def _key(self, name: str) -> Column:
+        """The key as one value, in which nulls are equal."""
+        return F.struct(*self.key).alias(name)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        rows = self.spark.read.schema(self._schema).options(**STRICT_FILES).parquet(*paths)
+        # The constant filter lets the optimizer see that there are no rows.
+        return rows if paths else rows.where(F.lit(False))
 
-    def _folders(self, partitions: Collection[str] | None) -> dict[str, list[str]]:
-        folders = self._journal.read()["folders"] if self.version() else {}
-        if partitions is None:
-            return folders
-        return {p: folders[p] for p in map(_folder_name_of, partitions) if p in folders}
 
-    def _aside_paths(self, after_version: int) -> list[str]:
-        entries = map(self._journal.read, range(after_version + 1, self.version() + 1))
-        return [self._aside_path(entry["aside"]) for entry in entries if entry["aside"]]
+def _named(marker: dict, values: Collection[str] | None) -> list[str]:
+    """The stored partitions with these values, or all."""
+    names = marker["base"] if values is None else dict.fromkeys(map(_folder_name_of, values))
+    return [name for name in names if name in marker["base"]]
 
-    def _rows_path(self, folder: str, partition: str) -> str:
-        return f"{self.path}/data/{folder}/part={partition}"
 
-    def _aside_path(self, folder: str) -> str:
-        return self._rows_path(folder, _ASIDE)
+def _folders(marker: dict, partition: str) -> list[str]:
+    return marker["base"][partition] + marker["appended"].get(partition, [])
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).options(**STRICT_FILES).parquet(*paths)
-        # The constant filter lets the optimizer see that there are no rows.
-        return rows if paths else rows.where(F.lit(False))
+
+def _rebase(marker: dict, partitions: Collection[str], changes: Sequence[Change]) -> None:
+    """Let the partitions consist of just the rows of `changes`."""
+    for partition in partitions:
+        marker["base"].pop(partition, None)
+        marker["appended"].pop(partition, None)
+        if folders := [folder for change in changes for folder in change._paths([partition])]:
+            marker["base"][partition] = folders

@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import replace
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.vectors import DIMENSION, zero_pad
 from tablevec.operators.records import RECORD_KEY, check_records, keep_last
-from tablevec.sinks.keyed_table import Change, KeyedTable, Marks
+from tablevec.sinks.keyed_table import SUPERSEDED, Change, KeyedTable, Marks, Mode
 from tablevec.storage import create_document, output_folder, read_document
 
 log = logging.getLogger(__name__)
@@ -24,9 +25,18 @@ UPLOAD_ORDER = ("sent_at", "upload_id")
 
 _SCHEMA = (
     "namespace_name string, record_id string, vector_values array<double>, metadata_json string, "
-    "sent_at timestamp_ntz, upload_id bigint"
+    "sent_at timestamp_ntz, upload_id bigint, run_time timestamp_ntz, is_removed boolean"
 )
-_SUPERSEDED = "superseded"
+
+
+def write_order() -> Column:
+    """Where a row of `VectorTable.entries` stands among all writes to its key.
+
+    What a job built, restored or removed comes after every upload sent before the job's run time,
+    and before all others.
+    """
+    upload = F.when(F.isnull("run_time"), F.col("upload_id"))
+    return F.struct(F.coalesce("run_time", "sent_at").alias("time"), upload.alias("upload"))
 
 
 class RunCounts(NamedTuple):
@@ -47,6 +57,9 @@ class VectorTable(KeyedTable):
     A store's vector is a few figures and 1,500 zeros, so trailing zeros need not be stored.
     `records` returns whole vectors; `read` returns them as stored, which is enough for lengths,
     leading slots and moves between tables.
+
+    Builds and removals happen now and displace whatever is stored. Given a `run_time` in UTC, they
+    count as of then instead and leave later writes alone.
     """
 
     def __init__(
@@ -55,11 +68,13 @@ class VectorTable(KeyedTable):
         path: str | None = None,
         dimension: int = DIMENSION,
         metric: str = METRIC,
+        run_time: str | None = None,
     ):
         path = output_folder(spark, path, "index")
         super().__init__(spark, path, _SCHEMA, RECORD_KEY, partition_by="namespace_name")
         self.dimension = dimension
         self.metric = metric
+        self.run_time = run_time
         wanted, spec = {"dimension": dimension, "metric": metric}, f"{path}/spec.json"
         if read_document(spark, spec) is None:
             create_document(spark, spec, wanted)
@@ -73,69 +88,119 @@ class VectorTable(KeyedTable):
             raise FileNotFoundError(f"there is no vector table at {path}")
         return cls(spark, path)
 
+    def entries(self, namespaces: Collection[str] | None = None) -> DataFrame:
+        """The last write to each key, with its `run_time` and whether the record `is_removed`."""
+        return super().read(namespaces)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current records of some or all namespaces, as they are stored."""
+        return self.entries(partitions).where(F.isnull("is_removed")).drop("run_time", "is_removed")
+
     def records(self, namespaces: Collection[str] | None = None) -> DataFrame:
         """The current records with all their slots."""
         vector = zero_pad(F.col("vector_values"), self.dimension)
         return self.read(namespaces).withColumn("vector_values", vector)
 
-    def rejects(self, after_version: int = 0) -> DataFrame:
-        """The rows that loads could not turn into records, with their stage and reason."""
-        return self.set_aside(after_version).where(F.col("reason") != _SUPERSEDED)
+    def rejects(self) -> DataFrame:
+        """The rows that loads could not turn into records, once each, with stage and reason."""
+        return self.set_aside().drop("run_time", "is_removed")
+
+    def is_after_run(self) -> Column:
+        """Whether a row of `entries` was written after the run time, if one is given."""
+        if self.run_time is None:
+            return F.lit(False)
+        own = F.struct(self._time().alias("time"), F.lit(None).cast("long").alias("upload"))
+        return write_order() > own
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as written by this run. Rejects stay unmarked, so that they repeat exactly."""
+        is_good = F.isnull("reason") if "reason" in rows.columns else F.lit(True)
+        return rows.withColumn("run_time", F.when(is_good, self._time()))
+
+    def removals(self, keys: DataFrame) -> DataFrame:
+        """Rows that remove these records. They stay, so that no earlier upload can revive one."""
+        return self.stamped(keys.select(*RECORD_KEY, F.lit(True).alias("is_removed")))
+
+    def delete(self, keys: DataFrame) -> Change:
+        """Remove the records with these keys."""
+        return self.apply(self.removals(keys))
 
     def load(
-        self, checked: DataFrame, marks: Marks | None = None, audit: Audit | None = None
+        self,
+        checked: DataFrame,
+        marks: Marks | None = None,
+        audit: Audit | None = None,
+        mode: Mode = "rewrite",
     ) -> Change:
-        """Upsert checked records and keep their rejects, in one pass and one commit.
+        """Upsert checked records that a job has built and keep their rejects, in one commit.
 
         The `RunCounts` are logged and kept in the table's `history`. `audit` sees them before any
         reader sees the records, and stops the load by raising.
         """
-        change = self.stage(checked)
-        counts = RunCounts(*run_counts(change).first())
-        if audit:
-            audit(counts)
-        self.commit(replace(change, summary=counts._asdict()), marks)
-        log.info("%s: fetched %d, rejected %d, superseded %d, written %d", self.path, *counts)
-        return change
+        built = self._conformed(self.stamped(checked))
+        if self.run_time is not None:
+            built = self._unless_outdated(built, F.col("stored") > write_order())
+        return self._write(built, marks, audit, mode)
 
     def merge(self, uploads: DataFrame, marks: Marks | None = None) -> Change:
-        """Check ready-made records and upsert those that are newer than the stored ones.
+        """Check ready-made records and append those that are newer than their key's last write.
 
         The result does not depend on how uploads are ordered, repeated or split over calls.
         """
         incoming = keep_last(check_records(uploads, self.dimension), RECORD_KEY, UPLOAD_ORDER)
-        stored = (
-            self.read()
-            .join(uploads.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_semi")
-            .select(*RECORD_KEY, F.lit("").alias("apart"), F.struct(*UPLOAD_ORDER).alias("stored"))
+        decided = self._unless_outdated(self._conformed(incoming), F.col("stored") >= write_order())
+        return self._write(decided, marks, None, "append")
+
+    def pending(self, uploads: DataFrame) -> DataFrame:
+        """The uploads that `merge` has neither rejected nor outlived. Deciding reads no vector."""
+        stored = self.entries().select(self._key("key"), write_order().alias("stored"))
+        sent = F.struct(F.col("sent_at").alias("time"), F.col("upload_id").alias("upload"))
+        is_outdated = (F.struct(*RECORD_KEY) == F.col("key")) & (F.col("stored") >= sent)
+        unseen = uploads.join(self.rejects().select("upload_id"), "upload_id", "left_anti")
+        return unseen.join(stored, is_outdated, "left_anti")
+
+    def _time(self) -> Column:
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        return F.lit(self.run_time or now).cast("timestamp_ntz")
+
+    def _unless_outdated(self, incoming: DataFrame, is_outdated: Column) -> DataFrame:
+        """Mark as superseded the rows that are outdated by their key's `stored` write order."""
+        stored = self.entries().select(
+            *RECORD_KEY, F.lit(0).alias("apart"), write_order().alias("stored")
         )
         # Any number of rejects may share an id. Joining them under their own upload spreads them
         # over the tasks and matches nothing.
-        apart = F.when(F.col("reason").isNull(), "").otherwise(F.col("upload_id").cast("string"))
+        apart = F.when(F.isnull("reason"), 0).otherwise(F.hash("upload_id").bitwiseOR(1))
         compared = incoming.withColumn("apart", apart).join(stored, [*RECORD_KEY, "apart"], "left")
-        is_outdated = (F.col("stored") >= F.struct(*UPLOAD_ORDER)).eqNullSafe(True)
-        decided = compared.withColumns(
+        has_lost = is_outdated.eqNullSafe(True)
+        return compared.withColumns(
             {
-                "reason": F.when(is_outdated, _SUPERSEDED).otherwise(F.col("reason")),
-                "vector_values": F.when(~is_outdated, F.col("vector_values")),
+                "reason": F.when(has_lost, SUPERSEDED).otherwise(F.col("reason")),
+                "vector_values": F.when(~has_lost, F.col("vector_values")),
             }
         )
-        return self.load(decided, marks)
+
+    def _write(
+        self, rows: DataFrame, marks: Marks | None, audit: Audit | None, mode: Mode
+    ) -> Change:
+        seen = Observation()
+        change = self.stage(rows.observe(seen, *_counts()))
+        counts = RunCounts(**seen.get) if change.parts else RunCounts(0, 0, 0, 0)
+        if audit:
+            audit(counts)
+        self.commit(replace(change, summary=counts._asdict()), marks, mode)
+        log.info("%s: fetched %d, rejected %d, superseded %d, written %d", self.path, *counts)
+        return change
 
 
 def run_counts(change: Change, *by: str) -> DataFrame:
     """The `RunCounts` of a load, overall or per value of the columns `by`. Reads no vectors."""
-    is_written = F.col("reason").isNull()
+    return change.rows().union(change.set_aside()).groupBy(*by).agg(*_counts())
+
+
+def _counts() -> list[Column]:
+    written = F.count_if(F.isnull("reason"))
     fetched = F.zeroifnull(F.sum("source_rows"))
-    rejected = F.zeroifnull(F.sum(F.when(F.col("reason") != _SUPERSEDED, F.col("source_rows"))))
-    return (
-        change.rows()
-        .union(change.set_aside())
-        .groupBy(*by)
-        .agg(
-            fetched.alias("fetched"),
-            rejected.alias("rejected"),
-            (fetched - rejected - F.count_if(is_written)).alias("superseded"),
-            F.count_if(is_written).alias("written"),
-        )
-    )
+    rejected = F.zeroifnull(F.sum(F.when(F.col("reason") != SUPERSEDED, F.col("source_rows"))))
+    counts = [fetched, rejected, fetched - rejected - written, written]
+    return [count.alias(name) for count, name in zip(counts, RunCounts._fields)]

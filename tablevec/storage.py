@@ -9,7 +9,7 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +62,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under a folder."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which a write partitioned by `column` has made folders under `path`."""
     files, location = _locate(spark, path)
@@ -132,17 +126,10 @@ class Journal:
             raise FileNotFoundError(f"nothing is stored in {self.folder}")
         return document
 
-    def append(self, document: dict) -> None:
-        """Make `document` current."""
-        self.revise(lambda _: document)
-
-    def revise(self, change: Callable[[dict | None], dict]) -> None:
-        """Make `change(current)` current, starting over if another writer got there first."""
-        while True:
-            version = self.version()
-            document = change(self.read(version) if version else None)
-            if create_document(self.spark, self._path(version + 1), document):
-                return
+    def append(self, document: dict, version: int | None = None) -> None:
+        """Make `document` current, as the next or the given `version`. Raises if it is taken."""
+        if not create_document(self.spark, self._path(version or self.version() + 1), document):
+            raise RuntimeError(f"another writer has changed {self.folder}")
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:010d}.json"

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.operators.joins import broadcast_if_small
 from tablevec.plans import features
 from tablevec.plans.refresh import jobs
 from tablevec.plans.refresh.audits import SALE_COLUMNS
@@ -23,7 +22,7 @@ from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 from tablevec.storage import materialize, output_folder
 from tablevec.streaming.runner import Pace, run_stream
 
-_SALES_SCHEMA = f"{SCHEMAS['store_transactions']}, batch string, sale_count bigint, month date"
+_SALES_SCHEMA = f"{SCHEMAS['store_transactions']}, batch string, sale_count bigint"
 _DAILY_SCHEMA = (
     "region_id bigint, purchase_date date, sale_count bigint, total_sales decimal(28,2), "
     "total_quantity bigint"
@@ -89,7 +88,8 @@ def stream_salesrep_vectors(
 
 def sales_ledger(spark: SparkSession, folder: str) -> KeyedTable:
     """The distinct timely sales behind a daily volume table; `set_aside` has the untimely rows."""
-    return KeyedTable(spark, f"{folder}/sales", _SALES_SCHEMA, [*SALE_COLUMNS, "batch"], "month")
+    key = [*SALE_COLUMNS, "batch"]
+    return KeyedTable(spark, f"{folder}/sales", _SALES_SCHEMA, key, "purchase_date")
 
 
 def stream_daily_region_volume(
@@ -102,7 +102,8 @@ def stream_daily_region_volume(
     """Track daily sales per region, dropping reloaded rows and setting untimely ones aside.
 
     A copy may come in any later batch, so streaming state would have to hold every sale for ever.
-    Sales are upserted into a ledger by month instead, and each batch sums up only its own days.
+    Sales are kept in a ledger by day instead. A batch reads only its own days of it, and adds the
+    sales that it does not find there to the stored totals.
     """
     warehouse = open_warehouse(spark, source)
     folder = output_folder(spark, output, "region-volume")
@@ -116,23 +117,27 @@ def stream_daily_region_volume(
     }
 
     def apply_batch(batch: DataFrame, marks: Marks) -> None:
-        change = ledger.stage(_as_sales(batch, str(marks), max_delay_days))
-        if not ledger.has_reached(marks):
-            ledger.commit(change, marks)
-        days = broadcast_if_small(materialize(change.rows().select("purchase_date").distinct()))
-        volume = (
-            ledger.read(change.partitions)
-            .join(days, "purchase_date", "left_semi")
-            .groupBy("store_id", "purchase_date")
-            .agg(*[F.sum(value).alias(name) for name, value in figures.items()])
-            .join(warehouse.table("stores"), "store_id", "left")
-            .groupBy(*daily.key)
-            .agg(*[F.sum(name).alias(name) for name in figures])
-        )
-        daily.apply(volume, marks)
+        arrived = materialize(_as_sales(batch, str(marks), max_delay_days))
+        is_timely = F.isnull("reason")
+        days = arrived.where(is_timely).select(F.col("purchase_date").cast("string")).distinct()
+        sale = F.struct(*ledger.key, "loaded_at")
+        known = ledger.read([day for (day,) in days.collect()]).select(sale.alias("known"))
+        unseen = arrived.join(known, sale == F.col("known"), "left_anti")
+        if not daily.has_reached(marks):
+            added = (
+                unseen.where(is_timely)
+                .groupBy("store_id", "purchase_date")
+                .agg(*[F.sum(value).alias(name) for name, value in figures.items()])
+                .join(warehouse.table("stores"), "store_id", "left")
+                .select(*daily.columns)
+            )
+            per_day = daily.read().union(added).groupBy(*daily.key)
+            daily.replace(per_day.agg(*[F.sum(name).alias(name) for name in figures]), marks=marks)
+        by_day = unseen.withColumn("day", F.when(is_timely, F.col("purchase_date")))
+        ledger.apply(by_day.hint("rebalance", "day"), marks, "insert")
 
     stream = warehouse.stream("store_transactions", pace.files_per_batch)
-    run_stream(stream, "region-volume", daily, apply_batch, pace)
+    run_stream(stream, "region-volume", ledger, apply_batch, pace)
     return daily.read()
 
 
@@ -157,12 +162,10 @@ def _as_sales(rows: DataFrame, batch_name: str, max_delay_days: int) -> DataFram
             {
                 "batch": F.when(~has_id, batch_name),
                 "sale_count": F.when(has_id, 1).otherwise(F.col("source_rows")),
-                "month": F.trunc("purchase_date", "month"),
                 "stage": F.when(is_untimely, "timeliness"),
                 "reason": F.when(is_untimely, "untimely"),
             }
         )
-        .hint("rebalance", "month")
     )
 
 
@@ -178,7 +181,7 @@ def _keep_current(
 
     def apply_batch(changed: DataFrame, marks: Marks) -> None:
         # Computed whole first: a join with an empty table could skip the state's update.
-        table.load(job.check(job.fetch(warehouse, materialize(changed))), marks)
+        table.load(job.check(job.fetch(warehouse, materialize(changed))), marks, mode="append")
 
     rows = warehouse.stream("store_transactions", pace.files_per_batch)
     totals = running_totals(rows, job.layout.id_column, distinct)

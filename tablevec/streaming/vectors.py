@@ -82,7 +82,7 @@ def stream_product_vectors(
                 embed_failed=~is_searchable(F.col("embedding")),
                 outdated_text=~F.col("input_text").eqNullSafe(F.col("description")),
             )
-            table.load(checked, marks)
+            table.load(checked, marks, mode="append")
         enters_or_leaves = met.where(~is_pair | F.col("has_waited")).select(
             "product_id",
             is_pair.alias("is_deleted"),

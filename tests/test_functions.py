@@ -100,6 +100,7 @@ def test_metadata_parses_exactly_when_a_strict_parser_finds_one_object(spark):
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
     texts += [whole + tail for tail in (" \n", " x", "]", "}", ",", ",{}", ",{}]", whole)]
+    texts += ['{"x": {"a": 1, "a": 2}}', json.dumps({'😀":,': '\\"' * 20_000}, ensure_ascii=False)]
     texts += ["{}", "[]", f"[{whole}]", "null", '""', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     texts += ['{"a": 1, "a": 2}', '{"a": "\t"}', '{"a": 1} // note', "﻿{}"]
 
@@ -111,7 +112,10 @@ def test_metadata_parses_exactly_when_a_strict_parser_finds_one_object(spark):
         return value if isinstance(value, dict) else None
 
     found = evaluate(spark, "string", texts, lambda text: F.to_json(metadata.parse_object(text)))
-    parsed = {text: entries and json.loads(entries) for text, entries in zip(texts, found)}
+    parsed = {
+        text: entries and {key: json.loads(raw) for key, raw in json.loads(entries).items()}
+        for text, entries in zip(texts, found)
+    }
     assert parsed == {text: strictly(text) for text in texts}
 
 

@@ -34,13 +34,12 @@ def run_roughly(spark, tmp_path, monkeypatch, configured):
         parts = {n: random.Random(n).sample(AWKWARD[n], len(AWKWARD[n])) for n in streamed}
         first_parts = {name: rows[0::3] for name, rows in parts.items()}
         folder = write_warehouse(tmp_path / "tables", **AWKWARD | first_parts)
-        commit = KeyedTable._commit
+        commit = KeyedTable._publish
 
-        def crash_in_second_batch(table, change, marks, replaced):
-            commit(table, change, marks, replaced)
+        def crash_in_second_batch(table, marker, marks, summary):
+            commit(table, marker, marks, summary)
             if 1 in (marks or {}).values():
                 raise OSError("power cut")
-            return change
 
         with configured({"spark.sql.shuffle.partitions": "2"}):
             job(spark, folder, target)
@@ -48,7 +47,7 @@ def run_roughly(spark, tmp_path, monkeypatch, configured):
                 for name, rows in parts.items():
                     add_file(folder, name, rows[start::3])
             with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-                patch.setattr(KeyedTable, "_commit", crash_in_second_batch)
+                patch.setattr(KeyedTable, "_publish", crash_in_second_batch)
                 job(spark, folder, target, pace=Pace(files_per_batch=1))
             result = job(spark, folder, target, pace=Pace(files_per_batch=1))
         assert_same_rows(rows_of(result), run_sql(folder, getattr(sql, job.__name__.upper())))
@@ -77,6 +76,24 @@ def test_untimely_rows_are_set_aside_once(spark, run_roughly):
     assert dict(tuples_of(counts)) == {1: 1, 7: 2, 21: 1, 22: 1, None: 2}
 
 
+def test_a_batch_reads_only_its_own_days_of_the_ledger(spark, tmp_path, monkeypatch):
+    days = [f"2024-01-0{n}" for n in range(1, 6)]
+    sales = [sale(n, 1, 7, 10, 1, day, day) for n, day in enumerate(days)]
+    folder = write_warehouse(tmp_path / "tables", store_transactions=sales)
+    transactions.stream_daily_region_volume(spark, folder, f"{tmp_path}/target")
+    add_file(folder, "store_transactions", [sales[2], sale(9, 1, 7, 10, 1, days[2], days[2])])
+    read, files = KeyedTable.read, []
+
+    def noting(table, partitions=None):
+        files.extend(read(table, partitions).inputFiles())
+        return read(table, partitions)
+
+    monkeypatch.setattr(KeyedTable, "read", noting)
+    daily = transactions.stream_daily_region_volume(spark, folder, f"{tmp_path}/target")
+    assert [row[1] for row in tuples_of(daily, "purchase_date", "sale_count")] == [1, 1, 2, 1, 1]
+    assert [days[2] in file for file in files if "/sales/" in file] == [True]
+
+
 def test_damaged_uploads_are_quarantined_once(spark, run_roughly):
     rejects = VectorTable(spark, run_roughly(vectors.stream_upsert_uploads)).rejects()
     assert tuples_of(rejects, "upload_id") == [(n,) for n in (3, 10, 11, 12, 13, 14, 15, 16)]

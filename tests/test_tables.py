@@ -15,7 +15,7 @@ from tablevec.sinks.backup import export_records, restore_records
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable, run_counts
 from tablevec.sources.warehouse import read_table
-from tablevec.storage import Journal, create_document, output_folder, read_document, shared_root
+from tablevec.storage import create_document, output_folder, read_document, shared_root
 from tests.support import plan_of, tuples_of
 from tests.warehouses import AWKWARD
 
@@ -73,32 +73,21 @@ def test_failed_and_uncommitted_writes_never_show(table, rows):
     assert len(table.folders_in_use()) == 1
 
 
-def test_a_busy_partition_is_compacted_and_others_are_left_alone(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
-    table.apply(rows(("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")))
-    quiet_files = table.read(["b"]).inputFiles()
-    table.delete(rows(("a", 1, None)))
-    assert "Join" in plan_of(table.read())
-    table.apply(rows(("a", 2, "new")))
-    assert "Join" not in plan_of(table.read())
-    assert tuples_of(table.read()) == [("a", 2, "new"), ("b", 1, "old")]
-    assert table.read(["b"]).inputFiles() == quiet_files
-
-
-def test_small_changes_are_merged_without_rewriting_a_large_load(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
-    table.apply(spark.range(1000).selectExpr("'a' AS area", "id", "md5(string(id)) AS value"))
-    (large,) = table.folders_in_use()
-    table.delete(rows(("a", 0, None), ("a", 1, None)))
-    for value in ("first", "second"):
-        table.apply(rows(("a", 1, value)))
-    assert len(table.folders_in_use()) == 2 and table.folders_in_use()[0] == large
-    assert tuples_of(table.read().where("id < 2")) == [("a", 1, "second")]
+def test_appends_copy_nothing_until_a_partition_is_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_APPENDS", 2)
+    table.apply(rows(("a", 1, "old"), ("a", None, "old"), ("b", 1, "old")))
+    first_files, quiet_files = table.read().inputFiles(), table.read(["b"]).inputFiles()
+    for number, value in enumerate(["first", "second", "third", "fourth"]):
+        table.apply(rows(("a", None, value)), mode="append")
+        assert tuples_of(table.read()) == [("a", 1, "old"), ("a", None, value), ("b", 1, "old")]
+        assert (set(first_files) <= set(table.read().inputFiles())) == (number < 2)
+        assert ("Join" in plan_of(table.read())) == (number != 2)
     table.compact()
-    assert len(table.folders_in_use()) == 1 and table.read().count() == 999
+    assert "Join" not in plan_of(table.read()) and len(table.folders_in_use()) == 2
+    assert table.read(["b"]).inputFiles() == quiet_files
 
 
-def test_a_change_during_a_compaction_is_not_lost(spark, table, rows, monkeypatch):
+def test_a_second_writer_is_an_error_and_loses_nothing(spark, table, rows, monkeypatch):
     table.apply(rows(("a", 1, "first")))
     table.apply(rows(("a", 2, "first")))
     other_writer, stage = KeyedTable(spark, table.path, SCHEMA, table.key, "area"), table.stage
@@ -108,22 +97,11 @@ def test_a_change_during_a_compaction_is_not_lost(spark, table, rows, monkeypatc
         return stage(changes)
 
     monkeypatch.setattr(table, "stage", interrupted)
-    table.compact()
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.compact()
     assert tuples_of(table.read()) == [("a", 1, "second"), ("a", 2, "first")]
 
 
-def test_a_journal_entry_that_loses_a_race_is_made_again(spark, tmp_path):
-    journal, rival = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
-
-    def count_up(current):
-        if rival.version() < 5:
-            rival.append({"count": 10 * (rival.version() + 1)})
-        return {"count": (current or {"count": 0})["count"] + 1}
-
-    journal.revise(count_up)
-    assert (Journal(spark, str(tmp_path)).version(), journal.read()) == (6, {"count": 51})
-
-
 def test_documents_are_never_overwritten(spark, tmp_path):
     path = f"{tmp_path}/a b/note.json"
     assert [create_document(spark, path, {"é": n}) for n in (1, 2)] == [True, False]
@@ -154,9 +132,9 @@ def test_merging_does_not_depend_on_order_or_repeats(spark, awkward):
     files, version = sorted(table.read().inputFiles()), table.version()
     fetched, rejected, superseded, written = run_counts(table.merge(uploads)).first()
     assert (fetched, rejected, superseded, written) == (uploads.count(), 8, fetched - 8, 0)
-    assert sorted(table.read().inputFiles()) == files
-    assert tuples_of(table.read()) == tuples_of(live_records(uploads), *table.columns)
-    assert dict(tuples_of(table.rejects(version), "upload_id", "reason")) == {
+    assert (sorted(table.read().inputFiles()), table.version()) == (files, version)
+    assert tuples_of(table.read()) == tuples_of(live_records(uploads), *table.read().columns)
+    assert dict(tuples_of(table.rejects(), "upload_id", "reason")) == {
         3: "non_finite",
         10: "no_namespace",
         11: "no_namespace",

@@ -177,10 +177,10 @@ def test_incremental_refresh_counts_each_row_once_through_a_crash(spark, tmp_pat
     add_file(folder, "store_transactions", [sale(1, 2, 7, 10, 1, "2023-01-01", "2024-02-01")])
     commit = KeyedTable.commit
 
-    def crash_after_the_vectors(self, change, marks=None):
+    def crash_after_the_vectors(self, change, marks, mode):
         if marks:
             raise OSError("power cut")
-        return commit(self, change, marks)
+        return commit(self, change, marks, mode)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "commit", crash_after_the_vectors)
@@ -192,6 +192,17 @@ def test_incremental_refresh_counts_each_row_once_through_a_crash(spark, tmp_pat
     assert stored == [("1", [3, 20, 6, 10]), ("2", [2, 30, 6, 10])]
 
 
+def test_incremental_refresh_finds_a_later_file_with_the_same_load_time(spark, tmp_path):
+    folder, table = write_warehouse(tmp_path, stores=HAND_WORKED["stores"]), VectorTable(spark)
+    loads = [(1, "2024-02-01"), (1, "2024-02-01"), (2, "2024-02-02"), (1, "2024-02-02")]
+    for store, loaded_at in loads:
+        add_file(folder, "store_transactions", [sale(1, store, 7, 10, 1, "2024-01-01", loaded_at)])
+        change = advance_logistics(open_warehouse(spark, folder), table)
+        assert tuples_of(change.rows(), "record_id") == [(str(store),)]
+    stored = tuples_of(table.read(), "record_id", "vector_values")
+    assert stored == [("1", [3, 10, 3, 10]), ("2", [1, 10, 1, 10])]
+
+
 def test_one_month_of_history_can_be_replaced_alone(spark, hand_worked, empty, tmp_path):
     backfill_store_feature_history(spark, hand_worked, str(tmp_path))
     backfill_store_feature_history(spark, empty, str(tmp_path), "2024-02", "2024-02")
