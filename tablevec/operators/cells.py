@@ -11,6 +11,7 @@ that. So visiting all cells within a margin of r finds everything within distanc
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tablevec.functions import matrices
 from tablevec.functions.numbers import hash_fraction
 from tablevec.operators.joins import collect_if_small, join_dimension
+from tablevec.operators.ranking import top_k
 from tablevec.operators.tiles import ddl, meet_by_shuffle, rows_by_cell
 from tablevec.storage import materialize
 
@@ -36,7 +38,6 @@ WIDE_CELL_ROWS = 1024
 # A cell is split when it has this many times the rows that are aimed for.
 _SLACK = 4
 _FAN_OUT = 256
-_MAX_DEPTH = 8
 
 # Centres are placed using this many rows each, and dropped if they attract almost none of them.
 # That shapes the cells only: every row is then assigned to one.
@@ -44,8 +45,7 @@ _ROWS_PER_CENTRE = 32
 _FEWEST_PER_CENTRE = 4
 _PLACEMENT_STEPS = 8
 
-# Reaches for the nearest cell alone, and for all cells: no unit vectors are further apart than 2.
-NEAREST_ONLY = -1.0
+# The reach for all cells: no unit vectors are further apart than 2.
 EVERYWHERE = 4.0
 
 SPLIT_SCHEMA = "cell string, centres array<binary>"
@@ -66,6 +66,19 @@ def chord(score: Column | float) -> Column:
     return F.sqrt(F.greatest(2 - 2 * (F.lit(score) - matrices.SCORE_STEP), F.lit(0.0)))
 
 
+def crowded_cells(members: DataFrame, cell_rows: int) -> DataFrame:
+    """The cells that are due to be split, with their `count`."""
+    return members.groupBy("cell").count().where(F.col("count") > _SLACK * cell_rows)
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """Which children a row enters: its `nearest` few, that `to_home`, or else all within reach."""
+
+    nearest: int = 0
+    to_home: bool = False
+
+
 @dataclass(frozen=True)
 class CellTree:
     """Routes rows that have a `vector` and a root `cell` to the leaves.
@@ -77,23 +90,33 @@ class CellTree:
     levels: Sequence[DataFrame]
 
     @classmethod
-    def grow(cls, items: DataFrame, cell_rows: int = CELL_ROWS) -> tuple[CellTree, DataFrame]:
-        """A tree for `items`, which have a unique `item_id`, and those items in their leaves.
+    def grow(
+        cls, items: DataFrame, cell_rows: int = CELL_ROWS, split_root: bool = False
+    ) -> tuple[CellTree, DataFrame]:
+        """A tree below the cells of `items`, which have a unique `item_id`, and them in its leaves.
 
-        Equal vectors cannot be parted, so a leaf may stay large; tiles take care of that.
+        Equal vectors cannot be parted, so a leaf may stay large; tiles take care of that. With
+        `split_root` even a few items are split, so that small and large tables are searched alike.
         """
         levels, members = [], materialize(items)
-        for depth in range(_MAX_DEPTH):
-            level = _split(members, cell_rows, depth)
+        for depth in itertools.count():
+            level = _split(members, cell_rows, depth, every=split_root and not depth)
             if level is None:
-                break
+                return cls(levels), members
             levels.append(level)
             members = cls([level]).place(members)
-        return cls(levels), members
 
     def place(self, items: DataFrame) -> DataFrame:
         """Each row in the one leaf that it belongs to."""
-        return self.visit(items, F.lit(NEAREST_ONLY)).drop("margin")
+        return self.nearest(items, 1)
+
+    def nearest(self, rows: DataFrame, count: int, row_id: str | None = None) -> DataFrame:
+        """Each row in the `count` leaves with the nearest centres. Several need a `row_id`."""
+        return self._send(rows, F.lit(0), F.lit(None), _Walk(nearest=count), row_id).drop("margin")
+
+    def margin_to(self, rows: DataFrame, leaf: Column) -> DataFrame:
+        """Add each row's `margin` to one leaf, following only the path there."""
+        return self._send(rows, F.lit(0), leaf, _Walk(to_home=True))
 
     def visit(self, queries: DataFrame, reach: Column) -> DataFrame:
         """One row per query and leaf within `reach`, with the `margin` to that leaf."""
@@ -109,16 +132,26 @@ class CellTree:
         rows = members.withColumns({"home": F.col("cell"), "cell": root})
         return self._send(rows, distance, F.col("home"))
 
-    def _send(self, rows: DataFrame, reach: Column, home: Column) -> DataFrame:
+    def _send(
+        self,
+        rows: DataFrame,
+        reach: Column,
+        home: Column,
+        way: _Walk = _Walk(),
+        row_id: str | None = None,
+    ) -> DataFrame:
         rows = rows.withColumn("margin", F.lit(0.0))
         if not self.levels:
             return materialize(rows)
         rows = rows.withColumns({"_reach": reach.cast("double"), "_home": home.cast("string")})
         depth, centres = self._top
         if depth:
-            rows = _follow(_route_by_broadcast(rows, centres))
+            rows = _follow(_route_by_broadcast(rows, centres, way))
         for level in self.levels[depth:]:
-            rows = _follow(_route_by_shuffle(rows, level))
+            rows = _follow(_route_by_shuffle(rows, level, way))
+            if way.nearest > 1:
+                order = [F.asc("margin"), F.asc("cell")]
+                rows = materialize(top_k(rows, [row_id], order, way.nearest).drop("hit_rank"))
         return rows.drop("_reach", "_home")
 
     @cached_property
@@ -131,21 +164,21 @@ class CellTree:
         return 0, None
 
 
-def _route_by_broadcast(rows: DataFrame, centres: Broadcast) -> DataFrame:
+def _route_by_broadcast(rows: DataFrame, centres: Broadcast, way: _Walk) -> DataFrame:
     """Add the `_route` through several levels at once. Only cell names come back from Python."""
 
     @F.arrow_udf(_ROUTE)
     def route(inputs: pa.Array) -> pa.Array:
-        return _routes(pa.Table.from_struct_array(inputs), centres.value)
+        return _routes(pa.Table.from_struct_array(inputs), centres.value, way)
 
     return rows.withColumn("_route", route(F.struct(*_ROUTE_INPUTS)))
 
 
-def _route_by_shuffle(rows: DataFrame, level: DataFrame) -> DataFrame:
+def _route_by_shuffle(rows: DataFrame, level: DataFrame, way: _Walk) -> DataFrame:
     """Add the `_route` through one level of any size; null for rows whose cell it leaves whole."""
 
     def route(block: pa.Table, splits: pa.Table) -> pa.Table:
-        return block.append_column("_route", _routes(block, _centres(splits)))
+        return block.append_column("_route", _routes(block, _centres(splits), way))
 
     numbered = rows.withColumn("_row", F.xxhash64(*rows.drop("vector").columns))
     schema = f"{ddl(rows)}, _route {_ROUTE}"
@@ -163,10 +196,11 @@ def _follow(routed: DataFrame) -> DataFrame:
     return materialize(routed).select(*others, F.inline(stops))
 
 
-def _split(members: DataFrame, cell_rows: int, depth: int) -> DataFrame | None:
+def _split(members: DataFrame, cell_rows: int, depth: int, every: bool) -> DataFrame | None:
     """Centres for all crowded cells, each placed in its own task; None if no cell can be split."""
-    sizes = members.groupBy("cell").count().where(F.col("count") > _SLACK * cell_rows)
-    children = F.least(F.ceil(F.col("count") / cell_rows), F.lit(_FAN_OUT))
+    sizes = crowded_cells(members, 0 if every else cell_rows)
+    wanted = F.ceil(F.col("count") / cell_rows)
+    children = F.least(F.greatest(wanted, F.lit(_SLACK + 1)), F.lit(_FAN_OUT))
     crowded = materialize(sizes.withColumn("children", children))
     if crowded.isEmpty():
         return None
@@ -191,6 +225,10 @@ def _place_centres(rows: pa.Table) -> pa.Table:
         counts = np.bincount(labels, minlength=len(centres))
         is_used = counts >= min(_FEWEST_PER_CENTRE, counts.max())
         centres = matrices.unit_rows(sums[is_used]).astype(np.float32)
+    # Only centres that clearly win a row stay. So every split parts some rows, and splitting ends.
+    scores = matrices.directions(rows["vector"]) @ centres.T
+    is_best = scores > scores.max(axis=1, keepdims=True) - 1e-9
+    centres = centres[is_best[is_best.sum(axis=1) == 1].any(axis=0)]
     listed = pa.ListArray.from_arrays([0, len(centres)], matrices.to_packed(centres))
     split = pa.table({"cell": rows["cell"].slice(0, 1), "centres": listed})
     return split if len(centres) > 1 else split.schema.empty_table()
@@ -201,7 +239,7 @@ def _centres(splits: pa.Table) -> dict[str, np.ndarray]:
     return {cell: matrices.to_matrix(centres.values, np.float32) for cell, centres in lists}
 
 
-def _routes(rows: pa.Table, centres: Mapping[str, np.ndarray]) -> pa.Array:
+def _routes(rows: pa.Table, centres: Mapping[str, np.ndarray], way: _Walk) -> pa.Array:
     """Per row, the cells in which its walk down through `centres` ends, with their margins."""
     points, reaches = matrices.directions(rows["vector"]), rows["_reach"].to_numpy()
 
@@ -209,18 +247,30 @@ def _routes(rows: pa.Table, centres: Mapping[str, np.ndarray]) -> pa.Array:
         if cell not in centres:
             yield pa.table({"at": at, "cell": pa.repeat(cell, len(at)), "margin": margin})
             return
+        children = centres[cell].astype(np.float64)
         way_home = _next_children(rows["_home"].take(at), cell)
-        own, margins = _margins(points[at], centres[cell].astype(np.float64), way_home)
-        visits = margins <= np.where(way_home >= 0, reaches[at] / 2, reaches[at])[:, None]
-        visits[np.arange(len(at)), own] = True
+        if way.nearest:
+            margins = 1 - points[at] @ children.T
+            visits = margins.argsort(axis=1, kind="stable").argsort(axis=1) < way.nearest
+        elif way.to_home:
+            margins = _margins(points[at], children, np.full(len(at), -1))[1]
+            visits = way_home[:, None] == np.arange(len(children))
+        else:
+            own, margins = _margins(points[at], children, way_home)
+            visits = margins <= np.where(way_home >= 0, reaches[at] / 2, reaches[at])[:, None]
+            visits[np.arange(len(at)), own] = True
+        so_far = margins if way.nearest else np.maximum(margin[:, None], margins)
         for child in np.flatnonzero(visits.any(axis=0)):
-            going, so_far = visits[:, child], np.maximum(margin, margins[:, child])
-            yield from walk(f"{cell}/{child}", at[going], so_far[going])
+            going = visits[:, child]
+            yield from walk(f"{cell}/{child}", at[going], so_far[going, child])
 
     starts = rows["margin"].to_numpy()
     stops = pa.concat_tables(
         part for cell, at in rows_by_cell(rows) for part in walk(cell, at, starts[at])
-    ).sort_by("at")
+    ).sort_by([("at", "ascending"), ("margin", "ascending")])
+    if way.nearest:
+        owners = stops["at"].to_numpy()
+        stops = stops.filter(np.arange(len(owners)) - owners.searchsorted(owners) < way.nearest)
     offsets = np.searchsorted(stops["at"].to_numpy(), np.arange(rows.num_rows + 1))
     entries = stops.drop_columns("at").to_struct_array().combine_chunks()
     return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)

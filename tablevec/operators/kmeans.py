@@ -20,7 +20,7 @@ from tablevec.operators.tiles import ddl
 
 _SUMMARY_POINTS = 512
 _RESTARTS = 10
-_MAX_PASSES = 50
+_MAX_PASSES = 500
 
 # Refining ends once no more than this share of the rows would still change cluster.
 _SETTLED = 0.005
@@ -72,6 +72,7 @@ def fit_kmeans(
     """A clustering of the `vector` column per count. `points` is read once per pass.
 
     No cluster is empty, so there are fewer than asked for if there are fewer distinct vectors.
+    A clustering that does not settle is an error.
     """
     vectors = points.select("vector")
     summary = fold(
@@ -84,16 +85,16 @@ def fit_kmeans(
     # Per count that has not settled yet: the centres of the pass before, and the current ones.
     moving = {k: (None, _best_start(*summary, k, spherical)) for k in counts}
     settled: dict[int, Clustering] = {}
-    for passes in range(1, _MAX_PASSES + 1):
-        if not moving:
-            break
+    for _ in range(_MAX_PASSES):
         for k, (sums, sizes, cost, moved) in _lloyd_pass(vectors, moving, spherical).items():
             earlier, centres = moving.pop(k)
-            if earlier is not None and (moved <= _SETTLED * sizes.sum() or passes == _MAX_PASSES):
+            if earlier is not None and moved <= _SETTLED * sizes.sum():
                 settled[k] = Clustering(earlier.tolist(), centres.tolist(), float(cost), spherical)
             else:
                 moving[k] = (centres[sizes > 0], _means(sums, sizes, spherical))
-    return {k: settled[k] for k in counts}
+        if not moving:
+            return {k: settled[k] for k in counts}
+    raise RuntimeError(f"{sorted(moving)} clusters have not settled in {_MAX_PASSES} passes")
 
 
 def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple], spherical: bool) -> dict[int, tuple]:
@@ -118,16 +119,17 @@ def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple], spherical: bool) -
 def _condense(rows: np.ndarray, weights: np.ndarray) -> Weighted:
     """At most `_SUMMARY_POINTS` weighted means that stand for all rows, outlying ones included."""
     distinct: dict[bytes, int] = {}
-    labels = np.array([distinct.setdefault(row.tobytes(), len(distinct)) for row in rows + 0.0])
-    if len(distinct) > _SUMMARY_POINTS:
-        random, draws = np.random.default_rng(0), 16
-        squares = np.full(len(rows), np.inf)
-        for step in range(draws):
-            odds = weights * squares if step else weights
-            picks = _draw(random, odds if odds.any() else weights, _SUMMARY_POINTS // draws)
-            nearest, new_squares = _nearest(rows, rows[picks])
-            labels = np.where(new_squares < squares, step * len(picks) + nearest, labels)
-            squares = np.minimum(squares, new_squares)
+    first = np.array([distinct.setdefault(row.tobytes(), at) for at, row in enumerate(rows + 0.0)])
+    kept = list(distinct.values())
+    rows, weights = rows[kept], np.bincount(first, weights)[kept]
+    random, draws = np.random.default_rng(0), 16
+    labels, squares = np.zeros(len(rows), np.int64), np.full(len(rows), np.inf)
+    for step in range(draws):
+        odds = weights * squares if step else weights
+        picks = _draw(random, odds if odds.any() else weights, _SUMMARY_POINTS // draws)
+        nearest, new_squares = _nearest(rows, rows[picks])
+        labels = np.where(new_squares < squares, step * len(picks) + nearest, labels)
+        squares = np.minimum(squares, new_squares)
     sums, sizes = _totals(rows, weights, labels)
     return _means(sums, sizes, False), sizes[sizes > 0]
 

@@ -2,7 +2,7 @@
 
 Texts become TF-IDF rows over hashed words, and subspace iteration (Halko et al., SIAM Review 2011)
 finds the directions along which words occur together. Hashing fixes the model's size whatever the
-vocabulary: at most `BUCKETS` rows, 16 MB at 64 dimensions.
+vocabulary: a row per bucket, which is 16 MB at most with the defaults.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from tablevec.storage import materialize
 
 BUCKETS = 2**16
 MAX_DIMENSION = 256
-MODEL_SCHEMA = "bucket int, vector array<float>"
+MODEL_SCHEMA = "bucket int, vector array<float>, width int"
 
-_PASSES = 2
+# Iterating ends once a pass adds less than this share to the variance that the axes capture.
+_TOLERANCE = 0.002
+_MAX_PASSES = 100
 
 # Texts are multiplied with the model in slabs of about this many words, which bounds task memory.
 _SLAB_WORDS = 2**17
@@ -40,6 +42,8 @@ class LearnedEmbedder:
 
     buckets: np.ndarray
     vectors: np.ndarray
+    # The number of buckets that words are hashed into.
+    width: int
 
     @property
     def dimension(self) -> int:
@@ -47,12 +51,16 @@ class LearnedEmbedder:
         return self.vectors.shape[1]
 
     @classmethod
-    def fit(cls, rows: DataFrame, text: str, dimension: int) -> LearnedEmbedder:
+    def fit(
+        cls, rows: DataFrame, text: str, dimension: int, width: int = BUCKETS
+    ) -> LearnedEmbedder:
         """Learn from every word of every text in the column."""
         if not 0 < dimension <= MAX_DIMENSION:
             raise ValueError(f"the dimension must be between 1 and {MAX_DIMENSION}")
         value = F.col(text)
-        texts = materialize(rows.where(has_token(value)).select(_words(value).alias("words")))
+        texts = materialize(
+            rows.where(has_token(value)).select(_words(value, width).alias("words"))
+        )
         # One row per bucket, and one more, -1, that every text has and that so counts them all.
         counted = (
             texts.select(F.explode(F.array_prepend(F.array_distinct("words"), -1)).alias("bucket"))
@@ -63,14 +71,20 @@ class LearnedEmbedder:
         )
         buckets, counts = counted["bucket"].to_numpy()[1:], counted["count"].to_numpy()
         if not len(buckets):
-            return cls(buckets, np.zeros((0, dimension), np.float32))
+            return cls(buckets, np.zeros((0, dimension), np.float32), width)
         rarity = np.log((1 + counts[0]) / (1 + counts[1:])) + 1
         axes = np.random.default_rng(0).standard_normal((len(buckets), dimension))
-        for _ in range(_PASSES):
+        axes, captured = np.linalg.qr(axes)[0], 0.0
+        for _ in range(_MAX_PASSES):
             axes, strengths, _ = np.linalg.svd(_multiply(texts, buckets, rarity, axes), False)
             axes = axes[:, strengths > 1e-9 * strengths[0]]
+            earlier, captured = captured, strengths.sum()
+            if captured - earlier <= _TOLERANCE * captured:
+                break
+        else:
+            raise RuntimeError(f"the embedder has not settled in {_MAX_PASSES} passes")
         vectors = np.pad(axes * rarity[:, None], [(0, 0), (0, dimension - axes.shape[1])])
-        return cls(buckets, vectors.astype(np.float32))
+        return cls(buckets, vectors.astype(np.float32), width)
 
     @classmethod
     def from_frame(cls, model: DataFrame) -> LearnedEmbedder:
@@ -78,22 +92,23 @@ class LearnedEmbedder:
         table = model.toArrow()
         if not table.num_rows:
             raise ValueError("the stored embedder has no words")
-        return cls(table["bucket"].to_numpy(), matrices.to_matrix(table["vector"], np.float32))
+        vectors = matrices.to_matrix(table["vector"], np.float32)
+        return cls(table["bucket"].to_numpy(), vectors, table["width"][0].as_py())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The learned vector of each word bucket, for storing."""
         table = pa.table({"bucket": self.buckets, "vector": matrices.to_lists(self.vectors)})
-        return spark.createDataFrame(table, MODEL_SCHEMA)
+        return spark.createDataFrame(table).withColumn("width", F.lit(self.width))
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add `embedding` and `embed_error`, as every embedder does."""
 
         @F.arrow_udf("array<double>")
         def embed_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            dimension = self.dimension
+            dimension, width = self.dimension, self.width
             # RandomState's stream is frozen across NumPy versions, which stored vectors depend on.
-            noise = np.frombuffer(np.random.RandomState(0).bytes(BUCKETS * dimension), np.int8)
-            model = (noise.reshape(BUCKETS, -1) + 0.5) * (_OWN_WEIGHT / 128 / dimension**0.5)
+            noise = np.frombuffer(np.random.RandomState(0).bytes(width * dimension), np.int8)
+            model = (noise.reshape(width, -1) + 0.5) * (_OWN_WEIGHT / 128 / dimension**0.5)
             model[self.buckets] += self.vectors
             for texts in batches:
                 sums = [
@@ -103,7 +118,7 @@ class LearnedEmbedder:
                 yield matrices.to_lists(matrices.unit_rows(np.concatenate(sums)))
 
         value = F.col(text)
-        words = _words(F.coalesce(value, F.lit("")))
+        words = _words(F.coalesce(value, F.lit("")), self.width)
         return rows.withColumns(
             {
                 "embedding": F.when(has_token(value), embed_words(words)),
@@ -114,8 +129,8 @@ class LearnedEmbedder:
         )
 
 
-def _words(text: Column) -> Column:
-    return F.transform(tokens(text), lambda word: F.pmod(F.xxhash64(word), BUCKETS).cast("int"))
+def _words(text: Column, width: int) -> Column:
+    return F.transform(tokens(text), lambda word: F.pmod(F.xxhash64(word), width).cast("int"))
 
 
 def _word_weights(texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,9 +140,9 @@ def _word_weights(texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.nda
     for start, count in zip(starts.tolist(), counts.tolist()):
         slab = texts.slice(start, count)
         text_at = np.repeat(np.arange(count), slab.value_lengths().to_numpy())
-        occurrences = text_at * BUCKETS + slab.flatten().to_numpy()
+        occurrences = (text_at << 32) + slab.flatten().to_numpy()
         entries, repeats = np.unique(occurrences, return_counts=True)
-        yield count, entries // BUCKETS, entries % BUCKETS, np.log1p(repeats)
+        yield count, *np.divmod(entries, 2**32), np.log1p(repeats)
 
 
 def _multiply(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablevec.operators.joins import fits_broadcast, join_dimension
+from tablevec.operators.joins import collect_if_small, fits_broadcast, join_dimension
 from tablevec.storage import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -26,8 +26,27 @@ TILE_ROWS_SETTING = "spark.tablevec.tileRows"
 _TILE_ROWS = 2048
 
 
-def meet_by_broadcast(rows: DataFrame, small: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
-    """Run `kernel(rows, small)` without a shuffle. `small` comes from `collect_if_small`."""
+def meet_all(
+    rows: DataFrame, row_id: str, few: DataFrame, few_id: str, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run `kernel(rows, few)` with all rows in one cell; by broadcast if `few` measures small."""
+    rows, few = (side.withColumn("cell", F.lit("")) for side in (rows, few))
+    if (small := collect_if_small(few)) is None:
+        return meet_by_shuffle(rows, row_id, few, few_id, kernel, schema)
+    return meet_by_broadcast(rows, small, kernel, schema)
+
+
+def meet_by_broadcast(
+    rows: DataFrame,
+    small: pa.Table,
+    kernel: Kernel,
+    schema: str,
+    prune: Callable[[pa.Table], pa.Table] | None = None,
+) -> DataFrame:
+    """Run `kernel(rows, small)` without a shuffle. `small` comes from `collect_if_small`.
+
+    With `prune`, a task gathers its results, cuts them down after each batch and emits the rest.
+    """
     result = StructType.fromDDL(schema)
     layout, tile_rows = to_arrow_schema(result), _tile_rows(rows)
     blocks: dict[str, list[pa.Table]] = {}
@@ -36,10 +55,18 @@ def meet_by_broadcast(rows: DataFrame, small: pa.Table, kernel: Kernel, schema:
     shared = rows.sparkSession.sparkContext.broadcast(blocks)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = layout.empty_table()
         for batch in batches:
-            for cell, block in _blocks(pa.table(batch), tile_rows):
-                for other in shared.value.get(cell, []):
-                    yield from _conformed(kernel(block, other), layout).to_batches()
+            results = (
+                _conformed(kernel(block, other), layout)
+                for cell, block in _blocks(pa.table(batch), tile_rows)
+                for other in shared.value.get(cell, [])
+            )
+            if prune:
+                kept = prune(pa.concat_tables([kept, *results]))
+            else:
+                yield from (part for result in results for part in result.to_batches())
+        yield from kept.to_batches()
 
     return rows.mapInArrow(meet, result)
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.functions.matrices import packed, paired_scores
+from tablevec.functions.matrices import cosines, packed, paired_scores, rounded
 from tablevec.functions.text import has_token, tokens
 from tablevec.operators.centroids import group_centres
 from tablevec.operators.compression import Projection
 from tablevec.operators.joins import join_dimension, spread
 from tablevec.operators.kmeans import fit_kmeans
 from tablevec.operators.search import exact_search
-from tablevec.operators.semantic import MODEL_SCHEMA, LearnedEmbedder
+from tablevec.operators.semantic import BUCKETS, MODEL_SCHEMA, LearnedEmbedder
+from tablevec.operators.tiles import meet_all
 from tablevec.plans.holdout import split_name
 from tablevec.plans.products.inputs import catalogue, packed_embeddings
 from tablevec.sinks.keyed_table import KeyedTable
@@ -26,8 +29,7 @@ log = logging.getLogger(__name__)
 
 _CATEGORY = "product_category_id"
 
-# Confidence is a softmax over the scores of the nearest few centres, at this temperature.
-_RIVALS = 5
+# Confidence is a softmax over the scores of all centres, at this temperature.
 _TEMPERATURE = 0.03
 
 
@@ -68,16 +70,24 @@ def category_model(spark: SparkSession, folder: str) -> KeyedTable:
 
 def guess_categories(items: DataFrame, centres: DataFrame) -> DataFrame:
     """Each item's predicted category and the confidence in it; no rows if there is no centre."""
-    odds = F.exp((F.col("score") - 1) / _TEMPERATURE)
+
+    def weigh(block: pa.Table, rivals: pa.Table) -> pa.Table:
+        rivals = rivals.sort_by(_CATEGORY)
+        odds = np.exp((rounded(cosines(block["vector"], rivals["vector"])) - 1) / _TEMPERATURE)
+        best = rivals.select([_CATEGORY, "members"]).take(odds.argmax(axis=1))
+        columns = [block["item_id"], *best.columns, odds.max(axis=1), odds.sum(axis=1)]
+        return pa.table(columns, ["product_id", "category", "members", "odds", "all_odds"])
+
+    schema = "product_id long, category long, members long, odds double, all_odds double"
+    weighed = meet_all(
+        items.select("item_id", "vector"), "item_id", centres, _CATEGORY, weigh, schema
+    )
+    place = F.struct(-F.col("odds"), "category")
     # A centre of very few products may rest on a wrong label, however near it is.
-    evidence = F.min_by(F.col("members") / (F.col("members") + 1), "hit_rank")
-    return (
-        nearest_categories(items.select("item_id", "vector"), centres, _RIVALS)
-        .groupBy(F.col("query_id").alias("product_id"))
-        .agg(
-            F.min_by("item_id", "hit_rank").alias("predicted_category_id"),
-            (evidence * F.max(odds) / F.sum(odds)).alias("confidence"),
-        )
+    evidence = F.min_by(F.col("members") / (F.col("members") + 1), place)
+    return weighed.groupBy("product_id").agg(
+        F.min_by("category", place).alias("predicted_category_id"),
+        (evidence * F.max("odds") / F.sum("all_odds")).alias("confidence"),
     )
 
 
@@ -133,17 +143,22 @@ def reduce_embeddings(
 
 
 def learn_description_embedder(
-    spark: SparkSession, source: Source, output: str | None = None, dimension: int = 64
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    dimension: int = 64,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Learn an offline embedder from the descriptions, which unlike hashing knows related words.
 
     Returns a unit vector for each description that has a word. `load_description_embedder` gives
-    the stored embedder back, for new descriptions and for queries.
+    the stored embedder back, for new descriptions and for queries. Words are hashed into `buckets`,
+    which should be several times the vocabulary.
     """
     text = F.col("description")
     products = read_table(spark, source, "products").select("product_id", text)
     described = spread(products.where(has_token(text)))
-    embedder = LearnedEmbedder.fit(described, "description", dimension)
+    embedder = LearnedEmbedder.fit(described, "description", dimension, buckets)
     folder = output_folder(spark, output, "description-embedder")
     KeyedTable(spark, folder, MODEL_SCHEMA, ["bucket"]).replace(embedder.to_frame(spark))
     return embedder.embed(described, "description").select(

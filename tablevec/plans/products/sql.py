@@ -163,14 +163,13 @@ _VECTOR_SCORES = f"""
 SELECT request_id, top_k, product_id, {sql.score("query_vector", "embedding")} AS score
 FROM requests, responses SEMI JOIN products USING (product_id)
 """
-_DEPTH = "greatest(top_k, 100)"
 
 HYBRID_PRODUCT_SEARCH = ranked(
     f"""
-    WITH words AS ({ranked(_WORD_SCORES, "product_id", k=_DEPTH)}),
-    vectors AS ({ranked(_VECTOR_SCORES, "product_id", k=_DEPTH)})
-    SELECT request_id, top_k, product_id, words.hit_rank AS word_rank,
-           vectors.hit_rank AS vector_rank,
+    WITH words AS ({ranked(_WORD_SCORES, "product_id", k="hit_rank")}),
+    vectors AS ({ranked(_VECTOR_SCORES, "product_id", k="hit_rank")})
+    SELECT request_id, top_k, product_id, words.hit_rank::BIGINT AS word_rank,
+           vectors.hit_rank::BIGINT AS vector_rank,
            coalesce(1 / (60 + word_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
     FROM words FULL JOIN vectors USING (request_id, product_id)
     JOIN search_requests USING (request_id)

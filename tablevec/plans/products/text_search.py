@@ -12,8 +12,9 @@ from tablevec.functions.hashing import hashed_counts
 from tablevec.functions.matrices import SCORE_STEP
 from tablevec.functions.vectors import is_searchable, is_zero
 from tablevec.operators.embedding import Embedder, HashingEmbedder
+from tablevec.operators.fusion import Ranking, fuse
 from tablevec.operators.joins import spread
-from tablevec.operators.search import Filter, Match, exact_search, rank_hits
+from tablevec.operators.search import Filter, Match, exact_search
 from tablevec.plans.products import inputs
 from tablevec.plans.refresh.jobs import PRODUCTS
 from tablevec.sinks.vector_table import VectorTable
@@ -23,45 +24,29 @@ from tablevec.storage import materialize
 # Scores are rounded, so those that reach half a step are the positive ones.
 _POSITIVE = SCORE_STEP / 2
 
-# Damps the lead of the first few ranks in reciprocal rank fusion (Cormack et al., SIGIR 2009).
-_FUSION_OFFSET = 60
-
 
 def product_text_search(spark: SparkSession, source: Source) -> DataFrame:
     """Search the catalogue from typed text, embedding both sides by word hashing.
 
     Returns each request's best products among those with a positive score, in `hit_rank` order.
     """
-    hits = _word_hits(open_warehouse(spark, source), inputs.hits_wanted())
+    by_words = _by_words(open_warehouse(spark, source))
+    hits = exact_search(by_words.queries, by_words.items, Match(by_words.min_score))
     return inputs.answers(hits).select("request_id", "hit_rank", "product_id", "score")
 
 
-def hybrid_product_search(spark: SparkSession, source: Source, depth: int = 100) -> DataFrame:
+def hybrid_product_search(spark: SparkSession, source: Source) -> DataFrame:
     """Rank products by shared words and by meaning at once, so that either can find a product.
 
-    Words find brand names and products without an embedding, and vectors find synonyms. The best
-    `depth` of each kind are merged by reciprocal rank, as their scores are not comparable. Returns
-    each request's best products with their `word_rank` and `vector_rank`, null where unlisted.
+    Words find brand names and products without an embedding, and vectors find synonyms. The two
+    whole rankings are merged by reciprocal rank, as their scores are not comparable. Returns each
+    request's best products with their `word_rank` and `vector_rank`, null where they have none.
     """
     warehouse = open_warehouse(spark, source)
-    requests = warehouse.table("search_requests")
-    wanted = requests.select(F.col("request_id").alias("query_id"), inputs.hits_wanted())
-    listed = F.greatest(inputs.hits_wanted(), F.lit(depth)).alias("k")
-    by_vector = exact_search(inputs.saved_searches(requests, listed), inputs.catalogue(warehouse))
-
-    def ranks(hits: DataFrame, name: str) -> DataFrame:
-        return hits.select("query_id", "item_id", F.col("hit_rank").alias(name))
-
-    def credit(name: str) -> Column:
-        return F.zeroifnull(1 / (_FUSION_OFFSET + F.col(name)))
-
-    fused = (
-        ranks(_word_hits(warehouse, listed), "word_rank")
-        .join(ranks(by_vector, "vector_rank"), ["query_id", "item_id"], "full")
-        .join(wanted, "query_id")
-        .withColumn("score", credit("word_rank") + credit("vector_rank"))
-    )
-    return inputs.answers(rank_hits(fused)).select(
+    searches = inputs.saved_searches(warehouse.table("search_requests"), inputs.hits_wanted())
+    by_vector = Ranking(searches, inputs.catalogue(warehouse))
+    hits = fuse({"word_rank": _by_words(warehouse), "vector_rank": by_vector})
+    return inputs.answers(hits).select(
         "request_id", "hit_rank", "product_id", "word_rank", "vector_rank", "score"
     )
 
@@ -99,8 +84,8 @@ def search_product_index(
     return hits.select("request_id", "hit_rank", "record_id", "product_name", "price", "score")
 
 
-def _word_hits(warehouse: Warehouse, k: Column) -> DataFrame:
-    """Each request's `k` best products by the cosine of their signed word counts.
+def _by_words(warehouse: Warehouse) -> Ranking:
+    """Each request's products by the cosine of their signed word counts.
 
     Scoring blocks of counts keeps just each block's best hits, where a join on words would shuffle
     nearly every request with every product for a word such as 'with'.
@@ -111,10 +96,11 @@ def _word_hits(warehouse: Warehouse, k: Column) -> DataFrame:
         counts = F.filter(F.array(hashed_counts(F.col(text))), lambda vector: ~is_zero(vector))
         return rows.select(*columns, F.explode(counts).alias("vector"))
 
+    k = inputs.hits_wanted()
     requests = warehouse.table("search_requests").where(k > 0)
     products = spread(warehouse.table("products").select("product_id", "description"))
-    return exact_search(
+    return Ranking(
         embedded(requests, "query_text", F.col("request_id").alias("query_id"), k),
         embedded(products, "description", F.col("product_id").alias("item_id")),
-        Match(_POSITIVE),
+        _POSITIVE,
     )

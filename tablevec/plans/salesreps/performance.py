@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tablevec.functions.vectors import is_zero
 from tablevec.operators.joins import join_dimension
+from tablevec.operators.neighbors import nearest_neighbors
 from tablevec.operators.ordered import OrderedGroups
 from tablevec.operators.scaling import Scaling
-from tablevec.operators.search import nearest_neighbors
 from tablevec.plans import features
 from tablevec.plans.features import SALESREP_FEATURES
 from tablevec.sources.warehouse import Source, open_warehouse

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions.distinct import distinct_up_to
-from tablevec.operators.joins import broadcast_if_small
+from tablevec.operators.joins import fits_broadcast, salt
 from tablevec.operators.ordered import OrderedGroups
 from tablevec.plans import features
 from tablevec.sources.schemas import THRESHOLDS
@@ -81,10 +81,17 @@ def assigned_stores(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
         return limit.isNull() | (value >= limit if side == "min" else value <= limit)
 
     is_met = reduce(and_, map(holds, THRESHOLDS), F.col("fc") == F.col("days"))
+    stores = yearly_measures(warehouse.table("store_transactions"), years)
+    stores = stores.join(warehouse.table("stores").select("store_id"), "store_id")
+    if fits_broadcast(rules):
+        rules = F.broadcast(rules)
+    else:
+        # There are only 366 counts, so stores are salted and rules copied to the salts that occur.
+        stores = materialize(stores.withColumn("salt", salt(stores, "store_id")))
+        rules = rules.join(stores.select("fc", "salt").distinct().toDF("days", "copy"), "days")
+        is_met &= F.col("salt") == F.col("copy")
     return (
-        yearly_measures(warehouse.table("store_transactions"), years)
-        .join(warehouse.table("stores").select("store_id"), "store_id")
-        .join(broadcast_if_small(rules), is_met, "left")
+        stores.join(rules, is_met, "left")
         .groupBy("store_id", "year", *MEASURES)
         .agg(
             F.count("criteria_id").cast("int").alias("match_count"),

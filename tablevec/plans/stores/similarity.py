@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tablevec.functions.numbers import INFINITY
 from tablevec.functions.vectors import is_zero, squared_norm
 from tablevec.operators.kmeans import Clustering, fit_kmeans
+from tablevec.operators.neighbors import nearest_neighbors
 from tablevec.operators.records import Layout
 from tablevec.operators.scaling import Scaling
-from tablevec.operators.search import nearest_neighbors
 from tablevec.plans import namespaces
 from tablevec.plans.features import SEGMENTATION_FEATURES, segmentation_rows
 from tablevec.plans.refresh.jobs import STORE_SEGMENTATION, VectorJob

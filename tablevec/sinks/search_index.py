@@ -3,90 +3,115 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.operators.cells import SPLIT_SCHEMA, CellTree, root_cell
-from tablevec.operators.search import CellIndex
+from tablevec.operators.cells import SPLIT_SCHEMA, CellTree, crowded_cells, root_cell
+from tablevec.operators.joins import broadcast_if_small, join_dimension
+from tablevec.operators.search import TRIAL_QUERIES, CellIndex
 from tablevec.operators.tiles import ddl
-from tablevec.sinks.keyed_table import KeyedTable
-from tablevec.storage import Journal
+from tablevec.sinks.keyed_table import KeyedTable, Marks
+from tablevec.storage import Journal, materialize
 
 # Searches are few compared with items, so small cells, of which they read little, serve them best.
 _CELL_ROWS = 64
 
-# Later items fit the cells less well than those that shaped them, so searches have to look further.
-# How far is measured again whenever this share of the items has changed.
-_RETUNE_SHARE = 0.1
-
 
 class SearchIndex:
-    """Opens the index last built at `path`. Items and queries are as in `operators.search`."""
+    """Opens the index last built at `path`. Items and queries are as in `operators.search`.
+
+    The members, the tree that places them and the reach of a search change in one commit.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._journal = Journal(spark, f"{path}/settings")
-        settings = self._journal.read()
-        folder = f"{path}/{settings['folder']}"
-        reader = spark.read.schema(SPLIT_SCHEMA)
-        levels = [reader.parquet(f"{folder}/level-{n}") for n in range(settings["depth"])]
-        self.tree = CellTree(levels)
-        self.members = KeyedTable(spark, f"{folder}/members", settings["schema"], ["item_id"])
+    def __init__(self, spark: SparkSession, path: str, settings: dict | None = None):
+        self._settings = settings or Journal(spark, f"{path}/settings").read()
+        self._folder = f"{path}/{self._settings['folder']}"
+        self.members = KeyedTable(
+            spark, f"{self._folder}/members", self._settings["schema"], ["item_id"]
+        )
 
     @classmethod
     def build(
-        cls, items: DataFrame, path: str, k: int, recall: float, cell_rows: int = _CELL_ROWS
+        cls,
+        items: DataFrame,
+        path: str,
+        k: int,
+        recall: float,
+        cell_rows: int = _CELL_ROWS,
+        trials: int = TRIAL_QUERIES,
     ) -> SearchIndex:
-        """Index packed items, tuned without any real query to find `recall` of the best `k`."""
-        spark, name = items.sparkSession, uuid.uuid4().hex
-        index = CellIndex.build(items.withColumn("cell", root_cell()), cell_rows)
-        for n, level in enumerate(index.tree.levels):
-            level.write.parquet(f"{path}/{name}/level-{n}")
-        schema = ddl(index.members)
-        members = KeyedTable(spark, f"{path}/{name}/members", schema, ["item_id"])
-        members.apply(_by_cell(index.members))
-        layout = {"folder": name, "schema": schema, "depth": len(index.tree.levels)}
-        Journal(spark, f"{path}/settings").append(layout | _tuning(index, k, recall))
-        return cls(spark, path)
+        """Index all packed items, tuned on `trials` of them to find `recall` of the best `k`."""
+        tree, members = CellTree.grow(items.withColumn("cell", root_cell()), cell_rows, True)
+        tuning = {"k": k, "recall": recall, "trials": trials}
+        settings = {
+            "folder": uuid.uuid4().hex,
+            "schema": ddl(members),
+            "cell_rows": cell_rows,
+            "tuning": tuning,
+        }
+        index = cls(items.sparkSession, path, settings)
+        index.members.apply(_by_cell(members), index._tuned(tree.levels, members))
+        Journal(items.sparkSession, f"{path}/settings").append(settings)
+        return index
+
+    @property
+    def tree(self) -> CellTree:
+        """The cells as they are now."""
+        marks = self.members.marks()
+        reader = self.members.spark.read.schema(SPLIT_SCHEMA)
+        folder = f"{self._folder}/trees/{marks['tree']}"
+        return CellTree([reader.parquet(f"{folder}/depth={n}") for n in range(marks["depth"])])
 
     @property
     def reach(self) -> float:
         """The margin within which a search visits cells."""
-        return self._journal.read()["reach"]
+        return self.members.marks()["reach"]
 
     def update(self, items: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or replace packed `items` and drop the ids in `removed`, in one step.
 
-        The cells stay as they are and only the changed rows are written.
+        Cells that have grown too large are split, and the reach is measured again. The members of
+        all other cells stay where they are.
         """
-        changes = _by_cell(self.tree.place(items.withColumn("cell", root_cell())))
-        if removed is not None:
-            changes = changes.withColumn("is_deleted", F.lit(False)).unionByName(
-                removed.select("item_id", F.lit(True).alias("is_deleted")), allowMissingColumns=True
-            )
-        settings = self._journal.read()
-        settings["changed_rows"] += self.members.apply(changes).rows().count()
-        if settings["changed_rows"] > _RETUNE_SHARE * settings["tuned_rows"]:
-            settings |= _tuning(self._current(), settings["k"], settings["recall"])
-        self._journal.append(settings)
+        tree = self.tree
+        placed = tree.place(items.withColumn("cell", root_cell()))
+        gone = (items.limit(0) if removed is None else removed).select("item_id")
+        members = _without(self.members.read(), gone.union(placed.select("item_id")))
+        members = members.unionByName(placed)
+        crowded = materialize(crowded_cells(members, self._settings["cell_rows"]).select("cell"))
+        levels = tree.levels
+        if not crowded.isEmpty():
+            moving = join_dimension(members, crowded, "cell", spread_by="item_id")
+            below, moved = CellTree.grow(moving, self._settings["cell_rows"])
+            members = _without(members, moved).unionByName(moved)
+            placed = _without(placed, moved).unionByName(moved)
+            levels = [*levels, *below.levels]
+        deletes = gone.withColumn("is_deleted", F.lit(True))
+        changes = _by_cell(placed).unionByName(deletes, allowMissingColumns=True)
+        self.members.apply(changes, self._tuned(levels, members), "append")
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's best `k` items among the nearby cells, with their true scores."""
         asking = queries.withColumn("cell", root_cell())
-        return self._current().search(asking, self.reach, few_queries=True)
-
-    def _current(self) -> CellIndex:
-        return CellIndex(self.tree, self.members.read())
-
-
-def _tuning(index: CellIndex, k: int, recall: float) -> dict:
-    return {
-        "k": k,
-        "recall": recall,
-        "reach": index.reach_for(recall, k, for_any_query=True),
-        "tuned_rows": index.members.count(),
-        "changed_rows": 0,
-    }
+        return CellIndex(self.tree, self.members.read()).search(asking, self.reach, True)
+
+    def _tuned(self, levels: Sequence[DataFrame], members: DataFrame) -> Marks:
+        """Store a tree, and give the marks that name it and the reach measured with it."""
+        name, depth = uuid.uuid4().hex, 0
+        if levels:
+            splits = reduce(DataFrame.union, levels)
+            splits = splits.withColumn("depth", F.regexp_count("cell", F.lit("/")))
+            splits.write.partitionBy("depth").parquet(f"{self._folder}/trees/{name}")
+            depth = splits.agg(F.max("depth")).first()[0] + 1
+        reach = CellIndex(CellTree(levels), members).reach_for(**self._settings["tuning"])
+        return {"tree": name, "depth": depth, "reach": reach}
+
+
+def _without(members: DataFrame, others: DataFrame) -> DataFrame:
+    return members.join(broadcast_if_small(others.select("item_id")), "item_id", "left_anti")
 
 
 def _by_cell(members: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablevec.operators import kmeans, semantic
 from tablevec.operators.compression import Projection, quantized, rotated
 from tablevec.operators.kmeans import Clustering, fit_kmeans
 from tablevec.operators.scaling import mahalanobis
@@ -124,6 +125,48 @@ def test_similar_products(spark, tables):
     check_hits(hits, products, products, 5, skip_self=True)
 
 
+def test_recommendations_for_thousands_of_products_against_brute_force(spark, tmp_path):
+    random = np.random.default_rng(0)
+    points = random.standard_normal((1, 1536))
+    for children, spread in [(10, 0.8), (20, 0.6), (5, 0.5), (5, 0.345)]:
+        points = random.normal(points.repeat(children, axis=0), spread).astype(np.float32)
+    folder = write_warehouse(
+        tmp_path,
+        products=[(n, "a", "a", 1, n % 2) for n in range(5000)],
+        embedding_responses=[(n, "a", point, "2024-01-01") for n, point in enumerate(points)],
+    )
+    scores = np.round(unit(points) @ unit(points).T, 6) - 2 * np.eye(5000)
+    fifth = np.sort(scores, axis=1)[:, -5]
+    hits = tuples_of(recommendations.similar_products(spark, folder), "product_id", "neighbor_id")
+    assert len(set(hits)) == 25_000
+    assert np.mean([scores[hit] >= fifth[hit[0]] for hit in hits]) >= 0.9
+    pairs = recommendations.product_substitute_pairs(spark, folder)
+    pairs = tuples_of(pairs, "product_id", "substitute_id")
+    assert all(scores[pair] >= 0.95 for pair in pairs)
+    assert len(set(pairs)) >= 0.99 * (scores >= 0.95).sum() / 2 > 1000
+    links = (scores >= 0.95) & (np.add.outer(np.arange(5000), np.arange(5000)) % 2 == 0)
+    found = tuples_of(recommendations.product_families(spark, folder), "product_id", "link_count")
+    assert found == list(enumerate(links.sum(axis=1)))
+
+
+def test_confidence_weighs_all_categories(spark):
+    items = spark.range(1).selectExpr("id AS item_id", "array(1d, 0d) AS vector")
+    centres = spark.range(20).selectExpr(
+        "id AS product_category_id", "3L AS members", "array(1d, 1d) AS vector"
+    )
+    assert tuples_of(models.guess_categories(items, centres)) == [(0, 0, pytest.approx(0.75 / 20))]
+
+
+def test_fits_that_do_not_settle_are_errors(spark, sample, monkeypatch):
+    for module, job in [
+        (kmeans, models.cluster_products),
+        (semantic, models.learn_description_embedder),
+    ]:
+        monkeypatch.setattr(module, "_MAX_PASSES", 1)
+        with pytest.raises(RuntimeError, match="not settled"):
+            job(spark, sample)
+
+
 def test_store_clusters_are_tight_and_reusable(spark, tables, tmp_path):
     stores = by_key(tables, SCALED_STORES)
     found = tuples_of(similarity.cluster_stores(spark, tables, str(tmp_path)))

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from tablevec.functions.matrices import rounded, to_lists, to_packed
 from tablevec.operators.cells import CellTree, root_cell
 from tablevec.operators.components import connected_components
+from tablevec.operators.fusion import Ranking, fuse
 from tablevec.operators.joins import BROADCAST_LIMIT_SETTING
-from tablevec.operators.links import families, similar_pairs
-from tablevec.operators.search import (
-    CellIndex,
-    Filter,
-    Match,
-    exact_search,
-    nearest_neighbors,
-    search_leading_slots,
-)
+from tablevec.operators.links import families
+from tablevec.operators.neighbors import approximate_neighbors, nearest_neighbors
+from tablevec.operators.pairs import similar_pairs
+from tablevec.operators.search import CellIndex, Filter, Match, exact_search, search_leading_slots
 from tablevec.operators.tiles import TILE_ROWS_SETTING, meet_by_shuffle
 from tablevec.sinks.search_index import SearchIndex
 from tests.support import plan_of, tuples_of, unit
@@ -116,9 +112,11 @@ def test_exact_neighbors_within_groups(spark, configured, settings):
         assert listed(hits) == true_hits(points, points, 3, allowed)
 
 
-def test_approximate_neighbors_reach_their_recall_even_without_structure(spark):
+@BOTH_WAYS
+def test_approximate_neighbors_reach_their_recall_without_structure(spark, configured, settings):
     points = np.random.default_rng(0).standard_normal((900, 24))
-    found = listed(nearest_neighbors(frame(spark, points), 5, recall=0.95, cell_rows=16))
+    with configured(settings):
+        found = listed(approximate_neighbors(frame(spark, points), 5, recall=0.95, cell_rows=16))
     truth = true_hits(points, points, 5, ~np.eye(900, dtype=bool))
     assert [hit[:2] for hit in found] == [hit[:2] for hit in truth]
     shared = {(q, i, s) for q, _, i, s in found} & {(q, i, s) for q, _, i, s in truth}
@@ -139,10 +137,44 @@ def test_deep_trees_have_small_leaves_and_still_find_every_pair(spark):
     tree, members = CellTree.grow(items.withColumn("cell", root_cell()), cell_rows=3)
     assert len(tree.levels) >= 2
     assert members.groupBy("cell").count().agg(F.max("count")).first()[0] <= 20
-    pairs = similar_pairs(items, 0.998, cell_rows=3)
-    found = tuples_of(pairs.selectExpr("low.item_id AS low_id", "high.item_id"))
+    found = families(items.withColumn("team", F.lit(1)), "team", 0.998, cell_rows=3)
+    links = (rounded(unit(points) @ unit(points).T) >= 0.998).sum(axis=1) - 1
+    assert tuples_of(found, "item_id", "link_count") == list(enumerate(links))
+
+
+@pytest.mark.parametrize("min_score", [0.2, 0.9])
+def test_pairs_are_true_and_hardly_any_is_missed(spark, min_score):
+    points = cloud(600, 16)
+    pairs = similar_pairs(frame(spark, points), min_score)
+    found = tuples_of(pairs.selectExpr("low.item_id AS low_id", "high.item_id", "score"))
     scores = rounded(unit(points) @ unit(points).T)
-    assert found == list(zip(*np.nonzero(np.triu(scores >= 0.998, 1))))
+    truth = {(*at, scores[at]) for at in zip(*np.nonzero(np.triu(scores >= min_score, 1)))}
+    assert set(found) <= truth
+    assert len(found) == len(set(found)) >= 0.99 * len(truth)
+
+
+@BOTH_WAYS
+def test_fusion_equals_that_of_the_whole_rankings(spark, configured, settings):
+    k, sides = np.resize([1, 3, 20], 12), {"one": (0, -np.inf), "other": (2, 0.1)}
+    ranks, rankings = {}, {}
+    for name, (seed, least) in sides.items():
+        items, queries = cloud(700, 5, seed), cloud(12, 5, seed + 1)
+        ranks[name] = {
+            (q, i): rank for q, rank, i, s in true_hits(queries, items, 700) if s >= least
+        }
+        rankings[name] = Ranking(frame(spark, queries, "query_id", k=k), frame(spark, items), least)
+
+    def fused(query, item):
+        own = [ranks[name].get((query, item)) for name in sides]
+        return -sum(1 / (60 + rank) for rank in own if rank), item, *own
+
+    expected = [
+        (query, place + 1, *hit[1:])
+        for query in range(12)
+        for place, hit in enumerate(sorted(fused(query, item) for item in range(700))[: k[query]])
+    ]
+    with configured(settings):
+        assert tuples_of(fuse(rankings), "query_id", "hit_rank", "item_id", *sides) == expected
 
 
 @BOTH_WAYS
@@ -190,7 +222,9 @@ def test_a_stored_index_takes_updates_without_moving_its_cells(spark, tmp_path):
     index.update(changed, removed=spark.range(10, 20).toDF("item_id"))
 
     index = SearchIndex(spark, str(tmp_path))
-    assert tuples_of(index.members.read().where("item_id BETWEEN 20 AND 299")) == untouched
+    staying = tuples_of(index.members.read().where("item_id BETWEEN 20 AND 299"))
+    assert [row[:2] for row in staying] == [row[:2] for row in untouched]
+    assert all(f"{new[2]}/".startswith(f"{old[2]}/") for new, old in zip(staying, untouched))
     hits = listed(index.search(frame(spark, points, "query_id", k=[1] * 400)))
     assert [query for query, _, item, _ in hits if item != query] == list(range(10, 20))
     assert index.members.read().count() == 390
@@ -216,3 +250,20 @@ def test_a_stored_index_keeps_its_recall_when_unlike_items_are_added(spark, tmp_
     found = listed(index.search(frame(spark, queries, "query_id", k=[10] * 200)))
     shared = {hit[::2] for hit in found} & {hit[::2] for hit in true_hits(queries, points, 10)}
     assert len(shared) >= 0.95 * 2000
+
+
+def test_a_stored_index_that_starts_small_grows_cells_of_bounded_size(spark, tmp_path):
+    random = np.random.default_rng(0)
+    points = random.normal(
+        random.standard_normal((300, 16))[random.integers(300, size=20_400)], 0.4
+    )
+    items, queries = frame(spark, points[:20_200]), points[20_200:]
+    index = SearchIndex.build(items.where("item_id < 200"), str(tmp_path), k=10, recall=0.95)
+    assert index.tree.levels
+    index.update(items.where("item_id >= 200"))
+    sizes = index.members.read().groupBy("cell").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 256 and total == 20_200
+    found = listed(index.search(frame(spark, queries, "query_id", k=[10] * 200)))
+    truth = true_hits(queries, points[:20_200], 10)
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in truth}) >= 0.9 * 2000
