@@ -84,3 +84,34 @@ JOIN range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) AS months(mon
     ON purchase_date BETWEEN month - INTERVAL 2 MONTH AND last_day(month)
 GROUP BY ALL
 """
+
+RECOMMEND_PRODUCTS_TO_STORES = """
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY store_id) AS bought_count
+    FROM (
+        SELECT DISTINCT o_custkey AS store_id, l_partkey AS product
+        FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+        WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL
+    )
+), peers AS (
+    SELECT a.store_id, b.store_id AS peer,
+           round(count(*) / sqrt(max(a.bought_count * b.bought_count)), 6)::DECIMAL(7, 6) AS alike
+    FROM bought a JOIN bought b USING (product) WHERE a.store_id <> b.store_id GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY a.store_id ORDER BY alike DESC, b.store_id) <= 20
+), best AS (
+    SELECT store_id, product, sum(alike) AS score
+    FROM (SELECT p.*, product FROM peers p JOIN bought b ON b.store_id = peer)
+    ANTI JOIN bought USING (store_id, product) GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY score DESC, product) <= 10
+)
+SELECT store_id, bought_count, coalesce(ids, []) AS peer_ids, coalesce(products, []) AS product_ids,
+       coalesce(sums, []) AS scores
+FROM (SELECT DISTINCT store_id, bought_count FROM bought)
+LEFT JOIN (SELECT store_id, list(peer ORDER BY alike DESC, peer) AS ids FROM peers GROUP BY 1)
+    USING (store_id)
+LEFT JOIN (
+    SELECT store_id, list(product ORDER BY score DESC, product) AS products,
+           list(score::DOUBLE ORDER BY score DESC) AS sums
+    FROM best GROUP BY 1
+) USING (store_id)
+"""

@@ -51,4 +51,5 @@ SCHEMAS = {
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
         "o_orderdate timestamp_ntz, o_orderpriority string"
     ),
+    "lineitem": "l_orderkey bigint, l_partkey bigint",
 }

@@ -210,4 +210,5 @@ AWKWARD = {
         (5, None, "O", 5.0, "2024-01-01", "2-HIGH"),
         (6, 2, "-", 1.0, "2024-01-01", "?"),
     ],
+    "lineitem": [(1, 10), (1, 10), (2, 11), (3, None), (4, 10), (6, 10), (6, 12), (99, 13)],
 }
