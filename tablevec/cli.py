@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tablevec
 from tablevec.operators.embedding import Embedder, Model, ModelEmbedder
-from tablevec.plans.index import history, maintenance, reports, transfer, uploads
-from tablevec.plans.products import embeddings, hosted, models, recommendations, search, text_search
-from tablevec.plans.refresh import any_table, audits, incremental, ingest, jobs, runs
+from tablevec.plans.index import history, maintenance, reconciliation, reports, transfer, uploads
+from tablevec.plans.products import (
+    backlog,
+    embeddings,
+    hosted,
+    models,
+    recommendations,
+    search,
+    text_search,
+)
+from tablevec.plans.refresh import any_table, audits, cycle, incremental, ingest, jobs, runs
 from tablevec.plans.salesreps import performance, reach
 from tablevec.plans.stages import encoding, fetching, loading
-from tablevec.plans.stores import forecast, profiles, segments, similarity
+from tablevec.plans.stores import forecast, profiles, purchases, segments, similarity
 from tablevec.session import build_session
 from tablevec.sources.jdbc import JdbcWarehouse
 from tablevec.sources.warehouse import CatalogWarehouse, Source
@@ -35,15 +43,16 @@ _OPTION_HELP = {
     "output": "the folder for the models, reports or tables that the job stores",
     "only": "the namespaces to refresh; default: all five",
     "embedder": "an embedder, or a function from texts to vectors; default: word hashing",
-    "connect": "what opens a client of the external store; default: rehearse against a folder",
+    "connect": "what opens a client of the external store",
+    "model": "a function from a list of texts to their vectors",
     "on_error": "continue, stop or raise: what to do when the store refuses a call",
 }
 
 _MODULES = (
-    *(jobs, runs, incremental, any_table, audits, ingest),
-    *(uploads, transfer, maintenance, reports, history),
-    *(embeddings, hosted, search, text_search, recommendations, models),
-    *(segments, similarity, profiles, forecast, performance, reach),
+    *(jobs, runs, cycle, incremental, any_table, audits, ingest),
+    *(uploads, transfer, reconciliation, maintenance, reports, history),
+    *(embeddings, backlog, hosted, search, text_search, recommendations, models),
+    *(segments, similarity, profiles, forecast, purchases, performance, reach),
     *(transactions, vectors),
     *(fetching, encoding, loading),
 )

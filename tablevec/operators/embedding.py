@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.functions.hashing import hashed_embedding
-from tablevec.functions.text import as_text, has_token
+from tablevec.functions.text import has_token
 from tablevec.functions.vectors import DIMENSION
 from tablevec.operators.joins import lookup_join, task_count
 from tablevec.storage import materialize
@@ -23,6 +23,14 @@ class ModelUnavailable(RuntimeError):
     """Raised by a model for a failure that no text is to blame for. It fails the run."""
 
 
+class EmbeddingError(ValueError):
+    """A text could not be embedded in strict mode."""
+
+
+# Errors that no text is to blame for, so that narrowing the call down would not help.
+OUTAGES = (ModelUnavailable, ConnectionError, TimeoutError)
+
+
 class Embedder(Protocol):
     """Anything that can put a vector beside each text of a table."""
 
@@ -55,8 +63,8 @@ class ModelEmbedder:
     """Applies a picklable function from a list of texts to their vectors.
 
     Model calls are slow and often paid for, so each distinct text is sent once and the answers are
-    checkpointed before use. A failed call is halved until only the refused texts are left.
-    `tasks` bounds the number of calls under way at once.
+    checkpointed before use. A failed call is halved until only the refused texts are left, while
+    one of the `OUTAGES` fails the run. `tasks` bounds the number of calls under way at once.
     """
 
     model: Model
@@ -84,7 +92,7 @@ class ModelEmbedder:
         for batch in batches:
             for start in range(0, batch.num_rows, self.batch_size):
                 texts = batch["_text"].slice(start, self.batch_size)
-                vectors, errors = zip(*self._call(texts.to_pylist()))
+                vectors, errors = zip(*self.ask(texts.to_pylist()))
                 yield pa.record_batch(
                     {
                         "_text": texts,
@@ -93,27 +101,27 @@ class ModelEmbedder:
                     }
                 )
 
-    def _call(self, texts: list[str]) -> list[tuple[Sequence[float] | None, str | None]]:
+    def ask(self, texts: list[str]) -> list[tuple[Sequence[float] | None, str | None]]:
+        """Within a task: each text's vector, or the error with which it alone is refused."""
         try:
             vectors = list(self.model(texts))
             if len(vectors) != len(texts) or any(v is None or len(v) == 0 for v in vectors):
                 raise ValueError("the model did not return a vector for each text")
             return [(vector, None) for vector in vectors]
-        except ModelUnavailable:
+        except OUTAGES:
             raise
         except Exception as error:
             if len(texts) == 1:
                 return [(None, f"{type(error).__name__}: {error}")]
         half = len(texts) // 2
-        return self._call(texts[:half]) + self._call(texts[half:])
+        return self.ask(texts[:half]) + self.ask(texts[half:])
 
 
 def require_embeddings(embedded: DataFrame, id_column: str) -> DataFrame:
-    """Strict mode: the same rows, but a text that failed fails the run and names its row."""
-    message = F.format_string(
-        "could not embed the row with %s = %s: %s",
-        F.lit(id_column),
-        as_text(F.col(id_column)),
-        F.col("embed_error"),
-    )
-    return embedded.where(F.assert_true(F.col("embed_error").isNull(), message).isNull())
+    """Strict mode: the same rows, unless a text has failed. The error names the first such row."""
+    failed = embedded.where(F.isnotnull("embed_error"))
+    count, first = failed.agg(F.count("*"), F.min(F.struct(id_column, "embed_error"))).first()
+    if count:
+        example = f"the row with {id_column} = {first[id_column]}: {first.embed_error}"
+        raise EmbeddingError(f"could not embed {count} rows, such as {example}")
+    return embedded

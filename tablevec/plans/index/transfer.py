@@ -1,7 +1,7 @@
 """Moving the index elsewhere: to an external vector store, or to a backup and back.
 
-`connect` is a picklable function that opens a client of the external store. Without one, a job
-rehearses against a folder that accepts and refuses calls as a hosted store does.
+`connect` is a picklable function that opens a client of the external store, as `StoreClient`
+describes it. Every job first creates the store's index if that is absent.
 """
 
 from __future__ import annotations
@@ -15,20 +15,19 @@ from tablevec.functions import vectors
 from tablevec.functions.control import first_label
 from tablevec.operators.ranking import last_per_key
 from tablevec.operators.records import RECORD_KEY
-from tablevec.plans.index import uploads
+from tablevec.plans.index import maintenance, uploads
 from tablevec.sinks.backup import export_records, restore_records
-from tablevec.sinks.delivery import ERROR_POLICIES, Connect, Delivery, DeliveryError, calls
-from tablevec.sinks.folder_store import FolderStore
+from tablevec.sinks.delivery import ERROR_POLICIES, Delivery, DeliveryError, calls
+from tablevec.sinks.store_client import Connect, ensure_index
 from tablevec.sinks.vector_table import METRIC, UPLOAD_ORDER
 from tablevec.sources.warehouse import Source, open_warehouse, read_table
 from tablevec.storage import materialize, output_folder
 
 
-def open_delivery(
-    spark: SparkSession, folder: str, connect: Connect | None, batch_size: int
-) -> Delivery:
-    """A delivery that keeps its report in `folder`, and without `connect` also its records."""
-    return Delivery(spark, folder, connect or _rehearsal_store(folder).connect, batch_size)
+def open_delivery(spark: SparkSession, folder: str, connect: Connect, batch_size: int) -> Delivery:
+    """A delivery that keeps its report in `folder`, to an index with the right settings."""
+    ensure_index(connect, vectors.DIMENSION, METRIC)
+    return Delivery(spark, folder, connect, batch_size)
 
 
 def with_all_slots(records: DataFrame) -> DataFrame:
@@ -52,19 +51,19 @@ def unchecked_records(log: DataFrame) -> DataFrame:
 def upload_in_batches(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
     index: str | None = None,
 ) -> DataFrame:
     """Send every record of the index to an external store, in parallel and in bounded calls.
 
-    Returns one row per record received, with its vector's `norm`, its sender and its call.
+    Returns one row per record sent, with its vector's `norm`, its sender and its call.
     """
     folder = output_folder(spark, output, "delivery")
     records = uploads.current_records(open_warehouse(spark, source), index)
     report = open_delivery(spark, folder, connect, batch_size).send(with_all_slots(records))
-    return report.join(_received(folder, connect, records), list(RECORD_KEY)).select(
+    return report.select(
         *RECORD_KEY, "upload_id", "norm", "metadata_json", "sender_id", "batch_id", "batch_size"
     )
 
@@ -72,9 +71,9 @@ def upload_in_batches(
 def upload_error_policies(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
 ) -> DataFrame:
     """Send unchecked records once under each error policy, to show what each policy would lose.
 
@@ -104,9 +103,9 @@ def upload_error_policies(
 def resume_failed_upload(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
 ) -> DataFrame:
     """Send unchecked records until calls are refused, then finish from the stored report.
 
@@ -122,7 +121,6 @@ def resume_failed_upload(
     return (
         restarted.report.read()
         .join(records.select(*RECORD_KEY, "is_bad"), list(RECORD_KEY))
-        .join(_received(folder, connect, records), list(RECORD_KEY), "left")
         .select(
             *RECORD_KEY,
             "upload_id",
@@ -137,26 +135,52 @@ def resume_failed_upload(
 def sync_external_store(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str,
     batch_size: int = 100,
-    connect: Connect | None = None,
     index: str | None = None,
 ) -> DataFrame:
-    """Bring an external store up to date with the index, sending only new and changed records.
+    """Bring an external store up to date with the index: send what changed, delete what left.
 
     `output` remembers what the store has, so give the same one every time. Returns the calls made.
     """
     records = uploads.current_records(open_warehouse(spark, source), index)
     delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
-    return calls(delivery.resume(with_all_slots(records)))
+    return calls(delivery.sync(with_all_slots(records)))
+
+
+def delete_external_records(
+    spark: SparkSession,
+    source: Source,
+    connect: Connect,
+    index: str | None = None,
+    output: str | None = None,
+    moment: str = uploads.MIDYEAR,
+    batch_size: int = 100,
+) -> DataFrame:
+    """Roll the index back to before `moment` and prune it, and let the external store follow.
+
+    The store is brought up to date first, so that `output` knows all that it has to delete. Each
+    record that the index held is 'pruned', 'removed', 'restored' or 'unchanged'.
+    """
+    warehouse = open_warehouse(spark, source)
+    table = uploads.open_index(warehouse, index)
+    delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
+    delivery.resume(with_all_slots(table.read()))
+    rolled_back = maintenance.roll_back_index(spark, warehouse, table.path, moment)
+    pruning = maintenance.prune(warehouse, table).withColumnRenamed("outcome", "pruning")
+    delivery.sync(with_all_slots(table.read()))
+    outcome = F.when(F.col("pruning") == "deleted", "pruned").otherwise(F.col("outcome"))
+    compared = rolled_back.join(pruning, list(RECORD_KEY), "left")
+    return compared.select(*RECORD_KEY, outcome.alias("outcome"))
 
 
 def upload_changed_records(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
     cutoff: str = uploads.MIDYEAR,
 ) -> DataFrame:
     """Send the index as it was at `cutoff`, then only what has really changed since.
@@ -199,14 +223,3 @@ def export_restore_index(
         vectors.norm(vector).alias("norm"),
         "metadata_json",
     )
-
-
-def _rehearsal_store(folder: str) -> FolderStore:
-    return FolderStore(f"{folder}/store")
-
-
-def _received(folder: str, connect: Connect | None, sent: DataFrame) -> DataFrame:
-    """Norms and metadata as the rehearsal's store holds them. A caller's store is not read back."""
-    held = sent if connect else _rehearsal_store(folder).records(sent.sparkSession)
-    norm = vectors.norm(F.col("vector_values")).alias("norm")
-    return held.select(*RECORD_KEY, norm, "metadata_json")

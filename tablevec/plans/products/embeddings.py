@@ -18,7 +18,6 @@ from tablevec.plans import features
 from tablevec.plans.refresh.jobs import PRODUCTS
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable
-from tablevec.sources.models import CodePointModel
 from tablevec.sources.warehouse import Source, Warehouse, open_warehouse, read_table
 from tablevec.storage import materialize, output_folder
 
@@ -35,8 +34,8 @@ def embed_text_hashed(spark: SparkSession, source: Source) -> DataFrame:
 def embed_with_caller_model(
     spark: SparkSession,
     source: Source,
+    model: Model,
     output: str | None = None,
-    model: Model = CodePointModel(),
     batch_size: int = 100,
     strict: bool = False,
 ) -> DataFrame:
@@ -55,17 +54,21 @@ def embed_with_caller_model(
     outcome = first_label(
         {"null_text": F.isnull("description"), "embed_failed": vector.isNull(), "ok": F.lit(True)}
     )
-    weighted = F.transform(vector, lambda value, slot: value * slot)
-    checksum = F.aggregate(weighted, F.lit(0.0), lambda total, value: total + value)
     return embedded.select(
         "product_id",
         outcome.alias("outcome"),
         F.array_size(vector).alias("dimension"),
         vectors.nonzero_count(vector).alias("nonzero_slots"),
-        checksum.try_cast("long").alias("weighted_sum"),
+        weighted_sum(vector).alias("weighted_sum"),
     )
 
 
+def weighted_sum(vector: Column) -> Column:
+    """Slot number times value, summed up: a checksum of a vector."""
+    weighted = F.transform(vector, lambda value, slot: value * slot)
+    return F.aggregate(weighted, F.lit(0.0), lambda total, value: total + value).try_cast("long")
+
+
 def embedding_errors(spark: SparkSession, folder: str) -> KeyedTable:
     """The model's errors from the last `embed_with_caller_model`."""
     return KeyedTable(spark, folder, "product_id bigint, embed_error string", ["product_id"])

@@ -19,8 +19,8 @@ from tablevec.plans.features import store_totals_with_days
 from tablevec.plans.index.transfer import open_delivery, with_all_slots
 from tablevec.plans.index.uploads import open_index
 from tablevec.plans.refresh.jobs import JOBS, VectorJob
-from tablevec.sinks.delivery import Connect
 from tablevec.sinks.keyed_table import Change
+from tablevec.sinks.store_client import Connect
 from tablevec.sinks.vector_table import Audit, RunCounts, VectorTable, run_counts
 from tablevec.sources.warehouse import Source, Warehouse, open_warehouse
 from tablevec.storage import Journal, materialize, output_folder
@@ -104,21 +104,26 @@ def refresh_all_namespaces(
 def refresh_external_store(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     index: str | None = None,
     only: Sequence[str] = (),
     embedder: Embedder | None = None,
-    connect: Connect | None = None,
     output: str | None = None,
     batch_size: int = 100,
     on_error: str = "raise",
+    namespace: str | None = None,
 ) -> DataFrame:
     """Run the vector jobs and send their records on to the external store that `connect` opens.
 
     The vector table keeps a copy, from which `sync_external_store` can finish a broken delivery
     without embedding anything again. Returns each namespace's counts, with the written records
-    split into `delivered` and `undelivered`.
+    split into `delivered` and `undelivered`. With `only` one job, `namespace` replaces its own.
     """
     jobs, warehouse = choose_jobs(only), open_warehouse(spark, source)
+    if namespace is not None:
+        if len(jobs) > 1:
+            raise ValueError("several jobs would clash in one namespace; choose only one")
+        jobs = [replace(jobs[0], namespace=namespace)]
     change = refresh_together(warehouse, VectorTable(spark, index), jobs, embedder)
     delivery = open_delivery(spark, output_folder(spark, output, "delivery"), connect, batch_size)
     arrived = F.col("delivery") == "delivered"

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevec.functions import vectors
 from tablevec.functions.numbers import safe_double
-from tablevec.functions.text import as_text, has_token, joined_text
-from tablevec.operators.embedding import Embedder, HashingEmbedder, require_embeddings
+from tablevec.functions.text import as_text, joined_text
+from tablevec.operators.embedding import (
+    Embedder,
+    EmbeddingError,
+    HashingEmbedder,
+    require_embeddings,
+)
 from tablevec.operators.records import Layout, vectorize
 from tablevec.plans import features
 from tablevec.plans.products.embeddings import hybrid_products
@@ -87,12 +94,22 @@ def embedded_descriptions(
 
 
 def strictly_embedded_descriptions(
-    spark: SparkSession, source: Source, embedder: Embedder | None = None
+    spark: SparkSession, source: Source, embedder: Embedder | None = None, report: bool = True
 ) -> DataFrame:
-    """Embed every description that has a word; one that fails ends the run and is named."""
-    products = PRODUCTS.fetch(open_warehouse(spark, source)).where(has_token(F.col("description")))
-    embedded = (embedder or HashingEmbedder()).embed(products, "description")
-    return require_embeddings(embedded, "product_id").select("product_id", "embedding")
+    """Embed every description strictly, so that a single one that fails is an error of the run.
+
+    With `report`, that error is logged, and every row is returned with its own `embed_error` and
+    with `run_failed`. Without it the error, which names a row, reaches the caller.
+    """
+    embedded, run_failed = embedded_descriptions(spark, source, embedder), False
+    try:
+        require_embeddings(embedded, "product_id")
+    except EmbeddingError as error:
+        if not report:
+            raise
+        logging.getLogger(__name__).error("%s", error)
+        run_failed = True
+    return embedded.withColumn("run_failed", F.lit(run_failed))
 
 
 def product_metadata(spark: SparkSession, source: Source) -> DataFrame:

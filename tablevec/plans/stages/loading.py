@@ -9,10 +9,11 @@ from tablevec.operators.records import RECORD_KEY
 from tablevec.plans.index.transfer import open_delivery, unchecked_records, with_all_slots
 from tablevec.plans.index.uploads import open_index
 from tablevec.plans.refresh.jobs import SALESREPS, STORE_LOGISTICS, STORE_SEGMENTATION
-from tablevec.sinks.delivery import Connect, calls
+from tablevec.sinks.delivery import calls
+from tablevec.sinks.store_client import Connect
 from tablevec.sinks.vector_table import VectorTable, run_counts
 from tablevec.sources.warehouse import Source, open_warehouse, read_table
-from tablevec.storage import output_folder
+from tablevec.storage import materialize, output_folder
 
 
 def describe_index(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
@@ -46,18 +47,32 @@ def count_upload_merge(spark: SparkSession, source: Source, index: str | None =
     return run_counts(change, "namespace_name")
 
 
-def replay_upload_log(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
-    """Catch a filled index up with the upload log; if nothing is newer, no record is written."""
+def catch_up_uploads(spark: SparkSession, source: Source, index: str | None = None) -> DataFrame:
+    """Merge the logged uploads that a filled index has yet to see; skip all work if there is none.
+
+    Returns per namespace the uploads `logged` and `pending`, and whether the `table_changed`.
+    """
     warehouse = open_warehouse(spark, source)
-    return count_upload_merge(spark, warehouse, open_index(warehouse, index).path)
+    table, log = open_index(warehouse, index), warehouse.table("vector_uploads")
+    version = table.version()
+    due = materialize(table.pending(log).select("namespace_name", "upload_id"))
+    if not due.isEmpty():
+        table.merge(log.join(due.select("upload_id"), "upload_id", "left_semi"))
+    return (
+        log.select("namespace_name", F.lit(False).alias("is_due"))
+        .union(due.select("namespace_name", F.lit(True)))
+        .groupBy("namespace_name")
+        .agg(F.count_if(~F.col("is_due")).alias("logged"), F.count_if("is_due").alias("pending"))
+        .withColumn("table_changed", F.lit(table.version() != version))
+    )
 
 
 def send_salesrep_records(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
 ) -> DataFrame:
     """Send fresh rep records straight to an external store, with no vector table between."""
     checked = SALESREPS.check(SALESREPS.fetch(open_warehouse(spark, source)))
@@ -69,9 +84,9 @@ def send_salesrep_records(
 def list_upload_calls(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output: str | None = None,
     batch_size: int = 100,
-    connect: Connect | None = None,
     on_error: str = "continue",
 ) -> DataFrame:
     """Send unchecked uploads under one error policy, and list each call's outcome."""

@@ -98,7 +98,7 @@ FROM embedding_responses WHERE len(embedding) > 0
 
 WHOLE_HYBRID_VECTORS = f"SELECT record_id, vector_values FROM {products_sql.HYBRID_ROWS}"
 
-STRICTLY_EMBEDDED_DESCRIPTIONS = f"""
+_HASHED_DESCRIPTIONS = f"""
 WITH weights AS {products_sql.embedding_weights("products", "product_id", "description")}
 SELECT product_id, list(coalesce(weight, 0) ORDER BY slot) AS embedding
 FROM (SELECT product_id, unnest(range(1536)) AS slot FROM weights GROUP BY product_id)
@@ -109,7 +109,11 @@ EMBEDDED_DESCRIPTIONS = f"""
 SELECT product_id, embedding,
        CASE WHEN description IS NOT NULL AND embedding IS NULL
             THEN 'the text has no letter or digit' END AS embed_error
-FROM products LEFT JOIN ({STRICTLY_EMBEDDED_DESCRIPTIONS}) USING (product_id)
+FROM products LEFT JOIN ({_HASHED_DESCRIPTIONS}) USING (product_id)
+"""
+
+STRICTLY_EMBEDDED_DESCRIPTIONS = f"""
+SELECT *, bool_or(embed_error IS NOT NULL) OVER () AS run_failed FROM ({EMBEDDED_DESCRIPTIONS})
 """
 
 PRODUCT_METADATA = """
@@ -176,9 +180,9 @@ FROM (
 GROUP BY namespace_name
 """
 
-REPLAY_UPLOAD_LOG = f"""
-SELECT * REPLACE (superseded + written AS superseded, 0::BIGINT AS written)
-FROM ({COUNT_UPLOAD_MERGE})
+CATCH_UP_UPLOADS = """
+SELECT namespace_name, count(*) AS logged, 0::BIGINT AS pending, false AS table_changed
+FROM vector_uploads GROUP BY namespace_name
 """
 
 SEND_SALESREP_RECORDS = f"""

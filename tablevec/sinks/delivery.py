@@ -5,9 +5,8 @@ from __future__ import annotations
 import itertools
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablevec.functions.vectors import zero_pad
+from tablevec.functions.vectors import norm, zero_pad
 from tablevec.operators.records import RECORD_KEY
 from tablevec.sinks.keyed_table import KeyedTable
+from tablevec.sinks.store_client import Connect, Metadata, StoreClient, connected
 
 log = logging.getLogger(__name__)
 
@@ -29,27 +29,14 @@ _OUTAGES = (ConnectionError, TimeoutError)
 
 _RECORD = "namespace_name string, record_id string, upload_id bigint"
 _REPORT = (
-    f"{_RECORD}, fingerprint bigint, delivery string, run_no int, sender_id string, "
-    "batch_id string, batch_size int, error string"
+    f"{_RECORD}, fingerprint bigint, norm double, metadata_json string, delivery string, "
+    "run_no int, sender_id string, batch_id string, batch_size int, error string"
 )
 _DEAD_LETTER = (
     f"{_RECORD}, vector_values array<double>, slot_count int, metadata_json string, error string"
 )
 
 
-class StoreClient(Protocol):
-    """A connection to a vector store. If it has a `close` method, that is called at the end."""
-
-    def upsert(self, vectors: list[dict], namespace: str) -> object:
-        """Store records with the keys `id`, `values` and `metadata` (JSON text), or raise.
-
-        A store that cannot be reached should raise `ConnectionError` or `TimeoutError`.
-        """
-
-
-Connect = Callable[[], StoreClient]
-
-
 class DeliveryError(RuntimeError):
     """A call failed and the run could not go past it. The run's report is stored all the same."""
 
@@ -107,16 +94,32 @@ class Delivery:
         self.dead_letters.replace(records.join(errors, list(RECORD_KEY)))
         return report
 
-    def _run(self, records: DataFrame, on_error: str) -> DataFrame:
+    def delete(self, keys: DataFrame) -> DataFrame:
+        """Delete records by id, and return this run's report. A refused call fails the run."""
+        report = self._run(keys.select(*RECORD_KEY), "continue", deletes=True)
+        _raise_failure(report)
+        return report
+
+    def sync(self, records: DataFrame) -> DataFrame:
+        """As `resume`, and delete what was sent earlier but is no longer among `records`.
+
+        A delete stays due until the store has accepted it. Returns the report of both steps.
+        """
+        sent = self.resume(records)
+        maybe_held = self.report.read().where(F.col("delivery") != "deleted")
+        return sent.union(self.delete(maybe_held.join(records, list(RECORD_KEY), "left_anti")))
+
+    def _run(self, records: DataFrame, on_error: str, deletes: bool = False) -> DataFrame:
         run_no = self.report.marks().get("run_no", 0) + 1
         schema = StructType.fromDDL(_REPORT)
-        sender = _Sender(self.connect, self.batch_size, on_error, run_no, to_arrow_schema(schema))
+        layout = to_arrow_schema(schema)
+        sender = _Sender(self.connect, self.batch_size, on_error, deletes, run_no, layout)
         if self.senders:
             shares = records.repartition(self.senders, *RECORD_KEY)
         else:
             shares = records.repartition(*RECORD_KEY)
         outcomes = shares.sortWithinPartitions(*RECORD_KEY).mapInArrow(sender.send, schema)
-        report = self.report.apply(outcomes, {"run_no": run_no}).rows()
+        report = self.report.apply(outcomes, {"run_no": run_no}, "append").rows()
         if log.isEnabledFor(logging.INFO):
             per_status = dict(calls(report).groupBy("status").count().collect())
             log.info("%s, run %d: calls %s", self.report.path, run_no, per_status)
@@ -137,9 +140,9 @@ def _prepared(records: DataFrame) -> DataFrame:
     """The columns that a sender needs, and a `fingerprint` of what the store will get."""
     slots = F.col("slot_count") if "slot_count" in records.columns else F.lit(0)
     fingerprint = F.xxhash64(zero_pad(F.col("vector_values"), slots), "metadata_json")
-    content = records.withColumns({"slot_count": slots, "fingerprint": fingerprint})
-    return content.select(
-        *RECORD_KEY, "upload_id", "vector_values", "metadata_json", "slot_count", "fingerprint"
+    added = {"slot_count": slots, "fingerprint": fingerprint, "norm": norm(F.col("vector_values"))}
+    return records.withColumns(added).select(
+        *RECORD_KEY, "upload_id", "vector_values", "metadata_json", *added
     )
 
 
@@ -155,14 +158,16 @@ class _Sender:
     connect: Connect
     batch_size: int
     on_error: str
+    deletes: bool
     run_no: int
     layout: pa.Schema
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, was_refused = self.connect(), False
+        due = (r for b in batches for r in b.to_pylist()) if self.deletes else _records(batches)
+        was_refused = False
         shared = {"run_no": self.run_no, "sender_id": uuid.uuid4().hex}
-        try:
-            for _, records in itertools.groupby(_records(batches), lambda r: r["namespace_name"]):
+        with connected(self.connect) as client:
+            for _, records in itertools.groupby(due, lambda r: r["namespace_name"]):
                 while chunk := list(itertools.islice(records, self.batch_size)):
                     if was_refused and self.on_error != "continue":
                         rows = [record | {"delivery": "unsent"} for record in chunk]
@@ -170,18 +175,16 @@ class _Sender:
                         rows = self._call(client, chunk)
                         was_refused = rows[0]["delivery"] == "failed"
                     yield pa.RecordBatch.from_pylist([row | shared for row in rows], self.layout)
-        finally:
-            if hasattr(client, "close"):
-                client.close()
 
     def _call(self, client: StoreClient, chunk: Sequence[dict]) -> list[dict]:
-        outcome = {"delivery": "delivered", "batch_id": uuid.uuid4().hex, "batch_size": len(chunk)}
-        vectors = [
-            {"id": row["record_id"], "values": row["values"], "metadata": row["metadata_json"]}
-            for row in chunk
-        ]
+        status = "deleted" if self.deletes else "delivered"
+        outcome = {"delivery": status, "batch_id": uuid.uuid4().hex, "batch_size": len(chunk)}
+        namespace = chunk[0]["namespace_name"]
         try:
-            client.upsert(vectors=vectors, namespace=chunk[0]["namespace_name"])
+            if self.deletes:
+                client.delete(ids=[row["record_id"] for row in chunk], namespace=namespace)
+            else:
+                client.upsert(vectors=[row["record"] for row in chunk], namespace=namespace)
         except Exception as error:
             narrows = self.on_error == _ISOLATE and not isinstance(error, _OUTAGES)
             if narrows and len(chunk) > 1:
@@ -193,7 +196,7 @@ class _Sender:
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows with their whole vector as `values`, made one at a time to keep memory small."""
+    """Rows with the `record` that a client gets, made one at a time to keep memory small."""
     for batch in batches:
         rows = batch.drop_columns(["vector_values"]).to_pylist()
         for row, vector in zip(rows, batch["vector_values"]):
@@ -202,4 +205,5 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 # NumPy converts far faster than Arrow, but would turn a null into NaN.
                 values = slots.to_pylist() if slots.null_count else slots.to_numpy().tolist()
                 values += [0.0] * (row["slot_count"] - len(values))
-            yield row | {"values": values}
+            metadata = Metadata(row["metadata_json"])
+            yield row | {"record": {"id": row["record_id"], "values": values, "metadata": metadata}}

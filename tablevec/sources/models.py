@@ -1,4 +1,4 @@
-"""Embedding models for `ModelEmbedder`: a hosted service, and an offline one for dry runs."""
+"""A hosted embedding model, for `ModelEmbedder`."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ import urllib.error
 import urllib.request
 from dataclasses import dataclass
 
-import numpy as np
-
-from tablevec.functions.vectors import DIMENSION
 from tablevec.operators.embedding import ModelUnavailable
 
 # HTTP statuses that blame the input, and those that are worth another try.
@@ -62,21 +59,3 @@ class HostedModel:
             except OSError as error:
                 failure = error
         raise ModelUnavailable(f"{self.url}: {failure}") from failure
-
-
-@dataclass(frozen=True)
-class CodePointModel:
-    """Refuses empty and over-long texts as a hosted model does, and counts code points per slot.
-
-    A dry run with it shows, at no cost, which rows a paid run would lose.
-    """
-
-    dimension: int = DIMENSION
-    max_length: int = 8000
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        for text in texts:
-            if not 0 < len(text) <= self.max_length:
-                raise ValueError(f"a text needs 1 to {self.max_length} characters, not {len(text)}")
-        points = [np.frombuffer(text.encode("utf-32-le"), "<u4") for text in texts]
-        return [np.bincount(p % self.dimension, minlength=self.dimension) * 1.0 for p in points]

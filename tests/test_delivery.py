@@ -8,15 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablevec.functions.vectors import zero_pad
 from tablevec.plans import sql
 from tablevec.plans.index import transfer
 from tablevec.plans.index.sql import UPSERT_VECTOR_UPLOADS
-from tablevec.plans.refresh import jobs, runs
 from tablevec.plans.stages.loading import list_upload_calls
 from tablevec.sinks.delivery import Delivery, DeliveryError, calls
-from tablevec.sinks.folder_store import FolderStore
-from tablevec.sinks.vector_table import VectorTable
+from tests.fakes import FakeStore
 from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
 UNCHECKED = f"""
@@ -41,7 +38,12 @@ def records(spark):
 
 @pytest.fixture
 def store(tmp_path):
-    return FolderStore(f"{tmp_path}/the store", dimension=2)
+    return FakeStore(tmp_path / "the store", dimension=2)
+
+
+@pytest.fixture
+def connect(tmp_path):
+    return FakeStore(tmp_path / "full-sized store").connect
 
 
 @pytest.fixture
@@ -57,16 +59,16 @@ def test_continue_loses_only_the_refused_call(spark, delivery, store, records):
     made = tuples_of(calls(delivery.send(records, "continue")), "batch_size", "status", "error")
     error = "ValueError: record '120' needs 2 finite values"
     assert made == [(50, "delivered", None), (100, "delivered", None), (100, "failed", error)]
-    held = tuples_of(store.records(spark))
+    held = store.records()
     delivery.send(records, "continue")
-    assert len(held) == 150 and tuples_of(store.records(spark)) == held
+    assert len(held) == 150 and store.records() == held
 
 
 def test_raise_gives_the_stores_error_and_keeps_the_report(spark, delivery, store, records):
     with pytest.raises(DeliveryError, match="record '120' needs 2 finite values"):
         delivery.send(records)
     assert outcomes(delivery) == {"delivered": 100, "failed": 100, "unsent": 50}
-    assert store.records(spark).count() == 100
+    assert len(store.records()) == 100
 
 
 def test_resuming_sends_only_what_is_missing(spark, tmp_path, delivery, store, records):
@@ -75,7 +77,7 @@ def test_resuming_sends_only_what_is_missing(spark, tmp_path, delivery, store, r
     restarted = Delivery(spark, str(tmp_path), store.connect)
     assert restarted.resume(records).count() == 150
     assert outcomes(restarted) == {"delivered": 249, "dead_letter": 1}
-    assert spark.read.parquet(store.folder).count() == 249
+    assert store.upsert_count() == 249
     assert tuples_of(restarted.dead_letters.read(), "record_id", "vector_values", "error") == [
         ("120", [120] * 3, "ValueError: record '120' needs 2 finite values")
     ]
@@ -115,25 +117,8 @@ def test_a_lost_sender_is_run_again_without_losing_or_doubling(spark, tmp_path,
     delivery = Delivery(spark, str(tmp_path), Doomed, senders=1)
     delivery.send(records.where("upload_id != 120"))
     assert outcomes(delivery) == {"delivered": 249}
-    assert spark.read.parquet(store.folder).count() == 100 + 249
-    assert store.records(spark).count() == 249
-
-
-def test_a_refresh_reaches_the_callers_store_and_a_sync_sends_only_changes(
-    spark, hand_worked, tmp_path
-):
-    store = FolderStore(f"{tmp_path}/elsewhere")
-    places = {"index": f"{tmp_path}/index", "output": f"{tmp_path}/sent", "connect": store.connect}
-    runs.refresh_external_store(spark, hand_worked, **places)
-    assert transfer.sync_external_store(spark, hand_worked, **places).isEmpty()
-
-    jobs.salesrep_vectors(spark, hand_worked, places["index"], fanout=False)
-    made = transfer.sync_external_store(spark, hand_worked, **places)
-    assert tuples_of(made, "namespace_name", "batch_size") == [("salespersonnel-data", 1)]
-    held = store.records(spark).withColumn("vector_values", zero_pad(F.col("vector_values")))
-    table = VectorTable(spark, places["index"])
-    assert tuples_of(held) == tuples_of(table.records(), *held.columns)
-    assert transfer.upload_in_batches(spark, hand_worked, **places).count() == 9
+    assert store.upsert_count() == 100 + 249
+    assert len(store.records()) == 249
 
 
 def test_clients_get_whole_vectors_and_are_closed(spark, tmp_path, records):
@@ -146,12 +131,12 @@ def test_clients_get_whole_vectors_and_are_closed(spark, tmp_path, records):
 
     one = records.where("upload_id = 1").selectExpr("*", "3 AS slot_count")
     Delivery(spark, str(tmp_path), Client, senders=1).send(one)
-    expected = ("a", [{"id": "001", "values": [1.0, 1.0, 0.0], "metadata": None}])
+    expected = ("a", [{"id": "001", "values": [1.0, 1.0, 0.0], "metadata": {}}])
     assert (tmp_path / "seen").read_text() == repr(expected)
 
 
-def test_all_live_records_arrive_once_in_full_calls(spark, sample):
-    received = rows_of(transfer.upload_in_batches(spark, sample, batch_size=4))
+def test_all_live_records_arrive_once_in_full_calls(spark, sample, connect):
+    received = rows_of(transfer.upload_in_batches(spark, sample, connect, batch_size=4))
     expected = run_sql(sample, f"SELECT * EXCLUDE slot_0 FROM ({UPSERT_VECTOR_UPLOADS})")
     assert_same_rows([{name: row[name] for name in expected[0]} for row in received], expected)
     sizes = Counter(row["batch_id"] for row in received)
@@ -161,8 +146,8 @@ def test_all_live_records_arrive_once_in_full_calls(spark, sample):
     assert len(made) == len(sizes) and len(short) == len(set(short))
 
 
-def test_a_call_fails_exactly_when_it_holds_a_bad_record(spark, awkward):
-    rows = rows_of(transfer.upload_error_policies(spark, awkward, batch_size=2))
+def test_a_call_fails_exactly_when_it_holds_a_bad_record(spark, awkward, connect):
+    rows = rows_of(transfer.upload_error_policies(spark, awkward, connect, batch_size=2))
     record = itemgetter("namespace_name", "record_id", "is_bad")
     truth = set(map(record, run_sql(awkward, UNCHECKED)))
     assert Counter(map(record, rows)) == dict.fromkeys(truth, 3)
@@ -173,12 +158,12 @@ def test_a_call_fails_exactly_when_it_holds_a_bad_record(spark, awkward):
             assert row["delivery"] == "unsent" and row["error_policy"] != "continue"
         else:
             assert row["delivery"] == ("failed" if holds_bad[row["batch_id"]] else "delivered")
-    made = rows_of(list_upload_calls(spark, awkward))
+    made = rows_of(list_upload_calls(spark, awkward, connect))
     assert sum(call["batch_size"] for call in made) == len(truth)
     assert all((call["status"] == "failed") == bool(call["error"]) for call in made)
 
 
-def test_exactly_the_bad_records_become_dead_letters(spark, awkward):
-    rows = rows_of(transfer.resume_failed_upload(spark, awkward))
+def test_exactly_the_bad_records_become_dead_letters(spark, awkward, connect):
+    rows = rows_of(transfer.resume_failed_upload(spark, awkward, connect))
     assert all((row.pop("delivered_in_run") in (1, 2)) != row["is_bad"] for row in rows)
     assert_same_rows(rows, run_sql(awkward, UNCHECKED))

@@ -9,10 +9,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tablevec.operators.embedding import ModelEmbedder, ModelUnavailable
+from tablevec.operators.embedding import EmbeddingError, ModelEmbedder, ModelUnavailable
+from tablevec.plans.products.backlog import backlog_results, fill_embedding_backlog
 from tablevec.plans.products.embeddings import embed_with_caller_model, embedding_errors
 from tablevec.plans.products.hosted import embed_with_hosted_model
+from tablevec.plans.refresh.jobs import product_vectors
+from tablevec.plans.stages.encoding import strictly_embedded_descriptions
 from tablevec.sources.models import HostedModel
+from tests.fakes import code_point_model
 from tests.support import tuples_of, vector, write_warehouse
 
 
@@ -32,12 +36,12 @@ def test_each_distinct_text_is_sent_once_in_bounded_batches(spark, tmp_path):
 
 
 def test_errors_are_kept_with_their_rows_or_fail_a_strict_run(spark, awkward, tmp_path):
-    embed_with_caller_model(spark, awkward, str(tmp_path))
+    embed_with_caller_model(spark, awkward, code_point_model, str(tmp_path))
     errors = dict(tuples_of(embedding_errors(spark, str(tmp_path)).read()))
     assert sorted(errors) == [6, 9]
     assert errors[6] == "ValueError: a text needs 1 to 8000 characters, not 0"
     with pytest.raises(Exception, match="the row with product_id = [69]: ValueError"):
-        embed_with_caller_model(spark, awkward, strict=True)
+        embed_with_caller_model(spark, awkward, code_point_model, strict=True)
 
 
 def test_an_outage_fails_the_run_instead_of_rejecting_every_row(spark, hand_worked, monkeypatch):
@@ -47,6 +51,47 @@ def test_an_outage_fails_the_run_instead_of_rejecting_every_row(spark, hand_work
         embed_with_caller_model(spark, hand_worked, model=model)
 
 
+@pytest.mark.parametrize("outage", [ConnectionResetError, TimeoutError])
+def test_a_network_error_is_not_blamed_on_the_texts(spark, hand_worked, outage):
+    def model(texts):
+        raise outage("the line is dead")
+
+    with pytest.raises(Exception, match="the line is dead"):
+        product_vectors(spark, hand_worked, embedder=ModelEmbedder(model))
+
+
+def test_strict_embedding_fails_on_a_text_without_a_word(spark, tmp_path):
+    folder = write_warehouse(tmp_path, products=[(1, "a", "fine", 1, 1), (2, "b", "?!", 1, 1)])
+    with pytest.raises(EmbeddingError, match="product_id = 2: the text has no letter"):
+        strictly_embedded_descriptions(spark, folder, report=False)
+
+
+def test_the_backlog_survives_an_outage_and_no_text_is_paid_for_twice(spark, tmp_path):
+    texts = [f"text {n}" for n in range(60)] + ["long " * 2000]
+    products = [(n, "a", text, 1, 1) for n, text in enumerate(texts)]
+    folder, kept = write_warehouse(tmp_path / "tables", products=products), f"{tmp_path}/kept"
+
+    def attempt(unreachable):
+        def model(call):
+            if unreachable & set(call):
+                raise ConnectionError("the line is dead")
+            vectors = code_point_model(call)
+            (tmp_path / f"{uuid.uuid4().hex}.paid").write_text(json.dumps(call))
+            return vectors
+
+        return fill_embedding_backlog(spark, folder, model, kept, batch_size=1, texts_per_commit=40)
+
+    with pytest.raises(ModelUnavailable, match="ConnectionError: the line is dead"):
+        attempt({"text 59"})
+    settled = tuples_of(attempt(set()), "first_product_id", "outcome", "settled_in_attempt")
+    assert [row[1] for row in settled] == ["ok"] * 60 + ["embed_failed"]
+    assert settled[59][2] == 2 and {row[2] for row in settled} == {1, 2}
+    assert attempt(set(texts)).count() == 61
+    paid = [text for file in tmp_path.glob("*.paid") for text in json.loads(file.read_text())]
+    assert sorted(paid) == sorted(texts[:60])
+    assert "8000" in backlog_results(spark, kept).read().agg(F.max("embed_error")).first()[0]
+
+
 def test_a_text_is_bought_once_and_asked_for_again_only_if_that_failed(spark, tmp_path):
     tables = write_warehouse(
         tmp_path / "tables",

@@ -1,11 +1,13 @@
 """Every job whose result SQL can state is compared with that statement."""
 
 import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablevec.cli import all_jobs
+from tests.fakes import FakeStore, code_point_model
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -18,12 +20,15 @@ JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, tmp_path_factory):
     """The selected cases' results. On small tables jobs mostly wait, so several run at once."""
 
-    def run(name, folder):
-        return rows_of(JOBS[name](spark, folder))
+    def run(name, folder, store):
+        offered = {"connect": FakeStore(store).connect, "model": code_point_model}
+        needed = offered.keys() & inspect.signature(JOBS[name]).parameters.keys()
+        return rows_of(JOBS[name](spark, folder, **{key: offered[key] for key in needed}))
 
+    stores = tmp_path_factory.mktemp("stores")
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
@@ -31,7 +36,9 @@ def results(request, spark):
     ]
     with ThreadPoolExecutor(6) as pool:
         return {
-            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            (name, tables): pool.submit(
+                run, name, request.getfixturevalue(tables), stores / f"{name}-{tables}"
+            )
             for name, tables in cases
         }
 

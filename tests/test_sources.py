@@ -11,16 +11,14 @@ from tablevec.plans.refresh.any_table import vectorize_any_table
 from tablevec.plans.refresh.ingest import LoadedExtracts, fetch_store_logistics, load_extracts
 from tablevec.plans.refresh.jobs import store_logistics_vectors
 from tablevec.plans.stages.sql import STORE_LOGISTICS_FEATURES
-from tablevec.sinks.folder_store import FolderStore
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.extracts import read_extract, write_extract
 from tablevec.sources.jdbc import JdbcWarehouse
-from tablevec.sources.models import CodePointModel
 from tablevec.sources.schemas import SCHEMAS
 from tablevec.sources.warehouse import CatalogWarehouse, read_table
+from tests.fakes import FakeStore
 from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
 
-DRY_RUN_MODEL = CodePointModel()
 
 # Set by the test that needs it, as the command line finds a store by its module and name.
 STORE = None
@@ -139,7 +137,7 @@ def test_the_command_line_passes_on_a_jobs_own_options(spark, hand_worked, tmp_p
     common = ["--source", hand_worked, "--index", str(tmp_path)]
     cli.main(["salesrep_vectors", *common, "--no-fanout", "--namespace", "true"])
     cli.main(["stream_store_logistics_vectors", *common, "--files-per-batch", "1"])
-    model = ["--embedder", f"{__name__}:DRY_RUN_MODEL"]
+    model = ["--embedder", "tests.fakes:code_point_model"]
     cli.main(["refresh_all_namespaces", *common, "--only", "product_descriptions_2024", *model])
     records = VectorTable(spark, str(tmp_path)).read()
     sums = records.selectExpr("namespace_name", "aggregate(vector_values, 0d, (a, b) -> a + b)")
@@ -154,10 +152,10 @@ def test_the_command_line_passes_on_a_jobs_own_options(spark, hand_worked, tmp_p
 
 
 def test_the_command_line_goes_from_csv_to_a_store(spark, hand_worked, tmp_path, monkeypatch):
-    monkeypatch.setattr(f"{__name__}.STORE", FolderStore(f"{tmp_path}/store"))
+    monkeypatch.setattr(f"{__name__}.STORE", FakeStore(tmp_path / "store"))
     write_extract(read_table(spark, hand_worked, "products"), f"{tmp_path}/csv/products")
     folders = ["--source", f"{tmp_path}/csv", "--output", f"{tmp_path}/typed"]
     cli.main(["load_extracts", *folders, "--tables", "products"])
     ends = ["--source", f"extracts:{tmp_path}/typed", "--connect", f"{__name__}:STORE.connect"]
     cli.main(["refresh_external_store", *ends, "--only", "product_descriptions_2024"])
-    assert tuples_of(STORE.records(spark), "record_id") == [("1",), ("4",)]
+    assert sorted(key for _, key in STORE.records()) == ["1", "4"]
