@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 Every operator takes a DataFrame of documents with an integer `doc_id` and a string `text`. Other
-columns may have any name; one that is named like a result column is replaced by it. Texts are always
-read whole, and an empty table gives an empty result with the usual columns.
+columns may have any name; one that is named like a result column is replaced by it. Texts are
+always read whole, and an empty table gives an empty result with the usual columns.
 """

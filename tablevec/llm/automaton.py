@@ -38,7 +38,7 @@ class Automaton:
 
     @classmethod
     def compile(cls, patterns: Sequence[str]) -> Automaton:
-        """Patterns may use ASCII literals and classes, groups, `|`, repeats and a leading `(?i)`."""
+        """Patterns may use ASCII literals, classes, groups, `|`, repeats and a leading `(?i)`."""
         if not 1 <= len(patterns) <= _MAX_PATTERNS:
             raise ValueError(f"an automaton takes 1 to {_MAX_PATTERNS} patterns")
         searches = [_Search(pattern) for pattern in patterns]
@@ -83,7 +83,7 @@ def lead_width(pattern: str, group: int) -> int:
     while True:
         shortest, longest = items[:-1].getwidth()
         if shortest != longest:
-            raise ValueError(f"the reported group must have a fixed width up to its tail: {pattern}")
+            raise ValueError(f"the reported group needs a fixed width up to its tail: {pattern}")
         lead += shortest
         if items[-1][0] is not syntax.SUBPATTERN:
             return lead
@@ -113,7 +113,7 @@ class _Search:
         return frozenset([self.last]) if self.last - 1 in reached else reached
 
     def _append(self, items, ends: set[int]) -> set[int]:
-        """Let `items` follow the positions `ends`, and return the positions that they may end on."""
+        """Let `items` follow the positions `ends`, and return those that they may end on."""
         for operator, argument in items:
             if operator in (syntax.LITERAL, syntax.IN):
                 members = argument if operator is syntax.IN else [(operator, argument)]
@@ -140,7 +140,7 @@ class _Search:
             return ends
         first_new = len(self.symbols)
         looped = self._append(items, ends)
-        entries = {position for end in ends for position in self.follow[end] if position >= first_new}
+        entries = {place for end in ends for place in self.follow[end] if place >= first_new}
         for end in looped:
             self.follow[end] |= entries
         return ends | looped

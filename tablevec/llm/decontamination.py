@@ -53,12 +53,14 @@ def find_leaks(
     are no evidence and match nothing, and repeated items count once. Each row is judged on its own
     text, whatever its id, and a null or empty text is clean.
 
-    The benchmark is broadcast in blocks of about `block_bytes`, with one scan of the documents each.
+    The benchmark is broadcast in blocks of about `block_bytes`, with one scan of the documents
+    each.
     """
     leaks = _leaks(documents, benchmark, threshold, radius, block_bytes)
     leak = F.struct("item_id", "similarity", "start", "end")
     found = materialize(leaks.groupBy("key").agg(F.sort_array(F.collect_set(leak)).alias("leaks")))
-    return with_findings(documents, found, _row_key()).withColumn("contaminated", F.size("leaks") > 0)
+    described = with_findings(documents, found, _row_key())
+    return described.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def drop_contaminated(
@@ -124,7 +126,7 @@ class ItemIndex:
         return found
 
     def _compare(self, words: Words, text: int, item: int, start: int) -> tuple[float, int, int]:
-        """The similarity, and the first and last shared word. A margin allows for inserted words."""
+        """The similarity, and the first and last shared word. A margin allows for insertions."""
         weights, margin = self._weights[item], self._lengths[item] // 4 + 1
         end = min(start + self._lengths[item] + margin, words.bounds[text + 1])
         start = max(start - margin, words.bounds[text])
@@ -190,8 +192,8 @@ def _weighted_items(benchmark: DataFrame) -> DataFrame:
             "shingle": run_hashes(words.hashes(), _SHINGLE_WORDS)[place].view(np.int64),
         }
 
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "text")))
+    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
+    items = materialize(items.distinct().withColumn("item", F.xxhash64("item_id", "text")))
     shingles = materialize(flat_map(items, shingles_of, "item long, place long, shingle long"))
     holders = shingles.groupBy("shingle").agg(F.count_distinct("item").alias("holders"))
     weighted = F.struct("place", F.log1p(items.count() / F.col("holders")).alias("weight"))

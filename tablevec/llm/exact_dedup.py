@@ -74,8 +74,8 @@ def split_by_bloom_filter(
     )
     mask = reduce(lambda left, right: left.bitwiseOR(right), _bits(F.col(own_hash)))
     suspect = F.zeroifnull(F.col(bits)).bitwiseAND(mask) == mask
-    unique, suspects = (probed.where(side).drop(own_hash, word, bits) for side in (~suspect, suspect))
-    return unique, suspects
+    working = own_hash, word, bits
+    return probed.where(~suspect).drop(*working), probed.where(suspect).drop(*working)
 
 
 def _bits_set_twice(hashes: DataFrame, words: int) -> DataFrame:

@@ -130,7 +130,7 @@ def with_findings(documents: DataFrame, found: DataFrame, key: Column | None = N
     """
     match, finding = spare_name(), spare_name()
     fields = found.schema[1:]
-    packed = found.select(F.col(found.columns[0]).alias(match), F.struct(*fields.names).alias(finding))
+    packed = found.select(found.columns[0], F.struct(*fields.names)).toDF(match, finding)
     on = (F.col("doc_id") if key is None else key) == F.col(match)
     columns = {
         field.name: F.coalesce(

@@ -9,8 +9,8 @@
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words
 than a shingle has the whole sequence as its one shingle. A null or wordless text has an empty set
-and is similar to nothing. Rows without an id take no part, and of rows that share an id the one with
-the greatest text stands for all.
+and is similar to nothing. Rows without an id take no part, and of rows that share an id the one
+with the greatest text stands for all.
 """
 
 from __future__ import annotations
@@ -180,7 +180,8 @@ def _allocated(met: DataFrame) -> DataFrame:
         "*", F.inline(F.array(on_whole_list, on_shortened_list))
     )
     price = F.sum("cost").over(Window.partitionBy("doc_id", "band", "segment").orderBy("step"))
-    dearest = Window.partitionBy("doc_id", "band").orderBy(F.desc("price"), F.desc("step"), "segment")
+    order = F.desc("price"), F.desc("step"), "segment"
+    dearest = Window.partitionBy("doc_id", "band").orderBy(*order)
     ranked = lookups.withColumn("price", price).withColumn("rank", F.dense_rank().over(dearest))
     taken = ranked.where((F.col("rank") > F.col("spare")) & (F.col("cost") > 0))
     return taken.select("list", "doc_id", "pool")

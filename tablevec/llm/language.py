@@ -1,8 +1,8 @@
 """Language identification by a convolutional network over bytes.
 
 A text is cut into windows of fixed length. The network embeds each byte, applies filters of several
-widths, keeps each filter's maximum over the window and ends in a softmax. A text's probabilities are
-the mean over all its windows, weighted by their bytes.
+widths, keeps each filter's maximum over the window and ends in a softmax. A text's probabilities
+are the mean over all its windows, weighted by their bytes.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ class LanguageModel:
         return np.ascontiguousarray(patches.swapaxes(0, 1))
 
     def _responses(self, patches: np.ndarray) -> np.ndarray:
-        return (patches.reshape(-1, patches.shape[2]) @ self.filters).reshape(*patches.shape[:2], -1)
+        responses = patches.reshape(-1, patches.shape[2]) @ self.filters
+        return responses.reshape(*patches.shape[:2], -1)
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0)

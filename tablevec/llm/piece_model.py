@@ -58,7 +58,7 @@ class PieceModel:
         )
 
     def normalizer(self) -> normalizers.Normalizer | None:
-        """The model's character map and its rule for spaces; None if it leaves texts as they are."""
+        """The model's character map and its rule for spaces; None if it has neither."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(r"\A +| +\z| +(?= )"), ""))
@@ -108,8 +108,9 @@ class PieceModel:
         return models.Unigram(vocabulary, self.kinds.index(UNKNOWN), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
-        # The file has no merges: any two pieces that form a third merge, by its score. SentencePiece
-        # takes the leftmost of tied merges, which is the one whose left part has already grown.
+        # The file has no merges: any two pieces that form a third merge, by its score.
+        # SentencePiece takes the leftmost of tied merges, which is the one whose left part has
+        # already grown.
         entries = zip(self.pieces, self.scores, self.kinds)
         scores = {piece: score for piece, score, kind in entries if kind == NORMAL}
         ranked = sorted(

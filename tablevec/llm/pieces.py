@@ -7,7 +7,6 @@ Tasks encode each distinct word once, in multithreaded batches, and check each a
 from __future__ import annotations
 
 import os
-import re
 from itertools import batched
 
 import numpy as np
@@ -18,13 +17,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tablevec.llm.frames import annotate, with_computed
-from tablevec.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel, with_spaces_kept
+from tablevec.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel, with_spaces_kept
 from tablevec.llm.texts import bounds_of, byte_strings, records, utf8
 
 _REMEMBERED_BYTES = 8 * 2**20
 _ENTRY_BYTES = 24
 _WORDS_PER_CALL = 4096
-_STRAY_BYTE = re.compile("[\udc80-\udcff]")
+
+# A control id keeps the bytes around it from forming a character. This byte, which UTF-8 never
+# uses, stands in for it until the text is decoded.
+_BREAK = b"\xfe"
+_STRAY_BYTES = {0xDC00 + byte: "" if byte in _BREAK else "\ufffd" for byte in range(0x80, 0x100)}
 
 
 def encode_texts(documents: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
@@ -95,7 +98,8 @@ class Encoder:
         data, bounds = utf8(pc.replace_substring(texts, MARKER, " "))
         filled = np.diff(bounds) > 0
         if self.model.dummy_prefix:
-            data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + bounds_of(filled)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._safe_cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
@@ -129,14 +133,15 @@ class Decoder:
     """Decodes batches of id lists by gathering the bytes of their pieces."""
 
     def __init__(self, model: PieceModel):
-        surfaces = model.surfaces()
+        surfaces = [surface.replace(_BREAK, b"\xff") for surface in model.surfaces()]
         drops_space = model.dummy_prefix or model.squeeze_spaces
         opening = [
             surface[1:] if drops_space and piece.startswith(MARKER) else surface
             for piece, surface in zip(model.pieces, surfaces)
         ]
-        self._surfaces = pa.array(surfaces + opening, pa.large_binary())
+        self._surfaces = pa.array([*surfaces, *opening, _BREAK], pa.large_binary())
         self._is_visible = np.array(model.kinds) != CONTROL
+        self._is_byte = np.array(model.kinds) == BYTE
         self._unknown = model.kinds.index(UNKNOWN)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -147,6 +152,7 @@ class Decoder:
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
         visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
         first = visible[visible.searchsorted(bounds[:-1])]
+        ids[1:][self._is_byte[ids[:-1]] & ~self._is_visible[ids[1:]]] = 2 * size
         ids[first[first < bounds[1:]]] += size
         data, piece_bounds = utf8(self._surfaces.take(ids))
         raw = byte_strings(data, piece_bounds[bounds])
@@ -154,4 +160,4 @@ class Decoder:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([text.translate(_STRAY_BYTES) for text in escaped], pa.string())

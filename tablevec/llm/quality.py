@@ -1,8 +1,8 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link.
 
 One weight vector over hashed text features gives each text a score `s`. Ordered thresholds turn it
-into P(grade >= g) = sigmoid(s - threshold[g]) (McCullagh, 1980), and so into an expected grade and a
-tail probability to select by.
+into P(grade >= g) = sigmoid(s - threshold[g]) (McCullagh, 1980), and so into an expected grade and
+a tail probability to select by.
 """
 
 from __future__ import annotations
@@ -181,7 +181,8 @@ def train_ordinal(
         at_least, above = sigmoid(scores - cuts[rank]), sigmoid(scores - cuts[rank + 1])
         by_score = at_least + above - 1
         squeeze = 1 / np.expm1(np.diff(cuts))[rank]
-        by_cut = np.bincount(rank, 1 - at_least + squeeze)[1:] - np.bincount(rank, above + squeeze)[:-1]
+        by_cut = np.bincount(rank, 1 - at_least + squeeze)[1:]
+        by_cut -= np.bincount(rank, above + squeeze)[:-1]
         by_spacing = by_cut[::-1].cumsum()[::-1] * np.append(1, np.exp(spacing[1:] / 10) / 10)
         by_slope = np.bincount(columns, by_score[rows] * values, len(used)) - by_score.sum() * means
         return [by_slope + _PENALTY * slopes, by_spacing]

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels as grades: junk, then well-formed but toxic, then clean. Null if they don't say."""
+    """The labels as grades: junk, then well-formed but toxic, then clean; else null."""
     grade = (
         F.when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)

@@ -1,8 +1,8 @@
 """Cut out passages that a corpus repeats, found through a sparse suffix array.
 
 A first pass shuffles only the seeds of the anchors. A suffix whose seed occurs once has no equal
-neighbour, so only the others are fetched with their words, grouped by seed, sorted and compared. The
-passages of a seed with too many suffixes for one task are instead counted by a fingerprint.
+neighbour, so only the others are fetched with their words, grouped by seed, sorted and compared.
+The passages of a seed with too many suffixes for one task are instead counted by a fingerprint.
 """
 
 from __future__ import annotations

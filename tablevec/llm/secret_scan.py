@@ -19,8 +19,8 @@ from tablevec.llm.texts import code_points, lists_by_row, records, utf8
 class Rule:
     """The secret is `group` of a match of `pattern`, and counts from `min_length` characters.
 
-    The pattern ends in a character class with `+`. The group, 0 being the whole match, ends with the
-    pattern and has a fixed width up to that class.
+    The pattern ends in a character class with `+`. The group, 0 being the whole match, ends with
+    the pattern and has a fixed width up to that class.
     """
 
     kind: str

@@ -1,7 +1,8 @@
 """Shingle sets cut into segments for a pigeonhole join (Deng, Li, Wen and Feng, VLDB 2015).
 
 Two similar sets differ in few shingles. If all shingles are hashed into more segments than that,
-some segment is the same in both. The number of segments depends on the size band of the smaller set.
+some segment is the same in both. The number of segments depends on the size band of the smaller
+set.
 """
 
 from __future__ import annotations
@@ -71,14 +72,16 @@ class Segmentation:
         text, band = self._bands(sizes)
         cut = self._cut(shingles, sizes, text, band)
         size, top = sizes[text], _BAND_TOPS[band]
+        needed = self._distance(size, np.minimum(size, top)) + 1
         columns = {
             "doc_id": batch["doc_id"].to_numpy()[text],
             "band": band,
             "indexed": size <= top,
-            "spare": 2 * self._segment_count(band) - self._distance(size, np.minimum(size, top)) - 1,
+            "spare": 2 * self._segment_count(band) - needed,
         }
         cells = np.concatenate([np.arange(len(cut.signatures)), cut.cell_of_shingle])
-        signatures = np.concatenate([cut.signatures, cut.signatures[cut.cell_of_shingle] - cut.shingles])
+        shortened = cut.signatures[cut.cell_of_shingle] - cut.shingles
+        signatures = np.concatenate([cut.signatures, shortened])
         return {name: values[cut.visit[cells]] for name, values in columns.items()} | {
             "segment": cut.segment[cells],
             "shortened": np.arange(len(cells)) >= len(cut.signatures),

@@ -30,8 +30,8 @@ class SlidingSimHash:
 class HammingIndex:
     """Finds every stored fingerprint within `radius` bits (Norouzi, Punjani and Fleet, 2012).
 
-    Fingerprints are cut into four blocks. If two differ in at most `radius` bits, some block differs
-    in at most a quarter of that, so each block is stored under all values that near to it.
+    Fingerprints are cut into four blocks. If two differ in at most `radius` bits, some block
+    differs in at most a quarter of that, so each block is stored under all values that near to it.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -41,8 +41,8 @@ class HammingIndex:
             flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= (radius - block) // _BLOCKS]
             values = (_block(fingerprints, block)[:, None] ^ flips).ravel()
             owners = (values.argsort(kind="stable") // len(flips)).astype(np.int32)
-            counts = np.bincount(values, minlength=len(_BLOCK_VALUES))
-            self._tables.append((counts.astype(np.int32), bounds_of(counts).astype(np.int32), owners))
+            counts = np.bincount(values, minlength=len(_BLOCK_VALUES)).astype(np.int32)
+            self._tables.append((counts, bounds_of(counts).astype(np.int32), owners))
         self._fingerprints = fingerprints
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,9 @@ def edited(words, edits, seed):
     for _ in range(edits):
         place = rng.randrange(len(words))
         new = f"x{rng.randrange(10**9)}"
-        words[place : place + 1] = rng.choice([[new], [new], [new, words[place]], words[place:][1:2]])
+        words[place : place + 1] = rng.choice(
+            [[new], [new], [new, words[place]], words[place:][1:2]]
+        )
         words = words or [new]
     return words
 

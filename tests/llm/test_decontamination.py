@@ -69,12 +69,17 @@ def test_a_phrase_that_all_items_share_is_no_leak(spark):
     instruction = prose(45, seed=0)
     items = [" ".join(instruction + prose(6, seed)) for seed in range(1, 60)]
     found = find_leaks(frame(spark, [" ".join(instruction), items[7]]), benchmark_of(spark, items))
-    assert {row.doc_id: [x.item_id for x in row.leaks] for row in found.collect()} == {0: [], 1: [7]}
+    assert {row.doc_id: [x.item_id for x in row.leaks] for row in found.collect()} == {
+        0: [],
+        1: [7],
+    }
 
 
 def test_odd_rows_and_items(spark):
     item = " ".join(prose(20, seed=1))
-    benchmark = benchmark_of(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "too short")])
+    benchmark = benchmark_of(
+        spark, [(None, item), (None, item), (1, None), (2, ""), (3, "too short")]
+    )
     stay = [(1, "too short"), (None, "fine"), (2, None), (3, ""), (3, "")]
     go = [(1, item), (None, f"so {item}"), (4, item), (4, item)]
     documents = with_clashing_columns(frame(spark, stay + go))

@@ -16,7 +16,16 @@ from tests.llm.corpora import (
 )
 
 LONG = "Word " * 400_000
-STAY = [(2, "ABC"), (4, ""), (5, "É"), (6, "é"), (8, "Éa"), (9, "twice"), (11, LONG), (None, "no id")]
+STAY = [
+    (2, "ABC"),
+    (4, ""),
+    (5, "É"),
+    (6, "é"),
+    (8, "Éa"),
+    (9, "twice"),
+    (11, LONG),
+    (None, "no id"),
+]
 GO = [(1, "abc"), (None, "aBc"), (3, None), (7, "ÉA"), (9, "twice"), (10, LONG.upper())]
 
 

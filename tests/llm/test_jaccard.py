@@ -49,7 +49,19 @@ def texts():
     found += [chain[start : start + 100] for start in range(0, 200, 9)]
     found += [prose(100, seed=1001) + prose(own, seed=2000 + own) for own in range(0, 90, 2)]
     found += [prose(30_000, seed=1002), edited(prose(30_000, seed=1002), 500, 0)]
-    odd = [None, "", " \n\t", "One", "one\n", "ÉTÉ x", "Été x", "a b", "a b", "la " * 900, "LA " * 7]
+    odd = [
+        None,
+        "",
+        " \n\t",
+        "One",
+        "one\n",
+        "ÉTÉ x",
+        "Été x",
+        "a b",
+        "a b",
+        "la " * 900,
+        "LA " * 7,
+    ]
     found = [" ".join(words) for words in found] + odd
     random.Random(0).shuffle(found)
     return found
@@ -68,7 +80,9 @@ def test_no_link_is_lost(spark, texts, percent, width):
     first = [sets.index(one) if one else number for number, one in enumerate(sets)]
     assert {row.doc_id: row.set_id for row in members.collect()} == dict(enumerate(first))
     expected = links_of(texts, percent, width)
-    expected = {(i, j): value for (i, j), value in expected.items() if (first[i], first[j]) == (i, j)}
+    expected = {
+        (i, j): value for (i, j), value in expected.items() if (first[i], first[j]) == (i, j)
+    }
     assert {(row[0], row[1]): row.jaccard for row in links.collect()} == expected
 
 

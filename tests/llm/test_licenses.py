@@ -15,7 +15,9 @@ def test_every_template_is_found_at_every_alignment(spark):
     found = find_licenses(frame(spark, [text for _, _, text in cases]))
     for row in found.collect():
         name, before, _ = cases[row.doc_id]
-        assert [(m.license, m.first_word, m.containment) for m in row.matches] == [(name, before, 1)]
+        assert [(m.license, m.first_word, m.containment) for m in row.matches] == [
+            (name, before, 1)
+        ]
     assert "Python" not in plan_of(found)
 
 

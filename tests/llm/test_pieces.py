@@ -11,7 +11,7 @@ from tablevec.llm.pieces import Decoder, Encoder, decode_texts, encode_texts
 from tablevec.llm.queries import read_piece_model
 from tests.llm.corpora import frame, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "a", "b", "c", "the", "-", ".", "\n", "\0", "▁", "<s>", "<0x41>", "é", "漢", "🫠"]
+FRAGMENTS = [*"  abc-.\n\0▁é漢🫠", "the", "<s>", "<0x41>"]
 
 
 def random_texts(count):
@@ -29,15 +29,19 @@ def unigram_model(byte_fallback):
         return bytes([number << 3 | 2, len(content)]) + content
 
     rng = random.Random(0)
-    words = ["▁", "a", "b", "c", "<", "ab", "bc", "abc", "▁a", "▁ab", "ca", "▁the", "t", "h", "e", "é"]
+    words = [*"▁abc<theé", "ab", "bc", "abc", "▁a", "▁ab", "ca", "▁the"]
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     entries += [(word, rng.uniform(-9, -2), NORMAL) for word in [*words, *"0x41>"]]
     body = b"".join(
-        message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        message(
+            1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
         for text, score, kind in entries
     )
-    return body + message(2, b"\x98\x02" + bytes([byte_fallback])) + message(3, message(1, b"identity"))
+    return body + message(2, b"\x98\x02" + bytes([byte_fallback])) + message(
+        3, message(1, b"identity")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -85,10 +89,16 @@ def test_a_disagreement_is_reported(model, monkeypatch):
 
 def test_any_ids_decode_as_in_sentencepiece(model):
     rng, library = random.Random(0), SentencePieceProcessor(model_proto=model)
-    lists = [[rng.randrange(rng.choice([3, 260, 32000])) for _ in range(n % 7)] for n in range(2000)]
+    lists = [
+        [rng.randrange(rng.choice([3, 260, 32000])) for _ in range(n % 7)] for n in range(2000)
+    ]
     decoder = Decoder(PieceModel.parse(model))
     assert decoder.decode(pa.array(lists)).to_pylist() == [library.decode(ids) for ids in lists]
-    assert decoder.decode(pa.array([None, [None], [-1, 32000]])).to_pylist() == ["", " ⁇ ", " ⁇ " * 2]
+    assert decoder.decode(pa.array([None, [None], [-1, 32000]])).to_pylist() == [
+        "",
+        " ⁇ ",
+        " ⁇ " * 2,
+    ]
 
 
 def test_a_cut_off_model_file_is_refused(model):

@@ -52,8 +52,12 @@ def test_odd_rows(spark, model):
     assert_untouched(kept)
 
 
-@pytest.mark.parametrize(("ratings", "expected"), [([], (None, None, True)), ([(0, 1)], (1, 0, False))])
+@pytest.mark.parametrize(
+    ("ratings", "expected"), [([], (None, None, True)), ([(0, 1)], (1, 0, False))]
+)
 def test_too_few_ratings(spark, ratings, expected):
     documents = frame(spark, ["some words", None])
     model = fit_quality_model(documents, ratings_of(spark, ratings))
-    assert {row[2:] for row in grade_documents(documents, model, min_grade=2).collect()} == {expected}
+    assert {
+        row[2:] for row in grade_documents(documents, model, min_grade=2).collect()
+    } == {expected}

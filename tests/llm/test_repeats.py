@@ -48,7 +48,9 @@ def test_long_passages_equal_brute_force(spark, max_bucket):
     found = []
     for length in (48, 49, 50, 51, 120):
         passage = prose(length, seed=length)
-        found += [prose(n, 7 * n + length) + passage + prose(9 - n, 99 * n + length) for n in range(10)]
+        found += [
+            prose(n, 7 * n + length) + passage + prose(9 - n, 99 * n + length) for n in range(10)
+        ]
     found += [edited(prose(600, seed=1), edits, edits) for edits in range(12)]
     found += [["loop", "de", "loop"] * 70, ["ha"] * 500, prose(40_000, seed=2) + prose(60, seed=2)]
     accented = " é😀 ".join(prose(40, seed=3))
@@ -60,7 +62,9 @@ def test_long_passages_equal_brute_force(spark, max_bucket):
 
 def test_matches_that_are_not_neighbours_are_found(spark):
     texts = [" ".join(prose(300, seed, vocabulary=2)) for seed in range(40)]
-    assert rows_of(remove_repeats(frame(spark, texts), min_words=19)) == list(brute_force(texts, 19))
+    assert rows_of(remove_repeats(frame(spark, texts), min_words=19)) == list(
+        brute_force(texts, 19)
+    )
 
 
 def test_odd_ids_and_extra_columns(spark):
