@@ -1,8 +1,8 @@
 """From raw documents to token ids: grade, deduplicate, decontaminate and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus
-tables. All but the last return rows of their input unchanged, whatever extra columns these have, and
-an empty input gives an empty output.
+Each stage takes a session, the documents that the stage before it kept, and the folder of the
+corpus tables. All but the last return rows of their input unchanged, whatever extra columns these
+have, and an empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tablevec.storage import output_folder
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, as learnt from the corpus's labels, and those without words."""
+    """Drop junk and toxic documents, as learnt from the labels, and those without words."""
     model = fit_quality_model(read_table(spark, sf_dir), read_ratings(spark, sf_dir))
     return drop_low_grades(docs, model, min_grade=CLEAN)
 
