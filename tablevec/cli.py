@@ -8,8 +8,9 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,11 +59,11 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every public function from a session and a source to a DataFrame, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -71,11 +72,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="tablevec", description=tablevec.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         text = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(
             name,
@@ -92,9 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job. Any failure ends the process with an error."""
-    options = vars(build_parser().parse_args(argv))
+    offered = offered or all_jobs()
+    options = vars(build_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablevec").setLevel(logging.INFO)
     name, destination = options.pop("job"), options.pop("result")
@@ -103,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = {key: value for key, value in options.items() if value is not None}
     if pace := {key: given.pop(key) for key in ("files_per_batch", "interval") if key in given}:
         given["pace"] = Pace(**pace)
-    result = all_jobs()[name](spark, source, **given)
+    result = offered[name](spark, source, **given)
     if destination:
         result.write.parquet(destination)
     else:
