@@ -1,7 +1,7 @@
 """Each corpus operator with production settings, on the tables in a folder.
 
-The folder holds `documents.parquet` and, for the jobs that need them, `labels.parquet` (`doc_id`,
-`quality`, `toxic`) and `benchmark.parquet` (`item_id`, `text`).
+The folder `source` holds `documents.parquet` and, for the jobs that need them, `labels.parquet`
+(`doc_id`, `quality`, `toxic`) and `benchmark.parquet` (`item_id`, `text`).
 """
 
 from __future__ import annotations
@@ -31,20 +31,20 @@ JUNK, TOXIC, CLEAN = 0, 1, 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """One table of the corpus folder."""
     use_small_batches(spark)
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{source}/{name}.parquet")
 
 
-def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def read_ratings(spark: SparkSession, source: str) -> DataFrame:
     """The labels as grades: junk, then well-formed but toxic, then clean; else null."""
     grade = (
         F.when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
-    return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return read_table(spark, source, "labels").select("doc_id", grade.alias("grade"))
 
 
 def read_piece_model(path: str | None = None) -> bytes:
@@ -54,51 +54,51 @@ def read_piece_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).read_bytes()
 
 
-def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents that chains of 80% shared five-word shingles connect."""
-    return near_duplicate_groups(read_table(spark, folder))
+    return near_duplicate_groups(read_table(spark, source))
 
 
-def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Find every passage of 50 words or more that repeats, and cut all but its first occurrence."""
-    return remove_repeats(read_table(spark, folder)).select(
+    return remove_repeats(read_table(spark, source)).select(
         "doc_id", "has_repeat", "repeated_words", "removed_words", "repeats", "removed", "text"
     )
 
 
-def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document how many copies its text has, and which of them stays."""
-    return find_copies(read_table(spark, folder))
+    return find_copies(read_table(spark, source))
 
 
-def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, and where."""
-    found = find_leaks(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    found = find_leaks(read_table(spark, source), read_table(spark, source, "benchmark"))
     return found.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "leaks")
 
 
-def language_id(spark: SparkSession, folder: str) -> DataFrame:
+def language_id(spark: SparkSession, source: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict them for all."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    documents = read_table(spark, folder).withColumn("held_out", held_out)
+    documents = read_table(spark, source).withColumn("held_out", held_out)
     model = fit_language_model(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document which licence notices it carries, and where."""
-    return find_licenses(read_table(spark, folder))
+    return find_licenses(read_table(spark, source))
 
 
-def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def quality_classifier(spark: SparkSession, source: str) -> DataFrame:
     """Grade every document after the labelled ones, and keep those that are likely clean."""
-    documents = read_table(spark, folder)
-    model = fit_quality_model(documents, read_ratings(spark, folder))
+    documents = read_table(spark, source)
+    model = fit_quality_model(documents, read_ratings(spark, source))
     graded = grade_documents(documents, model, min_grade=CLEAN)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """List every document's secrets, with counts and a digest of those that the base rules find."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -109,7 +109,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, folder)).select(
+    return find_secrets(read_table(spark, source)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
@@ -118,13 +118,13 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharding(
-    spark: SparkSession, folder: str, shards: int = 16, output: str | None = None
+    spark: SparkSession, source: str, shards: int = 16, output: str | None = None
 ) -> DataFrame:
     """Write the documents as shards of near equal bytes, and list what the files hold.
 
     `slot` numbers a shard's documents from 0, in the order of its files.
     """
-    documents = read_table(spark, folder)
+    documents = read_table(spark, source)
     written = write_shards(documents, output_folder(spark, output, "shards"), shards)
     manifest = written.select(
         "doc_id",
@@ -146,7 +146,7 @@ def sharding(
     )
 
 
-def sentencepiece_codec(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+def sentencepiece_codec(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, decode them again and report on both."""
-    encoded = encode_texts(read_table(spark, folder), read_piece_model(model))
+    encoded = encode_texts(read_table(spark, source), read_piece_model(model))
     return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
