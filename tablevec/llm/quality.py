@@ -32,7 +32,7 @@ from tablevec.llm.texts import (
 MAX_TRAINING_ROWS = 6000
 
 _WORD_BITS = 20
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
 # Kinds of byte whose shares describe a text's form. All other bytes are one more kind.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,", string.punctuation, " ", "\n")
 _MEASURES = len(_BYTE_KINDS) + 4
@@ -85,7 +85,8 @@ def fit_quality_model(
     sample = sample.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     table = flat_map(sample, featurized, schema).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
+    counts = pc.list_value_length(table["features"]).to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), counts)
     features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
     return train_ordinal(table["grade"].to_numpy(), rows, features, values, steps)
 
@@ -133,14 +134,15 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = Words.of(pc.ascii_lower(texts), WHITESPACE_AND_PUNCTUATION)
     hashes, lengths = words.hashes(), np.maximum(words.counts, 1)
-    terms = np.concatenate([hashes, mix(words.hashes(_STEM_BYTES))])
-    rows, buckets, counts = _tally(np.tile(words.runs(1)[0], 2), terms, _WORD_BITS)
+    terms = [hashes, *(mix(words.hashes(stem) + stem) for stem in _STEM_BYTES)]
+    term_rows = np.tile(words.runs(1)[0], len(terms))
+    rows, buckets, counts = _tally(term_rows, np.concatenate(terms), _WORD_BITS)
     phrase_rows, places = words.runs(3)
     phrase_rows, _, repeats = _tally(phrase_rows, run_hashes(hashes, 3)[places], 40)
     measures = np.column_stack(
         [
             np.sqrt(_byte_shares(texts)),
-            np.bincount(rows, minlength=len(texts)) / (2 * lengths),
+            np.bincount(rows, minlength=len(texts)) / (len(terms) * lengths),
             np.bincount(phrase_rows, repeats - 1, len(texts)) / lengths,
             np.log2(lengths + 1) / 10,
         ]
