@@ -240,8 +240,9 @@ class KeyedTable:
         if marker["aside"] and change.has_aside:
             identity = F.md5(F.to_json(F.struct(*self.columns, "stage", "reason", "detail")))
             known = self._scan(marker["aside"]).select(identity.alias("known")).distinct()
-            rejects = self._scan(change._paths([_ASIDE]))
-            change = self.stage(rejects.join(known, identity == F.col("known"), "left_anti"))
+            rejects, is_known = self._scan(change._paths([_ASIDE])), identity == F.col("known")
+            if not rejects.join(known, is_known, "left_semi").isEmpty():
+                change = self.stage(rejects.join(known, is_known, "left_anti"))
         return change._paths([_ASIDE])
 
     def _rows(self, marker: dict, partitions: Collection[str]) -> DataFrame:
