@@ -12,6 +12,7 @@ from tablevec.llm import queries, sql
 from tablevec.llm.pieces import decode_texts
 from tablevec.llm.quality import fit_quality_model, grade_documents
 from tablevec.llm.secret_scan import BASE_RULES, RULES
+from tests.llm.corpora import assert_untouched, frame, in_order, pairs_of, with_clashing_columns
 from tests.llm.test_secret_scan import by_regex
 
 TABLES = ("documents", "labels", "benchmark")
@@ -127,6 +128,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample, documents, leaki
     assert dict(decoded.collect()) == {key: row["text"] for key, row in stages[3].items()}
 
 
+def test_every_stage_takes_odd_rows(spark, sample, documents, leaking):
+    labels = rows_at(f"{sample}/labels.parquet")
+    clean = [row["doc_id"] for row in labels if (row["quality"], row["toxic"]) == (1, 0)]
+    one, other = (documents[key]["text"] for key in sorted(set(clean) - leaking)[:2])
+    once, twice, blank = [(None, one), (1, other)], [(1, other)], [(2, None), (3, "")]
+    docs = with_clashing_columns(frame(spark, once + twice + blank))
+    expected = [once + twice, once + blank[1:], once + blank, once + twice + blank]
+    for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
+        kept = stage(spark, docs, sample)
+        assert pairs_of(kept) == in_order(rows)
+        assert_untouched(kept)
+    encoded = corpus_pipeline.encode(spark, docs, sample).collect()
+    assert Counter(row.doc_id for row in encoded if row.n_tokens) == {None: 1, 1: 2}
+    assert len(encoded) == 5
+
+
 @pytest.mark.parametrize(
     "job",
     [
