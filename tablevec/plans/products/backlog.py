@@ -50,9 +50,9 @@ def fill_embedding_backlog(
     )
     count = due.count()
     attempts.append({"texts": count})
-    rounds = math.ceil(count / texts_per_commit)
-    for number in range(rounds):
-        texts = due.where(F.pmod(F.xxhash64("description"), F.lit(rounds)) == number)
+    commits = math.ceil(count / texts_per_commit)
+    for number in range(commits):
+        texts = due.where(F.pmod(F.xxhash64("description"), F.lit(commits)) == number)
         answers = _answers_until_outage(texts, ModelEmbedder(model, batch_size))
         answers = answers.withColumn("attempt", F.lit(attempts.version()))
         change = results.apply(answers, mode="insert")
