@@ -26,12 +26,13 @@ from tablevec.llm.frames import (
     flat_map,
     ids_and_texts,
     one_row_per_id,
+    with_computed,
     with_ids,
 )
 from tablevec.llm.scratch import Store, working_tables
 from tablevec.llm.segments import Segmentation
 from tablevec.operators.components import connected_components, local_components
-from tablevec.operators.joins import join_dimension
+from tablevec.operators.joins import join_dimension, task_count
 from tablevec.storage import materialize
 
 _BLOCK_BYTES = 2**20
@@ -114,13 +115,16 @@ def _distinct_sets(texts: DataFrame, scheme: Segmentation, store: Store) -> tupl
 
 def _without_partner(texts: DataFrame, scheme: Segmentation) -> DataFrame:
     """The sets whose whole search, in every band, can be allocated to lists of themselves alone."""
-    schema = "doc_id long, size int, bands int, band int, needed int, signature long"
-    segments = flat_map(texts, scheme.segments, schema)
-    visit = segments.columns[:-1]
+    segments = flat_map(texts, scheme.segments, "signature long, doc_id long, visit long")
     holders = segments.groupBy("signature").agg(
-        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in visit)
+        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "visit"))
+    )
+    unshared = with_computed(
+        holders.where(F.col("holders") == 1).groupBy("doc_id", "visit").count(),
+        F.col("visit"),
+        lambda batches: map(scheme.demands, batches),
+        "size long, bands long, needed long",
     )
-    unshared = holders.where(F.col("holders") == 1).groupBy(*visit).count()
     cleared = unshared.where(F.col("count") >= F.col("needed")).groupBy("doc_id", "size", "bands")
     return cleared.count().where(F.col("count") == F.col("bands")).select("doc_id", "size")
 
@@ -134,7 +138,9 @@ def _search_lists(sets: DataFrame, scheme: Segmentation, store: Store) -> tuple[
         "doc_id long, band int, indexed boolean, spare int, segment int, shortened boolean, "
         "signature long"
     )
-    entries = flat_map(sets, scheme.entries, schema)
+    # A word makes about two entries, so a file's worth of texts would be too much for one task.
+    dealt = sets.repartition(task_count(sets.sparkSession), "doc_id")
+    entries = flat_map(dealt, scheme.entries, schema)
     indexed, shortened = F.col("indexed"), F.col("shortened")
     lengths = entries.groupBy("signature").agg(
         F.count_if(indexed & ~shortened).alias("whole_length"),
@@ -179,6 +185,7 @@ def _allocated(met: DataFrame) -> DataFrame:
     lookups = met.repartition("doc_id").select(
         "*", F.inline(F.array(on_whole_list, on_shortened_list))
     )
+    lookups = lookups.where(whole | (F.col("cost") > 0))
     price = F.sum("cost").over(Window.partitionBy("doc_id", "band", "segment").orderBy("step"))
     order = F.desc("price"), F.desc("step"), "segment"
     dearest = Window.partitionBy("doc_id", "band").orderBy(*order)

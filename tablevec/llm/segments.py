@@ -44,24 +44,24 @@ class Segmentation:
     def segments(self, batch: pa.RecordBatch) -> dict:
         """A row for each segment of each set, in every band where the set may have a partner.
 
-        A set has no partner in a band if `needed` of its segments there are in no other set.
+        `visit` is the set's size and the band in one number, which keeps these many rows small.
         """
         shingles, sizes = self._sets(batch["text"])
         text, band = self._bands(sizes)
         cut = self._cut(shingles, sizes, text, band)
-        size, top = sizes[text], _BAND_TOPS[band]
-        largest_partner = np.where(size <= top, size * 100 // self.percent, top)
-        columns = {
-            "doc_id": batch["doc_id"].to_numpy()[text],
-            "size": size,
-            "bands": np.bincount(text)[text],
-            "band": band,
-            "needed": self._distance(size, largest_partner) + 1,
-        }
-        return {name: values[cut.visit] for name, values in columns.items()} | {
-            "signature": cut.signatures.view(np.int64)
+        return {
+            "signature": cut.signatures.view(np.int64),
+            "doc_id": batch["doc_id"].to_numpy()[text][cut.visit],
+            "visit": (sizes[text] * len(_BAND_TOPS) + band)[cut.visit],
         }
 
+    def demands(self, visits: pa.Array) -> pa.StructArray:
+        """A set has no partner if in each of its `bands`, `needed` segments are in no other set."""
+        size, band = np.divmod(visits.to_numpy(), len(_BAND_TOPS))
+        top = _BAND_TOPS[band]
+        needed = self._distance(size, np.where(size <= top, size * 100 // self.percent, top)) + 1
+        return records(size=size, bands=np.bincount(self._bands(size)[0]), needed=needed)
+
     def entries(self, batch: pa.RecordBatch) -> dict:
         """As `segments`, and a `shortened` row for each segment less one of its shingles.
 
