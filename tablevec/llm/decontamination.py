@@ -1,11 +1,11 @@
 """Find benchmark items in documents, by SimHash over item-sized windows and an exact check.
 
-Every window of a document is fingerprinted on its word pairs and looked up among the windows of the
+Sliding windows of a document are fingerprinted on word pairs and looked up among the windows of the
 items. Where one is near, the document's words around it are compared with the item. The similarity
 is the share of the item's five-word shingles that are there, each weighted by its rarity among all
 items, so that a phrase common to many items counts for little.
 
-An item's windows are as long as its shortest excerpt that could reach the threshold with even
+Two successive windows of an item lie within any excerpt that could reach the threshold with even
 weights, so every unbroken copy that long is found for certain. Edited copies are found if one of
 their windows stays within the radius. Case, ASCII punctuation and spacing are ignored.
 """
@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from tablevec.llm.frames import flat_map, spare_name, text_or_empty, with_findings
 from tablevec.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
-from tablevec.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, code_points, run_hashes, utf8
+from tablevec.llm.texts import (
+    WHITESPACE_AND_PUNCTUATION,
+    Words,
+    code_points,
+    members_of,
+    run_hashes,
+    utf8,
+)
 from tablevec.operators.joins import broadcast_if_small, lookup_join
 from tablevec.storage import materialize
 
@@ -37,6 +44,8 @@ _FEATURE_WORDS = 2
 # Items share these window lengths, about a third apart. They are odd, so that no vote is tied.
 _WINDOWS = np.array([3, 5, 7, 9, 11, 15, 19, 25, 33, 43, 57, 77, 103, 139, 187, MAX_WINDOW])
 _WINDOWS_PER_STEP = 8192
+# Items have a window at every word, so texts need one only at every second word.
+_STRIDE = 2
 
 
 def find_leaks(
@@ -86,7 +95,7 @@ class ItemIndex:
             start, end = words.bounds[item : item + 2]
             self._weights.append(dict(zip(_shingles(words, start, end), weights)))
             excerpt = math.ceil(threshold * len(weights) - 1e-9) + _SHINGLE_WORDS - _FEATURE_WORDS
-            window = int(_WINDOWS[_WINDOWS.searchsorted(excerpt, "right") - 1])
+            window = int(_WINDOWS[_WINDOWS.searchsorted(excerpt - _STRIDE + 1, "right") - 1])
             own = features[start : end - _FEATURE_WORDS + 1]
             for offset, fingerprint in enumerate(SlidingSimHash(own).fingerprints(window)):
                 windows[window].append((fingerprint, item, offset))
@@ -100,9 +109,11 @@ class ItemIndex:
         lowered = pc.utf8_lower(texts)
         words, best = _words(lowered), {}
         for text, item, start in sorted(self._candidates(words)):
-            found = self._compare(words, text, item, start)
-            if found[0] >= self._threshold and found[0] > best.get((text, item), (0,))[0]:
-                best[text, item] = found
+            so_far = best.get((text, item), (0,))[0]
+            if so_far < 1:
+                found = self._compare(words, text, item, start)
+                if found[0] >= self._threshold and found[0] > so_far:
+                    best[text, item] = found
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
         similarity, first, last = np.array(list(best.values())).reshape(-1, 3).T
         data, bounds = utf8(lowered)
@@ -114,15 +125,18 @@ class ItemIndex:
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """The texts and items with near windows, and the word where the item would begin."""
         features, found = run_hashes(words.hashes(), _FEATURE_WORDS), set()
-        for first in range(0, len(features), _WINDOWS_PER_STEP):
-            sliding = SlidingSimHash(features[first : first + _WINDOWS_PER_STEP + MAX_WINDOW])
+        texts, step = members_of(-(-words.counts // _STRIDE))
+        starts, room = words.bounds[texts] + step * _STRIDE, words.counts[texts] - step * _STRIDE
+        for begin in range(0, len(starts), _WINDOWS_PER_STEP):
+            some = slice(begin, begin + _WINDOWS_PER_STEP)
+            first, last = starts[some][[0, -1]]
+            sliding = SlidingSimHash(features[first : last + MAX_WINDOW])
             for window, (index, owners, offsets) in self._indexes.items():
-                start, stored = index.search(sliding.fingerprints(window)[:_WINDOWS_PER_STEP])
-                start += first
-                text = words.text_of(start)
-                fits = start + window + _FEATURE_WORDS - 1 <= words.bounds[text + 1]
-                columns = np.stack([text, owners[stored], start - offsets[stored]])
-                found.update(zip(*columns[:, fits].tolist()))
+                fitting = starts[some][room[some] >= window + _FEATURE_WORDS - 1]
+                query, stored = index.search(sliding.fingerprints(window, fitting - first))
+                start = fitting[query]
+                columns = np.stack([words.text_of(start), owners[stored], start - offsets[stored]])
+                found.update(zip(*columns.tolist()))
         return found
 
     def _compare(self, words: Words, text: int, item: int, start: int) -> tuple[float, int, int]:

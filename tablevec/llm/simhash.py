@@ -21,10 +21,12 @@ class SlidingSimHash:
         self._totals = np.zeros((len(features) + 1, 8), np.uint64)
         np.cumsum(votes, axis=0, out=self._totals[1:])
 
-    def fingerprints(self, window: int) -> np.ndarray:
-        """By start, the bits that most of `window` features have. At most `MAX_WINDOW` fit."""
-        votes = (self._totals[window:] - self._totals[:-window]).view(np.uint8)
-        return np.packbits(votes.ravel() > window // 2).view(np.uint64)
+    def fingerprints(self, window: int, starts: np.ndarray | None = None) -> np.ndarray:
+        """At each or the given starts, the bits that most of `window` features have (up to 255)."""
+        if starts is None:
+            starts = np.arange(len(self._totals) - window)
+        votes = self._totals.take(starts + window, axis=0) - self._totals.take(starts, axis=0)
+        return np.packbits(votes.ravel().view(np.uint8) > window // 2).view(np.uint64)
 
 
 class HammingIndex:
