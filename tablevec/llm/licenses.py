@@ -1,9 +1,10 @@
 """Find licence notices by MinHash bands over overlapping windows, in built-in functions only.
 
-Words are runs of letters and digits, in lower case, and a shingle is two words, because the shortest
-notices have three. The text's windows overlap by half, and a template has a window at every shingle.
-Wherever the text has a whole template, or five of its words in a row, one pair of windows therefore
-has a Jaccard index of at least a half. The number of bands follows from that and the miss rate.
+Words are runs of letters and digits, in lower case, and a shingle is two words, because the
+shortest notices have three. The text's windows overlap by half, and a template has a window at
+every shingle. Wherever the text has a whole template, or five of its words in a row, one pair of
+windows therefore has a Jaccard index of at least a half. The number of bands follows from that and
+the miss rate.
 
 A collision tells where the template would begin. The share of its shingles that the text has around
 there is then computed exactly. Only these short passages are shuffled, never the texts.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -81,20 +83,29 @@ def _banded(rows: DataFrame, stride: int, bands: int) -> tuple[DataFrame, list[C
     """A row per window and band, with its `start` and `bucket`; and the window's shingle hashes.
 
     Windows and bands are unfolded by generators and hashed as plain columns, so that all of it runs
-    as one generated loop that copies no row.
+    as one generated loop that copies no row. A generator of one row makes Spark fetch a window's
+    shingles once, instead of once per band.
     """
     hashed = rows.withColumn("hashes", _shingles(F.col("words"), lambda a, b: F.xxhash64(a, b)))
     last = F.size("hashes") - 1
     starts = F.sequence(F.lit(0), F.greatest(last - _WINDOW + stride, F.lit(0)), F.lit(stride))
     seeds = np.random.default_rng(0).integers(2**62, size=bands)
-    unfolded = hashed.withColumn("start", F.explode(F.when(last >= 0, starts)))
-    unfolded = unfolded.withColumn("seed", F.explode(F.lit(seeds)))
-    window = [F.get("hashes", F.least(F.col("start") + step, last)) for step in range(_WINDOW)]
+    names = [f"shingle_{step}" for step in range(_WINDOW)]
+    shingles = [
+        F.zeroifnull(F.get("hashes", F.least(F.col("start") + step, last))).alias(name)
+        for step, name in enumerate(names)
+    ]
+    unfolded = (
+        hashed.withColumn("start", F.explode(F.when(last >= 0, starts)))
+        .select("*", F.inline(F.array(F.struct(*shingles))))
+        .withColumn("seed", F.explode(F.lit(seeds)))
+    )
+    window = [F.col(name) for name in names]
     minima = [
-        F.least(*(F.xxhash64(shingle.bitwiseXOR(F.col("seed") + row)) for shingle in window))
-        for row in range(_ROWS_PER_BAND)
+        F.least(*(F.xxhash64(shingle.bitwiseXOR(seed)) for shingle in window))
+        for seed in (F.col("seed").bitwiseXOR(row) for row in range(_ROWS_PER_BAND))
     ]
-    return unfolded.withColumn("bucket", F.xxhash64(*minima)), window
+    return unfolded.withColumn("bucket", reduce(lambda a, b: a.bitwiseXOR(b), minima)), window
 
 
 def _candidates(texts: DataFrame, known: DataFrame, bands: int) -> DataFrame:
@@ -126,7 +137,8 @@ def _verified(candidates: DataFrame, known: DataFrame, threshold: float) -> Data
         return _shingles(F.col(words), lambda a, b: F.concat_ws(" ", a, b))
 
     wanted = known.withColumn("wanted", F.array_distinct(spelled("words")))
-    compared = candidates.withColumn("seen", spelled("passage")).join(F.broadcast(wanted), "template")
+    seen = candidates.withColumn("seen", spelled("passage"))
+    compared = seen.join(F.broadcast(wanted), "template")
     shared = F.array_intersect("wanted", "seen")
     places = F.transform(shared, lambda shingle: F.array_position("seen", shingle) - 1)
     compared = compared.withColumn("places", places)
@@ -144,6 +156,7 @@ def _unbeaten(matches: Column) -> Column:
     def beats(other: Column, match: Column) -> Column:
         starts = [side["first_word"] for side in (other, match)]
         ends = [side["first_word"] + side["words"] for side in (other, match)]
-        return (other["containment"] > match["containment"]) & (F.greatest(*starts) < F.least(*ends))
+        overlap = F.greatest(*starts) < F.least(*ends)
+        return overlap & (other["containment"] > match["containment"])
 
     return F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))
