@@ -7,7 +7,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
+
+from tablevec.llm.character_map import apply_character_map
 
 MARKER = "▁"
 
@@ -57,12 +61,19 @@ class PieceModel:
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         )
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The model's character map and its rule for spaces; None if it has neither."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """Apply the character map, the rule for spaces and the dummy prefix. Markers are spaces."""
+        lengths = pc.binary_length(texts)
+        if self.character_map:
+            texts = apply_character_map(self.character_map, texts)
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(r"\A +| +\z| +(?= )"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            trimmed = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {MARKER}")
+            texts = pc.replace_substring_regex(trimmed, "  +", " ")
+            lengths = pc.binary_length(texts)
+        if self.dummy_prefix:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.greater(lengths, 0), prefixed, texts)
+        return pc.replace_substring(texts, MARKER, " ")
 
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for normalised text that already has its dummy prefix."""
@@ -128,9 +139,10 @@ class PieceModel:
         )
 
 
-def with_spaces_kept(serialized: bytes) -> bytes:
-    """The model, set to neither add nor remove spaces. In a protocol buffer, later fields win."""
-    settings = bytes([_DUMMY_PREFIX << 3, False, _SQUEEZE_SPACES << 3, False])
+def without_normalizer(serialized: bytes) -> bytes:
+    """The model, set to take its input as it is. In a protocol buffer, later fields win."""
+    no_map = [_CHARACTER_MAP << 3 | 2, 0]
+    settings = bytes([*no_map, _DUMMY_PREFIX << 3, False, _SQUEEZE_SPACES << 3, False])
     return serialized + bytes([_NORMALIZER << 3 | 2, len(settings)]) + settings
 
 

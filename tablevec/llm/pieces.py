@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tablevec.llm.frames import annotate, with_computed
-from tablevec.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel, with_spaces_kept
-from tablevec.llm.texts import bounds_of, byte_strings, records, utf8
+from tablevec.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel, without_normalizer
+from tablevec.llm.texts import bounds_of, byte_strings, members_of, records, utf8
 
 _REMEMBERED_BYTES = 8 * 2**20
 _ENTRY_BYTES = 24
@@ -33,10 +33,11 @@ _STRAY_BYTES = {0xDC00 + byte: "" if byte in _BREAK else "\ufffd" for byte in ra
 def encode_texts(documents: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     """Add `token_ids`, `n_tokens`, `parity` and `round_trip`, given the bytes of a model file.
 
-    `parity` tells whether the `sentencepiece` library gives the same ids for every word.
-    `round_trip` tells whether the ids decode to the very text; they do not if the model normalises
-    it or if it holds the marker U+2581 itself. A null or empty text has no tokens, and strings such
-    as `<s>` are ordinary text. Each row is encoded on its own, whatever its id.
+    `parity` tells whether the `sentencepiece` library agrees with the normalised text and with the
+    ids of every word. `round_trip` tells whether the ids decode to the very text; they do not if
+    the model normalises it or if it holds the marker U+2581 itself. A null or empty text has no
+    tokens, and strings such as `<s>` are ordinary text. Each row is encoded on its own, whatever
+    its id.
     """
     PieceModel.parse(model)
 
@@ -76,30 +77,31 @@ class Encoder:
 
     def __init__(self, serialized: bytes):
         self.model = PieceModel.parse(serialized)
-        self._normalizer = self.model.normalizer()
         self._tokenizer = self.model.tokenizer()
         self._safe_cuts = self.model.safe_cuts().ravel()
-        self._checker = SentencePieceProcessor(model_proto=with_spaces_kept(serialized))
+        self._checker = SentencePieceProcessor(model_proto=without_normalizer(serialized))
+        rewrites = self.model.character_map or self.model.squeeze_spaces
+        self._normalizer = SentencePieceProcessor(model_proto=serialized) if rewrites else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each text's ids, and whether the `sentencepiece` library agrees with them."""
-        words, word_bounds = self._words(texts)
+        normalized = self.model.normalize(texts)
+        words, word_bounds = self._words(normalized)
         coded = words.dictionary_encode()
         entries = self._entries(coded.dictionary)[coded.indices.to_numpy()]
         ids = self._ids.take(entries)
         by_text = pa.ListArray.from_arrays(ids.offsets.take(word_bounds), ids.values)
-        return by_text, np.diff(bounds_of(self._disputed[entries])[word_bounds]) == 0
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The normalised texts, cut wherever no piece can span, and each text's bounds."""
+        parity = np.diff(bounds_of(self._disputed[entries])[word_bounds]) == 0
         if self._normalizer is not None:
-            texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), pa.string())
-        data, bounds = utf8(pc.replace_substring(texts, MARKER, " "))
-        filled = np.diff(bounds) > 0
-        if self.model.dummy_prefix:
-            data = np.insert(data, bounds[:-1][filled], ord(" "))
-            bounds = bounds + bounds_of(filled)
+            theirs = pa.array(map(self._normalizer.normalize, texts.to_pylist()), normalized.type)
+            same = pc.equal(pc.replace_substring(theirs, MARKER, " "), normalized)
+            parity &= same.to_numpy(zero_copy_only=False)
+        return by_text, parity
+
+    def _words(self, normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts, cut wherever no piece can span, and each text's bounds."""
+        data, bounds = utf8(normalized)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._safe_cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
@@ -141,6 +143,9 @@ class Decoder:
         ]
         self._surfaces = pa.array([*surfaces, *opening, _BREAK], pa.large_binary())
         self._is_visible = np.array(model.kinds) != CONTROL
+        # A model that squeezes spaces drops all bare markers at the start, not just the first.
+        is_blank = np.array([model.squeeze_spaces and not surface for surface in opening])
+        self._begins_text = self._is_visible & ~is_blank
         self._is_byte = np.array(model.kinds) == BYTE
         self._unknown = model.kinds.index(UNKNOWN)
 
@@ -150,10 +155,12 @@ class Decoder:
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
-        first = visible[visible.searchsorted(bounds[:-1])]
-        ids[1:][self._is_byte[ids[:-1]] & ~self._is_visible[ids[1:]]] = 2 * size
-        ids[first[first < bounds[1:]]] += size
+        beginnings = np.append(np.flatnonzero(self._begins_text[ids]), len(ids))
+        first = beginnings[beginnings.searchsorted(bounds[:-1])]
+        row, place = members_of(np.minimum(first + 1, bounds[1:]) - bounds[:-1])
+        is_break = self._is_byte[ids[:-1]] & ~self._is_visible[ids[1:]]
+        ids[bounds[row] + place] += size
+        ids[1:][is_break] = 2 * size
         data, piece_bounds = utf8(self._surfaces.take(ids))
         raw = byte_strings(data, piece_bounds[bounds])
         try:

@@ -3,7 +3,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tablevec.llm import pieces
 from tablevec.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
@@ -12,12 +12,14 @@ from tablevec.llm.queries import read_piece_model
 from tests.llm.corpora import frame, with_clashing_columns
 
 FRAGMENTS = [*"  abc-.\n\0▁é漢🫠", "the", "<s>", "<0x41>"]
+# Wide and narrow forms, ligatures, accents, Hangul letters and spaces that normalisation changes.
+UNNORMALIZED = [*"ａｶﾞﬁ½²´\u0301\u0302\u0323\u1100\u1161\u11a8\ufe0f\u200b\xa0\r\t\x01"]
 
 
-def random_texts(count):
+def random_texts(count, fragments=FRAGMENTS):
     rng = random.Random(0)
     return [
-        "".join(rng.choice(FRAGMENTS) * rng.choice([1, 1, 1, 2, 3, 19]) for _ in range(number % 12))
+        "".join(rng.choice(fragments) * rng.choice([1, 1, 1, 2, 3, 19]) for _ in range(number % 12))
         for number in range(count)
     ]
 
@@ -66,7 +68,6 @@ def test_ids_equal_sentencepiece_and_decode_to_the_text(spark, model):
 @pytest.mark.parametrize("byte_fallback", [False, True])
 def test_unigram_models(byte_fallback):
     serialized, texts = unigram_model(byte_fallback), random_texts(3000)
-    texts = [text.replace("▁", "") for text in texts]
     library = SentencePieceProcessor(model_proto=serialized)
     ids, parity = Encoder(serialized).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
@@ -75,6 +76,28 @@ def test_unigram_models(byte_fallback):
     assert Decoder(PieceModel.parse(serialized)).decode(ids).to_pylist() == expected
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_character_maps(rule, squeeze):
+    settings = SentencePieceNormalizer(
+        rule_name=rule,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=squeeze,
+    )
+    serialized = unigram_model(byte_fallback=True) + settings.serialized_model_proto()
+    texts = ["e", "\u0301", "\x01", *random_texts(3000, FRAGMENTS + UNNORMALIZED)]
+    ids, parity = Encoder(serialized).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert parity.all()
+
+
+def test_a_disagreement_in_normalising_is_reported(monkeypatch):
+    monkeypatch.setattr(PieceModel, "normalize", lambda model, texts: texts)
+    parity = Encoder(unigram_model(byte_fallback=True)).encode(pa.array([" a b", " a  b"]))[1]
+    assert parity.tolist() == [True, False]
+
+
 def test_forgetting_words_changes_nothing(model, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 500)
     encoder, library = Encoder(model), SentencePieceProcessor(model_proto=model)
@@ -83,7 +106,7 @@ def test_forgetting_words_changes_nothing(model, monkeypatch):
 
 
 def test_a_disagreement_is_reported(model, monkeypatch):
-    monkeypatch.setattr(pieces, "with_spaces_kept", lambda serialized: serialized)
+    monkeypatch.setattr(pieces, "without_normalizer", lambda serialized: serialized)
     assert Encoder(model).encode(pa.array(["word", ""]))[1].tolist() == [False, True]
 
 
