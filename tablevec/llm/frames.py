@@ -35,24 +35,6 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def replace_spans(spans: Column, replacement: str) -> Column:
-    """The text with `replacement` for each of `spans`, which ascend; overlapping ones share it."""
-    text = text_or_empty()
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], gap, F.lit(replacement))
-        so_far = F.when(span["start"] >= done["end"], longer).otherwise(done["text"])
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    replaced = F.aggregate(spans, nothing, cover, finish)
-    return F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -91,6 +73,33 @@ def annotate(documents: DataFrame, prepare: Callable[[], Kernel], schema: str) -
     return with_computed(documents, text_or_empty(), compute, schema)
 
 
+def replace_spans(documents: DataFrame, spans: Column, replacement: str) -> DataFrame:
+    """Put `replacement` into `text` for each of `spans`, which ascend; overlapping ones share it.
+
+    Only texts with a span go to Python. There each takes one pass, whereas Spark's `substring`
+    would count characters from the start of the text again for every span.
+    """
+
+    def replace(row: dict | None) -> str | None:
+        if row is None:
+            return None
+        text, parts, done = row["text"], [], 0
+        for span in row["spans"]:
+            if span["start"] >= done:
+                parts += text[done : span["start"]], replacement
+            done = max(done, span["end"])
+        return "".join([*parts, text[done:]])
+
+    @F.arrow_udf("string")
+    def replaced(rows: pa.Array) -> pa.Array:
+        return pa.array((replace(row.as_py()) for row in rows), pa.string())
+
+    use_small_batches(documents.sparkSession)
+    edit = F.struct(text_or_empty().alias("text"), spans.alias("spans"))
+    edited = replaced(F.when(F.size(spans) > 0, edit))
+    return documents.withColumn("text", F.coalesce(edited, F.col("text")))
+
+
 def flat_map(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn portions of rows that have a `text` into any number of rows, given column by column."""
     use_small_batches(rows.sparkSession)

@@ -64,7 +64,7 @@ def remove_repeats(
         )
         found = materialize(_spans(marked.select("doc_id", "text").join(runs, "doc_id"), min_words))
     described = with_findings(named, found).withColumn("has_repeat", F.col("repeated_words") > 0)
-    return described.withColumn("text", replace_spans(F.col("removed"), ""))
+    return replace_spans(described, F.col("removed"), "")
 
 
 def _words(batch: pa.RecordBatch) -> Words:

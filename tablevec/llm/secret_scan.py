@@ -94,4 +94,4 @@ def mask_secrets(
 
     Overlapping secrets share one mask. The offsets in `secrets` refer to the original text.
     """
-    return find_secrets(documents, rules).withColumn("text", replace_spans(F.col("secrets"), mask))
+    return replace_spans(find_secrets(documents, rules), F.col("secrets"), mask)

@@ -70,3 +70,9 @@ def test_masking(spark):
     plain = [(2, None), (3, ""), (4, "nothing")]
     result = mask_secrets(with_clashing_columns(frame(spark, [(None, text), (None, text), *plain])))
     assert pairs_of(result) == in_order([(None, masked), (None, masked), *plain])
+
+
+def test_a_long_log_full_of_secrets_is_masked(spark):
+    # The hexadecimal keys are made up for the test.
+    log = "".join(f"é {number:032x}\n" for number in range(100_000))
+    assert mask_secrets(frame(spark, [log]), mask="*").first().text == "é *\n" * 100_000
