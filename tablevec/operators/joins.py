@@ -73,7 +73,7 @@ def lookup_join(
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     spread_by: str | None = None,
     is_small: bool | None = None,
@@ -83,11 +83,12 @@ def join_dimension(
     The dimension is broadcast if it measures small. Otherwise the facts are salted by their id
     `spread_by`, or by all their columns. `is_small` passes on an earlier `fits_broadcast`.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if is_small is None:
         is_small = fits_broadcast(dimension)
     if is_small:
-        return facts.join(F.broadcast(dimension), key, how)
-    return lookup_join(facts, dimension, [key], [spread_by] if spread_by else facts.columns, how)
+        return facts.join(F.broadcast(dimension), keys, how)
+    return lookup_join(facts, dimension, keys, [spread_by] if spread_by else facts.columns, how)
 
 
 def flatten_hierarchy(top: DataFrame, *levels: tuple[DataFrame, str | list[str]]) -> DataFrame:

@@ -54,6 +54,14 @@ def test_lookup_join_equals_a_join_and_spreads_the_hot_key(spark, configured, sk
         assert largest_share(joined) < 0.35 < largest_share(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_a_dimension_may_have_a_key_of_several_columns(spark, configured, skewed, limit):
+    dimension = spark.range(30).selectExpr("id % 10 AS key", "id % 11 AS value", "-id AS found")
+    with configured({BROADCAST_LIMIT_SETTING: limit}):
+        joined = join_dimension(skewed, dimension, ["key", "value"], spread_by="id")
+    assert tuples_of(joined) == tuples_of(skewed.join(dimension, ["key", "value"]))
+
+
 def test_a_dimension_is_broadcast_only_while_it_measures_small(spark, configured, skewed):
     dimension = spark.range(30).selectExpr("id AS key", "array(repeat('x', 1000)) AS notes")
     with configured({**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: "40000"}):
