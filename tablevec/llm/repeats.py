@@ -32,6 +32,7 @@ from tablevec.llm.texts import (
     run_hashes,
     utf8,
 )
+from tablevec.operators.joins import join_dimension
 from tablevec.storage import materialize
 
 MAX_BUCKET = 256
@@ -81,9 +82,14 @@ def _with_shared_seeds(texts: DataFrame, length: int, max_bucket: int, store: St
 
     seeds = store(flat_map(texts, seeds_of, "doc_id long, seed long"))
     shared = store(seeds.groupBy("seed").count().where(F.col("count") > 1))
-    is_crowded = F.col("count") > max_bucket
-    # Both sides are plain shuffles, so adaptive execution splits a seed that most texts have.
-    by_document = seeds.join(shared, "seed").groupBy("doc_id")
+    crowded = shared.where(F.col("count") > max_bucket)
+    flagged = join_dimension(seeds, crowded, "seed", "left", spread_by="doc_id")
+    is_crowded = F.col("count").isNotNull()
+    # A crowded seed is known to be shared, so its rows go through the lookup spread out by id.
+    sought = F.when(is_crowded, F.col("doc_id")).otherwise(F.col("seed"))
+    matches = shared.select(F.col("seed").alias("match"))
+    matched = flagged.join(matches, sought == F.col("match"), "left")
+    by_document = matched.where(is_crowded | F.col("match").isNotNull()).groupBy("doc_id")
     listed = store(
         by_document.agg(
             F.collect_set(F.when(~is_crowded, F.col("seed"))).alias("seeds"),
@@ -157,7 +163,7 @@ def _counted_runs(marked: DataFrame, length: int, store: Store) -> DataFrame:
     counted = passages.groupBy("seed", "hash").agg(
         F.count("*").alias("copies"), F.min(place).alias("earliest")
     )
-    repeated = passages.join(store(counted.where(F.col("copies") > 1)), ["seed", "hash"])
+    repeated = join_dimension(passages, store(counted.where(F.col("copies") > 1)), ["seed", "hash"])
     return repeated.select("doc_id", "first", F.lit(1), place != F.col("earliest"))
 
 

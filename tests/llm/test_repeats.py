@@ -4,6 +4,7 @@ from itertools import groupby
 import pytest
 
 from tablevec.llm.repeats import remove_repeats
+from tablevec.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import (
     edited,
     frame,
@@ -43,8 +44,8 @@ def rows_of(result):
     return sorted(map(tuple, result.collect()))
 
 
-@pytest.mark.parametrize("max_bucket", [3, 256])
-def test_long_passages_equal_brute_force(spark, max_bucket):
+@pytest.mark.parametrize(("max_bucket", "limit"), [(3, "0"), (3, "1000000"), (256, "1000000")])
+def test_long_passages_equal_brute_force(spark, configured, max_bucket, limit):
     found = []
     for length in (48, 49, 50, 51, 120):
         passage = prose(length, seed=length)
@@ -56,7 +57,8 @@ def test_long_passages_equal_brute_force(spark, max_bucket):
     accented = " é😀 ".join(prose(40, seed=3))
     texts = [" ".join(words) for words in found]
     texts += [None, "", accented, "😀 " + accented.replace(" w", "\n\tW") + " end"]
-    result = remove_repeats(frame(spark, texts), max_bucket=max_bucket)
+    with configured({BROADCAST_LIMIT_SETTING: limit}):
+        result = remove_repeats(frame(spark, texts), max_bucket=max_bucket)
     assert rows_of(result) == list(brute_force(texts, 50))
 
 
