@@ -21,6 +21,7 @@ from tablevec.storage import materialize
 # All bits of a text lie in one 64-bit word, so one join tests them. With three of them and sixteen
 # filter bits per row, about one unique text in a hundred is shuffled needlessly.
 _BITS_PER_TEXT = 3
+_PART_WIDTH = 64 // _BITS_PER_TEXT
 BITS_PER_ROW = 16
 
 
@@ -60,9 +61,9 @@ def split_by_bloom_filter(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` is certainly unique, and those whose key may be repeated.
 
-    The filter is a table of its non-zero words and grows with the rows, so its error rate is the
-    same at every size. It is broadcast while it measures small. Beyond that it is joined by a
-    shuffle, in which adaptive execution splits the word of a hot key.
+    The filter grows with the rows, so its error rate is the same at every size. It is a table of
+    just the words that can match, and is broadcast while it measures small. Beyond that it is
+    joined by a shuffle, in which adaptive execution splits the word of a hot key.
     """
     hashed = F.xxhash64(key)
     words = max(rows.count() * bits_per_row // 64, 1)
@@ -79,12 +80,17 @@ def split_by_bloom_filter(
 
 
 def _bits_set_twice(hashes: DataFrame, words: int) -> DataFrame:
+    """The words with such a bit in every part. No text can have all its bits in any other word."""
     hashed = F.col("hash")
     cells = hashes.select(
         _word(hashed, words).alias("word"), F.explode(F.array(*_bits(hashed))).alias("bit")
     )
     repeated = cells.groupBy("word", "bit").count().where(F.col("count") > 1)
-    return repeated.groupBy("word").agg(F.bit_or("bit"))
+    filled = repeated.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    for part in range(_BITS_PER_TEXT):
+        mask = (2**_PART_WIDTH - 1) << part * _PART_WIDTH
+        filled = filled.where(F.col("bits").bitwiseAND(mask) != 0)
+    return filled
 
 
 def _word(hashed: Column, words: int) -> Column:
@@ -93,9 +99,8 @@ def _word(hashed: Column, words: int) -> Column:
 
 def _bits(hashed: Column) -> list[Column]:
     """One bit in each part of a word, so that a text never sets a bit twice by itself."""
-    width = 64 // _BITS_PER_TEXT
     places = [
-        F.pmod(F.hash(hashed, F.lit(part)), F.lit(width)) + part * width
+        F.pmod(F.hash(hashed, F.lit(part)), F.lit(_PART_WIDTH)) + part * _PART_WIDTH
         for part in range(_BITS_PER_TEXT)
     ]
     return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]

@@ -57,3 +57,10 @@ def test_nearly_all_unique_rows_pass_the_filter(spark):
     assert unique.count() + suspects.count() == 30_000
     assert suspects.count() < 10_000 + 0.02 * 20_000
     assert "Exchange hashpartitioning" not in plan_of(unique)
+
+
+def test_the_filter_takes_under_half_a_byte_for_a_unique_row(spark, configured):
+    limits = {BROADCAST_LIMIT_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(limits):
+        unique, _ = split_by_bloom_filter(spark.range(100_000), F.col("id"))
+        assert "BroadcastHashJoin" in plan_of(unique)
