@@ -1,20 +1,20 @@
-"""Find benchmark items in documents, by SimHash over item-sized windows and an exact check.
+"""Find benchmark items in documents, by their weighted containment.
 
-Sliding windows of a document are fingerprinted on word pairs and looked up among the windows of the
-items. Where one is near, the document's words around it are compared with the item. The similarity
-is the share of the item's five-word shingles that are there, each weighted by its rarity among all
-items, so that a phrase common to many items counts for little.
+The similarity is the share of an item's five-word shingles that are anywhere in the document, each
+weighted by its rarity among all items, so that a phrase common to many items counts for little.
 
-Two successive windows of an item lie within any excerpt that could reach the threshold with even
-weights, so every unbroken copy that long is found for certain. Edited copies are found if one of
-their windows stays within the radius. Case, ASCII punctuation and spacing are ignored.
+A copy may be broken up so often that no run longer than one shingle is left. So the shingle at
+every word of a document is looked up, and all places that match count together. That finds every
+item that reaches the threshold. Case, ASCII punctuation and spacing are ignored.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,49 +23,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevec.llm.frames import flat_map, spare_name, text_or_empty, with_findings
-from tablevec.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
-from tablevec.llm.texts import (
-    WHITESPACE_AND_PUNCTUATION,
-    Words,
-    code_points,
-    members_of,
-    run_hashes,
-    utf8,
-)
+from tablevec.llm.texts import WHITESPACE_AND_PUNCTUATION, Words, code_points, run_hashes, utf8
 from tablevec.operators.joins import broadcast_if_small, lookup_join
 from tablevec.storage import materialize
 
 THRESHOLD = 0.8
-RADIUS = 11
 BLOCK_BYTES = 2**20
 
 _SHINGLE_WORDS = 5
-_FEATURE_WORDS = 2
-# Items share these window lengths, about a third apart. They are odd, so that no vote is tied.
-_WINDOWS = np.array([3, 5, 7, 9, 11, 15, 19, 25, 33, 43, 57, 77, 103, 139, 187, MAX_WINDOW])
-_WINDOWS_PER_STEP = 8192
-# Items have a window at every word, so texts need one only at every second word.
-_STRIDE = 2
+
+Shingle = tuple[bytes, ...]
 
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
+    *,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add `contaminated` and `leaks`, a list of (`item_id`, `similarity`, `start`, `end`).
 
-    `benchmark` has an integer `item_id` and a `text`. Each item is listed once, at the first of its
-    best places, in code points; a tie with the threshold counts. Items with fewer than five words
-    are no evidence and match nothing, and repeated items count once. Each row is judged on its own
-    text, whatever its id, and a null or empty text is clean.
+    `benchmark` has an integer `item_id` and a `text`. Each item is listed once, with the first of
+    the shortest passages that hold all shared shingles, in code points; a tie with the threshold
+    counts. Items with fewer than five words are no evidence and match nothing, and repeated items
+    count once. Each row is judged on its own text, whatever its id, and a null or empty text is
+    clean.
 
     The benchmark is broadcast in blocks of about `block_bytes`, with one scan of the documents
     each.
     """
-    leaks = _leaks(documents, benchmark, threshold, radius, block_bytes)
+    leaks = _leaks(documents, benchmark, threshold, block_bytes)
     leak = F.struct("item_id", "similarity", "start", "end")
     found = materialize(leaks.groupBy("key").agg(F.sort_array(F.collect_set(leak)).alias("leaks")))
     described = with_findings(documents, found, _row_key())
@@ -73,84 +61,84 @@ def find_leaks(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, radius: int = RADIUS
+    documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
     name = spare_name()
-    leaks = _leaks(documents, benchmark, threshold, radius, BLOCK_BYTES)
+    leaks = _leaks(documents, benchmark, threshold, BLOCK_BYTES)
     keys = materialize(leaks.select(F.col("key").alias(name)).distinct())
     return documents.join(broadcast_if_small(keys), _row_key() == F.col(name), "left_anti")
 
 
 class ItemIndex:
-    """The windows of a block of items, by length, and each item's weighted shingles."""
+    """The weighted shingles of a block of items, and the items that each shingle points to.
+
+    An item's lightest shingles, as many as stay below the threshold together, do not point to it:
+    a text that reaches the threshold has one of the others too.
+    """
 
-    def __init__(self, items: pa.Table, threshold: float, radius: int):
+    def __init__(self, items: pa.Table, threshold: float):
         self._ids, self._threshold = items["item_id"].combine_chunks(), threshold
         words = _words(pc.utf8_lower(items["text"].combine_chunks()))
-        features = run_hashes(words.hashes(), _FEATURE_WORDS)
-        self._lengths, self._weights = words.counts, []
-        windows = defaultdict(list)
-        for item, weights in enumerate(items["weights"].to_pylist()):
-            start, end = words.bounds[item : item + 2]
-            self._weights.append(dict(zip(_shingles(words, start, end), weights)))
-            excerpt = math.ceil(threshold * len(weights) - 1e-9) + _SHINGLE_WORDS - _FEATURE_WORDS
-            window = int(_WINDOWS[_WINDOWS.searchsorted(excerpt - _STRIDE + 1, "right") - 1])
-            own = features[start : end - _FEATURE_WORDS + 1]
-            for offset, fingerprint in enumerate(SlidingSimHash(own).fingerprints(window)):
-                windows[window].append((fingerprint, item, offset))
-        self._indexes = {}
-        for window, entries in windows.items():
-            fingerprints, owners, offsets = map(np.array, zip(*entries))
-            self._indexes[window] = HammingIndex(fingerprints, radius), owners, offsets
+        hashes = run_hashes(words.hashes(), _SHINGLE_WORDS)[words.runs(_SHINGLE_WORDS)[1]]
+        # The greatest value ends the list, so that every search lands on an entry.
+        self._hashes = np.unique(np.append(hashes, ~np.uint64(0)))
+        self._weights, self._totals, self._owners = [], [], defaultdict(list)
+        for item, listed in enumerate(items["weights"].to_pylist()):
+            places = words.bounds[item] + np.arange(len(listed))
+            weights = dict(zip(_shingles(words, places), listed))
+            total, so_far = math.fsum(weights.values()), 0.0
+            for shingle in sorted(weights, key=weights.get):
+                so_far += weights[shingle]
+                if so_far / total >= threshold - 1e-9:
+                    self._owners[shingle].append(item)
+            self._weights.append(weights)
+            self._totals.append(total)
 
     def leaks(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
         """The row of every leak in `texts`, and its `item_id`, `similarity`, `start` and `end`."""
         lowered = pc.utf8_lower(texts)
-        words, best = _words(lowered), {}
-        for text, item, start in sorted(self._candidates(words)):
-            so_far = best.get((text, item), (0,))[0]
-            if so_far < 1:
-                found = self._compare(words, text, item, start)
-                if found[0] >= self._threshold and found[0] > so_far:
-                    best[text, item] = found
-        rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        similarity, first, last = np.array(list(best.values())).reshape(-1, 3).T
+        words, found = _words(lowered), {}
+        for text, matches in self._matches(words):
+            for item in {item for shingle in matches for item in self._owners.get(shingle, ())}:
+                weights = self._weights[item]
+                shared = weights.keys() & matches.keys()
+                similarity = round(math.fsum(map(weights.get, shared)) / self._totals[item], 9)
+                if similarity >= self._threshold:
+                    found[text, item] = similarity, *_passage([matches[one] for one in shared])
+        rows, items = np.array(list(found), np.int64).reshape(-1, 2).T
+        similarity, first, last = np.array(list(found.values())).reshape(-1, 3).T
         data, bounds = utf8(lowered)
         places = np.stack([words.starts[first.astype(int)], words.ends[last.astype(int)]])
         start, end = code_points(data, bounds[rows], places)
         item_ids = self._ids.take(items)
         return rows, {"item_id": item_ids, "similarity": similarity, "start": start, "end": end}
 
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """The texts and items with near windows, and the word where the item would begin."""
-        features, found = run_hashes(words.hashes(), _FEATURE_WORDS), set()
-        texts, step = members_of(-(-words.counts // _STRIDE))
-        starts, room = words.bounds[texts] + step * _STRIDE, words.counts[texts] - step * _STRIDE
-        for begin in range(0, len(starts), _WINDOWS_PER_STEP):
-            some = slice(begin, begin + _WINDOWS_PER_STEP)
-            first, last = starts[some][[0, -1]]
-            sliding = SlidingSimHash(features[first : last + MAX_WINDOW])
-            for window, (index, owners, offsets) in self._indexes.items():
-                fitting = starts[some][room[some] >= window + _FEATURE_WORDS - 1]
-                query, stored = index.search(sliding.fingerprints(window, fitting - first))
-                start = fitting[query]
-                columns = np.stack([words.text_of(start), owners[stored], start - offsets[stored]])
-                found.update(zip(*columns.tolist()))
-        return found
-
-    def _compare(self, words: Words, text: int, item: int, start: int) -> tuple[float, int, int]:
-        """The similarity, and the first and last shared word. A margin allows for insertions."""
-        weights, margin = self._weights[item], self._lengths[item] // 4 + 1
-        end = min(start + self._lengths[item] + margin, words.bounds[text + 1])
-        start = max(start - margin, words.bounds[text])
-        shared = {}
-        for place, shingle in enumerate(_shingles(words, start, end), start):
-            if shingle in weights:
-                shared.setdefault(shingle, place)
-        similarity = math.fsum(map(weights.get, shared)) / math.fsum(weights.values())
-        places = shared.values() or [start]
-        return round(similarity, 9), min(places), max(places) + _SHINGLE_WORDS - 1
+    def _matches(self, words: Words) -> Iterator[tuple[int, dict[Shingle, list[int]]]]:
+        """Text by text, the shingles that hash like one of an item, and where each begins."""
+        hashes = run_hashes(words.hashes(), _SHINGLE_WORDS)
+        places = np.flatnonzero(self._hashes[self._hashes.searchsorted(hashes)] == hashes)
+        places = places[words.text_of(places) == words.text_of(places + _SHINGLE_WORDS - 1)]
+        for text, (start, end) in enumerate(pairwise(places.searchsorted(words.bounds).tolist())):
+            if start < end:
+                own, matches = places[start:end], defaultdict(list)
+                for shingle, place in zip(_shingles(words, own), own.tolist()):
+                    matches[shingle].append(place)
+                yield text, matches
+
+
+def _passage(places: list[list[int]]) -> tuple[int, int]:
+    """The first and last word of the first shortest passage with a place of every shingle."""
+    ordered = sorted((place, shingle) for shingle, own in enumerate(places) for place in own)
+    inside, left, best = Counter(), 0, (ordered[0][0], ordered[-1][0])
+    for place, shingle in ordered:
+        inside[shingle] += 1
+        while inside[ordered[left][1]] > 1:
+            inside[ordered[left][1]] -= 1
+            left += 1
+        if len(inside) == len(places) and place - ordered[left][0] < best[1] - best[0]:
+            best = ordered[left][0], place
+    return best[0], best[1] + _SHINGLE_WORDS - 1
 
 
 def _row_key() -> Column:
@@ -162,16 +150,16 @@ def _words(lowered: pa.Array) -> Words:
     return Words.of(lowered, WHITESPACE_AND_PUNCTUATION)
 
 
-def _shingles(words: Words, start: int, end: int) -> list[tuple[bytes, ...]]:
-    spelled = words.vocabulary.take(words.ids[start:end]).to_numpy(zero_copy_only=False).tolist()
-    return list(zip(*(spelled[offset:] for offset in range(_SHINGLE_WORDS))))
+def _shingles(words: Words, places: np.ndarray) -> list[Shingle]:
+    columns = (words.vocabulary.take(words.ids[places + n]) for n in range(_SHINGLE_WORDS))
+    return list(zip(*(column.to_numpy(zero_copy_only=False) for column in columns)))
 
 
 def _leaks(
-    documents: DataFrame, benchmark: DataFrame, threshold: float, radius: int, block_bytes: int
+    documents: DataFrame, benchmark: DataFrame, threshold: float, block_bytes: int
 ) -> DataFrame:
-    if not 0 < threshold <= 1 or radius < 0:
-        raise ValueError("threshold must be above 0 and at most 1, and radius at least 0")
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(_weighted_items(benchmark))
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     texts = documents.select(_row_key().alias("key"), text_or_empty().alias("text"))
@@ -183,7 +171,7 @@ def _leaks(
 
         def search(batch: pa.RecordBatch) -> dict:
             if not built:
-                built.append(ItemIndex(shipped.value, threshold, radius))
+                built.append(ItemIndex(shipped.value, threshold))
             rows, columns = built[0].leaks(batch["text"])
             return {"key": batch["key"].take(rows)} | columns
 

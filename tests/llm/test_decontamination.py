@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -65,6 +68,51 @@ def test_lightly_edited_copies_are_found(spark):
     assert found.where("contaminated").count() >= 98
 
 
+def test_interrupted_copies_are_found_and_dropped(spark):
+    # The items and the words that interrupt them are made up for the test.
+    items, texts, expected = [prose(length, seed=length) for length in range(24, 60)], [], {}
+    for item, words in enumerate(items):
+        for gap in (5, 8, 12, 300):
+            middle, shingles = len(words) // 2, len(words) - 4
+            text = " ".join(words[:middle] + [f"x{n}" for n in range(gap)] + words[middle:])
+            expected[len(texts)] = [(item, round((shingles - 4) / shingles, 9), 0, len(text))]
+            texts.append(text)
+    documents, benchmark = frame(spark, texts), benchmark_of(spark, list(map(" ".join, items)))
+    found = find_leaks(documents, benchmark).collect()
+    assert {row.doc_id: list(map(tuple, row.leaks)) for row in found} == expected
+    assert drop_contaminated(documents, benchmark).isEmpty()
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_leaks_equal_a_comparison_of_all_pairs(spark, threshold):
+    def shingles(words):
+        return set(zip(*(words[n:] for n in range(5))))
+
+    # Made up for the test: edited copies, and copies scattered as single shingles.
+    items = [prose(seed % 3 * 8, seed=0) + prose(5 + seed, seed, 6) for seed in range(1, 60)]
+    texts = [edited(words, n % 5, n) + items[n - 1][:20] for n, words in enumerate(items)]
+    texts += [[w for one in sorted(shingles(words)) for w in (*one, "x")] for words in items]
+    holders = Counter(one for words in items for one in shingles(words))
+    weights = {one: math.log1p(len(items) / count) for one, count in holders.items()}
+    expected = {}
+    for doc_id, text in enumerate(map(shingles, texts)):
+        for item, own in enumerate(map(shingles, items)):
+            share = round(sum(map(weights.get, own & text)) / sum(map(weights.get, own)), 9)
+            if share >= threshold:
+                expected[doc_id, item] = share
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    rows = find_leaks(frame(spark, list(map(" ".join, texts))), benchmark, threshold).collect()
+    found = {(row.doc_id, leak.item_id): leak.similarity for row in rows for leak in row.leaks}
+    assert found == pytest.approx(expected)
+
+
+def test_the_first_whole_copy_is_the_place_of_a_leak(spark):
+    words = prose(30, seed=1)
+    before, item = " ".join(words[:8]) + " and ", " ".join(words)
+    found = find_leaks(frame(spark, [f"{before}{item} and {item}"]), benchmark_of(spark, [item]))
+    assert list(map(tuple, found.first().leaks)) == [(0, 1.0, len(before), len(before + item))]
+
+
 def test_a_phrase_that_all_items_share_is_no_leak(spark):
     instruction = prose(45, seed=0)
     items = [" ".join(instruction + prose(6, seed)) for seed in range(1, 60)]
