@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _parser as syntax
 
@@ -90,6 +90,11 @@ def lead_width(pattern: str, group: int) -> int:
         items = items[-1][1][-1]
 
 
+def start_finder(pattern: str) -> Callable[[memoryview, int, int], int]:
+    """A function of bytes, a lower bound and a tail's start, which tells where its match starts."""
+    return _Search(pattern).match_start
+
+
 class _Search:
     """One pattern's position automaton (Glushkov). Position 0 stands before the pattern."""
 
@@ -103,6 +108,10 @@ class _Search:
         self._append(items, {0})
         # The tail's first byte has a position, and all its further bytes share the last one.
         self.last = len(self.symbols) - 1
+        self.precede = [
+            {before for before, following in self.follow.items() if position in following}
+            for position in range(self.last)
+        ]
 
     def step(self, positions: frozenset[int], byte: int) -> frozenset[int]:
         """The positions that are live after `byte`. In the tail, that is the last one alone."""
@@ -112,6 +121,16 @@ class _Search:
         reached = frozenset(position for position in following if byte in self.symbols[position])
         return frozenset([self.last]) if self.last - 1 in reached else reached
 
+    def match_start(self, data: memoryview, floor: int, tail: int) -> int:
+        """Run backwards from a tail to the leftmost start of its match, at `floor` or later."""
+        live, start, place = {self.last - 1}, tail, tail
+        while live and place >= floor:
+            before = set().union(*(self.precede[position] for position in live))
+            start = place if 0 in before else start
+            place -= 1
+            live = {position for position in before if data[place] in self.symbols[position]}
+        return start
+
     def _append(self, items, ends: set[int]) -> set[int]:
         """Let `items` follow the positions `ends`, and return those that they may end on."""
         for operator, argument in items:

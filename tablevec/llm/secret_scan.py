@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablevec.llm.automaton import RESET, Automaton, lead_width
+from tablevec.llm.automaton import RESET, Automaton, lead_width, start_finder
 from tablevec.llm.frames import annotate, replace_spans
 from tablevec.llm.texts import code_points, lists_by_row, records, utf8
 
@@ -52,16 +52,20 @@ TOKEN_RULES = (
 
 RULES = BASE_RULES + TOKEN_RULES
 
+_SPANS = "array<struct<kind:string,start:int,end:int>>"
+
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `secrets`, a list of (`kind`, `start`, `end`) by start and then in the rules' order.
 
+    `matches` lists their whole matches likewise, so with any name that a secret is assigned to.
     Offsets count code points and the end is exclusive. One rule's matches are leftmost and do not
     overlap; a match that is too short is dropped, but still uses up its text. Each row is scanned
     on its own, whatever its id, and a null or empty text has an empty list. Nothing is shuffled.
     """
     automaton = Automaton.compile([rule.pattern for rule in rules])
     leads = [lead_width(rule.pattern, rule.group) for rule in rules]
+    finders = [start_finder(rule.pattern) for rule in rules]
     kinds = pa.array([rule.kind for rule in rules])
 
     def scan(texts: pa.Array) -> pa.StructArray:
@@ -71,20 +75,30 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
         in_tail = automaton.scan(data)
         changes = np.flatnonzero(in_tail[1:] != in_tail[:-1]) + 1
         changed = in_tail[changes] ^ in_tail[changes - 1]
-        found = []
+        secrets, matches = [], []
         for index, rule in enumerate(rules):
-            start, end = changes[changed & (1 << index) > 0].reshape(-1, 2).T
-            long_enough = end - start >= rule.min_length - leads[index]
-            start, end = start[long_enough] - leads[index], end[long_enough]
-            found.append([start, end, np.full(len(start), index)])
-        spans = np.concatenate(found, axis=1)
-        spans = spans[:, spans[0].argsort(kind="stable")]
-        rows = origins.searchsorted(spans[0], "right") - 1
-        start, end = code_points(data, origins[rows], spans[:2])
-        secrets = records(kind=kinds.take(spans[2]), start=start, end=end)
-        return records(secrets=lists_by_row(rows, secrets, len(texts)))
-
-    return annotate(documents, lambda: scan, "secrets array<struct<kind:string,start:int,end:int>>")
+            tail, end = changes[changed & (1 << index) > 0].reshape(-1, 2).T
+            long_enough = end - tail >= rule.min_length - leads[index]
+            floor = np.append(0, end)[:-1][long_enough]
+            tail, end = tail[long_enough], end[long_enough]
+            start, kind = tail - leads[index], np.full(len(tail), index)
+            secrets.append([start, end, kind])
+            if rule.group:
+                places = zip(floor.tolist(), tail.tolist())
+                start = np.array([finders[index](data.data, *place) for place in places], np.int64)
+            matches.append([start, end, kind])
+
+        def listed(found: list) -> pa.ListArray:
+            spans = np.concatenate(found, axis=1)
+            spans = spans[:, spans[0].argsort(kind="stable")]
+            rows = origins.searchsorted(spans[0], "right") - 1
+            start, end = code_points(data, origins[rows], spans[:2])
+            named = records(kind=kinds.take(spans[2]), start=start, end=end)
+            return lists_by_row(rows, named, len(texts))
+
+        return records(secrets=listed(secrets), matches=listed(matches))
+
+    return annotate(documents, lambda: scan, f"secrets {_SPANS}, matches {_SPANS}")
 
 
 def mask_secrets(

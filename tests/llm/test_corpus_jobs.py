@@ -91,7 +91,8 @@ def test_licence_lines_are_found(spark, sample, documents):
 
 def test_secret_digests(spark, sample, documents):
     def listed(text, rules):
-        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_regex(text, rules))
+        spans = by_regex(text, rules, whole=True)
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
     for row in queries.secret_scan(spark, sample).collect():
         text = documents[row.doc_id]["text"]

@@ -1,9 +1,11 @@
+import hashlib
 import random
 import re
 
 import pytest
 
 from tablevec.llm.automaton import Automaton, lead_width
+from tablevec.llm.queries import secret_scan
 from tablevec.llm.secret_scan import RULES, Rule, find_secrets, mask_secrets
 from tests.llm.corpora import frame, in_order, pairs_of, with_clashing_columns
 
@@ -16,9 +18,9 @@ FRAGMENTS = [
 ]
 
 
-def by_regex(text, rules=RULES):
+def by_regex(text, rules=RULES, whole=False):
     spans = sorted(
-        (match.start(rule.group), rank, match.end(rule.group))
+        (match.start(0 if whole else rule.group), rank, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -31,6 +33,7 @@ def assert_like_regex(spark, texts, rules):
     assert len(found) == len(texts)
     for row in found:
         assert list(map(tuple, row.secrets)) == by_regex(row.text, rules), row.text
+        assert list(map(tuple, row.matches)) == by_regex(row.text, rules, whole=True), row.text
     assert {secret.kind for row in found for secret in row.secrets} == {rule.kind for rule in rules}
 
 
@@ -76,3 +79,13 @@ def test_a_long_log_full_of_secrets_is_masked(spark):
     # The hexadecimal keys are made up for the test.
     log = "".join(f"é {number:032x}\n" for number in range(100_000))
     assert mask_secrets(frame(spark, [log]), mask="*").first().text == "é *\n" * 100_000
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{"0a" * 12}" AKIA{"Q7" * 8} secret=short', None]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35,access:37:57"
+    assert sorted(map(tuple, secret_scan(spark, str(tmp_path)).collect())) == [
+        (0, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
