@@ -74,7 +74,8 @@ class ModelEmbedder:
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        joined = lookup_join(rows, materialize(self.answers(rows, text)), [text], hashable, "left")
+        answers = materialize(self.answers(rows, text))
+        joined = lookup_join(rows, answers, [text], hashable, "left", is_wide=True)
         return joined.select(*rows.columns, "embedding", "embed_error")
 
     def answers(self, rows: DataFrame, text: str) -> DataFrame:

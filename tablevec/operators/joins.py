@@ -56,7 +56,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    is_wide: bool = False,
 ) -> DataFrame:
     """An inner or left join to a `lookup` of any size, for `rows` whose keys may be hot.
 
@@ -64,10 +69,19 @@ def lookup_join(
     with its key, so a hot key reaches all tasks while a rare key costs one copy. Adaptive skew
     handling cannot be relied on here: it skips joins that an aggregate feeds, and it sizes tasks by
     their input although the looked-up columns may be far wider.
+
+    A lookup that `is_wide`, such as one of vectors, is never broadcast and keeps all its tasks.
+    Spark would judge it by its source files and by its compressed shuffle, both far too small.
     """
+
+    def dealt(frame: DataFrame, *by: str) -> DataFrame:
+        if not is_wide:
+            return frame
+        return frame.repartition(task_count(frame.sparkSession), *by).hint("merge")
+
     salted = rows.withColumn("_salt", salt(rows, *spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(dealt(lookup, *keys), list(keys))
+    return salted.join(dealt(copies, *keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_dimension(

@@ -156,7 +156,7 @@ def product_vectors_from_responses(
     warehouse = open_warehouse(spark, source)
     chosen = materialize(stored_answers(warehouse))
     products = features.product_rows(warehouse)
-    pairs = lookup_join(products, chosen, ["description"], ["product_id"], "left")
+    pairs = lookup_join(products, chosen, ["description"], ["product_id"], "left", is_wide=True)
     change = VectorTable(spark, index).load(answered_products(pairs, pending=F.isnull("embedding")))
     vector = F.col("vector_values")
     written = (

@@ -17,7 +17,7 @@ from tablevec.plans.refresh.jobs import product_vectors
 from tablevec.plans.stages.encoding import strictly_embedded_descriptions
 from tablevec.sources.models import HostedModel
 from tests.fakes import code_point_model
-from tests.support import tuples_of, vector, write_warehouse
+from tests.support import plan_of, tuples_of, vector, write_warehouse
 
 
 def test_each_distinct_text_is_sent_once_in_bounded_batches(spark, tmp_path):
@@ -35,6 +35,13 @@ def test_each_distinct_text_is_sent_once_in_bounded_batches(spark, tmp_path):
     assert max(map(len, calls)) == 7
 
 
+def test_vectors_are_not_broadcast_because_their_texts_are_small(spark, hand_worked):
+    products = spark.read.parquet(f"{hand_worked}/products.parquet")
+    embedded = ModelEmbedder(code_point_model).embed(products, "description")
+    assert len(embedded.collect()) == products.count()
+    assert "Broadcast" not in plan_of(embedded)
+
+
 def test_errors_are_kept_with_their_rows_or_fail_a_strict_run(spark, awkward, tmp_path):
     embed_with_caller_model(spark, awkward, code_point_model, str(tmp_path))
     errors = dict(tuples_of(embedding_errors(spark, str(tmp_path)).read()))
