@@ -10,6 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Summary = TypeVar("Summary")
 
@@ -20,11 +21,13 @@ def fold(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
+    is_large: bool = False,
 ) -> Summary | None:
     """Merge the fixed-size summaries of all batches into one; None if there are no rows.
 
-    Tasks merge summaries in levels, so at most `FAN_IN` of them are ever collected. `rows` should
-    be a scan or a checkpoint, whose partitions are known without running it.
+    Tasks merge summaries in levels, so at most `FAN_IN` of them are ever collected, and only one
+    if a summary `is_large`. `rows` should be a scan or a checkpoint, whose partitions are known
+    without running it.
     """
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +46,11 @@ def fold(
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
         summaries = summaries.repartition(count).mapInArrow(from_summaries, "summary binary")
+    if is_large and count > 1:
+        # A fixed order of merging keeps sums of floats repeatable.
+        gathered = summaries.withColumn("task", F.spark_partition_id()).repartition(1)
+        ordered = gathered.sortWithinPartitions("task")
+        summaries = ordered.mapInArrow(from_summaries, "summary binary")
     last_level = [pickle.loads(row.summary) for row in summaries.collect()]
     return reduce(merge, last_level) if last_level else None
 

@@ -160,4 +160,4 @@ def _multiply(
             total += matrices.sum_by_label(projected[text_at] * weight, word_at, len(buckets))
         return total
 
-    return fold(texts, product, np.add)
+    return fold(texts, product, np.add, is_large=True)

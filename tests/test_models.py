@@ -343,3 +343,17 @@ def test_reach_is_estimated_closely_also_for_a_rep_with_very_many_stores(spark,
         assert [row[:3] for row in found] == [(*key, rows) for key, (rows, _) in truth.items()]
         for row, (_, stores) in zip(found, truth.values()):
             assert abs(row[3] - stores) <= max(2, 0.05 * stores)
+
+
+def test_learning_an_embedder_collects_one_matrix_per_pass(spark, monkeypatch):
+    texts = spark.range(200, numPartitions=8).selectExpr("concat_ws(' w', id % 7, id % 5) AS text")
+    collect, collected = type(texts).collect, []
+
+    def counted(frame):
+        rows = collect(frame)
+        collected.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(texts), "collect", counted)
+    semantic.LearnedEmbedder.fit(texts, "text", 4)
+    assert set(collected) == {1}
