@@ -4,25 +4,37 @@ Owners meet through their ordinary items, each of which has a bounded number of
 grows in step with the rows. A popular item never pairs up all its owners: of those who share only
 it, the smallest baskets are the most similar. Owners who might still do better through several
 popular items are compared in tiles.
+
+Owners and items travel as packed lists and are counted within a task, so no row is made for a pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablevec.functions import matrices
+from tablevec.functions.packing import packed_longs, unpack_longs
 from tablevec.operators.joins import join_dimension, task_count
 from tablevec.operators.ranking import top_k
 from tablevec.operators.tiles import meet_by_shuffle
+from tablevec.session import use_small_batches
 from tablevec.storage import materialize
 
 # An item with more owners than this is popular. The choice changes the work, not the result.
 POPULAR_OWNERS = 1000
 
 _ITEMS_PER_PRODUCT = 2048
+# Baskets of up to 2 ** this many items form one tier, and each doubling beyond that another.
+_FIRST_TIER = 10
+_SCALE = 10**matrices.SCORE_DECIMALS
 
 
 def nearest_baskets(holdings: DataFrame, k: int, popular_owners: int = POPULAR_OWNERS) -> DataFrame:
@@ -42,7 +54,7 @@ def nearest_baskets(holdings: DataFrame, k: int, popular_owners: int = POPULAR_O
         )
     )
     ordinary = flagged.where(F.isnull("is_popular")).join(baskets, "owner")
-    found = _best(_through_ordinary_items(ordinary), k)
+    found = _through_ordinary_items(ordinary, k)
     found = materialize(_merged(k, found, _through_one_popular_item(baskets, k)))
     several = baskets.where(F.size("popular") > 1)
     if several.isEmpty():
@@ -50,9 +62,74 @@ def nearest_baskets(holdings: DataFrame, k: int, popular_owners: int = POPULAR_O
     return _merged(k, found, _through_several_popular_items(several, found, k))
 
 
+def recommend_items(holdings: DataFrame, alike: DataFrame, k: int) -> DataFrame:
+    """Per `owner` its `size`, its `peers` by rank, and the best `k` new `items` with `scores`.
+
+    `alike` is a result of `nearest_baskets`. An item's score is the exact sum of the similarities
+    of the peers that have it, and ties go to the lowest item.
+    """
+    baskets = holdings.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = baskets.select(F.col("owner").alias("peer"), packed_longs("items").alias("items"))
+    votes = alike.select("owner", "peer", "hit_rank", F.round(F.col("similarity") * _SCALE))
+    # An owner's own basket comes first, at rank 0.
+    own = holdings.select("owner").distinct().select("owner", "owner", F.lit(0), F.lit(0.0))
+    votes = votes.union(own).toDF("owner", "peer", "hit_rank", "vote")
+
+    def best(rows: pa.RecordBatch, runs: np.ndarray) -> list:
+        items, bounds = unpack_longs(rows["items"])
+        peers, weights = rows["peer"].to_numpy(), rows["vote"].to_numpy().repeat(np.diff(bounds))
+        found = []
+        for first, last in pairwise(runs):
+            span, size = slice(bounds[first], bounds[last]), bounds[first + 1] - bounds[first]
+            candidates, place = np.unique(items[span], return_inverse=True)
+            scores = np.bincount(place, weights[span])
+            new = np.delete(np.arange(len(candidates)), place[:size])
+            top = new[_highest(scores[new], k)]
+            listed = peers[first + 1 : last], candidates[top], scores[top] / _SCALE
+            found.append((peers[first], size, *listed))
+        return [list(column) for column in zip(*found)]
+
+    schema = "owner long, size long, peers array<long>, items array<long>, scores array<double>"
+    return _per_owner(votes.join(baskets.hint("merge"), "peer"), best, schema, "hit_rank")
+
+
+def _per_owner(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch, np.ndarray], list], schema: str, *order: str
+) -> DataFrame:
+    """Turn batches of whole owners, given with the bounds of each one's rows, into columns."""
+    use_small_batches(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def result(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        (batch,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+        firsts = np.unique(batch["owner"].to_numpy(), return_index=True)[1]
+        return pa.record_batch(kernel(batch, np.append(firsts, len(batch))), layout)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            owners = batch["owner"].to_numpy()
+            cut = int(owners.searchsorted(owners[-1]))
+            if cut or (waiting and waiting[0]["owner"][0].as_py() != owners[0]):
+                yield result([*waiting, batch[:cut]])
+                waiting = []
+            waiting.append(batch[cut:])
+        if waiting:
+            yield result(waiting)
+
+    dealt = rows.repartition(task_count(rows.sparkSession), "owner")
+    return dealt.sortWithinPartitions("owner", *order).mapInArrow(mapped, schema)
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` highest scores, the earlier one first among equals."""
+    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    places = np.flatnonzero(scores >= least)
+    return places[np.argsort(-scores[places], kind="stable")[:k]]
+
+
 def _similarity(shared: Column, size: Column, other_size: Column) -> Column:
-    scale = 10**matrices.SCORE_DECIMALS
-    return (F.floor(shared / F.sqrt(size * other_size) * scale + 0.5) / scale).alias("similarity")
+    return (F.floor(shared / F.sqrt(size * other_size) * _SCALE + 0.5) / _SCALE).alias("similarity")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -65,25 +142,57 @@ def _merged(k: int, found: DataFrame, more: DataFrame) -> DataFrame:
     return _best(pairs.groupBy("owner", "peer").agg(F.max("similarity").alias("similarity")), k)
 
 
-def _through_ordinary_items(rows: DataFrame) -> DataFrame:
-    """The smaller basket of each pair does the counting, so a huge one gathers nothing."""
-    owners = F.sort_array(F.collect_list(F.struct("size", "owner", "popular")))
-    listed = rows.groupBy("item").agg(owners.alias("owners"))
-    visits = listed.select("owners", F.posexplode("owners").alias("place", "own")).select(
-        "own.*", F.slice("owners", F.col("place") + 2, F.size("owners")).alias("larger")
-    )
-    visits = visits.where(F.size("larger") > 0).repartition(task_count(rows.sparkSession), "owner")
-    both = F.when(F.size("popular") > 0, F.size(F.array_intersect("popular", "peer_popular")))
-    pairs = (
-        visits.select("*", F.inline("larger").alias("peer_size", "peer", "peer_popular"))
-        .groupBy("owner", "peer", "size", "peer_size")
-        .agg((F.count("*") + F.zeroifnull(F.max(both))).alias("shared"))
+def _through_ordinary_items(rows: DataFrame, k: int) -> DataFrame:
+    """At least each owner's best `k` among those that share an ordinary item with it.
+
+    An owner gathers only its own and higher tiers, and reports to the latter. So a huge basket
+    does not gather everyone else's.
+    """
+    tier = F.greatest(F.ceil(F.log2("size")), F.lit(_FIRST_TIER)).alias("tier")
+    owners = F.sort_array(F.collect_list(F.struct("owner", "size", tier, "popular")))
+    listed = rows.repartition("item").groupBy("item").agg(owners.alias("owners"))
+    tiers = listed.withColumn("tier", F.explode(F.array_distinct("owners.tier"))).select(
+        F.filter("owners", lambda one: one["tier"] == F.col("tier")).alias("visitors"),
+        F.filter("owners", lambda one: one["tier"] >= F.col("tier")).alias("met"),
     )
-    ends = F.explode(F.array(F.array("owner", "peer"), F.array("peer", "owner")))
-    similarity = _similarity(F.col("shared"), F.col("size"), F.col("peer_size"))
-    return pairs.select(ends.alias("ends"), similarity).select(
-        F.col("ends")[0].alias("owner"), F.col("ends")[1].alias("peer"), "similarity"
+    packed = tiers.select(
+        "visitors",
+        packed_longs("met.owner").alias("peers"),
+        packed_longs("met.size").alias("sizes"),
+        F.when(F.size(F.flatten("met.popular")) > 0, F.col("met.popular")).alias("peer_popular"),
     )
+    visits = packed.select(F.inline("visitors"), "peers", "sizes", "peer_popular")
+
+    def compare(batch: pa.RecordBatch, runs: np.ndarray) -> list:
+        (peers, bounds), (sizes, _) = unpack_longs(batch["peers"]), unpack_longs(batch["sizes"])
+        owner, size, level = (batch[name].to_numpy() for name in ("owner", "size", "tier"))
+        popular, found = _shared_popular_items(batch, bounds), []
+        for first, last in pairwise(runs):
+            order = peers[bounds[first] : bounds[last]].argsort() + bounds[first]
+            met = peers[order]
+            cuts = np.flatnonzero(np.concatenate([[True], met[1:] != met[:-1], [True]]))
+            is_other = met[cuts[:-1]] != owner[first]
+            at, shared = order[cuts[:-1]][is_other], np.diff(cuts)[is_other]
+            scores = matrices.rounded((shared + popular[at]) / np.sqrt(size[first] * sizes[at]))
+            top, larger = _highest(scores, k), np.flatnonzero(sizes[at] > 2 ** level[first])
+            found.append((np.full(len(top), owner[first]), peers[at[top]], scores[top]))
+            found.append((peers[at[larger]], np.full(len(larger), owner[first]), scores[larger]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+    return _per_owner(visits, compare, "owner long, peer long, similarity double")
+
+
+def _shared_popular_items(visits: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """For each peer of each visit, how many popular items it shares with the visitor."""
+    own, theirs = visits["popular"], visits["peer_popular"].flatten()
+    visit = np.arange(len(visits)).repeat(np.diff(bounds))
+    has_any = visits["peer_popular"].is_valid().to_numpy(zero_copy_only=False)
+    peer = np.flatnonzero(has_any[visit]).repeat(theirs.value_lengths().to_numpy())
+    holder = np.arange(len(visits)).repeat(own.value_lengths().to_numpy())
+    items = pa.concat_arrays([own.flatten(), theirs.flatten()]).dictionary_encode()
+    cells = np.append(holder, visit[peer]) * len(items.dictionary) + items.indices.to_numpy()
+    is_shared = np.isin(cells[len(holder) :], cells[: len(holder)])
+    return np.bincount(peer[is_shared], minlength=bounds[-1])
 
 
 def _through_one_popular_item(baskets: DataFrame, k: int) -> DataFrame:

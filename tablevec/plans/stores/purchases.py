@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablevec.operators.baskets import nearest_baskets
-from tablevec.operators.ranking import top_k
+from tablevec.operators.baskets import nearest_baskets, recommend_items
 from tablevec.sources.warehouse import Source, open_warehouse
 from tablevec.storage import materialize
 
@@ -23,38 +22,7 @@ def recommend_products_to_stores(
     warehouse = open_warehouse(spark, source)
     lines, orders = warehouse.table("lineitem"), warehouse.table("orders")
     bought = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    bought = materialize(
-        bought.select("o_custkey", "l_partkey").toDF("owner", "item").dropna().distinct()
-    )
-    alike = materialize(nearest_baskets(bought, peers))
-    votes = alike.join(bought.toDF("peer", "item"), "peer").select(
-        "owner", "item", F.col("similarity").cast("decimal(7,6)").alias("vote")
-    )
-    # A store's own purchases join the count as empty votes, which rules them out without a join.
-    scored = (
-        votes.unionByName(bought, allowMissingColumns=True)
-        .groupBy("owner", "item")
-        .agg(F.sum("vote").alias("score"), F.bool_and(F.isnotnull("vote")).alias("is_new"))
-    )
-    best = top_k(scored.where("is_new"), ["owner"], [F.desc("score"), F.asc("item")], products)
-
-    def ranked(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct("hit_rank", *columns)))
-        return rows.groupBy("owner").agg(entries.alias(name))
-
-    def listed(field: str) -> Column:
-        return F.coalesce(field, F.array())
-
-    return (
-        bought.groupBy("owner")
-        .agg(F.count("*").alias("bought_count"))
-        .join(ranked(alike, "peers", "peer"), "owner", "left")
-        .join(ranked(best, "best", "item", "score"), "owner", "left")
-        .select(
-            F.col("owner").alias("store_id"),
-            "bought_count",
-            listed("peers.peer").alias("peer_ids"),
-            listed("best.item").alias("product_ids"),
-            listed("best.score").cast("array<double>").alias("scores"),
-        )
-    )
+    bought = bought.select("o_custkey", "l_partkey").toDF("owner", "item").dropna()
+    bought = materialize(bought.distinct())
+    recommended = recommend_items(bought, nearest_baskets(bought, peers), products)
+    return recommended.toDF("store_id", "bought_count", "peer_ids", "product_ids", "scores")

@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tablevec.functions.matrices import rounded
-from tablevec.operators.baskets import nearest_baskets
+from tablevec.functions.packing import pack_longs, unpack_longs
+from tablevec.operators import baskets
+from tablevec.operators.baskets import nearest_baskets, recommend_items
 from tablevec.operators.tiles import TILE_ROWS_SETTING
 from tests.support import tuples_of
 
@@ -28,3 +30,30 @@ def test_peers_are_exact_whichever_items_count_as_popular(spark, configured, pop
     with configured({TILE_ROWS_SETTING: "50"}):
         found = nearest_baskets(holdings, 5, popular_owners)
         assert tuples_of(found, "owner", "hit_rank", "peer", "similarity") == expected
+
+
+def test_packed_lists_are_small_and_lose_nothing():
+    lists = [[], [2**63 - 1, -(2**63), 0, -1, 64], [], list(range(10**12, 10**12 + 5000, 5)), []]
+    packed = pack_longs(pa.array([[7], *lists])[1:])
+    values, bounds = unpack_longs(packed)
+    assert [part.tolist() for part in np.split(values, bounds[1:-1])] == lists
+    assert len(packed[3].as_py()) < 1010
+
+
+def test_recommendations_are_exact_across_tiers_and_batches(spark, configured, monkeypatch):
+    rng = np.random.default_rng(1)
+    holds = rng.random((60, 80)) < rng.random((60, 1)) * rng.random(80)
+    holds[0], holds[:, 0] = True, True
+    sizes = holds.sum(axis=1)
+    scores = rounded(holds.astype(int) @ holds.T / np.sqrt(np.outer(sizes, sizes)))
+    np.fill_diagonal(scores, 0)
+    expected = []
+    for owner, row in enumerate(scores):
+        peers = np.argsort(-row, kind="stable")[:5]
+        votes = np.rint(row[peers] * 1e6) @ holds[peers] * ~holds[owner] / 1e6
+        items = [item for item in np.argsort(-votes, kind="stable")[:3] if votes[item]]
+        expected.append((owner, sizes[owner], list(peers), items, list(votes[items])))
+    holdings = spark.createDataFrame(pa.table(list(np.nonzero(holds)), ["owner", "item"]))
+    monkeypatch.setattr(baskets, "_FIRST_TIER", 3)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert tuples_of(recommend_items(holdings, nearest_baskets(holdings, 5, 25), 3)) == expected
