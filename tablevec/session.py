@@ -6,7 +6,8 @@ replaces a value that the cluster or the caller has chosen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,12 +17,14 @@ _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 _SQL_DEFAULTS = {
     **_SMALL_BATCHES,
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write the few partitions of a table side by side instead of sorting wide rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _WRITERS: "8",
     # Retry a task whose Python worker has been silent for half an hour, instead of waiting on it.
     "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "1800",
     "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
@@ -55,6 +58,18 @@ def use_small_batches(spark: SparkSession) -> None:
     _set_defaults(spark, _SMALL_BATCHES)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, write partitions side by side in a session that was started elsewhere."""
+    is_chosen = spark.conf.get(_WRITERS, None) is not None
+    _set_defaults(spark, {_WRITERS: _SQL_DEFAULTS[_WRITERS]})
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_WRITERS)
+
+
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

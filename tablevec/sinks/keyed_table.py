@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablevec.operators.joins import broadcast_if_small
+from tablevec.operators.joins import fits_broadcast
+from tablevec.session import unsorted_writes
 from tablevec.sources.warehouse import STRICT_FILES
 from tablevec.storage import Journal, partition_values
 
@@ -55,6 +56,11 @@ def folder_name(value: Column) -> Column:
     return F.when(text.rlike(rf"\A{_PLAIN_NAME}\z"), text).otherwise(hashed)
 
 
+def hashed_keys(keys: DataFrame) -> DataFrame:
+    """Hint that a join holds these narrow rows, so that wide ones stream past them unsorted."""
+    return keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash")
+
+
 def _folder_name_of(value: str) -> str:
     if re.fullmatch(_PLAIN_NAME, value):
         return value
@@ -155,7 +161,9 @@ class KeyedTable:
             .when(F.col("is_deleted"), F.concat(F.lit(_DELETED), part))
             .otherwise(part)
         )
-        self._conformed(changes).withColumn("part", part).write.partitionBy("part").parquet(root)
+        rows = self._conformed(changes).withColumn("part", part)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy("part").parquet(root)
         return Change(self, folder, partition_values(self.spark, root, "part"))
 
     def commit(self, change: Change, marks: Marks | None = None, mode: Mode = "rewrite") -> Change:
@@ -172,7 +180,7 @@ class KeyedTable:
             keys = self._scan(change._paths([*rewritten, *deletes])).select(self._key("changed"))
             is_changed = F.struct(*self.key) == F.col("changed")
             old = self._rows(marker, rewritten)
-            staying = old.join(broadcast_if_small(keys), is_changed, "left_anti")
+            staying = old.join(hashed_keys(keys), is_changed, "left_anti")
             _rebase(marker, rewritten, [self.stage(staying), change])
         for partition in set(change.partitions) - rewritten:
             place = "appended" if mode == "append" and partition in marker["base"] else "base"
@@ -259,7 +267,7 @@ class KeyedTable:
 
         loads = [load(age) for age in range(max(map(len, stacks)))]
         later = reduce(DataFrame.union, loads[1:]).select(self._key("key"), "load")
-        later = later.toDF("later_key", "later_load")
+        later = hashed_keys(later.toDF("later_key", "later_load"))
         is_replaced = (F.struct(*self.key) == F.col("later_key")) & F.expr("load < later_load")
         live = reduce(DataFrame.union, loads).join(later, is_replaced, "left_anti")
         return rows.union(live.drop("load"))

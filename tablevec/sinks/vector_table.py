@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablevec.functions.vectors import DIMENSION, zero_pad
 from tablevec.operators.records import RECORD_KEY, check_records, keep_last
-from tablevec.sinks.keyed_table import SUPERSEDED, Change, KeyedTable, Marks, Mode
+from tablevec.sinks.keyed_table import SUPERSEDED, Change, KeyedTable, Marks, Mode, hashed_keys
 from tablevec.storage import create_document, output_folder, read_document
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,8 @@ class VectorTable(KeyedTable):
         """
         built = self._conformed(self.stamped(checked))
         if self.run_time is not None:
-            built = self._unless_outdated(built, F.col("stored") > write_order())
+            later = hashed_keys(_write_orders(self.entries().where(self.is_after_run())))
+            built = self._unless_outdated(built, later, F.col("stored") > write_order())
         return self._write(built, marks, audit, mode)
 
     def merge(self, uploads: DataFrame, marks: Marks | None = None) -> Change:
@@ -148,7 +149,8 @@ class VectorTable(KeyedTable):
         The result does not depend on how uploads are ordered, repeated or split over calls.
         """
         incoming = keep_last(check_records(uploads, self.dimension), RECORD_KEY, UPLOAD_ORDER)
-        decided = self._unless_outdated(self._conformed(incoming), F.col("stored") >= write_order())
+        stored, is_outdated = _write_orders(self.entries()), F.col("stored") >= write_order()
+        decided = self._unless_outdated(self._conformed(incoming), stored, is_outdated)
         return self._write(decided, marks, None, "append")
 
     def pending(self, uploads: DataFrame) -> DataFrame:
@@ -163,11 +165,10 @@ class VectorTable(KeyedTable):
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         return F.lit(self.run_time or now).cast("timestamp_ntz")
 
-    def _unless_outdated(self, incoming: DataFrame, is_outdated: Column) -> DataFrame:
+    def _unless_outdated(
+        self, incoming: DataFrame, stored: DataFrame, is_outdated: Column
+    ) -> DataFrame:
         """Mark as superseded the rows that are outdated by their key's `stored` write order."""
-        stored = self.entries().select(
-            *RECORD_KEY, F.lit(0).alias("apart"), write_order().alias("stored")
-        )
         # Any number of rejects may share an id. Joining them under their own upload spreads them
         # over the tasks and matches nothing.
         apart = F.when(F.isnull("reason"), 0).otherwise(F.hash("upload_id").bitwiseOR(1))
@@ -198,6 +199,10 @@ def run_counts(change: Change, *by: str) -> DataFrame:
     return change.rows().union(change.set_aside()).groupBy(*by).agg(*_counts())
 
 
+def _write_orders(entries: DataFrame) -> DataFrame:
+    return entries.select(*RECORD_KEY, F.lit(0).alias("apart"), write_order().alias("stored"))
+
+
 def _counts() -> list[Column]:
     written = F.count_if(F.isnull("reason"))
     fetched = F.zeroifnull(F.sum("source_rows"))
