@@ -8,7 +8,12 @@ import pytest
 
 from tablevec import cli
 from tablevec.plans.refresh.any_table import vectorize_any_table
-from tablevec.plans.refresh.ingest import LoadedExtracts, fetch_store_logistics, load_extracts
+from tablevec.plans.refresh.ingest import (
+    LoadedExtracts,
+    fetch_store_logistics,
+    load_extracts,
+    profile_columns,
+)
 from tablevec.plans.refresh.jobs import store_logistics_vectors
 from tablevec.plans.stages.sql import STORE_LOGISTICS_FEATURES
 from tablevec.sinks.vector_table import VectorTable
@@ -17,7 +22,7 @@ from tablevec.sources.jdbc import JdbcWarehouse
 from tablevec.sources.schemas import SCHEMAS
 from tablevec.sources.warehouse import CatalogWarehouse, read_table
 from tests.fakes import FakeStore
-from tests.support import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of
 
 
 # Set by the test that needs it, as the command line finds a store by its module and name.
@@ -159,3 +164,10 @@ def test_the_command_line_goes_from_csv_to_a_store(spark, hand_worked, tmp_path,
     ends = ["--source", f"extracts:{tmp_path}/typed", "--connect", f"{__name__}:STORE.connect"]
     cli.main(["refresh_external_store", *ends, "--only", "product_descriptions_2024"])
     assert sorted(key for _, key in STORE.records()) == ["1", "4"]
+
+
+def test_columns_are_profiled_without_multiplying_rows(spark):
+    rows = spark.createDataFrame([(1, "é"), (1, "é"), (None, ""), (2, None)], ["count", "value"])
+    profile = profile_columns({"t": rows})
+    assert "Expand" not in plan_of(profile)
+    assert tuples_of(profile) == [("t", "count", 4, 1, 2, None), ("t", "value", 4, 1, 2, 2)]
