@@ -136,49 +136,66 @@ def keep_last(checked: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _check_inputs(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Reduce rows to the parts of a record and apply the checks that need no embedder."""
+    """Reduce rows to the inputs of a record and apply the checks that need no embedder.
+
+    The inputs stay plain columns, which take half the room of arrays and structs in a sort.
+    """
+    inputs = rows.select(*[F.col(name).alias(_input(layout, name)) for name in layout.columns])
+    parts = _parts(inputs, layout)
+    features, text, checks = parts["features"], parts["embedded_text"], {}
+    if len(layout.texts) == 1:
+        checks["null_text"] = text.isNull()
+    checks.update({f"null_{name}": F.isnull(_input(layout, name)) for name in layout.required})
+    if layout.texts:
+        checks["embed_failed"] = ~has_token(text)
+    checks["non_finite"] = ~vectors.is_finite(features)
+    identifier = F.col(_input(layout, layout.id_column))
+    if layout.reject_null_ids:
+        checks["null_id"] = identifier.isNull()
+    return inputs.withColumns({"record_id": as_text(identifier), "reason": first_label(checks)})
+
+
+def _input(layout: Layout, name: str) -> str:
+    """A name for a column of the table that no column of a record has."""
+    return f"input_{layout.columns.index(name)}"
+
+
+def _parts(inputs: DataFrame, layout: Layout) -> dict[str, Column]:
+    def column(name: str) -> Column:
+        return F.col(_input(layout, name))
 
     def number(name: str) -> Column:
-        value = F.col(name)
+        value = column(name)
         return safe_double(value) if layout.numbers_default_to_zero else value.try_cast("double")
 
     def attribute(name: str) -> Column:
-        is_decimal = isinstance(rows.schema[name].dataType, DecimalType)
-        return F.col(name).cast("double").alias(name) if is_decimal else F.col(name)
+        is_decimal = isinstance(inputs.schema[_input(layout, name)].dataType, DecimalType)
+        return (column(name).cast("double") if is_decimal else column(name)).alias(name)
 
-    features = vectors.pack_features(*map(number, layout.numbers))
-    text, checks = F.lit(None).cast("string"), {}
+    text = F.lit(None).cast("string")
     if len(layout.texts) == 1:
-        text = F.col(layout.texts[0]).cast("string")
-        checks["null_text"] = text.isNull()
+        text = column(layout.texts[0]).cast("string")
     elif layout.texts:
-        text = joined_text(*map(F.col, layout.texts))
-    checks.update({f"null_{name}": F.col(name).isNull() for name in layout.required})
-    if layout.texts:
-        checks["embed_failed"] = ~has_token(text)
-    checks["non_finite"] = ~vectors.is_finite(features)
-    if layout.reject_null_ids:
-        checks["null_id"] = F.col(layout.id_column).isNull()
-    return rows.select(
-        as_text(F.col(layout.id_column)).alias("record_id"),
-        features.alias("features"),
-        text.alias("embedded_text"),
-        F.struct(*map(attribute, layout.metadata)).alias("metadata"),
-        first_label(checks).alias("reason"),
-        *[F.col(name).alias(f"order_{at}") for at, name in enumerate(layout.order)],
-    )
+        text = joined_text(*map(column, layout.texts))
+    return {
+        "features": vectors.pack_features(*map(number, layout.numbers)),
+        "embedded_text": text,
+        "metadata": F.struct(*map(attribute, layout.metadata)),
+    }
 
 
 def _one_per_id(drafts: DataFrame, layout: Layout) -> DataFrame:
     if layout.unique_ids:
         return drafts.withColumn("source_rows", F.lit(1).cast("long"))
     # The content settles ties, so that the winner does not depend on partitioning.
-    content = F.xxhash64("features", "embedded_text", F.col("metadata").cast("string"))
-    order = [*[f"order_{at}" for at in range(len(layout.order))], "content"]
+    features, text, metadata = _parts(drafts, layout).values()
+    content = F.xxhash64(features, text, metadata.cast("string"))
+    order = [*[_input(layout, name) for name in layout.order], "content"]
     return keep_last(drafts.withColumn("content", content), ["record_id"], order)
 
 
 def _add_vectors(drafts: DataFrame, layout: Layout, embedder: Embedder) -> DataFrame:
+    drafts = drafts.withColumns(_parts(drafts, layout))
     if not layout.texts:
         return drafts.withColumns(
             {"vector_values": F.col("features"), "detail": F.lit(None).cast("string")}

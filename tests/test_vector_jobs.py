@@ -21,6 +21,7 @@ from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.warehouse import open_warehouse, read_table
 from tests.support import (
     add_file,
+    plan_of,
     rows_of,
     run_sql,
     signed_counts,
@@ -239,3 +240,13 @@ def test_pruning_leaves_exactly_the_records_that_it_reports_as_staying(spark, aw
 def test_the_hierarchy_is_listed_in_order_with_childless_parents(spark, awkward):
     listed = rows_of(sorted_segment_members(spark, awkward))
     assert listed == run_sql(awkward, SORTED_SEGMENT_MEMBERS)
+
+
+def test_only_the_last_row_of_an_id_is_packed_into_a_record(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS key", "id AS features", "-id AS reason")
+    layout = Layout("key", ["features"], metadata=["reason"], order=["features"], dimension=1)
+    records = vectorize(rows, layout).select("record_id", "vector_values", "metadata.reason")
+    assert tuples_of(records) == [("0", [98.0], -98), ("1", [99.0], -99)]
+    plan = plan_of(records)
+    assert "partial_max_by" in plan
+    assert "max_by(features" not in plan and "max_by(metadata" not in plan
