@@ -94,15 +94,24 @@ def join_dimension(
 ) -> DataFrame:
     """An inner or left join on a `key` that may be hot, which no task ever gets whole.
 
-    The dimension is broadcast if it measures small. Otherwise the facts are salted by their id
-    `spread_by`, or by all their columns. `is_small` passes on an earlier `fits_broadcast`.
+    The dimension is broadcast if it measures small. Otherwise the facts of the hot keys are salted
+    by their id `spread_by`, or by all their columns, and only those keys' dimension rows are
+    copied. `is_small` passes on an earlier `fits_broadcast`.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if is_small is None:
         is_small = fits_broadcast(dimension)
     if is_small:
         return facts.join(F.broadcast(dimension), keys, how)
-    return lookup_join(facts, dimension, keys, [spread_by] if spread_by else facts.columns, how)
+    by = [spread_by] if spread_by else facts.columns
+    # Equal keys of different types have different hashes.
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        return lookup_join(facts, dimension, keys, by, how)
+    is_hot, last_salt = _is_hot(facts, keys), task_count(facts.sparkSession) - 1
+    salted = facts.withColumn("_salt", F.when(is_hot, salt(facts, *by)).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, last_salt).otherwise(0).cast("long"))
+    copies = dimension.withColumn("_salt", F.explode(salts)).hint("merge")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def flatten_hierarchy(top: DataFrame, *levels: tuple[DataFrame, str | list[str]]) -> DataFrame:
@@ -115,6 +124,14 @@ def flatten_hierarchy(top: DataFrame, *levels: tuple[DataFrame, str | list[str]]
     return top
 
 
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Measure the commonest keys. Any other has few rows, or under half of a task's fair share."""
+    key, tasks = F.xxhash64(*keys), task_count(rows.sparkSession)
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > tasks)
+    commonest = counts.orderBy(F.desc("count"), "key").limit(2 * tasks)
+    return key.isin([row.key for row in commonest.collect()])
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)

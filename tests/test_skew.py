@@ -62,6 +62,20 @@ def test_a_dimension_may_have_a_key_of_several_columns(spark, configured, skewed
     assert tuples_of(joined) == tuples_of(skewed.join(dimension, ["key", "value"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_only_the_hot_keys_of_a_large_dimension_are_copied(spark, configured, how):
+    key = "CASE WHEN id < 1500 THEN -1 WHEN id < 1800 THEN NULL ELSE id DIV 6 END AS key"
+    facts = spark.range(3000).selectExpr("id", key)
+    dimension = spark.range(-1, 450).selectExpr("id AS key", "-id AS found")
+    with configured(AS_IF_LARGE):
+        joined = join_dimension(facts, dimension, "key", how)
+        assert tuples_of(joined) == tuples_of(facts.join(dimension, "key", how))
+        assert largest_share(joined) < 0.35
+        places = set(tuples_of(joined.withColumn("task", F.spark_partition_id()), "key", "task"))
+    ordinary = [key for key, _ in places if key not in (-1, None)]
+    assert len(ordinary) == len(set(ordinary))
+
+
 def test_a_dimension_is_broadcast_only_while_it_measures_small(spark, configured, skewed):
     dimension = spark.range(30).selectExpr("id AS key", "array(repeat('x', 1000)) AS notes")
     with configured({**AS_IF_LARGE, BROADCAST_LIMIT_SETTING: "40000"}):
