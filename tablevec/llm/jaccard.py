@@ -3,7 +3,8 @@
 1. Segments are counted. Most sets have so many that nobody shares that they can have no partner.
 2. Of the other sets, equal ones collapse into one. Their segments, and each segment less one
    shingle, are indexed as lists of sets.
-3. Each set allocates its search to the shortest lists that the pigeonhole principle allows.
+3. Each set allocates its search to the shortest lists that the pigeonhole principle allows. It
+   avoids those of empty segments, on which unrelated sets meet.
 4. Sets that meet on a list are verified on their words. They meet in blocks, and a task compares
    two blocks by a matrix product, so no row is made for a candidate pair.
 
@@ -31,6 +32,7 @@ from tablevec.llm.frames import (
 )
 from tablevec.llm.scratch import Store, working_tables
 from tablevec.llm.segments import Segmentation
+from tablevec.llm.texts import byte_strings, mix, utf8
 from tablevec.operators.components import connected_components, local_components
 from tablevec.operators.joins import join_dimension, task_count
 from tablevec.storage import materialize
@@ -40,6 +42,9 @@ _BLOCK_SETS = 256
 # A list with more blocks than this is first searched against one of them only.
 _CROWDED_BLOCKS = 8
 _LARGE_GROUP = 64
+# Segments are counted in as many buckets as there are such amounts of text.
+_BUCKET_BYTES = 2**23
+_SHARED = -1
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -91,7 +96,7 @@ def _groups(texts: DataFrame, scheme: Segmentation) -> DataFrame:
         if hubs.isEmpty():
             components = connected_components(links(_meetings_across_groups(cells)))
         else:
-            known = connected_components(links(cells.where("searches").join(hubs, "list")))
+            known = connected_components(links(_meetings_with_hubs(cells, hubs)))
             cells = _cells(listings, _regrouped(pools, known, store), store)
             components = connected_components(known.union(links(_meetings_across_groups(cells))))
         labelled = members.join(components.toDF("set_id", "component"), "set_id", "left")
@@ -115,12 +120,8 @@ def _distinct_sets(texts: DataFrame, scheme: Segmentation, store: Store) -> tupl
 
 def _without_partner(texts: DataFrame, scheme: Segmentation) -> DataFrame:
     """The sets whose whole search, in every band, can be allocated to lists of themselves alone."""
-    segments = flat_map(texts, scheme.segments, "signature long, doc_id long, visit long")
-    holders = segments.groupBy("signature").agg(
-        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "visit"))
-    )
     unshared = with_computed(
-        holders.where(F.col("holders") == 1).groupBy("doc_id", "visit").count(),
+        _unshared_segments(texts, scheme),
         F.col("visit"),
         lambda batches: map(scheme.demands, batches),
         "size long, bands long, needed long",
@@ -129,6 +130,62 @@ def _without_partner(texts: DataFrame, scheme: Segmentation) -> DataFrame:
     return cleared.count().where(F.col("count") == F.col("bands")).select("doc_id", "size")
 
 
+def _unshared_segments(texts: DataFrame, scheme: Segmentation) -> DataFrame:
+    """Per `doc_id` and `visit`, the `count` of segments that no other set has.
+
+    There is nearly a segment per word, and hardly any two are equal. They are therefore shuffled in
+    parcels instead of as rows, first by signature and then by set.
+    """
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(task_count(texts.sparkSession), text_bytes // _BUCKET_BYTES)
+
+    def by_signature(batch: pa.RecordBatch) -> dict:
+        found = scheme.segments(batch)
+        rows = np.column_stack([found["signature"], found["doc_id"], found["visit"]])
+        return _parcels(_one_per_signature(rows), buckets)
+
+    def by_set(parcels: pa.Table) -> pa.Table:
+        rows = _one_per_signature(_rows_of(parcels, 3))
+        return pa.table(_parcels(rows[rows[:, 2] != _SHARED, 1:], buckets))
+
+    def counted(parcels: pa.Table) -> pa.Table:
+        visits = pa.table(list(_rows_of(parcels, 2).T), ["doc_id", "visit"])
+        groups = visits.group_by(visits.column_names, use_threads=False)
+        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+
+    schema = "bucket long, rows binary"
+    unshared = flat_map(texts, by_signature, schema).groupBy("bucket").applyInArrow(by_set, schema)
+    return unshared.groupBy("bucket").applyInArrow(counted, "doc_id long, visit long, count long")
+
+
+def _one_per_signature(rows: np.ndarray) -> np.ndarray:
+    """Of (signature, id, visit), one row per signature; its visit is `_SHARED` if it had more."""
+    order = rows[:, 0].argsort()
+    starts = _run_starts(rows[order, 0])
+    kept = rows.take(order[starts], axis=0)
+    kept[np.diff(starts, append=len(rows)) > 1, 2] = _SHARED
+    return kept
+
+
+def _parcels(rows: np.ndarray, buckets: int) -> dict:
+    """Rows of longs, dealt by a hash of their first value, as one binary value per bucket."""
+    bucket = (mix(rows[:, 0].view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    order = bucket.argsort(kind="stable")
+    starts = _run_starts(bucket[order])
+    data = rows.take(order, axis=0).ravel().view(np.uint8)
+    bounds = np.append(starts, len(rows)) * rows.shape[1] * rows.itemsize
+    packed = byte_strings(data, bounds).cast(pa.binary())
+    return {"bucket": bucket[order[starts]].astype(np.int64), "rows": packed}
+
+
+def _rows_of(parcels: pa.Table, width: int) -> np.ndarray:
+    return utf8(parcels["rows"].combine_chunks())[0].view(np.int64).reshape(-1, width)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
 def _search_lists(sets: DataFrame, scheme: Segmentation, store: Store) -> tuple[DataFrame, ...]:
     """Which sets search, and which are on, each searched list; and a pool of likely partners each.
 
@@ -136,7 +193,7 @@ def _search_lists(sets: DataFrame, scheme: Segmentation, store: Store) -> tuple[
     """
     schema = (
         "doc_id long, band int, indexed boolean, spare int, segment int, shortened boolean, "
-        "signature long"
+        "empty boolean, signature long"
     )
     # A word makes about two entries, so a file's worth of texts would be too much for one task.
     dealt = sets.repartition(task_count(sets.sparkSession), "doc_id")
@@ -169,7 +226,8 @@ def _allocated(met: DataFrame) -> DataFrame:
     """The lists that each set searches, after it has left out its `spare` dearest steps.
 
     A segment's first step finds equal segments and its second those that differ by one shingle.
-    The second needs the first, so its price includes the first one's.
+    The second needs the first, so its price includes the first one's. A fixed share of all sets in
+    a band is on each list of an empty segment, so a step that reads one goes before any other.
     """
     whole = ~F.col("shortened")
     on_whole_list = F.struct(
@@ -186,10 +244,12 @@ def _allocated(met: DataFrame) -> DataFrame:
         "*", F.inline(F.array(on_whole_list, on_shortened_list))
     )
     lookups = lookups.where(whole | (F.col("cost") > 0))
-    price = F.sum("cost").over(Window.partitionBy("doc_id", "band", "segment").orderBy("step"))
-    order = F.desc("price"), F.desc("step"), "segment"
+    steps = Window.partitionBy("doc_id", "band", "segment").orderBy("step")
+    strangers = F.sum(F.col("cost") * F.col("empty").cast("long")).over(steps)
+    priced = lookups.withColumns({"strangers": strangers, "price": F.sum("cost").over(steps)})
+    order = F.desc("strangers"), F.desc("price"), F.desc("step"), "segment"
     dearest = Window.partitionBy("doc_id", "band").orderBy(*order)
-    ranked = lookups.withColumn("price", price).withColumn("rank", F.dense_rank().over(dearest))
+    ranked = priced.withColumn("rank", F.dense_rank().over(dearest))
     taken = ranked.where((F.col("rank") > F.col("spare")) & (F.col("cost") > 0))
     return taken.select("list", "doc_id", "pool")
 
@@ -211,19 +271,28 @@ def _cells(listings: DataFrame, pools: DataFrame, store: Store) -> DataFrame:
 
 
 def _hubs(cells: DataFrame) -> DataFrame:
-    """The fullest block of each crowded list."""
-    fullest = F.max_by(F.struct("block", "sets"), F.struct(F.size("sets"), "block"))
+    """The least block of each crowded list, so that the lists of one group mostly agree on it."""
+    least = F.min_by(F.struct("block", "sets"), "block")
     lists = cells.where(~F.col("searches")).groupBy("list")
-    crowded = lists.agg(fullest.alias("hub"), F.count("*").alias("blocks"))
+    crowded = lists.agg(least.alias("hub"), F.count("*").alias("blocks"))
     hubs = crowded.where(F.col("blocks") > _CROWDED_BLOCKS).select("list", "hub.*")
     return hubs.toDF("list", "other_block", "other_sets")
 
 
+def _meetings_with_hubs(cells: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each block's meetings with the one hub that its sets meet most often."""
+    meetings = cells.where("searches").join(hubs, "list")
+    met = meetings.groupBy("block", "other_block").agg(F.sum(F.size("sets")).alias("times"))
+    favourite = F.max_by("other_block", F.struct("times", "other_block")).alias("other_block")
+    return meetings.join(met.groupBy("block").agg(favourite), ["block", "other_block"])
+
+
 def _regrouped(pools: DataFrame, known: DataFrame, store: Store) -> DataFrame:
     """Give each large component that is already known a pool of its own."""
     large = store(known.groupBy("component").count().where(F.col("count") >= _LARGE_GROUP))
     connected = join_dimension(known, large, "component", spread_by="node")
-    connected = connected.select(F.col("node").alias("doc_id"), "component")
+    lowest = large.select("component", "component")
+    connected = connected.select(F.col("node").alias("doc_id"), "component").union(lowest)
     return store(
         pools.join(connected, "doc_id", "left").select(
             "doc_id",

@@ -67,6 +67,7 @@ class Segmentation:
 
         A set is `indexed` in its own band only. Each segment offers it two steps of search, and it
         finds all partners no larger than itself even if it leaves `spare` of those steps out.
+        An `empty` row stands for no shingle at all.
         """
         shingles, sizes = self._sets(batch["text"])
         text, band = self._bands(sizes)
@@ -82,9 +83,11 @@ class Segmentation:
         cells = np.concatenate([np.arange(len(cut.signatures)), cut.cell_of_shingle])
         shortened = cut.signatures[cut.cell_of_shingle] - cut.shingles
         signatures = np.concatenate([cut.signatures, shortened])
+        held = np.bincount(cut.cell_of_shingle, minlength=len(cut.signatures))
         return {name: values[cut.visit[cells]] for name, values in columns.items()} | {
             "segment": cut.segment[cells],
             "shortened": np.arange(len(cells)) >= len(cut.signatures),
+            "empty": np.concatenate([held == 0, held[cut.cell_of_shingle] == 1]),
             "signature": signatures.view(np.int64),
         }
 

@@ -115,3 +115,25 @@ def test_one_row_of_each_group_stays(spark):
 def test_a_fractional_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="whole number"):
         near_duplicate_groups(frame(spark, ["a"]), percent=0.8)
+
+
+def test_a_large_group_meets_one_hub_and_no_strangers(spark, monkeypatch):
+    base = prose(250, seed=1)
+    group = [edited(base, 1, seed) for seed in range(300)]
+    strangers = [prose(250, seed=1000 + seed) for seed in range(60)]
+    strangers += [edited(words, 1, 0) for words in strangers]
+    texts = [" ".join(words) for words in group + strangers]
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 8)
+    verified, passes = jaccard._verified, []
+
+    def recorded(meetings, *arguments, **options):
+        passes.append(meetings.select("block", "other_block", "sets", "other_sets").collect())
+        return verified(meetings, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_verified", recorded)
+    found = near_duplicate_groups(frame(spark, texts))
+    assert sorted(map(tuple, found.collect())) == groups_of(texts)
+    with_hubs, remaining = passes
+    assert len({row[:2] for row in with_hubs}) == len({row.block for row in with_hubs})
+    for row in with_hubs + remaining:
+        assert len({one < len(group) for one in row.sets + row.other_sets}) == 1
