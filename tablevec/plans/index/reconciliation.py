@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablevec.functions.control import first_label
 from tablevec.operators.records import RECORD_KEY
 from tablevec.plans.index.transfer import open_delivery, with_all_slots
-from tablevec.sinks.keyed_table import KeyedTable
+from tablevec.sinks.keyed_table import KeyedTable, hashed_keys
 from tablevec.sinks.store_client import Connect
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.external import read_store, record_digests
@@ -62,7 +62,7 @@ def reconcile_external_store(
     judged = compared.select(*RECORD_KEY, finding, "held.norm", "wanted.norm")
     stored.replace(judged.toDF(*stored.columns))
     findings = stored.read()
-    due = findings.where(~F.col("finding").isin("extra", "equal"))
+    due = hashed_keys(findings.where(~F.col("finding").isin("extra", "equal")).select(*RECORD_KEY))
     delivery.send(with_all_slots(records.join(due, list(RECORD_KEY), "left_semi")))
     delivery.delete(findings.where(F.col("finding") == "extra"))
     return findings

@@ -4,15 +4,16 @@ import json
 
 import pytest
 
+from tablevec.operators.joins import BROADCAST_LIMIT_SETTING
 from tablevec.plans.index import maintenance, transfer
 from tablevec.plans.index.reconciliation import reconcile_external_store, store_findings
 from tablevec.plans.refresh import jobs, runs
-from tablevec.sinks.delivery import DeliveryError
+from tablevec.sinks.delivery import Delivery, DeliveryError
 from tablevec.sinks.store_client import Metadata
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources import external
 from tests.fakes import FakeStore
-from tests.support import rows_of, tuples_of, vector
+from tests.support import plan_of, rows_of, tuples_of, vector
 
 
 @pytest.fixture
@@ -113,6 +114,24 @@ def test_drift_is_found_and_only_that_is_repaired(spark, hand_worked, store, pla
     assert tuples_of(again, "finding") == [("equal",)] * 9
 
 
+def test_a_large_repair_picks_its_records_without_sorting_the_index(
+    spark, hand_worked, store, places, configured, monkeypatch
+):
+    jobs.product_vectors(spark, hand_worked, places["index"])
+    send, plans = Delivery.send, []
+
+    def watched(delivery, records):
+        plans.append(plan_of(records))
+        return send(delivery, records)
+
+    monkeypatch.setattr(Delivery, "send", watched)
+    with configured({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reconcile_external_store(spark, hand_worked, **places)
+    assert ["Sort" in plan for plan in plans] == [False]
+    assert store.upsert_count() == 2
+    assert_equal(spark, store, places["index"])
+
+
 @pytest.mark.parametrize("text", [None, "", "{", "[1]", '{"a": NaN}', "{} {}"])
 def test_metadata_that_is_no_object_is_sent_as_an_empty_one(text):
     assert (Metadata(text), Metadata(text).text) == ({}, text)
