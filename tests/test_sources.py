@@ -1,6 +1,7 @@
 """Parquet folders, catalog tables, SQL databases and CSV unloads, and the command line."""
 
 import json
+import re
 import uuid
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from tablevec.sources.jdbc import JdbcWarehouse
 from tablevec.sources.schemas import SCHEMAS
 from tablevec.sources.warehouse import CatalogWarehouse, read_table
 from tests.fakes import FakeStore
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of, write_warehouse
 
 
 # Set by the test that needs it, as the command line finds a store by its module and name.
@@ -171,3 +172,31 @@ def test_columns_are_profiled_without_multiplying_rows(spark):
     profile = profile_columns({"t": rows})
     assert "Expand" not in plan_of(profile)
     assert tuples_of(profile) == [("t", "count", 4, 1, 2, None), ("t", "value", 4, 1, 2, 2)]
+
+
+def test_repeating_columns_share_a_scan(spark, awkward):
+    plan = plan_of(profile_columns({"t": read_table(spark, awkward, "store_transactions")}))
+    scans = [re.sub(r"#\w+", "", scan) for scan in re.findall(r"FileScan parquet \[(.*?)]", plan)]
+    assert sorted(scans) == [
+        "loaded_at",
+        "store_id,salesrep_id,total_value,quantity,purchase_date",
+        "transaction_id",
+    ]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_shared_counts_are_exact_on_nulls_repeats_and_extremes(spark, tmp_path, copies):
+    numbers = [None, -(2**63), -65, -64, -1, 0, 63, 64, 2**32, 2**63 - 1]
+    most = "9999999999999999"
+    amounts = [None, None, f"-{most}.99", "-0.01", "0", "0.01", "0.64", "1", most, f"{most}.99"]
+    days = [None, "0001-01-01", "1969-12-31", "1970-01-01", "9999-12-31"] * 2
+    sales = [(n, n, None, amount, 1, day, None) for n, amount, day in zip(numbers, amounts, days)]
+    folder = write_warehouse(tmp_path, store_transactions=sales * copies)
+    rows = read_table(spark, folder, "store_transactions")
+    expected = [("none", "segment_id", 0, 0, 0, None), ("none", "segment_name", 0, 0, 0, 0)]
+    for name, values in zip(rows.columns, zip(*sales)):
+        values *= copies
+        expected.append(("t", name, len(values), values.count(None), len({*values} - {None}), None))
+    profile = profile_columns({"t": rows, "none": read_table(spark, folder, "segments")})
+    assert tuples_of(profile) == sorted(expected)
+    assert [kind for _, kind in profile.dtypes] == ["string"] * 2 + ["bigint"] * 4
