stream_daily_region_volume: drop copies and order by day in one shuffle

Symptom: A batch shuffled about five times its input, as every sale travelled whole once to drop reloaded copies and again to reach its day's ledger file.
Evidence: On 4,000,000 transactions (0.06 GB) those two shuffles were 93 and 102 of 326 MB. The first also scattered each store's day, so the totals sent 3,269,012 rows for 1,954,059 groups.
Fix: One shuffle by ranges of day, store and the remaining columns serves the copies, the totals and the ledger. Sales already in the ledger are dropped once, ahead of it. Stores are joined by a shuffled hash join, which needs no sort and no broadcast.
Effect: at 1 GB of input CPU 1087 -> 1163 s, shuffle 2.96 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.25 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 5097 -> 4756 s, shuffle 21.04 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 7.49 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 1117 -> 1167 s, shuffle 2.80 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.24 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablevec.plans import features
@@ -117,24 +117,20 @@ def stream_daily_region_volume(
     }
 
     def apply_batch(batch: DataFrame, marks: Marks) -> None:
-        arrived = materialize(_as_sales(batch, str(marks), max_delay_days))
-        is_timely = F.isnull("reason")
-        days = arrived.where(is_timely).select(F.col("purchase_date").cast("string")).distinct()
-        sale = F.struct(*ledger.key, "loaded_at")
-        known = ledger.read([day for (day,) in days.collect()]).select(sale.alias("known"))
-        unseen = arrived.join(known, sale == F.col("known"), "left_anti")
+        arrived = _without_timely_load_times(batch, max_delay_days)
+        unseen = materialize(_as_sales(_not_in_ledger(arrived, ledger), str(marks)))
         if not daily.has_reached(marks):
+            # Stores grow with the data, so a task hashes only its share, and sorts no totals.
             added = (
-                unseen.where(is_timely)
+                unseen.where(_is_timely())
                 .groupBy("store_id", "purchase_date")
                 .agg(*[F.sum(value).alias(name) for name, value in figures.items()])
-                .join(warehouse.table("stores"), "store_id", "left")
+                .join(warehouse.table("stores").hint("shuffle_hash"), "store_id", "left")
                 .select(*daily.columns)
             )
             per_day = daily.read().union(added).groupBy(*daily.key)
             daily.replace(per_day.agg(*[F.sum(name).alias(name) for name in figures]), marks=marks)
-        by_day = unseen.withColumn("day", F.when(is_timely, F.col("purchase_date")))
-        ledger.apply(by_day.hint("rebalance", "day"), marks, "insert")
+        ledger.apply(unseen, marks, "insert")
 
     stream = warehouse.stream("store_transactions", pace.files_per_batch)
     run_stream(stream, "region-volume", ledger, apply_batch, pace)
@@ -148,22 +144,52 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from groups.aggregate([]).to_batches()
 
 
-def _as_sales(rows: DataFrame, batch_name: str, max_delay_days: int) -> DataFrame:
-    """A batch as ledger rows. Rows without an id are never copies, so the batch is in their key."""
-    has_id = F.isnotnull("transaction_id")
+def _without_timely_load_times(rows: DataFrame, max_delay_days: int) -> DataFrame:
+    """Only untimely rows keep their load time, so only timely reloads collapse into one sale."""
     delay = F.datediff(F.to_date("loaded_at"), "purchase_date")
     is_timely = delay.between(0, max_delay_days).eqNullSafe(True)
-    # Only untimely rows keep their load time, so only timely reloads collapse into one sale.
-    is_untimely = F.isnotnull("loaded_at")
+    return rows.select(*SALE_COLUMNS, F.when(~is_timely, F.col("loaded_at")).alias("loaded_at"))
+
+
+def _is_timely() -> Column:
+    """Whether a row of `_without_timely_load_times` is a sale."""
+    return F.isnull("loaded_at") & F.isnotnull("purchase_date")
+
+
+def _not_in_ledger(rows: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """The rows that repeat no sale of an earlier batch. Reads only their own days of the ledger."""
+    if not ledger.version():
+        return rows
+    days = rows.where(_is_timely()).select(F.col("purchase_date").cast("string")).distinct()
+    known = ledger.read([day for (day,) in days.collect()]).where(F.isnotnull("transaction_id"))
+    sale = F.struct(*SALE_COLUMNS, "loaded_at")
+    return rows.join(known.select(sale.alias("known")), sale == F.col("known"), "left_anti")
+
+
+def _as_sales(rows: DataFrame, batch_name: str) -> DataFrame:
+    """A batch as ledger rows. Rows without an id are never copies, so the batch is in their key.
+
+    One shuffle by ranges brings equal rows together and leaves them in order of day and store, as
+    the ledger's files and the totals need them. A busy day or store spans several ranges.
+    """
+    leading = ["loaded_at", "purchase_date", "store_id"]
+    order = [*leading, *[name for name in SALE_COLUMNS if name not in leading]]
+    # A window, as an aggregate behind this shuffle would build two hash tables in one task.
+    equal = Window.partitionBy(*order).orderBy("transaction_id")
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_id = F.isnotnull("transaction_id")
     return (
-        rows.groupBy(*SALE_COLUMNS, F.when(~is_timely, F.col("loaded_at")).alias("loaded_at"))
-        .agg(F.count("*").alias("source_rows"))
+        rows.repartitionByRange(*order)
+        .withColumn("copy", F.row_number().over(equal))
+        .withColumn("source_rows", F.count("*").over(all_equal))
+        .where(F.col("copy") == 1)
+        .drop("copy")
         .withColumns(
             {
                 "batch": F.when(~has_id, batch_name),
                 "sale_count": F.when(has_id, 1).otherwise(F.col("source_rows")),
-                "stage": F.when(is_untimely, "timeliness"),
-                "reason": F.when(is_untimely, "untimely"),
+                "stage": F.when(~_is_timely(), "timeliness"),
+                "reason": F.when(~_is_timely(), "untimely"),
             }
         )
     )

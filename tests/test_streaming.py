@@ -5,13 +5,22 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable
 from tablevec.sources.warehouse import CatalogWarehouse, read_table
 from tablevec.streaming import sql, transactions, vectors
 from tablevec.streaming.runner import Pace
-from tests.support import add_file, assert_same_rows, rows_of, run_sql, tuples_of, write_warehouse
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+    tuples_of,
+    write_warehouse,
+)
 from tests.warehouses import AWKWARD, HAND_WORKED, sale
 
 STREAMED_TABLES = {
@@ -94,6 +103,53 @@ def test_a_batch_reads_only_its_own_days_of_the_ledger(spark, tmp_path, monkeypa
     assert [days[2] in file for file in files if "/sales/" in file] == [True]
 
 
+def test_sales_reach_the_ledger_by_day_in_one_shuffle(spark, tmp_path, monkeypatch, configured):
+    quiet = [sale(n, n, 7, 10, 1, f"2024-01-{n % 20 + 1:02}") for n in range(400)]
+    busy = [sale(n, 1, 7, 10, 1, "2024-02-01") for n in range(400)]
+    folder = write_warehouse(tmp_path / "tables", store_transactions=quiet + busy)
+    materialize, apply, plans = transactions.materialize, KeyedTable.apply, []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(transactions, "materialize", lambda rows: materialize(noted(rows)))
+    monkeypatch.setattr(KeyedTable, "apply", lambda to, rows, *rest: apply(to, noted(rows), *rest))
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        transactions.stream_daily_region_volume(spark, folder, f"{tmp_path}/target")
+    assert [plan.count("Exchange") for plan in plans] == [1, 0]
+    ledger = transactions.sales_ledger(spark, f"{tmp_path}/target").read()
+    sizes = [size for _, size in tuples_of(ledger.groupBy(F.input_file_name()).count())]
+    days, tasks = 21, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(sizes) < days + tasks
+    assert sum(sizes) == 800 and max(sizes) < len(busy) / 2
+
+
+def test_copies_and_nulls_count_alike_within_and_across_batches(spark, tmp_path):
+    day, target = "2024-01-01", f"{tmp_path}/target"
+    sales = [
+        sale(1, 1, 7, 10, 1, day),
+        sale(1, 1, 7, 10, 1, day, "2024-01-08"),
+        (1, 1, 7, 10, 1, day, None),
+        sale(1, 1, 7, 20, 1, day),
+        sale(2, None, None, None, None, day),
+        sale(None, 1, 7, 5, 1, day),
+        sale(1, 1, 7, 10, 1, day, "2024-01-09"),
+        sale(3, 1, 7, 10, 1, None, day),
+    ]
+    folder = write_warehouse(tmp_path / "tables", stores=[(1, "a", "b", 4)])
+    for _ in range(2):
+        add_file(folder, "store_transactions", sales * 2)
+        daily = transactions.stream_daily_region_volume(spark, folder, target)
+    figures = tuples_of(daily, "region_id", "sale_count", "total_sales", "total_quantity")
+    assert figures == [(4, 6, 50, 6), (None, 1, None, None)]
+    ledger = transactions.sales_ledger(spark, target)
+    kept = tuples_of(ledger.read(), "transaction_id", "sale_count")
+    assert kept == [(1, 1), (1, 1), (2, 1), (None, 2), (None, 2)]
+    aside = tuples_of(ledger.set_aside(), "transaction_id", "source_rows")
+    assert aside == [(1, 2), (1, 2), (3, 2), (3, 2)]
+
+
 def test_damaged_uploads_are_quarantined_once(spark, run_roughly):
     rejects = VectorTable(spark, run_roughly(vectors.stream_upsert_uploads)).rejects()
     assert tuples_of(rejects, "upload_id") == [(n,) for n in (3, 10, 11, 12, 13, 14, 15, 16)]
