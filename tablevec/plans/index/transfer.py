@@ -212,6 +212,10 @@ def export_restore_index(
     """
     folder = output_folder(spark, output, "backup")
     records = uploads.current_records(open_warehouse(spark, source), index)
+    if index is None:
+        # The lines and the manifest both need the live records, and finding those reads every
+        # vector of the log. A stored index can be counted without reading any.
+        records = materialize(records.drop(*UPLOAD_ORDER))
     export_records(records, f"{folder}/export", vectors.DIMENSION, METRIC)
     table = restore_records(spark, f"{folder}/export", f"{folder}/restored")
     vector = F.col("vector_values")

@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablevec.operators.records import RECORD_KEY
+from tablevec.plans.index.sql import EXPORT_RESTORE_INDEX
+from tablevec.plans.index.transfer import export_restore_index
 from tablevec.plans.index.uploads import live_records
 from tablevec.sinks import keyed_table
 from tablevec.sinks.backup import export_records, restore_records
 from tablevec.sinks.keyed_table import KeyedTable
 from tablevec.sinks.vector_table import VectorTable, run_counts
-from tablevec.sources.warehouse import read_table
+from tablevec.sources.warehouse import ParquetWarehouse, read_table
 from tablevec.storage import create_document, output_folder, read_document, shared_root
-from tests.support import plan_of, tuples_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, tuples_of
 from tests.warehouses import AWKWARD
 
 SCHEMA = "area string, id int, value string"
@@ -183,3 +185,22 @@ def test_a_damaged_backup_restores_nothing(spark, export, tmp_path, line, compla
     with pytest.raises(Exception, match=complaint):
         restore_records(spark, str(export[1]), f"{tmp_path}/restored")
     assert VectorTable(spark, f"{tmp_path}/restored").version() == 0
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_a_backup_reads_the_upload_log_once_whatever_it_holds(request, spark, tmp_path, tables):
+    folder, rows_read = request.getfixturevalue(tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    class CountingWarehouse(ParquetWarehouse):
+        def table(self, name):
+            rows = super().table(name)
+            return rows.mapInArrow(counted, rows.schema)
+
+    restored = export_restore_index(spark, CountingWarehouse(spark, folder), str(tmp_path))
+    assert_same_rows(rows_of(restored), run_sql(folder, EXPORT_RESTORE_INDEX))
+    assert rows_read.value == read_table(spark, folder, "vector_uploads").count()
